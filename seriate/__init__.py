@@ -4,6 +4,52 @@ import sys
 
 from pyspark import cloudpickle
 
+from seriate.functions.lists import first_break, is_sorted
+from seriate.operators.audit import AuditError, reconcile
+from seriate.operators.sessions import (
+    label_sessions,
+    number_sessions,
+    page_sessions,
+    summarize_sessions,
+)
+from seriate.operators.strategies import flush_on_marker, gap_sessions, marker_sessions, reorder
+from seriate.order import EventOrder
+from seriate.rules import FlushRule, GapRule, MarkerRule
+from seriate.sources.folders import Folder
+from seriate.sources.series import generate_series
+from seriate.streaming.live import LiveSessions
+from seriate.streaming.rows import NumberRows
+from seriate.streaming.runner import OrderedStream
+from seriate.streaming.sessions import CloseSessions
+from seriate.streaming.watermarks import Announced, Trailing
+
+__all__ = [
+    "Announced",
+    "AuditError",
+    "CloseSessions",
+    "EventOrder",
+    "FlushRule",
+    "Folder",
+    "GapRule",
+    "LiveSessions",
+    "MarkerRule",
+    "NumberRows",
+    "OrderedStream",
+    "Trailing",
+    "first_break",
+    "flush_on_marker",
+    "gap_sessions",
+    "generate_series",
+    "is_sorted",
+    "label_sessions",
+    "marker_sessions",
+    "number_sessions",
+    "page_sessions",
+    "reconcile",
+    "reorder",
+    "summarize_sessions",
+]
+
 # The few functions that run in Python workers travel with the query, so executors don't need
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

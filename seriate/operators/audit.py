@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from seriate.functions.lists import is_sorted
 from seriate.operators.timeline import BEFORE, Timeline
 
-_EXAMPLES_SHOWN = 3
 _POSITIONS_PER_SLICE = 100_000
 
 
@@ -70,42 +70,35 @@ def reconcile(
     return both.groupBy(*keys).agg(*(total(name).alias(name) for name in counts))
 
 
-def check_lists(
-    rows: DataFrame,
-    lists: DataFrame,
-    keys: Sequence[str],
-    sorted_by: str,
-    held: DataFrame | None = None,
-) -> None:
-    """Fail unless all `events` ascend and hold, with the `held` rows, exactly `rows`."""
-    unsorted = lists.where(~is_sorted(F.col("events")[sorted_by])).drop("events")
-    require_none(unsorted, f"lists are not sorted by {sorted_by}")
-    check_same_rows(rows, list_members(lists, keys), held)
-
-
-def check_same_rows(rows: DataFrame, written: DataFrame, held: DataFrame | None = None) -> None:
-    """Fail unless `written` and `held` together are the multiset `rows`."""
-    found = written.select(*rows.columns)
-    if held is not None:
-        found = found.union(held.select(*rows.columns))
-    differences = count_copies(rows, found).where(F.col("n_input") != F.col("n_output"))
-    require_none(differences, "rows were lost or gained")
-
-
-def check_numbering(numbered: DataFrame, group: Sequence[str], sorted_by: str) -> None:
-    """Fail unless `seq` runs 0, 1, 2 ... in each group and `sorted_by` never falls along it."""
+def unsorted_lists(lists: DataFrame, sorted_by: str, events: str = "events") -> DataFrame:
+    """The lists in which a field decreases, without their content."""
+    return lists.where(~is_sorted(F.col(events)[sorted_by])).drop(events)
+
+
+def unequal_records(rows: DataFrame, *outputs: DataFrame) -> DataFrame:
+    """The records of which `outputs` together hold more or fewer copies than `rows`."""
+    found = reduce(DataFrame.union, (output.select(*rows.columns) for output in outputs))
+    return count_copies(rows, found).where(F.col("n_input") != F.col("n_output"))
+
+
+def misnumbered_rows(numbered: DataFrame, group: Sequence[str], sorted_by: str) -> DataFrame:
+    """The rows at which `seq` doesn't run 0, 1, 2 ... in its group, or `sorted_by` falls."""
     rows = numbered.select(*group, "seq", sorted_by)
     timeline = Timeline.by_width(rows, group, ["seq"], _POSITIONS_PER_SLICE)
     compared = timeline.running(position=BEFORE.count(), reached=BEFORE.max(sorted_by)).rows()
-    misplaced = (F.col("seq") != F.col("position")) | (F.col(sorted_by) < F.col("reached"))
-    require_none(compared.where(misplaced), f"seq does not follow {sorted_by}")
+    return compared.where((F.col("seq") != F.col("position")) | (F.col(sorted_by) < F.col("reached")))
 
 
-def require_none(offenders: DataFrame, complaint: str) -> None:
-    """Raise an `AuditError` with a few examples if there are any offending rows."""
-    examples = offenders.take(_EXAMPLES_SHOWN)
-    if examples:
-        raise AuditError(f"{complaint}, for example {[row.asDict() for row in examples]}")
+def require_none(**offenders: DataFrame) -> None:
+    """Run all checks in one job and raise an `AuditError` if any of them finds a row."""
+    findings = (
+        rows.select(F.lit(check).alias("check"), F.to_json(F.struct("*")).alias("row"))
+        for check, rows in offenders.items()
+    )
+    per_check = reduce(DataFrame.union, findings).groupBy("check").agg(F.count("*"), F.min("row"))
+    failures = [f"{n} {check}, such as {example}" for check, n, example in per_check.collect()]
+    if failures:
+        raise AuditError("; ".join(sorted(failures)))
 
 
 def total(value: Column | str) -> Column:

@@ -110,7 +110,9 @@ def list_sessions(
     )
     checked = F.when(F.col("n_events") > MAX_LIST_ROWS, F.raise_error(too_long)).otherwise(item)
     members = collect_sorted(checked, order_by, is_orderable(field.dataType))
-    return labelled.groupBy(*group, *EXTENT).agg(*aggregates, members.alias(field.name))
+    # Collecting sorts by the grouping columns, which is fastest if a number comes first.
+    sessions = labelled.groupBy(*EXTENT, *group).agg(*aggregates, members.alias(field.name))
+    return sessions.select(*group, *(name for name in sessions.columns if name not in group))
 
 
 def page_sessions(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriate.functions.lists import with_positions
+from seriate.functions.times import require_duration
 from seriate.operators.sessions import EXTENT, closed_only, label_sessions, list_sessions
 from seriate.operators.timeline import BEFORE, Timeline
 from seriate.order import EventOrder, forbid_columns, require_columns
@@ -32,7 +33,7 @@ def gap_sessions(
     `order_by` sorts the lists by other columns than those that formed the sessions, for instance
     by a clock inside the payload.
     """
-    return _closed_sessions(rows, order, GapRule(gap_ms=gap_ms), payload, order_by)
+    return sessions_by(GapRule(gap_ms=gap_ms), rows, order, payload, order_by)
 
 
 def marker_sessions(
@@ -47,8 +48,8 @@ def marker_sessions(
 
     Rows after a key's last session are not returned. `with_index` numbers each list from 0.
     """
-    sessions = _closed_sessions(rows, order, MarkerRule(marker, gap_ms=gap_ms), payload)
-    return indexed(sessions) if with_index else sessions
+    rule = MarkerRule(marker, gap_ms=gap_ms)
+    return sessions_by(rule, rows, order, payload, with_index=with_index)
 
 
 def flush_on_marker(
@@ -59,7 +60,7 @@ def flush_on_marker(
     payload: Sequence[str] | None = None,
 ) -> DataFrame:
     """Return the whole history of every key that has a row meeting `marker` as one session."""
-    return _closed_sessions(rows, order, FlushRule(marker, gap_ms=gap_ms), payload)
+    return sessions_by(FlushRule(marker, gap_ms=gap_ms), rows, order, payload)
 
 
 def reorder(rows: DataFrame, order: EventOrder) -> DataFrame:
@@ -69,33 +70,38 @@ def reorder(rows: DataFrame, order: EventOrder) -> DataFrame:
     return timeline.running(seq=BEFORE.count()).rows()
 
 
+def sessions_by(
+    rule: SessionRule,
+    rows: DataFrame,
+    order: EventOrder,
+    payload: Sequence[str] | None = None,
+    order_by: Sequence[str] | None = None,
+    with_index: bool = False,
+) -> DataFrame:
+    """The closed sessions under any rule with a fixed gap."""
+    closed = closed_only(label_sessions(rows, order, rule), rule)
+    return session_table(closed, order, rule, payload or order.payload(rows), order_by, with_index)
+
+
 def session_table(
     labelled: DataFrame,
     order: EventOrder,
-    gap_ms: int,
+    rule: SessionRule,
     payload: Sequence[str],
     order_by: Sequence[str] | None = None,
+    with_index: bool = False,
 ) -> DataFrame:
     """Shape labelled rows as the strategies return them."""
     order_by = order_by or order.sort_columns
+    require_duration("gap_ms", rule.gap_ms)
     require_columns(labelled, [*payload, *order_by])
     sessions = list_sessions(labelled, order.keys, order_by, F.struct(*payload).alias("events"))
-    end_ms = F.col("last_ms") + gap_ms
-    return sessions.select(*order.keys, *EXTENT, end_ms.alias("end_ms"), "events")
+    end_ms = F.col("last_ms") + rule.gap_ms
+    sessions = sessions.select(*order.keys, *EXTENT, end_ms.alias("end_ms"), "events")
+    return indexed(sessions) if with_index else sessions
 
 
 def indexed(sessions: DataFrame) -> DataFrame:
     """Give every event of a session table its position `seq`."""
     fields = sessions.schema["events"].dataType.elementType.names
     return sessions.withColumn("events", with_positions("events", fields))
-
-
-def _closed_sessions(
-    rows: DataFrame,
-    order: EventOrder,
-    rule: SessionRule,
-    payload: Sequence[str] | None,
-    order_by: Sequence[str] | None = None,
-) -> DataFrame:
-    labelled = closed_only(label_sessions(rows, order, rule), rule)
-    return session_table(labelled, order, rule.gap_ms, payload or order.payload(rows), order_by)

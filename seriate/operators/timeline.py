@@ -114,6 +114,8 @@ class Timeline:
         This is enough where slices are only aggregated, or where that column is unique within a
         key, so that a slice holds at most `width` rows. Otherwise use `balanced`.
         """
+        if rows.isStreaming:
+            raise ValueError("this operator takes a table; use OrderedStream or LiveSessions")
         sliced = rows.withColumn(SLICE, floor_div(order[0], width))
         if keys:
             sliced = sliced.withColumn(KEY, F.struct(*keys)).drop(*keys)

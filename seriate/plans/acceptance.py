@@ -49,7 +49,7 @@ def verify_sort_strategies(
     sessions = (folder / "sessions").store(restore_each_way(scrambled))
     report = (folder / "report").store(grade_strategies(scrambled, sessions))
     passed = (F.col("n_sessions") == 1) & F.col("is_sorted") & F.col("same_events")
-    require_none(report.where(~passed), "a strategy did not restore a series")
+    require_none(unrestored_series=report.where(~passed))
     return report
 
 

@@ -13,7 +13,6 @@ from seriate.loads.daily_runs import DailyRuns
 from seriate.loads.days import split_by_day
 from seriate.loads.session_store import SessionStore
 from seriate.operators.sessions import EXTENT
-from seriate.operators.strategies import session_table
 from seriate.order import TIME, EventOrder
 from seriate.plans import sql
 from seriate.plans.inputs import (
@@ -123,11 +122,8 @@ def marker_sessions_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = DEFAULT_GAP_MS
 ) -> DataFrame:
     """Write marker-closed sessions in daily runs that carry open rows over, and account for all."""
-    consumer = CloseSessions(
-        MESSAGE_ORDER,
-        MarkerRule(END_MARKER, gap_ms=gap_ms),
-        lambda closed: session_table(closed, MESSAGE_ORDER, gap_ms, MESSAGE_FIELDS),
-    )
+    rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
+    consumer = CloseSessions.as_lists(MESSAGE_ORDER, rule, MESSAGE_FIELDS)
     runs = DailyRuns(job_folder(spark, out_dir, "marker_sessions_daily"), consumer)
     messages = timed_messages(spark, data_dir).select(*MESSAGE_COLUMNS)
     days = split_by_day(messages, F.col(TIME))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from seriate.functions.times import HOUR_MS, MINUTE_MS, day_start_ms
 from seriate.journal import Journal
-from seriate.operators.audit import check_lists, check_numbering, check_same_rows, require_none
+from seriate.operators import audit
 from seriate.operators.sessions import EXTENT
-from seriate.operators.strategies import indexed, session_table
+from seriate.operators.strategies import indexed
 from seriate.order import TIME
 from seriate.plans import sql
 from seriate.plans.backfills import BY_PAYLOAD_CLOCK, history, list_delivery_ids
@@ -27,7 +27,15 @@ from seriate.plans.inputs import (
     timed_messages,
     with_message_time,
 )
-from seriate.rules import DEFAULT_GAP_MS, FlushRule, GapRule, MarkerRule, rule_named
+from seriate.rules import (
+    BY_GAP,
+    DEFAULT_GAP_MS,
+    INDEXED,
+    FlushRule,
+    GapRule,
+    MarkerRule,
+    rule_named,
+)
 from seriate.sources.folders import Folder, job_folder
 from seriate.sources.replay import DEFAULT_DELIVERIES, Replay
 from seriate.sources.tables import read_table
@@ -35,7 +43,7 @@ from seriate.streaming.live import LiveSessions
 from seriate.streaming.rows import ROWS, TotalPeriods
 from seriate.streaming.runner import Consumer, OrderedStream, replay_through
 from seriate.streaming.sessions import DISCARDED, SESSIONS, CloseSessions, open_rows
-from seriate.streaming.watermarks import Trailing, Watermark
+from seriate.streaming.watermarks import END_OF_TIME, Trailing, Watermark
 
 HANDOVER_MS = day_start_ms(date(2025, 3, 7))
 
@@ -48,14 +56,15 @@ def gap_sessions_stream(
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
     """Write each session once a gap of silence closes it, and check the table."""
-    consumer = CloseSessions(
-        MESSAGE_ORDER,
-        GapRule(gap_ms=gap_ms),
-        lambda rows: session_table(rows, MESSAGE_ORDER, gap_ms, MESSAGE_FIELDS, BY_PAYLOAD_CLOCK),
-    )
+    rule = GapRule(gap_ms=gap_ms)
+    consumer = CloseSessions.as_lists(MESSAGE_ORDER, rule, MESSAGE_FIELDS, BY_PAYLOAD_CLOCK)
     folder = job_folder(spark, out_dir, "gap_sessions_stream")
     sessions = stream_messages(consumer, data_dir, folder, deliveries).table(SESSIONS)
-    check_lists(_sent(spark, data_dir), sessions, MESSAGE_ORDER.keys, "event_timestamp")
+    members = audit.list_members(sessions, MESSAGE_ORDER.keys)
+    audit.require_none(
+        unsorted_lists=audit.unsorted_lists(sessions, "event_timestamp"),
+        lost_or_extra_rows=audit.unequal_records(_sent(spark, data_dir), members),
+    )
     return sessions
 
 
@@ -71,9 +80,12 @@ def flush_on_marker_stream(
     consumer = CloseSessions(MESSAGE_ORDER, rule, history, numbered=True)
     folder = job_folder(spark, out_dir, "flush_on_marker_stream")
     journal = stream_messages(consumer, data_dir, folder, deliveries, Watermark())
-    flushed = journal.table(SESSIONS)
-    check_numbering(flushed, MESSAGE_ORDER.keys, TIME)
-    check_same_rows(_sent(spark, data_dir), flushed, _unclosed(journal))
+    flushed, held = journal.table(SESSIONS), open_rows(journal)
+    audit.require_none(
+        misnumbered_rows=audit.misnumbered_rows(flushed, MESSAGE_ORDER.keys, TIME),
+        lost_or_extra_rows=audit.unequal_records(_sent(spark, data_dir), flushed, held),
+        wrongly_held_keys=_wrongly_held(held, flushed, least_pause_ms=END_OF_TIME),
+    )
     return flushed
 
 
@@ -85,13 +97,11 @@ def marker_sessions_stream(
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
     """Write a sorted session at the first quiet gap after each end marker, and check the table."""
-    consumer = CloseSessions(
-        MESSAGE_ORDER,
-        MarkerRule(END_MARKER, gap_ms=gap_ms),
-        lambda rows: session_table(rows, MESSAGE_ORDER, gap_ms, MESSAGE_FIELDS),
-    )
+    rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
+    consumer = CloseSessions.as_lists(MESSAGE_ORDER, rule, MESSAGE_FIELDS)
     folder = job_folder(spark, out_dir, "marker_sessions_stream")
-    return _checked_sessions(stream_messages(consumer, data_dir, folder, deliveries), data_dir)
+    journal = stream_messages(consumer, data_dir, folder, deliveries)
+    return _checked_sessions(journal, _sent(spark, data_dir), gap_ms)
 
 
 def marker_sessions_indexed_stream(
@@ -102,13 +112,11 @@ def marker_sessions_indexed_stream(
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
     """Write marker-closed sessions whose messages carry their position, and check the table."""
-    consumer = CloseSessions(
-        MESSAGE_ORDER,
-        MarkerRule(END_MARKER, gap_ms=gap_ms),
-        lambda rows: indexed(session_table(rows, MESSAGE_ORDER, gap_ms, MESSAGE_FIELDS)),
-    )
+    rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
+    consumer = CloseSessions.as_lists(MESSAGE_ORDER, rule, MESSAGE_FIELDS, with_index=True)
     folder = job_folder(spark, out_dir, "marker_sessions_indexed_stream")
-    return _checked_sessions(stream_messages(consumer, data_dir, folder, deliveries), data_dir)
+    journal = stream_messages(consumer, data_dir, folder, deliveries)
+    return _checked_sessions(journal, _sent(spark, data_dir), gap_ms)
 
 
 INDEXED_SESSION_LISTS_SQL = f"""
@@ -246,7 +254,7 @@ def sessions_trailing_watermark_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    strategy: str = "marker_sessions",
+    strategy: str = BY_GAP,
     gap_ms: int = DEFAULT_GAP_MS,
     delay_ms: int = MINUTE_MS,
     deliveries: int = DEFAULT_DELIVERIES,
@@ -263,7 +271,7 @@ def sessions_trailing_watermark_stream(
     live = LiveSessions(messages, folder, MESSAGE_ORDER, rule, delay_ms, MESSAGE_FIELDS)
     for _ in replay.deliver():
         live.catch_up()
-    return indexed(live.sessions()) if strategy == "marker_sessions_indexed" else live.sessions()
+    return indexed(live.sessions()) if strategy == INDEXED else live.sessions()
 
 
 def stream_messages(
@@ -284,14 +292,24 @@ def _sent(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed_messages(spark, data_dir).select(*MESSAGE_COLUMNS)
 
 
-def _unclosed(journal: Journal) -> DataFrame:
-    """The rows still buffered at the end, which is only right if none of them is a marker."""
-    held = open_rows(journal)
-    require_none(held.where(END_MARKER), "a session was not closed by its marker")
-    return held
+def _checked_sessions(journal: Journal, sent: DataFrame, gap_ms: int) -> DataFrame:
+    sessions, held = journal.table(SESSIONS), open_rows(journal)
+    members = audit.list_members(sessions, MESSAGE_ORDER.keys)
+    audit.require_none(
+        unsorted_lists=audit.unsorted_lists(sessions, TIME),
+        lost_or_extra_rows=audit.unequal_records(sent, members, held),
+        wrongly_held_keys=_wrongly_held(held, sessions, least_pause_ms=gap_ms),
+    )
+    return sessions
 
 
-def _checked_sessions(journal: Journal, data_dir: str) -> DataFrame:
-    sessions, sent = journal.table(SESSIONS), _sent(journal.folder.spark, data_dir)
-    check_lists(sent, sessions, MESSAGE_ORDER.keys, TIME, _unclosed(journal))
-    return sessions
+def _wrongly_held(held: DataFrame, written: DataFrame, least_pause_ms: int) -> DataFrame:
+    """Keys that still buffer a marker, or rows that their last session should have taken."""
+    both = held.select("msg_key", TIME, END_MARKER).unionByName(
+        written.select("msg_key", "last_ms"), allowMissingColumns=True
+    )
+    keys = both.groupBy("msg_key").agg(
+        F.bool_or(END_MARKER).alias("holds_marker"),
+        (F.min(TIME) - F.max("last_ms")).alias("pause_ms"),
+    )
+    return keys.where(F.col("holds_marker") | (F.col("pause_ms") < least_pause_ms))

@@ -15,6 +15,9 @@ from seriate.functions.times import SECOND_MS, require_duration
 
 DEFAULT_GAP_MS = 30 * SECOND_MS
 
+STRATEGIES = ("gap_sessions", "flush_on_marker", "marker_sessions", "marker_sessions_indexed")
+BY_GAP, BY_FLUSH, BY_MARKER, INDEXED = STRATEGIES
+
 
 @dataclass(frozen=True, kw_only=True)
 class SessionRule:
@@ -102,15 +105,12 @@ class FlushRule(_RuleWithMarker):
         return F.lit(False)
 
 
-STRATEGIES = ("gap_sessions", "flush_on_marker", "marker_sessions", "marker_sessions_indexed")
-
-
 def rule_named(strategy: str, marker: str | None, gap_ms: int = DEFAULT_GAP_MS) -> SessionRule:
     """The rule behind one of the `STRATEGIES`, for callers that choose it by name."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose one of {STRATEGIES}")
-    if strategy == "gap_sessions":
+    if strategy == BY_GAP:
         return GapRule(gap_ms=gap_ms)
     if not marker:
         raise ValueError(f"{strategy} needs a marker condition")
-    return (FlushRule if strategy == "flush_on_marker" else MarkerRule)(marker, gap_ms=gap_ms)
+    return (FlushRule if strategy == BY_FLUSH else MarkerRule)(marker, gap_ms=gap_ms)

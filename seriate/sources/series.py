@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriate.functions.times import MINUTE_MS
 from seriate.operators.timeline import shuffle_tasks
 
 # Message k of a series lies (k + 1) steps after its start, plus a jitter from this closed range.
@@ -13,9 +14,9 @@ MIN_JITTER_MS = 100
 MAX_JITTER_MS = 2998
 
 _MESSAGES_PER_CHUNK = 1000
+_HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _INSTANT = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"(\.[0-9]{1,3})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+    rf"\A(\d{{4}}-\d\d-\d\dT{_HOURS_MINUTES}:[0-5]\d(?:\.\d{{1,3}})?)(?:Z|([+-]{_HOURS_MINUTES}))\z"
 )
 
 
@@ -24,8 +25,10 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     `num_events` must be at least 1 and `epoch_text` a real ISO 8601 instant with a zone.
     """
-    text = F.col("epoch_text")
-    start = F.when(text.rlike(_INSTANT), F.unix_millis(text.try_cast("timestamp")))
+    local, offset = (F.regexp_extract("epoch_text", _INSTANT, part) for part in (1, 2))
+    local_ms = F.unix_millis(F.concat(local, F.lit("Z")).try_cast("timestamp"))
+    offset_minutes = offset.try_cast("interval hour to minute").cast("bigint")
+    start = local_ms - MINUTE_MS * F.coalesce(offset_minutes, F.lit(0))
     reason = F.when(F.coalesce("num_events", F.lit(0)) < 1, "num_events is not at least 1").when(
         F.col("epoch_ms").isNull(), "epoch_text is not an instant"
     )

@@ -4,33 +4,27 @@ Two queries share the work, so that no task ever holds a busy key's rows:
 
 1. A windowed aggregation sorts rows into *pages*, one per key and gap-long window. It drops rows
    whose window the watermark has passed and appends each page to a table when its window closes.
-2. A stateful function reads only the pages' headers. Per key it remembers the open session, arms a
-   timeout once silence could close it, and appends which pages make up each closed session.
+2. A second query reads only the pages' headers and appends which pages make up each closed
+   session. For the gap rule that is a session window; the others need a timeout per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from seriate.functions.lists import collect_sorted, is_orderable
 from seriate.functions.times import require_duration
 from seriate.operators.sessions import EXTENT, list_sessions
 from seriate.order import TIME, EventOrder
-from seriate.rules import FlushRule, GapRule, MarkerRule, SessionRule
+from seriate.rules import GapRule, SessionRule
 from seriate.sources.folders import Folder
-
-_HEADER = ("first_ms", "last_ms", "n_events", "n_markers")
-_SESSION_SCHEMA = (
-    "first_ms bigint, last_ms bigint, n_events bigint, n_markers bigint, pages array<bigint>"
-)
+from seriate.streaming.marker_timers import SESSION_SCHEMA, CloseAfterMarker
 
 
 class LiveSessions:
@@ -50,51 +44,56 @@ class LiveSessions:
     ):
         require_duration("gap_ms", rule.gap_ms)
         require_duration("delay_ms", delay_ms, least=0)
-        self._folder, self._order, self._rule = folder, order, rule
+        self._folder, self._keys, self._rule = folder, order.keys, rule
         self._pages = _sorted_pages(stream, order, rule, delay_ms, payload or order.payload(stream))
+        key_fields = self._pages.select(*order.keys).schema.toNullable()
+        self._session_schema = StructType([*key_fields, *StructType.fromDDL(SESSION_SCHEMA)])
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start both queries. The arguments are those of `DataStreamWriter.trigger`."""
         pages = self._append("pages", self._pages, trigger)
-        return [pages, self._append("sessions", self._closed_sessions(), trigger)]
+        return [pages, self._close_sessions(trigger)]
 
     def catch_up(self) -> None:
         """Process what has arrived, then stop."""
         once = {"availableNow": True}
         self._append("pages", self._pages, once).awaitTermination()
-        self._append("sessions", self._closed_sessions(), once).awaitTermination()
+        self._close_sessions(once).awaitTermination()
 
     def sessions(self) -> DataFrame:
         """The sessions closed so far, shaped like the result of a backfill."""
-        keys = self._order.keys
-        key = F.struct(*keys).alias("_key")
+        key = F.struct(*self._keys).alias("_key")
         pages = (self._folder / "pages").read(self._pages.schema)
         pages = pages.select(key, F.col("first_ms").alias("_page"), "events")
-        closed = (self._folder / "sessions").read(self._session_schema())
-        members = closed.select(*keys, key, *EXTENT, F.explode("pages").alias("_page"))
-        joined = members.join(pages.hint("merge"), ["_key", "_page"])
-        return list_sessions(joined, keys, ["_page"], F.col("events")).select(
-            *keys,
+        closed = (self._folder / "sessions").read(self._session_schema)
+        members = closed.select(*self._keys, key, *EXTENT, F.explode("pages").alias("_page"))
+        joined = members.join(pages.hint("merge"), ["_page", "_key"])
+        return list_sessions(joined, self._keys, ["_page"], F.col("events")).select(
+            *self._keys,
             *EXTENT,
             (F.col("last_ms") + self._rule.gap_ms).alias("end_ms"),
             F.flatten("events").alias("events"),
         )
 
-    def _closed_sessions(self) -> DataFrame:
-        # Each batch of pages closes later windows than the batch before, so no delay is needed.
-        reader = self._folder.spark.readStream.schema(self._pages.drop("events").schema)
-        headers = reader.parquet((self._folder / "pages").path).withWatermark("closed", "0 seconds")
-        return headers.groupBy(*self._order.keys).applyInPandasWithState(
-            _SessionTracker.following(self._rule, self._session_schema().names).update,
-            self._session_schema(),
-            _SESSION_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+    def _close_sessions(self, trigger: dict) -> StreamingQuery:
+        spark, rule = self._folder.spark, self._rule
+        # Each batch of pages comes from later windows than the one before, so no delay is needed.
+        headers = (
+            spark.readStream.schema(self._pages.drop("events").schema)
+            .parquet((self._folder / "pages").path)
+            .withColumn("_instant", F.timestamp_millis("first_ms"))
+            .withWatermark("_instant", "0 seconds")
         )
-
-    def _session_schema(self) -> StructType:
-        keys = self._pages.select(*self._order.keys).schema.toNullable()
-        return StructType([*keys, *StructType.fromDDL(_SESSION_SCHEMA)])
+        if isinstance(rule, GapRule):
+            return self._append("sessions", _merged(headers, self._keys, rule.gap_ms), trigger)
+        closed = headers.groupBy(*self._keys).applyInPandasWithState(
+            CloseAfterMarker(self._keys, rule).update,
+            outputStructType=self._session_schema,
+            stateStructType=SESSION_SCHEMA,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+        return self._append("sessions", closed, trigger)
 
     def _append(self, table: str, rows: DataFrame, trigger: dict) -> StreamingQuery:
         checkpoint = self._folder / "checkpoint" / table
@@ -117,75 +116,19 @@ def _sorted_pages(
             F.count_if(rule.is_marker()).alias("n_markers"),
             collect_sorted(F.struct(*payload), order.sort_columns, orderable).alias("events"),
         )
-        .select(*order.keys, F.col("window.end").alias("closed"), *_HEADER, "events")
+        .drop("window")
     )
 
 
-@dataclass
-class _OpenSession:
-    first_ms: int
-    last_ms: int
-    n_events: int
-    n_markers: int
-    pages: list[int]
-
-
-@dataclass(frozen=True)
-class _SessionTracker:
-    """A session rule as a stateful function over page headers."""
-
-    gap_ms: int
-    needs_marker: bool
-    splits_at_pauses: bool
-    idle_ms: int | None
-    output_columns: list[str]
-
-    @classmethod
-    def following(cls, rule: SessionRule, output_columns: list[str]) -> _SessionTracker:
-        idle_ms = rule.idle_ms if isinstance(rule, MarkerRule) else None
-        needs_marker, splits = not isinstance(rule, GapRule), not isinstance(rule, FlushRule)
-        return cls(rule.gap_ms, needs_marker, splits, idle_ms, output_columns)
-
-    def update(
-        self, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """Called with a key's new pages, or with none when its timeout has expired."""
-        session = _OpenSession(*state.get) if state.exists else None
-        headers = (zip(*(chunk[name].tolist() for name in _HEADER)) for chunk in chunks)
-        ended = []
-        for first_ms, last_ms, n_events, n_markers in sorted(h for part in headers for h in part):
-            if session and self.splits_at_pauses and self._ends_by(session, first_ms):
-                ended.append(session)
-                session = None
-            session = session or _OpenSession(int(first_ms), 0, 0, 0, [])
-            session.last_ms = int(last_ms)
-            session.n_events += int(n_events)
-            session.n_markers += int(n_markers)
-            session.pages = [*session.pages, int(first_ms)]
-        if session and self._ends_by(session, state.getCurrentWatermarkMs()):
-            ended.append(session)
-            session = None
-
-        if session is None:
-            state.remove()
-        else:
-            state.update(astuple(session))
-            deadline = self._deadline(session)
-            if deadline is not None:
-                # A timeout expires once the watermark is strictly past it.
-                state.setTimeoutTimestamp(max(deadline - 1, 1))
-        closed = [(*key, *astuple(session)) for session in ended if self._can_close(session)]
-        if closed:
-            yield pd.DataFrame(closed, columns=self.output_columns, dtype=object)
-
-    def _can_close(self, session: _OpenSession) -> bool:
-        return session.n_markers > 0 or not self.needs_marker
-
-    def _deadline(self, session: _OpenSession) -> int | None:
-        """When silence closes the session, or gives it up; None if it waits for ever."""
-        silence_ms = self.gap_ms if self._can_close(session) else self.idle_ms
-        return None if silence_ms is None else session.last_ms + silence_ms
-
-    def _ends_by(self, session: _OpenSession, time_ms: int) -> bool:
-        deadline = self._deadline(session)
-        return deadline is not None and deadline <= time_ms
+def _merged(headers: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+    # Spark merges windows that just touch. A microsecond less keeps a pause of one gap a split.
+    length_us = 1000 * (F.col("last_ms") - F.col("first_ms") + gap_ms) - 1
+    window = F.session_window("_instant", F.format_string("%d microseconds", length_us))
+    sessions = headers.groupBy(*keys, window).agg(
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("n_markers").alias("n_markers"),
+        F.collect_list("first_ms").alias("pages"),
+    )
+    return sessions.drop("session_window")

@@ -135,7 +135,7 @@ class OrderedStream:
         name = f"buffer={step.facts['batch_id']}"
         stored = step.keep(name, observed)
         seen = observation.get
-        step.facts[WATERMARK] = seen["reached_ms"]
+        step.facts[WATERMARK] = min(seen["reached_ms"], END_OF_TIME - 1)
         step.facts.setdefault("newest_ms", {})[name] = seen["newest_ms"]
         for table, condition in diverted.items():
             if seen[table]:

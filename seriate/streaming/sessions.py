@@ -6,8 +6,8 @@ turns the closed rows, labelled with their session's columns, into what the tabl
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seriate.functions.lists import collect_sorted, is_orderable
 from seriate.journal import Journal, Step
 from seriate.operators.sessions import EXTENT, label_sessions, number_sessions
+from seriate.operators.strategies import session_table
 from seriate.operators.timeline import AFTER, BEFORE, OVERALL, SLICE_US, Timeline
 from seriate.order import TIME, EventOrder
 from seriate.rules import FlushRule, GapRule, MarkerRule, SessionRule
@@ -56,6 +57,22 @@ class CloseSessions(Consumer):
     shape: Shape = field(repr=False)
     numbered: bool = False
 
+    @classmethod
+    def as_lists(
+        cls,
+        order: EventOrder,
+        rule: SessionRule,
+        payload: Sequence[str],
+        order_by: Sequence[str] | None = None,
+        with_index: bool = False,
+    ) -> CloseSessions:
+        """Store sessions as the batch strategies return them."""
+
+        def shape(closed: DataFrame) -> DataFrame:
+            return session_table(closed, order, rule, payload, order_by, with_index)
+
+        return cls(order, rule, shape)
+
     @property
     def waits_for_watermark(self) -> bool:
         return not isinstance(self.rule, FlushRule)
@@ -65,7 +82,8 @@ class CloseSessions(Consumer):
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
         label = number_sessions if self.numbered else label_sessions
-        labelled = label(_with_open_rows(step, rows.drop(WATERMARK)), self.order, self.rule)
+        rows = _with_open_rows(step, rows.drop(WATERMARK))
+        labelled = label(rows, replace(self.order, time=TIME), self.rule)
         silence_ms = watermark_ms - F.col("last_ms")
         closes = self.rule.can_close(F.col("n_markers")) & (silence_ms >= self.rule.gap())
         outcome = F.when(closes, _CLOSED)
