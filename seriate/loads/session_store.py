@@ -71,7 +71,7 @@ class SessionStore:
         """New rows as fragments of sessions, one per key and gap-long slice of time."""
         load = F.lit(day).cast("date")
         members = F.collect_list(F.struct(*self._order.sort_columns)).alias("members")
-        pieces = timed.groupBy(*self._order.keys, floor_div(TIME, self._gap_ms).alias(SLICE)).agg(
+        pieces = timed.groupBy(floor_div(TIME, self._gap_ms).alias(SLICE), *self._order.keys).agg(
             F.min(TIME).alias("first_ms"),
             F.max(TIME).alias("last_ms"),
             F.count("*").alias("n_events"),

@@ -90,15 +90,11 @@ def misnumbered_rows(numbered: DataFrame, group: Sequence[str], sorted_by: str)
 
 
 def require_none(**offenders: DataFrame) -> None:
-    """Run all checks in one job and raise an `AuditError` if any of them finds a row."""
-    findings = (
-        rows.select(F.lit(check).alias("check"), F.to_json(F.struct("*")).alias("row"))
-        for check, rows in offenders.items()
-    )
-    per_check = reduce(DataFrame.union, findings).groupBy("check").agg(F.count("*"), F.min("row"))
-    failures = [f"{n} {check}, such as {example}" for check, n, example in per_check.collect()]
+    """Raise an `AuditError`, with a count and an example per check, if any check finds a row."""
+    counts = {check: rows.count() for check, rows in offenders.items()}
+    failures = [f"{n} {check}, such as {offenders[check].first()}" for check, n in counts.items() if n]
     if failures:
-        raise AuditError("; ".join(sorted(failures)))
+        raise AuditError("; ".join(failures))
 
 
 def total(value: Column | str) -> Column:

@@ -37,10 +37,10 @@ def count_inversions(
     """
     points = materialize(points.select(*keys, "x", "y", "id")).withColumn("weight", F.lit(1))
     grid = _on_grid(points, keys, Timeline.balanced, x_width, y_width)
-    counts = []
+    blocks = []
     while True:
-        counts.append(_count_within(grid, keys, F.col("column"), "x", "y"))
-        counts.append(_count_within(grid, keys, F.col("row"), "column", "y"))
+        blocks.append(grid.selectExpr("column AS block", *keys, "x", "y", "weight"))
+        blocks.append(grid.selectExpr("row AS block", *keys, "column AS x", "y", "weight"))
         cells = materialize(
             grid.groupBy(*keys, F.col("column").alias("x"), F.col("row").alias("y")).agg(
                 F.sum("weight").alias("weight"), F.lit(0).alias("id")
@@ -51,9 +51,10 @@ def count_inversions(
         if most_cells <= max(max_cells, 4):
             break
         grid = _on_grid(cells, keys, Timeline.by_width, _COARSENING, _COARSENING)
-    counts.append(_count_within(cells, keys, F.lit(0), "x", "y"))
+    blocks.append(cells.selectExpr("0 AS block", *keys, "x", "y", "weight"))
+    numbered = (rows.withColumn("cut", F.lit(i)) for i, rows in enumerate(blocks))
     return (
-        reduce(DataFrame.union, counts)
+        _count_within(reduce(DataFrame.union, numbered), keys)
         .unionByName(cells.select(*keys, "weight"), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(F.sum("weight").alias("n_events"), F.sum("pairs").alias("n_inversions"))
@@ -73,22 +74,20 @@ def _on_grid(
     return by_y.rows()
 
 
-def _count_within(
-    points: DataFrame, keys: Sequence[str], block: Column, x: str, y: str
-) -> DataFrame:
-    """The disagreeing `pairs` inside each block of each key."""
-    group = ["block", *keys]
+def _count_within(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The disagreeing `pairs` inside each block of each way of cutting each key."""
+    group = ["block", "cut", *keys]
+    in_order = Window.partitionBy(*group).orderBy("x", "y")
     arranged = (
-        points.select(*keys, block.alias("block"), x, y, F.col("weight").cast("bigint"))
-        .withColumn("opens", F.row_number().over(Window.partitionBy(*group).orderBy(x, y)) == 1)
-        .sortWithinPartitions(*group, x, y)
-        .select(*keys, "opens", y, "weight")
+        points.withColumn("opens", F.row_number().over(in_order) == 1)
+        .sortWithinPartitions(*group, "x", "y")
+        .select(*keys, "opens", "y", "weight")
     )
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in _whole_blocks(batches):
             starts = np.flatnonzero(blocks["opens"].to_numpy())
-            pairs = _falling_pairs(starts, blocks[y].to_numpy(), blocks["weight"].to_numpy())
+            pairs = _falling_pairs(starts, blocks["y"].to_numpy(), blocks["weight"].to_numpy())
             counted = blocks.select(keys).take(starts).append_column("pairs", pa.array(pairs))
             yield from counted.to_batches()
 

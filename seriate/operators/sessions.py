@@ -124,7 +124,7 @@ def page_sessions(
     field = numbered.select(item).schema[0]
     is_last_page = (F.col("page_no") + 1) * page_rows >= F.col("n_events")
     return (
-        numbered.groupBy(*keys, *EXTENT, floor_div("seq", page_rows).alias("page_no"))
+        numbered.groupBy(*EXTENT, floor_div("seq", page_rows).alias("page_no"), *keys)
         .agg(collect_sorted(item, ["seq"], is_orderable(field.dataType)).alias(field.name))
         .select(*keys, *EXTENT, "page_no", is_last_page.alias("is_last_page"), field.name)
     )

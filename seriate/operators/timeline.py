@@ -57,7 +57,9 @@ class Frame(Enum):
         return Running(self, as_column(value), F.min, F.least)
 
     def nearest(self, value: Column | str) -> Running:
-        """The closest non-null value: `lag` before a row, `lead` after it, the last overall."""
+        """The closest value that isn't null, like `lag` before a row and `lead` after it."""
+        if self is Frame.OVERALL:
+            raise ValueError("nearest needs a direction")
         return Running(self, as_column(value), _last_known, F.coalesce)
 
     def window(self, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -175,9 +177,9 @@ class Timeline:
         """Break the remaining ties, once a computed column has made copies differ."""
         return replace(self, order=(*self.order, name))
 
-    def stored(self) -> Timeline:
-        """Write the rows down, so that further passes don't repeat the work done so far."""
-        return self._holding(materialize(self.sliced))
+    def split_at(self, name: str) -> Timeline:
+        """Also cut slices wherever a column changes that never falls along the order."""
+        return self.with_columns(**{SLICE: F.struct(name, SLICE)})
 
     def summarize(self, **aggregates: Column) -> DataFrame:
         """One row per slice."""
@@ -194,17 +196,13 @@ class Timeline:
         for name, column in columns.items():
             far, near = f"_far_{name}", f"_near_{name}"
             parts[far] = column.of_slice(self.order)
-            across_slices = column.frame.window(self.key_id, [SLICE])
+            outside[far] = column.aggregate(F.col(far)).over(column.frame.window(self.key_id, [SLICE]))
             if column.frame is OVERALL:
-                across_slices = across_slices.orderBy(SLICE).rowsBetween(
-                    Window.unboundedPreceding, Window.unboundedFollowing
-                )
-                merged[name] = column.merge(F.lit(None), F.col(far))
+                inside[near] = F.lit(None)
             else:
                 within_slice = column.frame.window(self.slice_id, self.order)
                 inside[near] = column.aggregate(column.value).over(within_slice)
-                merged[name] = column.merge(F.col(near), F.col(far))
-            outside[far] = column.aggregate(F.col(far)).over(across_slices)
+            merged[name] = column.merge(F.col(near), F.col(far))
         carried = self.summarize(**parts).withColumns(outside)
         joined = self.with_columns(**inside).attach(carried).sliced
         return self._holding(joined.withColumns(merged).drop(*inside, *outside))

@@ -5,6 +5,8 @@ Late rows are kept, whole, in the table `late`. Their number is logged and recor
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from seriate.rules import DEFAULT_GAP_MS, FlushRule, GapRule, MarkerRule
 from seriate.sources.folders import Folder, job_folder
 from seriate.sources.replay import DEFAULT_DELIVERIES
 from seriate.sources.tables import read_table
+from seriate.streaming.arrival_order import CloseWindows, FlushBetweenRows
 from seriate.streaming.rows import ROWS, NumberRows
 from seriate.streaming.runner import LATE, Consumer, replay_through
-from seriate.streaming.sessions import SESSIONS, CloseSessions, CloseWindows, FlushBetweenRows
+from seriate.streaming.sessions import SESSIONS, CloseSessions
 from seriate.streaming.watermarks import WATERMARK, Announced
 
 _STAMPED_MESSAGES = f"""(
@@ -39,7 +42,8 @@ def gap_sessions_late_stream(
     ids = F.col("delivery_id").alias("delivery_ids")
     consumer = CloseWindows(MESSAGE_ORDER, GapRule(gap_ms=gap_ms), ids, BY_PAYLOAD_CLOCK)
     folder = job_folder(spark, out_dir, "gap_sessions_late_stream")
-    return _stream_announced(consumer, data_dir, folder, deliveries).table(SESSIONS)
+    journal = _stream_announced(consumer, data_dir, folder, ["event_timestamp"], deliveries)
+    return journal.table(SESSIONS)
 
 
 def flush_on_marker_live_stream(
@@ -53,7 +57,8 @@ def flush_on_marker_live_stream(
     ids = F.col("delivery_id").alias("delivery_ids")
     consumer = FlushBetweenRows(MESSAGE_ORDER, FlushRule(END_MARKER, gap_ms=gap_ms), ids)
     folder = job_folder(spark, out_dir, "flush_on_marker_live_stream")
-    return _stream_announced(consumer, data_dir, folder, deliveries).table(SESSIONS)
+    journal = _stream_announced(consumer, data_dir, folder, [END_MARKER, "arrival_ts"], deliveries)
+    return journal.table(SESSIONS)
 
 
 def marker_sessions_late_stream(
@@ -67,7 +72,8 @@ def marker_sessions_late_stream(
     rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
     consumer = CloseSessions(MESSAGE_ORDER, rule, list_delivery_ids)
     folder = job_folder(spark, out_dir, "marker_sessions_late_stream")
-    return _stream_announced(consumer, data_dir, folder, deliveries).table(SESSIONS)
+    journal = _stream_announced(consumer, data_dir, folder, [END_MARKER], deliveries)
+    return journal.table(SESSIONS)
 
 
 ON_TIME_MARKER_SESSIONS_SQL = f"""
@@ -86,7 +92,8 @@ def reorder_late_stream(
 ) -> DataFrame:
     """Number the rows that are on time, divert the late ones, and return both tables as one."""
     folder = job_folder(spark, out_dir, "reorder_late_stream")
-    journal = _stream_announced(NumberRows(MESSAGE_ORDER), data_dir, folder, deliveries)
+    payload = ["value", "event_timestamp", END_MARKER]
+    journal = _stream_announced(NumberRows(MESSAGE_ORDER), data_dir, folder, payload, deliveries)
     rows = journal.table(ROWS).withColumn(WATERMARK, F.lit(None).cast("bigint"))
     if journal.has_table(LATE):
         rows = rows.unionByName(journal.table(LATE), allowMissingColumns=True)
@@ -110,10 +117,11 @@ ON_TIME_AND_LATE_ROWS_SQL = f"""
 
 
 def _stream_announced(
-    consumer: Consumer, data_dir: str, folder: Folder, deliveries: int
+    consumer: Consumer, data_dir: str, folder: Folder, payload: Sequence[str], deliveries: int
 ) -> Journal:
     messages = read_table(folder.spark, data_dir, "messages")
     watermark = Announced(lambda: read_table(folder.spark, data_dir, "watermarks"))
+    columns = ["msg_key", *MESSAGE_ORDER.sort_columns, *payload]
     return replay_through(
-        consumer, messages, folder, with_message_time, watermark=watermark, deliveries=deliveries
+        consumer, messages, folder, with_message_time, columns, watermark, deliveries
     )

@@ -23,43 +23,42 @@ def decode_json(rows: DataFrame, line: str = "line") -> DataFrame:
     """
     members = {f"_{name}": _part("_object", f"$.{name}") for name in MESSAGE_DEFAULTS}
     types = {f"_{name}_type": F.schema_of_variant(f"_{name}") for name in MESSAGE_DEFAULTS}
-    parsed = rows.withColumn("_object", _only_object(F.col(line)))
-    parsed = parsed.withColumns(members).withColumns(types)
-
-    quoted_time = _member("event_timestamp", "STRING", "string")
-    fields = {
-        "msg_key": _member("msg_key", "STRING", "string"),
-        "value": _member("value", "BIGINT", "int"),
-        "event_timestamp": F.coalesce(
-            _member("event_timestamp", "BIGINT", "bigint"),
-            F.when(quoted_time.rlike(_INTEGER_TEXT), quoted_time.try_cast("bigint")),
+    quoted_time = F.regexp_extract(_member("event_timestamp", "string"), _INTEGER_TEXT, 0)
+    values = {
+        "_msg_key_value": _member("msg_key", "string"),
+        "_value_value": _member("value", "bigint").try_cast("int"),
+        "_event_timestamp_value": F.coalesce(
+            _member("event_timestamp", "bigint"), quoted_time.try_cast("bigint")
         ),
-        "is_last_msg": _member("is_last_msg", "BOOLEAN", "boolean"),
+        "_is_last_msg_value": _member("is_last_msg", "boolean"),
     }
+    parsed = rows.withColumn("_object", _only_object(F.col(line)))
+    parsed = parsed.withColumns(members).withColumns(types).withColumns(values)
+
+    fields = {name: F.col(f"_{name}_value") for name in MESSAGE_DEFAULTS}
     fault = F.when(F.col("_object").isNull(), MALFORMED)
     for name, value in fields.items():
         fault = fault.when((F.col(f"_{name}_type") != "VOID") & value.isNull(), BAD_FIELD)
-    return with_message(parsed, fault, fields).drop("_object", *members, *types)
+    return with_message(parsed, fault, fields).drop("_object", *members, *types, *values)
 
 
 def _only_object(line: Column) -> Column:
     """The line as a variant if it is one object and nothing else.
 
-    The parser stops after the first value and ignores what follows. Put in brackets, a line with
-    trailing text still parses only if that text goes on with `,` or closes the bracket itself, and
-    it can't do so for both kinds of bracket at once.
+    The parser stops after the first value and ignores what follows, so the line is parsed inside
+    square brackets. Trailing text then only passes if it starts with `,` or `]`, and the rare line
+    where that may be so has to parse inside curly brackets as well, which no such text does.
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
-    is_object = line.rlike(r"\A[ \t\r\n]*\{")
-    return F.when(is_object & in_object.isNotNull(), _part(in_array, "$[0]"))
+    ends_there = ~line.rlike(r"\}\s*[,\]]") | in_object.isNotNull()
+    return F.when(line.rlike(r"\A\s*\{") & ends_there, _part(in_array, "$[0]"))
 
 
 def _part(variant: Column | str, path: str) -> Column:
     return F.try_variant_get(variant, path, "variant")
 
 
-def _member(name: str, json_type: str, target: str) -> Column:
-    """A member as `target` if it has that JSON type and fits, else null."""
-    value = F.try_variant_get(f"_{name}", "$", target)
-    return F.when(F.col(f"_{name}_type") == json_type, value)
+def _member(name: str, kind: str) -> Column:
+    """A member's value if it has this type, else null."""
+    return F.when(F.col(f"_{name}_type") == kind.upper(), F.try_variant_get(f"_{name}", "$", kind))

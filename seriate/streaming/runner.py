@@ -68,14 +68,21 @@ class OrderedStream:
     """Buffers a stream until its watermark moves, then passes the rows on to a consumer.
 
     The stream needs a `t_ms` column. Rows without a time go to the table `quarantine` and late rows
-    to `late`, whole, and both are counted. Every other row is written to the buffer once and is
-    not copied again while it waits.
+    to `late`, whole, and both are counted. Of every other row, `columns` are written to the buffer,
+    once: a row is not copied again while it waits for the watermark.
     """
 
-    def __init__(self, folder: Folder, consumer: Consumer, watermark: Watermark | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        consumer: Consumer,
+        watermark: Watermark | None = None,
+        columns: Sequence[str] | None = None,
+    ):
         self.journal = Journal(folder, settings=repr(consumer))
         self._consumer = consumer
         self._watermark = watermark or Watermark()
+        self._columns = [*columns, WATERMARK] if columns else ["*"]
 
     @property
     def n_late(self) -> int:
@@ -93,7 +100,7 @@ class OrderedStream:
                 raise ValueError(f"{self.journal.folder.path} did not start at {cut_ms}")
             return
         with self.journal.step("batch=backfill") as step:
-            self._consumer.consume(step, Watermark().stamp(history, START_OF_TIME), cut_ms)
+            self._consumer.consume(step, self._unstamped(history), cut_ms)
             step.facts.update({"cut_ms": cut_ms, WATERMARK: cut_ms - 1, "released_ms": cut_ms - 1})
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
@@ -108,17 +115,17 @@ class OrderedStream:
         apply = self._admit if input_ended else self._advance
         start_journaled(stream, self.journal, apply, availableNow=True).awaitTermination()
         if input_ended and self.journal.facts.get("released_ms") != END_OF_TIME:
-            no_rows = stream.sparkSession.createDataFrame([], stream.schema)
             with self.journal.step("batch=end") as step:
                 step.facts[WATERMARK] = END_OF_TIME
-                self._release(step, like=Watermark().stamp(no_rows, START_OF_TIME))
+                self._release(step, like=stream.sparkSession.createDataFrame([], stream.schema))
             if self.n_late:
                 logger.warning("%d late rows are in %s", self.n_late, (step.folder / LATE).path)
 
     def _advance(self, step: Step, batch: DataFrame) -> None:
-        self._release(step, like=self._admit(step, batch))
+        self._admit(step, batch)
+        self._release(step, like=batch)
 
-    def _admit(self, step: Step, batch: DataFrame) -> DataFrame:
+    def _admit(self, step: Step, batch: DataFrame) -> None:
         """Add a batch to the buffer, divert what can't be consumed and move the watermark."""
         current_ms = step.facts.get(WATERMARK, START_OF_TIME)
         if current_ms == END_OF_TIME:
@@ -133,15 +140,14 @@ class OrderedStream:
             *(F.count_if(condition).alias(table) for table, condition in diverted.items()),
         )
         name = f"buffer={step.facts['batch_id']}"
-        stored = step.keep(name, observed)
+        step.keep(name, observed.where(~(diverted[QUARANTINE] | diverted[LATE])).select(self._columns))
         seen = observation.get
         step.facts[WATERMARK] = min(seen["reached_ms"], END_OF_TIME - 1)
         step.facts.setdefault("newest_ms", {})[name] = seen["newest_ms"]
         for table, condition in diverted.items():
             if seen[table]:
-                step.append(table, stored.where(condition))
+                step.append(table, stamped.where(condition))
                 step.facts[table] = step.facts.get(table, 0) + seen[table]
-        return stored
 
     def _release(self, step: Step, like: DataFrame) -> None:
         """Hand the consumer its rows and forget the batches that have none left."""
@@ -153,20 +159,25 @@ class OrderedStream:
         after_ms, through_ms = released_ms, watermark_ms
         if not self._consumer.waits_for_watermark:
             after_ms, through_ms = START_OF_TIME, END_OF_TIME
-        is_due = F.col(TIME).between(after_ms + 1, through_ms) & ~self._consumer.is_late()
-        self._consumer.consume(step, step.state(*newest_ms, like=like).where(is_due), watermark_ms)
+        buffered = step.state(*newest_ms, like=self._unstamped(like))
+        due = buffered.where(F.col(TIME).between(after_ms + 1, through_ms))
+        self._consumer.consume(step, due, watermark_ms)
         step.facts["released_ms"] = watermark_ms
         for name in [name for name, time in newest_ms.items() if time <= through_ms]:
             step.drop(name)
             del newest_ms[name]
 
+    def _unstamped(self, rows: DataFrame) -> DataFrame:
+        """Rows in the form of the buffer that arrived before there was any watermark."""
+        return Watermark().stamp(rows, START_OF_TIME).select(self._columns)
+
 
 def replay_through(
     consumer: Consumer,
     table: DataFrame,
     folder: Folder,
     timed: Callable[[DataFrame], DataFrame],
-    columns: Sequence[str] = ("*",),
+    columns: Sequence[str] | None = None,
     watermark: Watermark | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> Journal:
@@ -177,8 +188,8 @@ def replay_through(
     checkpoint, as does a second call with the same folder.
     """
     replay = Replay(table, folder / "replay", deliveries)
-    job = OrderedStream(folder, consumer, watermark or Trailing.losing_nothing(timed(table)))
-    stream = timed(replay.stream()).select(*columns)
+    watermark = watermark or Trailing.losing_nothing(timed(table))
+    job, stream = OrderedStream(folder, consumer, watermark, columns), timed(replay.stream())
     for is_last in replay.deliver():
         job.catch_up(stream, input_ended=is_last)
     return job.journal

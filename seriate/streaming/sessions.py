@@ -1,4 +1,4 @@
-"""Consumers that close sessions and append each one, once, to the table `sessions`.
+"""Close sessions in a stream and append each one, once, to the table `sessions`.
 
 Rows of sessions that are still open are carried in the state `buffered`. A consumer's `shape`
 turns the closed rows, labelled with their session's columns, into what the table stores.
@@ -12,13 +12,11 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriate.functions.lists import collect_sorted, is_orderable
 from seriate.journal import Journal, Step
 from seriate.operators.sessions import EXTENT, label_sessions, number_sessions
 from seriate.operators.strategies import session_table
-from seriate.operators.timeline import AFTER, BEFORE, OVERALL, SLICE_US, Timeline
 from seriate.order import TIME, EventOrder
-from seriate.rules import FlushRule, GapRule, MarkerRule, SessionRule
+from seriate.rules import FlushRule, MarkerRule, SessionRule
 from seriate.streaming.runner import Consumer
 from seriate.streaming.watermarks import WATERMARK
 
@@ -27,19 +25,19 @@ DISCARDED = "discarded"
 
 _BUFFERED = "buffered"
 _OUTCOME = "session_outcome"
-_OPEN, _CLOSED, _GIVEN_UP = "open", "closed", "given_up"
+OPEN, CLOSED, GIVEN_UP = "open", "closed", "given_up"
 
 Shape = Callable[[DataFrame], DataFrame]
 
 
 def open_rows(contents: Journal | Step) -> DataFrame:
     """The rows that are buffered because their session hasn't closed."""
-    return _rows_with(contents, _OPEN)
+    return _rows_with(contents, OPEN)
 
 
 def closed_rows(step: Step) -> DataFrame:
     """The rows of the sessions that this step has closed."""
-    return _rows_with(step, _CLOSED)
+    return _rows_with(step, CLOSED)
 
 
 @dataclass(frozen=True)
@@ -82,150 +80,32 @@ class CloseSessions(Consumer):
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
         label = number_sessions if self.numbered else label_sessions
-        rows = _with_open_rows(step, rows.drop(WATERMARK))
+        rows = with_open_rows(step, rows.drop(WATERMARK))
         labelled = label(rows, replace(self.order, time=TIME), self.rule)
         silence_ms = watermark_ms - F.col("last_ms")
         closes = self.rule.can_close(F.col("n_markers")) & (silence_ms >= self.rule.gap())
-        outcome = F.when(closes, _CLOSED)
+        outcome = F.when(closes, CLOSED)
         gives_up = isinstance(self.rule, MarkerRule) and self.rule.idle_ms is not None
         if gives_up:
-            outcome = outcome.when(silence_ms >= self.rule.idle_ms, _GIVEN_UP)
-        _settle(step, labelled, outcome)
+            outcome = outcome.when(silence_ms >= self.rule.idle_ms, GIVEN_UP)
+        settle(step, labelled, outcome)
         step.append(SESSIONS, self.shape(closed_rows(step)))
         if gives_up:
-            given_up = _rows_with(step, _GIVEN_UP).select(*self.order.keys, *EXTENT)
+            given_up = _rows_with(step, GIVEN_UP).select(*self.order.keys, *EXTENT)
             step.append(DISCARDED, given_up.distinct())
 
 
-@dataclass(frozen=True)
-class CloseWindows(Consumer):
-    """Gap sessions with no allowed lateness: emitted once, never reopened.
-
-    A row is late only when its own window, a gap long, has closed. One that is less late than that
-    can find its neighbour's session gone already, and then starts a new one.
-
-    This needs no replay in arrival order. A row extends the session before it only if it lies less
-    than a gap after that session's last row *and* arrived while the watermark did. So a session
-    ends at a row if every later row has its time or its watermark at least a gap further on.
-    """
-
-    order: EventOrder
-    rule: GapRule
-    item: Column = field(repr=False)
-    order_by: tuple[str, ...]
-
-    def is_late(self) -> Column:
-        return F.col(TIME) + self.rule.gap() <= F.col(WATERMARK)
-
-    waits_for_watermark = False
-
-    def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows = _with_open_rows(step, rows)
-        is_extended = F.col("_reach") < F.col(TIME) + self.rule.gap()
-        own_end = F.when(F.col("_is_end"), F.col(TIME))
-        labelled = (
-            Timeline.balanced(rows, self.order.keys, self.order.sort_columns)
-            .running(_reach=AFTER.min(F.greatest(TIME, WATERMARK)))
-            .with_columns(_is_end=~F.coalesce(is_extended, F.lit(False)))
-            .then_by("_is_end")
-            .running(_next_end=AFTER.min(own_end))
-            .rows()
-            .select(*rows.columns, F.coalesce(own_end, "_next_end").alias("_end"))
-        )
-        closes = F.col("_end") + self.rule.gap() <= watermark_ms
-        _settle(step, labelled, F.when(closes, _CLOSED))
-        session_id = [*self.order.keys, "_end"]
-        sessions = _as_lists(closed_rows(step), session_id, self.item, self.order_by)
-        step.append(SESSIONS, sessions.drop("_end"))
-
-
-@dataclass(frozen=True)
-class FlushBetweenRows(Consumer):
-    """The flush rule under a watermark that moves from row to row; flushes get a `flush_no`.
-
-    Before each row, in arrival order, the key's buffer is flushed if it holds a marker and the
-    watermark is a gap past its newest row. Flushed rows are that old already, so the second test
-    can use the newest of *all* earlier rows and doesn't depend on earlier flushes. That turns the
-    sequential procedure into three running aggregates.
-    """
-
-    order: EventOrder
-    rule: FlushRule
-    item: Column = field(repr=False)
-    arrival: str = "arrival_ts"
-
-    waits_for_watermark = False
-
-    def is_late(self) -> Column:
-        return F.lit(False)
-
-    def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows = _with_open_rows(step, rows)
-        keys, gap = self.order.keys, self.rule.gap()
-        arrivals = rows.withColumns(
-            {"_arrival": F.unix_micros(self.arrival), "_marker": self.rule.is_marker()}
-        )
-        is_quiet = F.coalesce(F.col("_newest") + gap <= F.col(WATERMARK), F.lit(False))
-        latch = F.when(F.col("_marker"), True).when(is_quiet, False)
-        follows_flush = is_quiet & F.coalesce("_is_armed", F.lit(False))
-        buffer_no = F.col("_flushes_before") + follows_flush.cast("int")
-        last_is_due = F.col("_ends_armed") & (F.col("_newest_of_all") + gap <= watermark_ms)
-        is_flushed = (buffer_no < F.col("_flushes")) | last_is_due
-        labelled = (
-            Timeline.balanced(arrivals, keys, ["_arrival", *self.order.ties], SLICE_US)
-            .running(_position=BEFORE.count(), _newest=BEFORE.max(TIME))
-            .then_by("_position")
-            .stored()
-            .running(_is_armed=BEFORE.nearest(latch), _ends_armed=OVERALL.nearest(latch))
-            .running(
-                _flushes_before=BEFORE.count(follows_flush),
-                _flushes=OVERALL.count(follows_flush),
-                _newest_of_all=OVERALL.max(TIME),
-            )
-            .rows()
-            .select(*rows.columns, buffer_no.alias("flush_no"), is_flushed.alias("_is_flushed"))
-        )
-        _settle(step, labelled, F.when(F.col("_is_flushed"), _CLOSED))
-        flushed = closed_rows(step)
-        sessions = _as_lists(flushed, [*keys, "flush_no"], self.item, self.order.sort_columns)
-        step.append(SESSIONS, self._continue_numbering(step, flushed, sessions))
-
-    def _continue_numbering(self, step: Step, flushed: DataFrame, sessions: DataFrame) -> DataFrame:
-        key = F.struct(*self.order.keys).alias("_key")
-        added = flushed.groupBy(key).agg((F.max("flush_no") + 1).alias("_n_flushes"))
-        earlier = step.state("flush_counts", like=added)
-        counts = earlier.union(added).groupBy("_key").agg(F.sum("_n_flushes").alias("_n_flushes"))
-        step.keep("flush_counts", counts)
-        return (
-            sessions.select("*", key)
-            .join(earlier, "_key", "left")
-            .withColumn("flush_no", F.col("flush_no") + F.coalesce("_n_flushes", F.lit(0)))
-            .drop("_key", "_n_flushes")
-        )
-
-
-def _with_open_rows(step: Step, rows: DataFrame) -> DataFrame:
+def with_open_rows(step: Step, rows: DataFrame) -> DataFrame:
+    """New rows together with those that earlier steps left open."""
     if _BUFFERED not in step.state_names():
         return rows
     return rows.union(open_rows(step).select(*rows.columns))
 
 
-def _settle(step: Step, labelled: DataFrame, outcome: Column) -> None:
+def settle(step: Step, labelled: DataFrame, outcome: Column) -> None:
     """Write the rows once, in one folder per outcome; the next step reads only the open ones."""
-    step.keep(_BUFFERED, labelled.withColumn(_OUTCOME, outcome.otherwise(_OPEN)), [_OUTCOME])
+    step.keep(_BUFFERED, labelled.withColumn(_OUTCOME, outcome.otherwise(OPEN)), [_OUTCOME])
 
 
 def _rows_with(contents: Journal | Step, outcome: str) -> DataFrame:
     return contents.state(_BUFFERED).where(F.col(_OUTCOME) == outcome).drop(_OUTCOME)
-
-
-def _as_lists(
-    rows: DataFrame, session_id: list[str], item: Column, order_by: tuple[str, ...]
-) -> DataFrame:
-    listed = rows.select(item).schema[0]
-    return rows.groupBy(*session_id).agg(
-        F.min(TIME).alias("first_ms"),
-        F.max(TIME).alias("last_ms"),
-        F.count("*").alias("n_events"),
-        collect_sorted(item, order_by, is_orderable(listed.dataType)).alias(listed.name),
-    )

@@ -151,6 +151,29 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def first_night(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Only the arrivals around one midnight, so that any cut into batches falls in mid-session."""
+    end = instant(MIDNIGHTS_MS[0] + 1_800_000)
+    return {
+        name: [row for row in rows if row.get("arrival_ts", end) <= end]
+        for name, rows in tables.items()
+    }
+
+
+def with_stuck_clock(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Move a third of the messages and device events to one key and one instant, twice over."""
+    stuck = instant(MIDNIGHTS_MS[0] + 100_000)
+    changes = {
+        "messages": ("delivery_id", {"msg_key": "relay", "element_ts": stuck}),
+        "device_events": ("event_id", {"site": None, "device_id": 1, "event_ts": stuck}),
+    }
+    crowded = dict(tables)
+    for name, (row_id, change) in changes.items():
+        moved = [row | change | {"arrival_ts": stuck} for row in tables[name] if row[row_id] % 3 == 0]
+        crowded[name] = [row for row in tables[name] if row[row_id] % 3] + 2 * moved + 90 * moved[:1]
+    return crowded
+
+
 def _with_copies(random: Random, rows: Iterator[dict]) -> list[dict]:
     copied = [row for row in rows for _ in range(random.choice([1] * 8 + [2, 3]))]
     random.shuffle(copied)
@@ -166,7 +189,7 @@ def _deliveries(random: Random, per_midnight: int) -> Iterator[tuple[int, dateti
     for midnight in MIDNIGHTS_MS:
         t = midnight - random.choice([30_000, 30_001, 60_000, 300_000, 900_000])
         for _ in range(per_midnight):
-            delay = _sometimes(random, [900_000], random.choice(DELAYS_MS), 0.02)
+            delay = random.choice(DELAYS_MS)
             stamp = _sometimes(random, [None], instant(t, random.choice([0, 1, 999])), 0.03)
             yield t, stamp, instant(t + delay, random.choice([0, 0, 500]))
             t += _sometimes(random, LONG_PAUSES_MS, random.choice(PAUSES_MS), 0.2)
