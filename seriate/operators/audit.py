@@ -86,13 +86,16 @@ def misnumbered_rows(numbered: DataFrame, group: Sequence[str], sorted_by: str)
     rows = numbered.select(*group, "seq", sorted_by)
     timeline = Timeline.by_width(rows, group, ["seq"], _POSITIONS_PER_SLICE)
     compared = timeline.running(position=BEFORE.count(), reached=BEFORE.max(sorted_by)).rows()
-    return compared.where((F.col("seq") != F.col("position")) | (F.col(sorted_by) < F.col("reached")))
+    falls = F.col(sorted_by) < F.col("reached")
+    return compared.where(falls | (F.col("seq") != F.col("position")))
 
 
 def require_none(**offenders: DataFrame) -> None:
     """Raise an `AuditError`, with a count and an example per check, if any check finds a row."""
-    counts = {check: rows.count() for check, rows in offenders.items()}
-    failures = [f"{n} {check}, such as {offenders[check].first()}" for check, n in counts.items() if n]
+    failures = []
+    for check, rows in offenders.items():
+        if n_rows := rows.count():
+            failures.append(f"{n_rows} {check}, such as {rows.first()}")
     if failures:
         raise AuditError("; ".join(failures))
 

@@ -27,23 +27,26 @@ def key_families(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
             return pointers
 
 
-def _least_pointer(pointers: DataFrame) -> DataFrame:
-    return pointers.groupBy(F.col("key").alias("of")).agg(F.min("family").alias("least"))
-
-
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Let every pointer skip to the least key that its target points to."""
-    skipped = pointers.join(_least_pointer(pointers), F.col("family").eqNullSafe(F.col("of")), "left")
+    skipped = _with_least_target(pointers, of="family")
     return skipped.select("key", F.coalesce("least", "family").alias("family")).distinct()
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Keep a key's least pointer and point its other targets there as well."""
-    joined = pointers.join(_least_pointer(pointers), F.col("key").eqNullSafe(F.col("of")), "left")
+    joined = _with_least_target(pointers, of="key")
     source = F.when(F.col("family") == F.col("least"), F.col("key")).otherwise(F.col("family"))
     return joined.select(source.alias("key"), F.col("least").alias("family")).distinct()
 
 
+def _with_least_target(pointers: DataFrame, of: str) -> DataFrame:
+    # Keys are never null here. The null-safe form gives the join a shuffle of its own on both
+    # sides, without which adaptive execution can't split the pointers to a very common key.
+    least = pointers.groupBy(F.col("key").alias("source")).agg(F.min("family").alias("least"))
+    return pointers.join(least, F.col(of).eqNullSafe(F.col("source")), "left")
+
+
 def _is_settled(pointers: DataFrame) -> bool:
     """Whether every key that points somewhere occurs nowhere else."""
     roles = pointers.selectExpr("stack(2, key, true, family, false) AS (key, points)")

@@ -20,12 +20,14 @@ def with_greatest_up_to(
     number of rows. It is written down first: knowing its size, Spark broadcasts it while it is
     small and shuffles by bucket once it is not.
     """
-    entries = log.select(floor_div("at", width).alias("_bucket"), F.struct("at", "value").alias("e"))
+    entries = log.select(
+        floor_div("at", width).alias("_bucket"), F.struct("at", "value").alias("entry")
+    )
     probed = rows.select(floor_div(probe, width).alias("_bucket")).distinct()
     buckets = (
         entries.unionByName(probed, allowMissingColumns=True)
         .groupBy("_bucket")
-        .agg(F.collect_set("e").alias("_inside"), F.max("e.value").alias("_earlier"))
+        .agg(F.collect_set("entry").alias("_inside"), F.max("entry.value").alias("_earlier"))
         .withColumn("_earlier", F.max("_earlier").over(BEFORE.window([], ["_bucket"])))
     )
     greatest = F.aggregate(

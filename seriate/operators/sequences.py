@@ -8,11 +8,12 @@ from math import ceil
 
 import pandas as pd
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriate.functions.lists import collect_sorted
 from seriate.functions.times import floor_div
+from seriate.operators.ranking import top_places
 from seriate.operators.sessions import number_sessions, page_sessions, session_timeline
 from seriate.operators.timeline import BEFORE
 from seriate.order import TIME, EventOrder
@@ -23,6 +24,7 @@ PATH_SEPARATOR = ">"
 SHORT_PATH_BYTES = 100_000
 PAGE_ROWS = 1000
 _PAGES_PER_MERGE = 32
+_SYMBOLS_MINED_PER_TASK = 500_000
 
 
 def top_paths(
@@ -76,12 +78,6 @@ def top_paths(
     return top_places(both.drop("place"), [F.desc("n_sessions"), F.asc("path")], limit)
 
 
-def top_places(rows: DataFrame, order_by: Sequence[Column], limit: int) -> DataFrame:
-    """The first `limit` rows with a `place` from 1. Each task passes on only its own best."""
-    best = rows.orderBy(*order_by).limit(limit)
-    return best.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
-
-
 def frequent_patterns(
     rows: DataFrame,
     order: EventOrder,
@@ -105,12 +101,16 @@ def frequent_patterns(
     is_long = F.col("n_events") > page_rows
     sessions = pages.where(~is_long).select("symbols")
     if last_page:
-        session_id = [*order.keys, "first_ms"]
-        sessions = sessions.union(_stand_ins(pages.where(is_long), session_id, last_page, max_length))
+        long_pages, session_id = pages.where(is_long), [*order.keys, "first_ms"]
+        sessions = sessions.union(_stand_ins(long_pages, session_id, last_page, max_length))
 
     # Asking for half a session less keeps PrefixSpan's floating-point threshold from rounding up.
     needed = max(ceil(Fraction(str(min_support)) * n_sessions), 1)
-    miner = PrefixSpan(minSupport=(needed - 0.5) / max(n_sessions, 1), maxPatternLength=max_length)
+    miner = PrefixSpan(
+        minSupport=(needed - 0.5) / max(n_sessions, 1),
+        maxPatternLength=max_length,
+        maxLocalProjDBSize=_SYMBOLS_MINED_PER_TASK,
+    )
     sequences = sessions.select(F.transform("symbols", lambda s: F.array(s)).alias("sequence"))
     return miner.findFrequentSequentialPatterns(sequences).select(
         F.flatten("sequence").alias("pattern"),

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriate.functions.lists import is_sorted
-from seriate.operators import strategies
 from seriate.operators.audit import list_members, require_none, total
+from seriate.operators.strategies import sessions_by
 from seriate.order import EventOrder
 from seriate.plans.inputs import END_MARKER
-from seriate.rules import STRATEGIES
+from seriate.rules import INDEXED, STRATEGIES, rule_named
 from seriate.sources.folders import job_folder
-from seriate.sources.series import check_requests, generate_series, scramble
+from seriate.sources.replay import DEFAULT_DELIVERIES, Replay
+from seriate.sources.series import check_requests, generate_series, scramble, with_random_arrival
 from seriate.sources.tables import read_table
+from seriate.streaming.runner import OrderedStream
+from seriate.streaming.sessions import SESSIONS, CloseSessions
 
 _SERIES_ORDER = EventOrder(keys=["request_id"], time="event_timestamp", ties=["value"])
 _RECORD = ("request_id", "value", "event_timestamp", "is_last_msg")
@@ -47,33 +51,68 @@ def verify_sort_strategies(
     series = generate_series(read_table(spark, data_dir, "series_requests"), seed)
     scrambled = (folder / "scrambled").store(scramble(series.select(*_RECORD), seed))
     sessions = (folder / "sessions").store(restore_each_way(scrambled))
-    report = (folder / "report").store(grade_strategies(scrambled, sessions))
-    passed = (F.col("n_sessions") == 1) & F.col("is_sorted") & F.col("same_events")
-    require_none(unrestored_series=report.where(~passed))
-    return report
+    return _passing_report(scrambled, sessions, folder)
+
+
+def verify_stream_strategies(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = 0,
+    deliveries: int = DEFAULT_DELIVERIES,
+) -> DataFrame:
+    """Stream generated series in random order through each strategy, and fail unless all pass.
+
+    Every series is spread over all deliveries, and the watermark only moves when the input ends.
+    """
+    folder = job_folder(spark, out_dir, "verify_stream_strategies")
+    series = generate_series(read_table(spark, data_dir, "series_requests"), seed).select(*_RECORD)
+    replay = Replay(with_random_arrival(series, seed), folder / "replay", deliveries)
+    stream, payload = _SERIES_ORDER.timed(replay.stream().select(*_RECORD)), _RECORD[1:]
+    jobs = {}
+    for name in STRATEGIES:
+        rule = rule_named(name, END_MARKER)
+        consumer = CloseSessions.as_lists(_SERIES_ORDER, rule, payload, with_index=name == INDEXED)
+        jobs[name] = OrderedStream(folder / name, consumer)
+    for is_last in replay.deliver():
+        for job in jobs.values():
+            job.catch_up(stream, input_ended=is_last)
+    sessions = _of_each_strategy(lambda name: jobs[name].journal.table(SESSIONS))
+    return _passing_report(series, sessions, folder)
 
 
 def restore_each_way(series: DataFrame) -> DataFrame:
-    """The sessions of all four strategies as `request_id`, `strategy` and `events`."""
-    results = (
-        strategies.gap_sessions(series, _SERIES_ORDER),
-        strategies.flush_on_marker(series, _SERIES_ORDER, END_MARKER),
-        strategies.marker_sessions(series, _SERIES_ORDER, END_MARKER),
-        strategies.marker_sessions(series, _SERIES_ORDER, END_MARKER, with_index=True),
-    )
+    """The sessions of all four batch strategies as `request_id`, `strategy` and `events`."""
+
+    def restore(name: str) -> DataFrame:
+        rule = rule_named(name, END_MARKER)
+        return sessions_by(rule, series, _SERIES_ORDER, with_index=name == INDEXED)
+
+    return _of_each_strategy(restore)
+
+
+def _of_each_strategy(sessions_of: Callable[[str], DataFrame]) -> DataFrame:
     named = (
-        sessions.select("request_id", F.lit(name).alias("strategy"), "events")
-        for name, sessions in zip(STRATEGIES, results)
+        sessions_of(name).select("request_id", F.lit(name).alias("strategy"), "events")
+        for name in STRATEGIES
     )
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
 
 
-def grade_strategies(series: DataFrame, sessions: DataFrame) -> DataFrame:
+def _passing_report(series: DataFrame, sessions: DataFrame, folder: Folder) -> DataFrame:
+    report = (folder / "report").store(_grade(series, sessions))
+    passed = (F.col("n_sessions") == 1) & F.col("is_sorted") & F.col("same_events")
+    require_none(unrestored_series=report.where(~passed))
+    return report
+
+
+def _grade(series: DataFrame, sessions: DataFrame) -> DataFrame:
     """Measure each strategy's sessions against the series, also where it returned none."""
     members = list_members(sessions, ["request_id", "strategy"]).select(*_RECORD, "strategy")
     # Input rows have no strategy, so one grouping balances them against all four outputs.
-    n_input = F.count_if(F.col("strategy").isNull())
-    matches = [(F.count_if(F.col("strategy") == name) == n_input).alias(name) for name in STRATEGIES]
+    strategy = F.col("strategy")
+    n_input = F.count_if(strategy.isNull())
+    matches = [(F.count_if(strategy == name) == n_input).alias(name) for name in STRATEGIES]
     balances = (
         members.unionByName(series, allowMissingColumns=True)
         .groupBy(*_RECORD)

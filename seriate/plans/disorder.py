@@ -1,11 +1,11 @@
-"""Measure how disordered deliveries are, and how far senders' clocks can be trusted."""
+"""Measure how disordered deliveries are and how long they take."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriate.functions.times import HOUR_MS, MINUTE_MS, floor_to
+from seriate.functions.times import MINUTE_MS
 from seriate.operators.inversions import count_inversions
 from seriate.operators.timeline import BEFORE, SLICE_US, Timeline
 from seriate.order import TIME
@@ -67,98 +67,6 @@ def inversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("disorder", F.try_divide("n_inversions", n_pairs))
 
 
-def clock_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys whose payload clock disagrees with the element time, or runs against it."""
-    messages = timed_messages(spark, data_dir).select(
-        "msg_key",
-        *MESSAGE_ORDER.sort_columns,
-        F.when(F.col("event_timestamp") > 0, F.col("event_timestamp")).alias("clock"),
-    )
-    timeline = Timeline.balanced(messages, MESSAGE_ORDER.keys, MESSAGE_ORDER.sort_columns)
-    offset_ms = F.col("clock") - F.col(TIME)
-    return (
-        timeline.running(previous_clock=BEFORE.nearest("clock"))
-        .rows()
-        .groupBy("msg_key")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if(F.col("clock").isNull()).alias("n_unset"),
-            F.count_if(offset_ms != 0).alias("n_differ"),
-            F.min(offset_ms).alias("min_offset_ms"),
-            F.max(offset_ms).alias("max_offset_ms"),
-            F.count_if(F.col("clock") < F.col("previous_clock")).alias("n_backward"),
-        )
-    )
-
-
-CLOCK_DISAGREEMENT_SQL = f"""
-    SELECT msg_key, count(*) AS n_events, count(*) FILTER (offset_ms IS NULL) AS n_unset,
-           count(*) FILTER (offset_ms <> 0) AS n_differ,
-           min(offset_ms) AS min_offset_ms, max(offset_ms) AS max_offset_ms,
-           count(offset_ms) FILTER (event_timestamp < previous) AS n_backward
-    FROM (
-        SELECT *, if(event_timestamp > 0, event_timestamp - t_ms, NULL) AS offset_ms,
-               lag(event_timestamp) OVER along AS previous
-        FROM {sql.MESSAGES}
-        WINDOW along AS (PARTITION BY msg_key, event_timestamp > 0 ORDER BY t_ms, delivery_id)
-    )
-    GROUP BY msg_key
-"""
-
-
-def clock_drift_fit(spark: SparkSession, data_dir: str, max_offset_ms: int = HOUR_MS) -> DataFrame:
-    """Fit each sender's clock offset and drift by least squares, ignoring broken clocks.
-
-    Epoch times are too large for sums of squares in doubles. The moments are therefore taken per
-    hour, relative to its start, and pooled; that also needs only one pass over the messages.
-    """
-    offset = F.try_subtract("event_timestamp", TIME)
-    in_hour = F.pmod(TIME, F.lit(HOUR_MS))
-    hours = (
-        timed_messages(spark, data_dir)
-        .where(offset.between(-max_offset_ms, max_offset_ms))
-        .groupBy("msg_key", floor_to(TIME, HOUR_MS).alias("hour_ms"))
-        .agg(
-            F.count("*").alias("n"),
-            F.min(TIME).alias("first_ms"),
-            F.max(TIME).alias("last_ms"),
-            F.avg(in_hour).alias("x"),
-            F.avg(offset).alias("y"),
-            F.var_pop(in_hour).alias("variance"),
-            F.covar_pop(in_hour, offset).alias("covariance"),
-        )
-    )
-    sender, n, x, y = Window.partitionBy("msg_key"), F.col("n"), F.col("x"), F.col("y")
-    centred = hours.withColumn("x", F.col("hour_ms") - F.min("first_ms").over(sender) + x).select(
-        "*",
-        (F.sum(n * x).over(sender) / F.sum(n).over(sender)).alias("mean_x"),
-        (F.sum(n * y).over(sender) / F.sum(n).over(sender)).alias("mean_y"),
-    )
-    dx, dy = x - F.col("mean_x"), y - F.col("mean_y")
-    slope = F.try_divide(
-        F.sum(n * (F.col("covariance") + dx * dy)), F.sum(n * (F.col("variance") + dx * dx))
-    )
-    fitted = centred.groupBy("msg_key").agg(
-        F.sum(n).alias("n_events"),
-        (F.max("mean_y") - slope * F.max("mean_x")).alias("offset_ms"),
-        (slope * HOUR_MS).alias("drift_ms_per_hour"),
-        (F.min("first_ms") < F.max("last_ms")).alias("is_determined"),
-    )
-    return fitted.where("is_determined").drop("is_determined")
-
-
-CLOCK_DRIFT_FIT_SQL = f"""
-    SELECT msg_key, count(*) AS n_events, regr_intercept(y, x) AS offset_ms,
-           regr_slope(y, x) AS drift_ms_per_hour
-    FROM (
-        SELECT msg_key, event_timestamp::HUGEINT - t_ms AS y,
-               (t_ms - min(t_ms) OVER (PARTITION BY msg_key)) / 3600000 AS x
-        FROM {sql.MESSAGES} WHERE abs(y) <= 3600000
-    )
-    GROUP BY msg_key HAVING max(x) > 0
-"""
-
-
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of delivery delay per channel, with a rank error of 1 in 20,000."""
     delay_ms = F.unix_millis("arrival_ts") - F.col(TIME)

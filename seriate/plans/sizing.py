@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriate.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, floor_to
 from seriate.operators.audit import total
 from seriate.operators.lookups import with_least_from
-from seriate.operators.sequences import top_places
+from seriate.operators.ranking import top_places
 from seriate.operators.sessions import EXTENT, summarize_sessions
 from seriate.operators.timeline import AFTER, BEFORE, Timeline
 from seriate.order import TIME

@@ -20,7 +20,11 @@ _VISITS = sql.in_bursts(sql.timed("events", "ts"), "user_id", VISIT_GAP_MS)
 
 
 def user_visits(spark: SparkSession, data_dir: str, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
-    """List each user's visits with their events in time order."""
+    """List each user's visits with their events in time order.
+
+    This is `seriate.gap_sessions`, which like `python -m seriate table` takes any input, key, time
+    and tie-break columns, and checks them and the gap before it starts any work.
+    """
     events = read_table(spark, data_dir, "events")
     visits = strategies.gap_sessions(events, USER_ORDER, gap_ms, payload=["event_id"])
     return visits.withColumn("event_ids", F.col("events.event_id")).drop("events")

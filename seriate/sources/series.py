@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriate.functions.times import MINUTE_MS
+from seriate.functions.times import DAY_MS, MINUTE_MS
 from seriate.operators.timeline import shuffle_tasks
 
 # Message k of a series lies (k + 1) steps after its start, plus a jitter from this closed range.
@@ -68,3 +68,9 @@ def scramble(rows: DataFrame, seed: int = 0) -> DataFrame:
     """Put rows into a pseudo-random order that is the same on every run."""
     draw = F.xxhash64(F.lit(seed), *rows.columns)
     return rows.repartition(shuffle_tasks(rows), draw).sortWithinPartitions(draw)
+
+
+def with_random_arrival(rows: DataFrame, seed: int = 0) -> DataFrame:
+    """Add an `arrival_ts` within one day that has nothing to do with event time."""
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    return rows.withColumn("arrival_ts", F.timestamp_millis(F.pmod(draw, DAY_MS)))

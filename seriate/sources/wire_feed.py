@@ -112,7 +112,8 @@ def _scan_frames(bodies: pa.Array) -> pa.Array:
     frames = cursors.unfinished(np.arange(n_frames))
     while len(frames):
         field, wire_type = np.divmod(cursors.varint(frames), np.uint64(8))
-        cursors.is_broken[frames] |= (field == 0) | (field > _MAX_FIELD_NUMBER) | (wire_type > FIXED32)
+        is_bad_tag = (field == 0) | (field > _MAX_FIELD_NUMBER) | (wire_type > FIXED32)
+        cursors.is_broken[frames] |= is_bad_tag
         for i in np.flatnonzero((wire_type == GROUP_START) | (wire_type == GROUP_END)):
             cursors.is_broken[frames[i]] |= not groups.follow(frames[i], field[i], wire_type[i])
         field[groups.is_inside[frames]] = 0

@@ -42,8 +42,9 @@ class NumberRows(Consumer):
         )
         written = step.append(ROWS, numbered.select(*keys, "seq", *self.order.payload(rows)))
         if watermark_ms < END_OF_TIME:
-            counted = counters.union(written.select(*keys, TIME, one)).groupBy(*keys)
-            step.keep("counters", counted.agg(F.max(TIME).alias(TIME), F.sum("_count").alias("_count")))
+            per_key = counters.union(written.select(*keys, TIME, one)).groupBy(*keys)
+            counted = per_key.agg(F.max(TIME).alias(TIME), F.sum("_count").alias("_count"))
+            step.keep("counters", counted)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,8 @@ class TrackLevel(Consumer):
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
         rows = rows.drop(WATERMARK)
         keys, sort_columns = self.order.keys, self.order.sort_columns
-        levels = step.state("levels", like=rows.select(*keys, *sort_columns, F.lit(0).alias("level")))
+        level_rows = rows.select(*keys, *sort_columns, F.lit(0).alias("level"))
+        levels = step.state("levels", like=level_rows)
         both = rows.unionByName(levels, allowMissingColumns=True)
         amount = F.coalesce(F.col("level") - self.level.low, self.amount, F.lit(0)).cast("bigint")
         timeline = Timeline.balanced(both, keys, sort_columns, distinct=True)
@@ -163,7 +165,8 @@ class TotalPeriods(Consumer):
         require_duration("period_ms", self.period_ms)
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows = rows.select(floor_to(TIME, self.period_ms).alias("period_ms"), *self.sums, *self.maxima)
+        period = floor_to(TIME, self.period_ms).alias("period_ms")
+        rows = rows.select(period, *self.sums, *self.maxima)
         if "totals" in step.state_names():
             rows = rows.union(step.state("totals").where("NOT _is_final").select(*rows.columns))
         totals = rows.groupBy("period_ms").agg(

@@ -140,7 +140,8 @@ class OrderedStream:
             *(F.count_if(condition).alias(table) for table, condition in diverted.items()),
         )
         name = f"buffer={step.facts['batch_id']}"
-        step.keep(name, observed.where(~(diverted[QUARANTINE] | diverted[LATE])).select(self._columns))
+        accepted = observed.where(~diverted[QUARANTINE] & ~diverted[LATE])
+        step.keep(name, accepted.select(self._columns))
         seen = observation.get
         step.facts[WATERMARK] = min(seen["reached_ms"], END_OF_TIME - 1)
         step.facts.setdefault("newest_ms", {})[name] = seen["newest_ms"]

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from seriate.plans import (
     acceptance,
     backfills,
+    clocks,
     daily_loads,
     device_patterns,
     device_streams,
@@ -66,8 +67,9 @@ STATEMENTS = {
     marker_audits.marker_anomalies: marker_audits.MARKER_ANOMALIES_SQL,
     marker_audits.missing_counters: marker_audits.MISSING_COUNTERS_SQL,
     disorder.arrival_disorder: disorder.ARRIVAL_DISORDER_SQL,
-    disorder.clock_disagreement: disorder.CLOCK_DISAGREEMENT_SQL,
-    disorder.clock_drift_fit: disorder.CLOCK_DRIFT_FIT_SQL,
+    clocks.clock_disagreement: clocks.CLOCK_DISAGREEMENT_SQL,
+    clocks.clock_drift_fit: clocks.CLOCK_DRIFT_FIT_SQL,
+    clocks.recover_event_times: clocks.RECOVERED_EVENT_TIMES_SQL,
     tuning.gap_sweep: tuning.GAP_SWEEP_SQL,
     tuning.watermark_delay_sweep: tuning.WATERMARK_DELAY_SWEEP_SQL,
     tuning.session_release_wait: tuning.SESSION_RELEASE_WAIT_SQL,
@@ -99,6 +101,7 @@ BRUTE_FORCE = {
 GUARANTEES = {
     acceptance.generate_events: properties.series_follow_requests,
     acceptance.verify_sort_strategies: properties.strategies_agree,
+    acceptance.verify_stream_strategies: properties.strategies_agree,
     row_streams.hot_keys_approx_stream: properties.hot_keys_within_bounds,
     disorder.delay_quantiles_approx: properties.quantiles_within_rank_error,
     sizing.active_keys_approx: properties.key_counts_within_error,

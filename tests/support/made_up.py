@@ -117,8 +117,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def encode_frame(key: str | None, value: int, time: int, is_last: bool | None) -> bytes:
     def varint(number: int) -> bytes:
-        number %= 2**64
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number >> 7)
+        high, low = divmod(number % 2**64, 128)
+        return bytes([low + 128]) + varint(high) if high else bytes([low])
 
     text = (key or "").encode()
     marker = b"" if is_last is None else b"\x20" + varint(is_last)
@@ -169,8 +169,10 @@ def with_stuck_clock(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
     }
     crowded = dict(tables)
     for name, (row_id, change) in changes.items():
-        moved = [row | change | {"arrival_ts": stuck} for row in tables[name] if row[row_id] % 3 == 0]
-        crowded[name] = [row for row in tables[name] if row[row_id] % 3] + 2 * moved + 90 * moved[:1]
+        change["arrival_ts"] = stuck
+        moved = [row | change for row in tables[name] if row[row_id] % 3 == 0]
+        others = [row for row in tables[name] if row[row_id] % 3]
+        crowded[name] = others + 2 * moved + 90 * moved[:1]
     return crowded
 
 
@@ -200,7 +202,8 @@ def _messages(random: Random) -> Iterator[dict]:
     for key in [*KEYS, "relay", "relay", "never marked", "rare"]:
         offset = random.choice([0, 0, 1234, -40_000])
         for k, (t, stamp, arrival) in enumerate(_deliveries(random, 1 if key == "rare" else 30)):
-            is_last = _sometimes(random, [key != "never marked"], random.choice([False, None]), 0.15)
+            unmarked = random.choice([False, None])
+            is_last = _sometimes(random, [key != "never marked"], unmarked, 0.15)
             broken_clocks = [0, -5, t // 1000, t + 3_600_000, t + 3_600_001, t - 7000]
             yield {
                 "delivery_id": next(ids),
@@ -249,7 +252,8 @@ def _uploads(random: Random, messages: list[dict]) -> Iterator[dict]:
             entries.sort(key=lambda entry: entry["event_timestamp"] or 0)
         entries = [_sometimes(random, [None], entry, 0.06) for entry in entries]
         entries = _sometimes(random, [None], entries)
-        yield {"list_id": list_id, "msg_key": key, "arrival_ts": instant(list_id), "entries": entries}
+        arrival = instant(list_id)
+        yield {"list_id": list_id, "msg_key": key, "arrival_ts": arrival, "entries": entries}
 
 
 def _requests(random: Random) -> Iterator[dict]:

@@ -52,7 +52,8 @@ def strategies_agree(rows: list[dict], data_dir: str) -> None:
         [(first_ms, last_ms)] = grouped(reports[request_id], "first_ms", "last_ms")
         assert 100 <= first_ms - request["epoch_ms"] - 1000 <= 2998
         assert 100 <= last_ms - request["epoch_ms"] - 1000 * request["num_events"] <= 2998
-        [verdict] = grouped(reports[request_id], "n_sessions", "n_events", "is_sorted", "same_events")
+        measures = "n_sessions", "n_events", "is_sorted", "same_events"
+        [verdict] = grouped(reports[request_id], *measures)
         assert verdict == (1, request["num_events"], True, True)
 
 
@@ -155,8 +156,8 @@ def _check_chances(scored: list[tuple], examples: dict, least_examples: int) ->
     """Held-out squared error may exceed that of the group's training mean by 3% at most."""
     training = [example for example in examples.values() if example["t"] < TRAIN_BEFORE_MS]
     held_out = {name: e for name, e in examples.items() if e["t"] >= TRAIN_BEFORE_MS}
-    assert len(scored) == len(held_out)
-    assert {name: label for name, label, _ in scored} == {n: e["label"] for n, e in held_out.items()}
+    assert Counter(name for name, _, _ in scored) == Counter(held_out.keys())
+    assert all(label == held_out[name]["label"] for name, label, _ in scored)
     assert all(0 <= chance <= 1 for _, _, chance in scored)
     if min(len(training), len(held_out)) >= least_examples:
         overall = fmean(example["label"] for example in training)

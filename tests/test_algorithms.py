@@ -25,8 +25,8 @@ from tests.support.compare import assert_same_rows, sql_rows
 
 
 def test_inversions_on_a_grid_that_is_coarsened_several_times(spark):
-    random = Random(0)
-    points = [(i % 2, random.randint(-3000, 3000) // 20, random.randint(-3000, 3000), i) for i in range(400)]
+    draw = Random(0).randint
+    points = [(i % 2, draw(-3000, 3000) // 20, draw(-3000, 3000), i) for i in range(400)]
     table = spark.createDataFrame(points, "key int, x bigint, y bigint, id int")
     counted = count_inversions(table, ["key"], x_width=1, y_width=2, max_cells=10)
     expected = [0, 0]
@@ -107,12 +107,13 @@ def test_patterns_of_sessions_that_span_many_pages(spark, data_dirs):
 def test_long_paths_are_ranked_like_short_ones(spark, data_dirs, limit):
     events = device_kinds(spark, data_dirs["awkward"])
     ranking = top_paths(events, DEVICE_ORDER, GapRule(), "kind", limit, short_path_bytes=6)
-    expected = sql_rows(f"FROM ({TOP_SESSION_PATHS_SQL}) WHERE place <= {limit}", data_dirs["awkward"])
+    statement = f"FROM ({TOP_SESSION_PATHS_SQL}) WHERE place <= {limit}"
+    expected = sql_rows(statement, data_dirs["awkward"])
     assert_same_rows(ranking.toDF("place", "kind_path", "n_sessions", "n_devices"), expected)
 
 
 def test_support_of_exactly_the_threshold_counts(spark):
-    rows = spark.range(100).selectExpr("id AS key", "0L AS t_ms", "if(id < 7, 'rare', 'usual') AS s")
+    rows = spark.range(100).selectExpr("id AS key", "0L AS t_ms", "if(id < 7, 'a', 'b') AS s")
     found = frequent_patterns(rows, EventOrder("key"), GapRule(), "s", 0.07, 2)
     assert sorted(row.n_sessions for row in found.collect()) == [7, 93]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def test_is_sorted_and_first_break(spark):
 
 
 def test_reconcile_counts_copies(spark):
-    rows = spark.createDataFrame([(key, n) for key in "abc" for n in (1, 1, 2)], "key string, n int")
+    rows = spark.createDataFrame(product("abc", (1, 1, 2)), "key string, n int")
     listed = {"a": [1, 1, 2], "b": [1, 3, 2], "d": [5]}
     lists = spark.createDataFrame(
         [(key, [(n,) for n in numbers]) for key, numbers in listed.items()],

@@ -40,12 +40,13 @@ def test_mistakes_are_reported_and_write_nothing(data_dirs, tmp_path, capsys, mi
 
 
 def test_a_watched_folder_is_resumed_and_finished(spark, tmp_path):
-    command = ["stream", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out", "--schema", SCHEMA]
-    command += "--keys key --time t_ms --delay-ms 60000 --until".split()
+    command = ["stream", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    command += ["--schema", SCHEMA, *"--keys key --time t_ms --delay-ms 60000 --until".split()]
     batches = deliver(Folder(spark, tmp_path / "in"), "a:0 a:120 / a:100 a:200")
     for _, until in zip(batches, ["caught-up", "end"]):
         main([*command, until])
-    assert outline(spark.read.parquet(f"{tmp_path}/out/sessions")) == {"a": [[0], [100, 120], [200]]}
+    sessions = spark.read.parquet(f"{tmp_path}/out/sessions")
+    assert outline(sessions) == {"a": [[0], [100, 120], [200]]}
 
 
 def test_jobs_are_listed_and_run_with_parameters(spark, data_dirs, tmp_path, capsys):

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from statistics import fmean
 
-from seriate.plans import predictions
-from tests.support.compare import assert_same_rows, rows_of
+from seriate.plans import clocks, predictions
+from tests.support.compare import assert_same_rows, micros, rows_of, stored_rows
 from tests.support.made_up import awkward_tables, instant, write_tables
 
 CUT_MS = predictions.TRAIN_BEFORE_MS
@@ -36,4 +37,19 @@ def test_predictions_ignore_later_rows(spark, data_dirs, tmp_path):
 
     assert_same_rows(chances(shortened), chances(data_dirs["awkward"]))
     guesses = set(predictions.next_event_model(spark, shortened).collect())
-    assert set() < guesses < set(predictions.next_event_model(spark, data_dirs["awkward"]).collect())
+    all_guesses = set(predictions.next_event_model(spark, data_dirs["awkward"]).collect())
+    assert set() < guesses < all_guesses
+
+
+def test_recovered_times_beat_the_payload_clock_on_withheld_ones(spark, data_dirs, tmp_path):
+    messages = [m for m in stored_rows(data_dirs["sf0.01"], "messages") if m["element_ts"]]
+    withheld = {m["delivery_id"]: micros(m["element_ts"]) // 1000 for m in messages[::10]}
+    blanked = [m | {"element_ts": None} if m["delivery_id"] in withheld else m for m in messages]
+    recovered = clocks.recover_event_times(spark, write_tables(tmp_path, messages=blanked))
+    estimates = rows_of(recovered.where("estimated_ms IS NOT NULL"))
+    errors = {
+        clock: fmean(abs(row[clock] - withheld[row["delivery_id"]]) for row in estimates)
+        for clock in ("estimated_ms", "event_timestamp")
+    }
+    assert len(estimates) > 0.95 * len(withheld)
+    assert errors["estimated_ms"] < errors["event_timestamp"] / 5

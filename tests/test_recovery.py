@@ -89,7 +89,8 @@ def test_a_failed_step_leaves_no_trace(spark, tmp_path):
         step.facts["half"] = "done"
         raise ZeroDivisionError
     for view in journal, Journal(folder):
-        assert (view.state("numbers").count(), view.has_table("output"), view.facts) == (1, False, {})
+        assert view.state("numbers").count() == 1
+        assert not view.has_table("output") and not view.facts
     assert len((folder / "state").names()) == 1
 
 

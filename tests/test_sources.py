@@ -28,7 +28,8 @@ def mutations(originals: list, fillers: list, count: int) -> list:
     random, mutated = Random(0), []
     for original in random.choices([value for value in originals if value], k=count):
         at = random.randrange(len(original) + 1)
-        mutated.append(original[:at] + random.choice(fillers) + original[at + random.randrange(3) :])
+        filler, resume = random.choice(fillers), at + random.randrange(3)
+        mutated.append(original[:at] + filler + original[resume:])
     return mutated
 
 
@@ -55,7 +56,7 @@ def test_corrupted_lines_decode_as_a_strict_parser_has_it(spark):
         (ingest.decode_wire_frames, "wire_frames", sequential.parse_frame),
     ],
 )
-def test_feeds_store_messages_and_quarantine_originals(spark, data_dirs, tmp_path, job, table, parse):
+def test_feeds_store_messages_and_keep_the_rest(spark, data_dirs, tmp_path, job, table, parse):
     job(spark, data_dirs["awkward"], str(tmp_path))
     rows = stored_rows(data_dirs["awkward"], table)
     row_id, _, raw = rows[0]
@@ -79,7 +80,8 @@ def test_a_frame_stream_quarantines_each_bad_frame_once(spark, data_dirs, tmp_pa
 def test_senders_with_an_invalid_gap_are_set_aside(spark, data_dirs, tmp_path):
     backfills.gap_sessions_own_gap(spark, data_dirs["sf0.01"], str(tmp_path))
     senders = stored_rows(data_dirs["sf0.01"], "senders")
-    invalid = {s["msg_key"] for s in senders if s["gap_seconds"] is not None and s["gap_seconds"] < 1}
+    with_gap = [sender for sender in senders if sender["gap_seconds"] is not None]
+    invalid = {sender["msg_key"] for sender in with_gap if sender["gap_seconds"] < 1}
     expected = [m for m in stored_rows(data_dirs["sf0.01"], "messages") if m["msg_key"] in invalid]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/invalid_gap").select(*expected[0]), expected)
 
@@ -112,7 +114,8 @@ def test_generated_series_can_be_streamed_and_rejects_have_a_reason(spark, data_
     assert sum(progress.numInputRows for progress in query.recentProgress) == series.count()
 
     requests = {row["request_id"] for row in stored_rows(data_dirs["awkward"], "series_requests")}
-    rejected = {r.request_id for r in spark.read.parquet(f"{tmp_path}/rejected").collect() if r.reason}
+    explained = spark.read.parquet(f"{tmp_path}/rejected").where("reason IS NOT NULL")
+    rejected = {row.request_id for row in explained.collect()}
     assert rejected == requests - valid_requests(data_dirs["awkward"]).keys()
 
 

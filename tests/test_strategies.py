@@ -26,7 +26,12 @@ CASES = {
     "exact_gap": ("0* 30", [[0], [30]], [[0, 30]], [[0]]),
     "bridge": ("0* 50 25", [[0, 25, 50]], [[0, 25, 50]], [[0, 25, 50]]),
     "duplicates": ("0 50 50 60*", [[0], [50, 50, 60]], [[0, 50, 50, 60]], [[0, 50, 50, 60]]),
-    "all_differ": ("0 100* 110 200", [[0], [100, 110], [200]], [[0, 100, 110, 200]], [[0, 100, 110]]),
+    "all_differ": (
+        "0 100* 110 200",
+        [[0], [100, 110], [200]],
+        [[0, 100, 110, 200]],
+        [[0, 100, 110]],
+    ),
 }
 
 STRATEGIES = {
@@ -37,7 +42,9 @@ STRATEGIES = {
 }
 
 
-@pytest.mark.parametrize("strategy, column", [("gap", 1), ("flush", 2), ("marker", 3), ("indexed", 3)])
+@pytest.mark.parametrize(
+    "strategy, column", [("gap", 1), ("flush", 2), ("marker", 3), ("indexed", 3)]
+)
 def test_where_each_rule_cuts(spark, strategy, column):
     text = " ".join(f"{key}:{time}" for key, case in CASES.items() for time in case[0].split())
     expected = {key: case[column] for key, case in CASES.items() if case[column]}
@@ -68,7 +75,8 @@ def test_ties_break_by_the_given_columns_and_index_restarts(spark):
 
 
 def test_lists_can_follow_another_clock(spark):
-    table = spark.createDataFrame([("a", t, 9 - t) for t in range(3)], "key string, at int, clock int")
+    rows = [("a", t, 9 - t) for t in range(3)]
+    table = spark.createDataFrame(rows, "key string, at int, clock int")
     order = EventOrder("key", "at")
     assert seriate.gap_sessions(table, order).select("events.clock").first()[0] == [9, 8, 7]
     by_clock = seriate.gap_sessions(table, order, order_by=["clock"])
@@ -102,7 +110,7 @@ def test_a_session_too_long_for_a_list_is_refused_but_can_be_paged(spark, monkey
         seriate.gap_sessions(rows, ORDER).collect()
     numbered = seriate.number_sessions(rows, ORDER, GapRule())
     pages = seriate.page_sessions(numbered, ["key"], F.col("seq"), page_rows=2).orderBy("page_no")
-    assert [(page.seq, page.is_last_page) for page in pages.collect()] == [([0, 1], False), ([2], True)]
+    assert pages.select("seq", "is_last_page").collect() == [([0, 1], False), ([2], True)]
 
 
 @pytest.mark.parametrize(

@@ -77,7 +77,7 @@ def test_labelling_leaves_a_crowded_slice_for_adaptive_execution_to_split(spark)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     rows = with_settings(spark, small_partitions).range(0, 90_000, numPartitions=8)
-    rows = rows.selectExpr("id", "if(id % 10 = 0, id, 0) AS key", "0L AS t_ms")
+    rows = rows.selectExpr("id", "if(id % 10 = 0, id, 0) AS key", "id % 2 AS t_ms")
     labelled = seriate.label_sessions(rows, EventOrder("key"), GapRule())
     assert "skew=true" in executed_plan(labelled.groupBy("n_events").agg(F.sum("id")))
 
