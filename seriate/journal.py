@@ -12,15 +12,18 @@ changed nothing. The file system must rename atomically, as for Spark's streamin
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriate.sources.folders import Folder, OwnFolder, scratch_scope
 
+_DONE = "done_in_step"
+
 
 class _Contents:
     """The facts and the state that one record describes."""
@@ -59,7 +62,7 @@ class Step(_Contents):
         self.made: list[OwnFolder] = []
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add this step's rows to an output table. They can be read back until the step ends."""
+        """Add this step's rows to an output table and return them as written."""
         if table in self._record["appended"]:
             raise ValueError(f"this step has already appended to {table}")
         draft = self._new_folder(table)
@@ -67,10 +70,33 @@ class Step(_Contents):
         self._record["tables"][table] = rows.schema.jsonValue()
         return draft.store(rows)
 
-    def keep(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the state `name` and return it as written."""
-        self._new_state(name, rows.schema).write(rows, partition_by)
-        return self.state(name)
+    def appended(self, table: str) -> DataFrame:
+        """What this step has added to a table. It can be read here until the step ends."""
+        draft = self.folder / "state" / self._record["appended"][table]
+        return self._reader(self._record["tables"][table]).parquet(draft.path)
+
+    def with_state(self, name: str, rows: DataFrame) -> DataFrame:
+        """`rows` together with the same columns of the state `name`, if there is one yet."""
+        if name not in self._record["state"]:
+            return rows
+        return rows.union(self.state(name).select(*rows.columns))
+
+    def keep(self, name: str, rows: DataFrame) -> None:
+        """Replace the state `name`."""
+        self._new_state(name, rows.schema).write(rows)
+
+    def keep_until(self, name: str, rows: DataFrame, is_done: Column) -> DataFrame:
+        """Make the rows that aren't done the state `name`, and return those that are.
+
+        Both come from a single write, so `rows` is computed once.
+        """
+        draft = self._new_folder("draft")
+        draft.write(rows.withColumn(_DONE, F.coalesce(is_done, F.lit(False))), [_DONE])
+        done, waiting = draft / f"{_DONE}=true", draft / f"{_DONE}=false"
+        done.create()
+        waiting.create()
+        waiting.publish_as(self._new_state(name, rows.schema))
+        return done.read(rows.schema)
 
     def keep_split(self, rows: DataFrame, column: str) -> list[str]:
         """Keep one state per value of a column, and return their names, `<column>=<value>`."""

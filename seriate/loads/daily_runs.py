@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from seriate.functions.times import DAY_MS, day_start_ms
 from seriate.journal import Journal
-from seriate.order import TIME
+from seriate.operators.audit import total
 from seriate.sources.folders import Folder
-from seriate.streaming.sessions import CloseSessions, closed_rows, open_rows
+from seriate.streaming.sessions import OPEN_ROWS, SESSIONS, CloseSessions
 
 RUNS = "runs"
 
@@ -22,7 +22,7 @@ class DailyRuns:
     """Each run writes the sessions that end in its day to `<folder>/sessions/day=...`.
 
     A run is the streaming consumer called with the end of the day as its watermark, so the
-    sessions are the same whether a table is fed daily or live.
+    sessions are the same whether a table is fed daily or live. It must write a row per session.
     """
 
     def __init__(self, folder: Folder, consumer: CloseSessions):
@@ -39,19 +39,26 @@ class DailyRuns:
         with self.journal.step(f"day={day}") as step:
             step.facts["days"] = [*finished, day.isoformat()]
             self._consumer.consume(step, rows, day_start_ms(day) + DAY_MS - 1)
-            session = F.struct(*self._consumer.order.keys, "session_no").alias("session")
-            emitted, carried = closed_rows(step).select(TIME, session), open_rows(step).select(TIME)
-            account = emitted.unionByName(carried, allowMissingColumns=True).agg(
-                F.lit(day).alias("run_day"),
-                F.count_if(F.col(TIME) >= day_start_ms(day)).alias("n_new"),
-                F.count_distinct("session").alias("n_sessions"),
-                F.count("session").alias("n_emitted"),
-                F.count_if(F.col("session").isNull()).alias("n_carried"),
-            )
-            step.append(RUNS, account)
+            step.append(RUNS, _account(day, rows, step.appended(SESSIONS), step.state(OPEN_ROWS)))
 
     def runs(self) -> DataFrame:
         """Per run: its new rows, its sessions and their rows, and the rows it carried over."""
         if self.journal.has_table(RUNS):
             return self.journal.table(RUNS)
         return self.journal.folder.spark.createDataFrame([], _RUN_SCHEMA)
+
+
+def _account(day: date, new: DataFrame, sessions: DataFrame, carried: DataFrame) -> DataFrame:
+    """Count a run's input and what it wrote, each from its own files."""
+    entries = (
+        sessions.select(F.col("n_events").alias("emitted"))
+        .unionByName(new.select(F.lit(1).alias("new")), allowMissingColumns=True)
+        .unionByName(carried.select(F.lit(1).alias("carried")), allowMissingColumns=True)
+    )
+    return entries.agg(
+        F.lit(day).alias("run_day"),
+        F.count("new").alias("n_new"),
+        F.count("emitted").alias("n_sessions"),
+        total("emitted").alias("n_emitted"),
+        F.count("carried").alias("n_carried"),
+    )

@@ -42,8 +42,8 @@ from seriate.sources.tables import read_table
 from seriate.streaming.live import LiveSessions
 from seriate.streaming.rows import ROWS, TotalPeriods
 from seriate.streaming.runner import Consumer, OrderedStream, replay_through
-from seriate.streaming.sessions import DISCARDED, SESSIONS, CloseSessions, open_rows
-from seriate.streaming.watermarks import END_OF_TIME, Trailing, Watermark
+from seriate.streaming.sessions import DISCARDED, OPEN_ROWS, SESSIONS, CloseSessions
+from seriate.streaming.watermarks import HELD_UNTIL_END, Trailing, Watermark
 
 HANDOVER_MS = day_start_ms(date(2025, 3, 7))
 
@@ -79,12 +79,12 @@ def flush_on_marker_stream(
     rule = FlushRule(END_MARKER, gap_ms=gap_ms)
     consumer = CloseSessions(MESSAGE_ORDER, rule, history, numbered=True)
     folder = job_folder(spark, out_dir, "flush_on_marker_stream")
-    journal = stream_messages(consumer, data_dir, folder, deliveries, Watermark())
-    flushed, held = journal.table(SESSIONS), open_rows(journal)
+    journal = stream_messages(consumer, data_dir, folder, deliveries, HELD_UNTIL_END)
+    flushed, held = journal.table(SESSIONS), journal.state(OPEN_ROWS)
     audit.require_none(
         misnumbered_rows=audit.misnumbered_rows(flushed, MESSAGE_ORDER.keys, TIME),
         lost_or_extra_rows=audit.unequal_records(_sent(spark, data_dir), flushed, held),
-        wrongly_held_keys=_wrongly_held(held, flushed, least_pause_ms=END_OF_TIME),
+        wrongly_flushed_keys=_wrongly_flushed(flushed, held),
     )
     return flushed
 
@@ -293,23 +293,33 @@ def _sent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_sessions(journal: Journal, sent: DataFrame, gap_ms: int) -> DataFrame:
-    sessions, held = journal.table(SESSIONS), open_rows(journal)
+    sessions, held = journal.table(SESSIONS), journal.state(OPEN_ROWS)
     members = audit.list_members(sessions, MESSAGE_ORDER.keys)
     audit.require_none(
         unsorted_lists=audit.unsorted_lists(sessions, TIME),
         lost_or_extra_rows=audit.unequal_records(sent, members, held),
-        wrongly_held_keys=_wrongly_held(held, sessions, least_pause_ms=gap_ms),
+        wrongly_held_keys=_wrongly_held(held, sessions, gap_ms),
     )
     return sessions
 
 
-def _wrongly_held(held: DataFrame, written: DataFrame, least_pause_ms: int) -> DataFrame:
+def _wrongly_held(held: DataFrame, sessions: DataFrame, gap_ms: int) -> DataFrame:
     """Keys that still buffer a marker, or rows that their last session should have taken."""
     both = held.select("msg_key", TIME, END_MARKER).unionByName(
-        written.select("msg_key", "last_ms"), allowMissingColumns=True
+        sessions.select("msg_key", "last_ms"), allowMissingColumns=True
     )
     keys = both.groupBy("msg_key").agg(
         F.bool_or(END_MARKER).alias("holds_marker"),
         (F.min(TIME) - F.max("last_ms")).alias("pause_ms"),
     )
-    return keys.where(F.col("holds_marker") | (F.col("pause_ms") < least_pause_ms))
+    return keys.where(F.col("holds_marker") | (F.col("pause_ms") < gap_ms))
+
+
+def _wrongly_flushed(flushed: DataFrame, held: DataFrame) -> DataFrame:
+    """Keys with a marker that weren't flushed whole, and keys without one that were at all."""
+    both = flushed.select("msg_key", END_MARKER, "seq").unionByName(
+        held.select("msg_key", END_MARKER), allowMissingColumns=True
+    )
+    n_due = F.when(F.bool_or(END_MARKER), F.count("*")).otherwise(0)
+    keys = both.groupBy("msg_key").agg(n_due.alias("n_due"), F.count("seq").alias("n_flushed"))
+    return keys.where(F.col("n_flushed") != F.col("n_due"))

@@ -6,6 +6,7 @@ the gap apart. A pause of exactly the gap starts a new burst.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -20,11 +21,14 @@ BY_GAP, BY_FLUSH, BY_MARKER, INDEXED = STRATEGIES
 
 
 @dataclass(frozen=True, kw_only=True)
-class SessionRule:
+class SessionRule(ABC):
     """What the rules share. `gap_ms` is a number, or the name of a column with each key's own."""
 
     gap_ms: int | str = DEFAULT_GAP_MS
 
+    idle_ms = None
+    """How much silence gives up a session that can't close. Only `MarkerRule` can set it."""
+
     def __post_init__(self) -> None:
         if not isinstance(self.gap_ms, str):
             require_duration("gap_ms", self.gap_ms)
@@ -40,13 +44,13 @@ class SessionRule:
         """Whether a row is an end marker."""
         return F.lit(False)
 
+    @abstractmethod
     def splits(self, pause_ms: Column, after_marked_burst: Column) -> Column:
         """Whether a pause between two bursts also separates two sessions."""
-        raise NotImplementedError
 
+    @abstractmethod
     def can_close(self, n_markers: Column) -> Column:
         """Whether silence is enough to close a session that holds so many markers."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from seriate.operators.timeline import AFTER, BEFORE, KEY, OVERALL, SLICE, SLICE
 from seriate.order import TIME, EventOrder
 from seriate.rules import FlushRule, GapRule
 from seriate.streaming.runner import Consumer
-from seriate.streaming.sessions import CLOSED, SESSIONS, closed_rows, settle, with_open_rows
+from seriate.streaming.sessions import OPEN_ROWS, SESSIONS
 from seriate.streaming.watermarks import WATERMARK
 
 
@@ -45,7 +45,7 @@ class CloseWindows(Consumer):
         return F.col(TIME) + self.rule.gap() <= F.col(WATERMARK)
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows, keys, gap = with_open_rows(step, rows), self.order.keys, self.rule.gap()
+        rows, keys, gap = step.with_state(OPEN_ROWS, rows), self.order.keys, self.rule.gap()
         own_end = F.when(F.col("_is_end"), F.col(TIME))
         labelled = (
             Timeline.balanced(rows, keys, self.order.sort_columns)
@@ -56,8 +56,8 @@ class CloseWindows(Consumer):
             .rows()
             .select(*rows.columns, F.coalesce(own_end, "_next_end").alias("_end"))
         )
-        settle(step, labelled, F.when(F.col("_end") + gap <= watermark_ms, CLOSED))
-        sessions = _as_lists(closed_rows(step), keys, "_end", self.item, self.order_by)
+        closed = step.keep_until(OPEN_ROWS, labelled, F.col("_end") + gap <= watermark_ms)
+        sessions = _as_lists(closed, keys, "_end", self.item, self.order_by)
         step.append(SESSIONS, sessions.drop("_end"))
 
 
@@ -85,16 +85,16 @@ class FlushBetweenRows(Consumer):
         return F.lit(False)
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows = with_open_rows(step, rows)
+        rows = step.with_state(OPEN_ROWS, rows)
         timeline = self._slices(rows)
         flush_no = F.col("_first_buffer") + F.col("_starts_stale") * F.col("_stale_markers_before")
         labelled = timeline.attach(self._buffers(timeline, watermark_ms)).rows()
         labelled = labelled.select(*rows.columns, flush_no.alias("flush_no"), "_n_flushes")
-        settle(step, labelled, F.when(F.col("flush_no") < F.col("_n_flushes"), CLOSED))
-        step.append(SESSIONS, self._numbered_lists(step, closed_rows(step)))
+        flushed = step.keep_until(OPEN_ROWS, labelled, F.col("flush_no") < F.col("_n_flushes"))
+        step.append(SESSIONS, self._numbered_lists(step, flushed))
 
     def _slices(self, rows: DataFrame) -> Timeline:
-        """Flag the markers that no fresh row precedes or is, within their slice, and count them."""
+        """Flag the markers that come before their slice's first fresh row, and count them."""
         arrivals = rows.withColumns(
             {"_arrival": F.unix_micros(self.arrival), "_marker": self.rule.is_marker()}
         )

@@ -37,9 +37,8 @@ class CloseAfterMarker:
     """
 
     def __init__(self, keys: Sequence[str], rule: MarkerRule | FlushRule):
-        self._keys, self._gap_ms = keys, rule.gap_ms
+        self._keys, self._gap_ms, self._idle_ms = keys, rule.gap_ms, rule.idle_ms
         self._splits_at_pauses = isinstance(rule, MarkerRule)
-        self._idle_ms = rule.idle_ms if isinstance(rule, MarkerRule) else None
 
     def update(
         self, key: tuple, headers: Iterable[pd.DataFrame], state: GroupState

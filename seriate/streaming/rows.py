@@ -17,6 +17,7 @@ from seriate.journal import Step
 from seriate.operators.recurrences import SaturatingSum, replay_states
 from seriate.operators.timeline import AFTER, BEFORE, Timeline
 from seriate.order import TIME, EventOrder
+from seriate.sources.folders import materialize
 from seriate.streaming.runner import Consumer
 from seriate.streaming.watermarks import END_OF_TIME, WATERMARK
 
@@ -65,9 +66,8 @@ class NumberFirstCopies(NumberRows):
             F.min_by(F.struct(*others), F.struct(*self.first_by)).alias("_first"),
             F.count("*").alias("n_copies"),
         )
-        distinct = step.keep("first_copies", firsts.select(*message, "_first.*", "n_copies"))
+        distinct = materialize(firsts.select(*message, "_first.*", "n_copies"))
         super().consume(step, distinct, watermark_ms)
-        step.drop("first_copies")
 
 
 @dataclass(frozen=True)
@@ -125,11 +125,13 @@ class DetectRunUp(Consumer):
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
         keys, sort_columns = self.order.keys, self.order.sort_columns
         role = F.col("_role")
-        cast = F.when(F.expr(self.trigger), "trigger").when(F.expr(self.reset), "reset")
-        cast = cast.when(F.expr(self.warning), "warning")
-        rows = rows.select(*keys, *sort_columns, cast.alias("_role")).where(role.isNotNull())
-        if "warnings" in step.state_names():
-            rows = rows.union(step.state("warnings").where("_next IS NULL").select(*rows.columns))
+        roles = (
+            F.when(F.expr(self.trigger), "trigger")
+            .when(F.expr(self.reset), "reset")
+            .when(F.expr(self.warning), "warning")
+        )
+        rows = rows.select(*keys, *sort_columns, roles.alias("_role")).where(role.isNotNull())
+        rows = step.with_state("warnings", rows)
 
         barrier = F.when(role != "warning", F.struct(*sort_columns, "_role"))
         deadline = F.col(TIME) + self.within_ms
@@ -141,7 +143,7 @@ class DetectRunUp(Consumer):
             .rows()
         )
         alerts = (
-            step.keep("warnings", warnings)
+            step.keep_until("warnings", warnings, F.col("_next").isNotNull())
             .where(F.col("_next._role") == "trigger")
             .groupBy(*keys, "_next")
             .agg(F.count("*").alias("n_warnings"), F.min(TIME).alias("first_warning_ms"))
@@ -166,12 +168,10 @@ class TotalPeriods(Consumer):
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
         period = floor_to(TIME, self.period_ms).alias("period_ms")
-        rows = rows.select(period, *self.sums, *self.maxima)
-        if "totals" in step.state_names():
-            rows = rows.union(step.state("totals").where("NOT _is_final").select(*rows.columns))
+        rows = step.with_state("totals", rows.select(period, *self.sums, *self.maxima))
         totals = rows.groupBy("period_ms").agg(
             *(F.sum(name).alias(name) for name in self.sums),
             *(F.max(name).alias(name) for name in self.maxima),
-            (F.col("period_ms") + self.period_ms - 1 <= watermark_ms).alias("_is_final"),
         )
-        step.append(ROWS, step.keep("totals", totals).where("_is_final").drop("_is_final"))
+        is_over = F.col("period_ms") + self.period_ms - 1 <= watermark_ms
+        step.append(ROWS, step.keep_until("totals", totals, is_over))

@@ -9,6 +9,7 @@ key is spread over the cluster, and payloads never leave the JVM.
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import ClassVar
 
@@ -17,10 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriate.journal import Journal, Step
-from seriate.order import TIME
+from seriate.order import TIME, forbid_columns, require_columns
 from seriate.sources.folders import Folder
 from seriate.sources.replay import DEFAULT_DELIVERIES, Replay
-from seriate.streaming.watermarks import END_OF_TIME, START_OF_TIME, WATERMARK, Trailing, Watermark
+from seriate.streaming.watermarks import (
+    END_OF_TIME,
+    HELD_UNTIL_END,
+    START_OF_TIME,
+    WATERMARK,
+    Trailing,
+    Watermark,
+)
 
 LATE = "late"
 QUARANTINE = "quarantine"
@@ -48,7 +56,7 @@ def start_journaled(
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-class Consumer:
+class Consumer(ABC):
     """What an `OrderedStream` hands its rows to. Its `repr` should show all of its settings."""
 
     waits_for_watermark: ClassVar[bool] = True
@@ -59,9 +67,9 @@ class Consumer:
         """Whether a row comes too late to be consumed."""
         return F.col(TIME) <= F.col(WATERMARK)
 
+    @abstractmethod
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
         """Append what is final to the step's tables and keep the rest as its state."""
-        raise NotImplementedError
 
 
 class OrderedStream:
@@ -76,12 +84,12 @@ class OrderedStream:
         self,
         folder: Folder,
         consumer: Consumer,
-        watermark: Watermark | None = None,
+        watermark: Watermark = HELD_UNTIL_END,
         columns: Sequence[str] | None = None,
     ):
         self.journal = Journal(folder, settings=repr(consumer))
         self._consumer = consumer
-        self._watermark = watermark or Watermark()
+        self._watermark = watermark
         self._columns = [*columns, WATERMARK] if columns else ["*"]
 
     @property
@@ -100,7 +108,7 @@ class OrderedStream:
                 raise ValueError(f"{self.journal.folder.path} did not start at {cut_ms}")
             return
         with self.journal.step("batch=backfill") as step:
-            self._consumer.consume(step, self._unstamped(history), cut_ms)
+            self._consumer.consume(step, self._as_buffered(history), cut_ms)
             step.facts.update({"cut_ms": cut_ms, WATERMARK: cut_ms - 1, "released_ms": cut_ms - 1})
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
@@ -130,6 +138,8 @@ class OrderedStream:
         current_ms = step.facts.get(WATERMARK, START_OF_TIME)
         if current_ms == END_OF_TIME:
             raise ValueError(f"the input of {step.folder.path} has been declared to have ended")
+        require_columns(batch, [TIME])
+        forbid_columns(batch, [WATERMARK])
         stamped = self._watermark.stamp(batch, current_ms)
         diverted = {QUARANTINE: F.col(TIME).isNull(), LATE: self._consumer.is_late()}
         observation = Observation()
@@ -160,7 +170,7 @@ class OrderedStream:
         after_ms, through_ms = released_ms, watermark_ms
         if not self._consumer.waits_for_watermark:
             after_ms, through_ms = START_OF_TIME, END_OF_TIME
-        buffered = step.state(*newest_ms, like=self._unstamped(like))
+        buffered = step.state(*newest_ms, like=self._as_buffered(like))
         due = buffered.where(F.col(TIME).between(after_ms + 1, through_ms))
         self._consumer.consume(step, due, watermark_ms)
         step.facts["released_ms"] = watermark_ms
@@ -168,9 +178,9 @@ class OrderedStream:
             step.drop(name)
             del newest_ms[name]
 
-    def _unstamped(self, rows: DataFrame) -> DataFrame:
+    def _as_buffered(self, rows: DataFrame) -> DataFrame:
         """Rows in the form of the buffer that arrived before there was any watermark."""
-        return Watermark().stamp(rows, START_OF_TIME).select(self._columns)
+        return HELD_UNTIL_END.stamp(rows, START_OF_TIME).select(self._columns)
 
 
 def replay_through(

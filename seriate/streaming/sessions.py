@@ -1,6 +1,6 @@
 """Close sessions in a stream and append each one, once, to the table `sessions`.
 
-Rows of sessions that are still open are carried in the state `buffered`. A consumer's `shape`
+Rows of sessions that are still open are carried in the state `open_rows`. A consumer's `shape`
 turns the closed rows, labelled with their session's columns, into what the table stores.
 """
 
@@ -12,32 +12,17 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriate.journal import Journal, Step
+from seriate.journal import Step
 from seriate.operators.sessions import EXTENT, label_sessions, number_sessions
 from seriate.operators.strategies import session_table
 from seriate.order import TIME, EventOrder
-from seriate.rules import FlushRule, MarkerRule, SessionRule
+from seriate.rules import FlushRule, SessionRule
 from seriate.streaming.runner import Consumer
 from seriate.streaming.watermarks import WATERMARK
 
 SESSIONS = "sessions"
 DISCARDED = "discarded"
-
-_BUFFERED = "buffered"
-_OUTCOME = "session_outcome"
-OPEN, CLOSED, GIVEN_UP = "open", "closed", "given_up"
-
-Shape = Callable[[DataFrame], DataFrame]
-
-
-def open_rows(contents: Journal | Step) -> DataFrame:
-    """The rows that are buffered because their session hasn't closed."""
-    return _rows_with(contents, OPEN)
-
-
-def closed_rows(step: Step) -> DataFrame:
-    """The rows of the sessions that this step has closed."""
-    return _rows_with(step, CLOSED)
+OPEN_ROWS = "open_rows"
 
 
 @dataclass(frozen=True)
@@ -52,7 +37,7 @@ class CloseSessions(Consumer):
 
     order: EventOrder
     rule: SessionRule
-    shape: Shape = field(repr=False)
+    shape: Callable[[DataFrame], DataFrame] = field(repr=False)
     numbered: bool = False
 
     @classmethod
@@ -80,32 +65,12 @@ class CloseSessions(Consumer):
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
         label = number_sessions if self.numbered else label_sessions
-        rows = with_open_rows(step, rows.drop(WATERMARK))
+        rows = step.with_state(OPEN_ROWS, rows.drop(WATERMARK))
         labelled = label(rows, replace(self.order, time=TIME), self.rule)
-        silence_ms = watermark_ms - F.col("last_ms")
-        closes = self.rule.can_close(F.col("n_markers")) & (silence_ms >= self.rule.gap())
-        outcome = F.when(closes, CLOSED)
-        gives_up = isinstance(self.rule, MarkerRule) and self.rule.idle_ms is not None
-        if gives_up:
-            outcome = outcome.when(silence_ms >= self.rule.idle_ms, GIVEN_UP)
-        settle(step, labelled, outcome)
-        step.append(SESSIONS, self.shape(closed_rows(step)))
-        if gives_up:
-            given_up = _rows_with(step, GIVEN_UP).select(*self.order.keys, *EXTENT)
+        can_close = self.rule.can_close(F.col("n_markers"))
+        patience_ms = F.when(can_close, self.rule.gap()).otherwise(self.rule.idle_ms)
+        ended = step.keep_until(OPEN_ROWS, labelled, F.col("last_ms") + patience_ms <= watermark_ms)
+        step.append(SESSIONS, self.shape(ended.where(can_close)))
+        if self.rule.idle_ms is not None:
+            given_up = ended.where(~can_close).select(*self.order.keys, *EXTENT)
             step.append(DISCARDED, given_up.distinct())
-
-
-def with_open_rows(step: Step, rows: DataFrame) -> DataFrame:
-    """New rows together with those that earlier steps left open."""
-    if _BUFFERED not in step.state_names():
-        return rows
-    return rows.union(open_rows(step).select(*rows.columns))
-
-
-def settle(step: Step, labelled: DataFrame, outcome: Column) -> None:
-    """Write the rows once, in one folder per outcome; the next step reads only the open ones."""
-    step.keep(_BUFFERED, labelled.withColumn(_OUTCOME, outcome.otherwise(OPEN)), [_OUTCOME])
-
-
-def _rows_with(contents: Journal | Step, outcome: str) -> DataFrame:
-    return contents.state(_BUFFERED).where(F.col(_OUTCOME) == outcome).drop(_OUTCOME)

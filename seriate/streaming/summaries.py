@@ -25,11 +25,9 @@ class LatestRows:
 
     def apply(self, step: Step, batch: DataFrame) -> None:
         """Upsert a batch. Each task reduces its rows to one per key before the shuffle."""
-        arrived = self._counted(batch)
         row = F.struct(*self.order.payload(batch))
         merged = (
-            step.state("latest", like=arrived)
-            .union(arrived)
+            step.with_state("latest", self._counted(batch))
             .groupBy(*self.order.keys)
             .agg(
                 F.max_by(row, F.struct(*self.order.sort_columns)).alias("_row"),

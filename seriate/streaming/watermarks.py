@@ -36,6 +36,9 @@ class Watermark:
         return F.max(WATERMARK)
 
 
+HELD_UNTIL_END = Watermark()
+
+
 @dataclass(frozen=True)
 class Trailing(Watermark):
     """Follows the greatest event time at a distance, moving between batches."""

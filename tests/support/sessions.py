@@ -9,8 +9,11 @@ from seriate.operators.timeline import CROWDED_ROWS_SETTING
 # Makes a few rows behave like very many: slices are split, and so are their Arrow batches.
 CROWDED = {CROWDED_ROWS_SETTING: "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
-# Thousands of tiny jobs spend their time compiling, not computing.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny jobs spend their time compiling code and starting `chmod`, not computing.
+_QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 def start_spark() -> SparkSession:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seriate import (
+    Announced,
     CloseSessions,
     FlushRule,
     Folder,
@@ -15,8 +16,10 @@ from seriate import (
     OrderedStream,
     Trailing,
 )
-from seriate.streaming.sessions import open_rows
+from seriate.streaming.sessions import OPEN_ROWS
+from tests.support.made_up import instant
 from tests.support.scenes import ORDER, SCHEMA, deliver, outline, seconds_of
+from tests.support.sessions import with_settings
 
 GAP, FLUSH, MARKER = GapRule(), FlushRule("is_end"), MarkerRule("is_end")
 
@@ -99,10 +102,28 @@ def test_state_holds_only_what_is_still_open(spark, tmp_path):
     for _ in deliver(folder / "inbox", "a:0* b:1 c:29* / d:30"):
         job.catch_up((folder / "inbox").follow(SCHEMA))
     assert outline(job.journal.table("sessions")) == {"a": [[0]]}
-    assert sorted(row.key for row in open_rows(job.journal).collect()) == ["b", "c", "d"]
+    assert sorted(row.key for row in job.journal.state(OPEN_ROWS).collect()) == ["b", "c", "d"]
     assert len((folder / "state").names()) == 1
 
 
+def test_announced_watermarks_without_broadcast_from_an_empty_batch_to_infinity(spark, tmp_path):
+    spark = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    claims = [(instant(20), 5), (instant(30), 2**63 - 1)]
+    log = spark.createDataFrame(claims, "announced_ts timestamp, watermark_ms bigint")
+    folder, schema = Folder(spark, tmp_path), "key string, t_ms bigint, arrival_ts timestamp"
+    job = OrderedStream(folder, NumberRows(ORDER), Announced(lambda: log))
+    for batch in [], [(5, 19), (5, 20), (6, 20), (None, 21)], [(7, 29), (8, 30)]:
+        rows = spark.createDataFrame([("a", t, instant(arrival)) for t, arrival in batch], schema)
+        rows.write.mode("append").parquet((folder / "inbox").path)
+        job.catch_up((folder / "inbox").follow(schema))
+    job.catch_up((folder / "inbox").follow(schema), input_ended=True)
+    times = {
+        table: [row.t_ms for row in job.journal.table(table).orderBy("t_ms").collect()]
+        for table in ("rows", "late", "quarantine")
+    }
+    assert times == {"rows": [5, 6, 7], "late": [5, 8], "quarantine": [None]}
+
+
 def test_a_folder_refuses_other_settings(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     ordered_stream_sessions(folder, GAP, "a:0")
