@@ -1,4 +1,4 @@
-"""Run the command line with `python -m seriate`, or hand this file to `spark-submit`."""
+"""Run the command line as `python -m seriate`."""
 
 from seriate.cli import main
 

@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from seriate.operators import strategies
@@ -27,8 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     try:
         options.command(options)
-    except ValueError as error:
-        parser.error(str(error))
+    except (ValueError, AnalysisException, IllegalArgumentException) as error:
+        parser.error(str(error).splitlines()[0])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,9 +91,9 @@ def _order_stream(options: argparse.Namespace) -> None:
         consumer = CloseSessions.as_lists(order, rule, payload, with_index=with_index)
     job = OrderedStream(Folder(_spark(), options.output), consumer, Trailing(options.delay_ms))
     if options.until == "stopped":
-        job.start(order.timed(stream)).awaitTermination()
+        job.start(order.with_time(stream)).awaitTermination()
     else:
-        job.catch_up(order.timed(stream), input_ended=options.until == "end")
+        job.catch_up(order.with_time(stream), input_ended=options.until == "end")
 
 
 def _list_jobs(options: argparse.Namespace) -> None:

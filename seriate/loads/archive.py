@@ -11,9 +11,11 @@ from seriate.sources.folders import Folder, OwnFolder
 
 EVENT_DAY = "event_day"
 
+_NO_DAY = f"{EVENT_DAY}=__HIVE_DEFAULT_PARTITION__"
+
 
 class OrderedArchive:
-    """Stores each `row_id` once, in `<folder>/days/event_day=...`.
+    """Stores each `row_id` once: in `<folder>/days/event_day=...`, or untimed in `quarantine`.
 
     Late rows are merged into their day as further sorted files, so a load costs what it brings and
     never rewrites what is there. Rows that the archive holds already are skipped. That is also how
@@ -22,27 +24,21 @@ class OrderedArchive:
 
     def __init__(self, folder: Folder, order: EventOrder, row_id: str):
         self._folder, self._order, self._row_id = folder, order, row_id
-        self._days = folder / "days"
+        self._days, self._quarantine = folder / "days", folder / "quarantine"
         self._days.create()
+        self._quarantine.create()
 
-    def load(self, name: str, rows: DataFrame) -> None:
-        """Merge one load. Its rows without a time go to `<folder>/quarantine/load=<name>`."""
-        untimed = rows.where(F.col(self._order.time).isNull())
-        (self._folder / "quarantine" / f"load={name}").write(untimed)
-
-        dated = self._dated(rows)
-        touched_days = [row[EVENT_DAY] for row in dated.select(EVENT_DAY).distinct().collect()]
-        known = self.rows(like=rows).where(F.col(EVENT_DAY).isin(touched_days))
-        new = dated.dropDuplicates([self._row_id]).join(
-            known.select(self._row_id).hint("merge"), self._row_id, "left_anti"
-        )
+    def load(self, rows: DataFrame) -> None:
+        """Merge one load. Its files are complete before the first of them is moved into place."""
         layout = [EVENT_DAY, *self._order.keys, *self._order.sort_columns]
+        arranged = self._unknown(rows).repartitionByRange(*layout).sortWithinPartitions(*layout)
         draft = OwnFolder(self._folder, "draft")
         try:
-            draft.write(new.repartitionByRange(*layout).sortWithinPartitions(*layout), [EVENT_DAY])
+            draft.write(arranged, partition_by=[EVENT_DAY])
             for day in draft.names():
+                target = self._quarantine if day == _NO_DAY else self._days / day
                 for file in (draft / day).names():
-                    (draft / day / file).publish_as(self._days / day / file)
+                    (draft / day / file).publish_as(target / file)
         finally:
             draft.remove()
 
@@ -50,5 +46,15 @@ class OrderedArchive:
         """The archive as read back; `like` has the columns of a load."""
         return self._days.read(self._dated(like).schema)
 
+    def _unknown(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row that isn't stored yet. Only the ids of touched days are read."""
+        dated = self._dated(rows)
+        touched_days = [row[EVENT_DAY] for row in dated.select(EVENT_DAY).distinct().collect()]
+        known = self.rows(like=rows).where(F.col(EVENT_DAY).isin(touched_days)).select(self._row_id)
+        if None in touched_days:
+            known = known.union(self._quarantine.read(known.schema))
+        distinct = dated.dropDuplicates([self._row_id])
+        return distinct.join(known.hint("merge"), self._row_id, "left_anti")
+
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return self._order.timed(rows).withColumn(EVENT_DAY, utc_date(TIME))
+        return self._order.with_time(rows).withColumn(EVENT_DAY, utc_date(TIME))

@@ -41,7 +41,7 @@ def top_paths(
     session is only built if it could make the list: equal paths are equally long, so a long path
     can't be commoner than the number of sessions that share its length.
     """
-    timeline, labels = session_timeline(rows, order, rule)
+    timeline, labels = session_timeline(rows, order, rule, distinct=True)
     lagged = timeline.running(_previous=BEFORE.nearest(symbol), _previous_ms=BEFORE.max(TIME))
     repeats = (F.col("_previous") == F.col(symbol)) & (F.col("_previous_ms") >= F.col("first_ms"))
     steps = materialize(

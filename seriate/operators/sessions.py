@@ -24,7 +24,7 @@ SESSION_COLUMNS = ("session_no", "first_ms", "last_ms", "n_events", "n_bursts",
 EXTENT = ("first_ms", "last_ms", "n_events")
 """The columns that describe a session in a session table."""
 
-MAX_LIST_ROWS = 25_000_000
+MAX_LIST_ROWS = 20_000_000
 """About as many small events as fit into the 2 GB that Spark allows one array value."""
 
 Measure = tuple[Callable[[Column], Column], Column]
@@ -61,13 +61,17 @@ def label_sessions(
 
 
 def session_timeline(
-    rows: DataFrame, order: EventOrder, rule: SessionRule, distinct: bool = False
+    rows: DataFrame,
+    order: EventOrder,
+    rule: SessionRule,
+    distinct: bool = False,
+    **measures: Measure,
 ) -> tuple[Timeline, DataFrame]:
     """Balanced slices that never straddle two sessions, and the session labels to `attach`."""
     width = F.least(rule.gap(), F.lit(SLICE_MS))
     marked = _marked(rows, order, rule)
     timeline = Timeline.balanced(marked, order.keys, order.sort_columns, width, distinct)
-    return timeline, _span_labels(timeline, rule, {})
+    return timeline, _span_labels(timeline, rule, measures)
 
 
 def with_positions_in_session(timeline: Timeline, labels: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ SLICE = "_slice"
 SLICE_MS = 30 * SECOND_MS
 SLICE_US = 1000 * SLICE_MS
 
+SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 CROWDED_ROWS_SETTING = "spark.seriate.crowdedSliceRows"
 DEFAULT_CROWDED_ROWS = 100_000
 _PROBES_PER_CROWDED_SLICE = 500
@@ -111,14 +112,17 @@ class Timeline:
         order: Sequence[str],
         width: Column | int = SLICE_MS,
     ) -> Timeline:
-        """Cut at multiples of `width` in the first order column, an integer. Starts no job.
+        """Cut at multiples of `width` in the first order column, an integer that is never null.
 
-        This is enough where slices are only aggregated, or where that column is unique within a
-        key, so that a slice holds at most `width` rows. Otherwise use `balanced`.
+        This starts no job. It is enough where slices are only aggregated and joined, as adaptive
+        execution splits a skewed join, and where that column is unique within a key, so that a
+        slice holds at most `width` rows. Otherwise use `balanced`.
         """
         if rows.isStreaming:
             raise ValueError("this operator takes a table; use OrderedStream or LiveSessions")
-        sliced = rows.withColumn(SLICE, floor_div(order[0], width))
+        # If the slice could be null, Spark would filter one side of the join with the summaries,
+        # and could no longer share the work below it between both sides.
+        sliced = rows.withColumn(SLICE, F.coalesce(floor_div(order[0], width), F.lit(0)))
         if keys:
             sliced = sliced.withColumn(KEY, F.struct(*keys)).drop(*keys)
         return cls(sliced, tuple(keys), tuple(order))
@@ -247,7 +251,7 @@ class Timeline:
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_TASKS_SETTING))
 
 
 def _add(a: Column, b: Column) -> Column:

@@ -38,12 +38,16 @@ class EventOrder:
         """The columns that order one key's rows once they are `timed`."""
         return (TIME, *self.ties)
 
-    def timed(self, rows: DataFrame) -> DataFrame:
-        """Check the column names, leave out rows without a time and add `t_ms`."""
+    def with_time(self, rows: DataFrame) -> DataFrame:
+        """Check the column names and add `t_ms`, which is null for rows without a time."""
         require_columns(rows, [*self.keys, self.time, *self.ties])
         if self.time != TIME:
             forbid_columns(rows, [TIME])
-        return rows.where(F.col(self.time).isNotNull()).withColumn(TIME, epoch_ms(rows, self.time))
+        return rows.withColumn(TIME, epoch_ms(rows, self.time))
+
+    def timed(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a time, with `t_ms`."""
+        return self.with_time(rows).where(F.col(self.time).isNotNull())
 
     def payload(self, rows: DataFrame) -> list[str]:
         """All columns of `rows` but the keys."""

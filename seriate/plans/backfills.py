@@ -182,6 +182,11 @@ def session_pages(
 ) -> DataFrame:
     """Deliver sessions that are too large for one list as ordered pages of bounded size."""
     numbered = number_sessions(_messages(spark, data_dir), MESSAGE_ORDER, GapRule(gap_ms=gap_ms))
+    return message_pages(numbered, page_rows)
+
+
+def message_pages(numbered: DataFrame, page_rows: int) -> DataFrame:
+    """The stored form of a session that may be too large for a list."""
     events = F.struct(*MESSAGE_FIELDS).alias("events")
     pages = page_sessions(numbered, MESSAGE_ORDER.keys, events, page_rows)
     return pages.select("msg_key", "first_ms", "page_no", "n_events", "is_last_page", "events")

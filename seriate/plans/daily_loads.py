@@ -38,8 +38,8 @@ def ordered_archive_merge(
     order = EventOrder(MESSAGE_ORDER.keys, "element_ts", MESSAGE_ORDER.ties)
     folder = job_folder(spark, out_dir, "ordered_archive_merge")
     archive = OrderedArchive(folder, order, row_id="delivery_id")
-    for day, rows in _by_arrival_day(messages).items():
-        archive.load(day.isoformat(), rows)
+    for rows in _by_arrival_day(messages).values():
+        archive.load(rows)
 
     place = F.struct(TIME, "delivery_id")
     is_backfilled = utc_date(F.unix_millis("arrival_ts")) > F.col(EVENT_DAY)

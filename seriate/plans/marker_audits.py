@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from seriate.operators import strategies
 from seriate.operators.audit import reconcile, total
-from seriate.operators.sessions import EXTENT, closed_only, label_sessions, summarize_sessions
+from seriate.operators.sessions import (
+    EXTENT,
+    closed_only,
+    label_sessions,
+    session_timeline,
+    summarize_sessions,
+)
 from seriate.operators.timeline import BEFORE, Timeline
 from seriate.order import TIME, EventOrder
 from seriate.plans import sql
@@ -100,14 +106,16 @@ def marker_anomalies(spark: SparkSession, data_dir: str, gap_ms: int = DEFAULT_G
     """Find sessions whose end marker was repeated, or wasn't last in event time or in arrival."""
     rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
     columns = ["msg_key", TIME, "delivery_id", "arrival_ts", END_MARKER]
-    labelled = label_sessions(
-        timed_messages(spark, data_dir).select(*columns).distinct(),
+    timeline, labels = session_timeline(
+        timed_messages(spark, data_dir).select(*columns),
         MESSAGE_ORDER,
         rule,
+        distinct=True,
         marker_ms=(F.min, F.when(F.col(END_MARKER), F.col(TIME))),
         marker_arrival=(F.min, F.when(F.col(END_MARKER), F.col("arrival_ts"))),
     )
-    sessions = closed_only(labelled, rule).groupBy("msg_key", *EXTENT, "n_markers")
+    labelled = timeline.attach(closed_only(labels, rule)).rows()
+    sessions = labelled.groupBy("msg_key", *EXTENT, "n_markers")
     return sessions.agg(
         F.count_if(F.col(TIME) > F.col("marker_ms")).alias("n_later"),
         F.count_if(F.col("arrival_ts") > F.col("marker_arrival")).alias("n_arrived_later"),

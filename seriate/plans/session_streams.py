@@ -7,6 +7,7 @@ a live source, give its consumer to an `OrderedStream` instead.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from seriate.operators.sessions import EXTENT
 from seriate.operators.strategies import indexed
 from seriate.order import TIME
 from seriate.plans import sql
-from seriate.plans.backfills import BY_PAYLOAD_CLOCK, history, list_delivery_ids
+from seriate.plans.backfills import BY_PAYLOAD_CLOCK, history, list_delivery_ids, message_pages
 from seriate.plans.inputs import (
     END_MARKER,
     MESSAGE_COLUMNS,
@@ -162,6 +163,21 @@ IDLE_MARKER_SESSIONS_SQL = f"""
 """
 
 
+def session_pages_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    gap_ms: int = 6 * HOUR_MS,
+    page_rows: int = 100,
+    deliveries: int = DEFAULT_DELIVERIES,
+) -> DataFrame:
+    """Write each closed gap session as pages of bounded size, so that none can be too large."""
+    paged = partial(message_pages, page_rows=page_rows)
+    consumer = CloseSessions(MESSAGE_ORDER, GapRule(gap_ms=gap_ms), paged, numbered=True)
+    folder = job_folder(spark, out_dir, "session_pages_stream")
+    return stream_messages(consumer, data_dir, folder, deliveries).table(SESSIONS)
+
+
 def backfill_then_stream(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -29,8 +30,18 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the Parquet table in this folder, replacing an earlier one."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path)
+        """Make `rows` the Parquet table in this folder.
+
+        An earlier table stays in place until the new one is complete. It is then set aside in
+        `_replaced`, next to this folder, and left for its owner to delete.
+        """
+        parent_path, name = posixpath.split(self.path)
+        parent = Folder(self.spark, parent_path or ".")
+        draft = OwnFolder(parent, "_draft")
+        draft.write(rows, partition_by)
+        if self.exists():
+            self.publish_as(parent / "_replaced" / f"{name}-{uuid.uuid4().hex}")
+        draft.publish_as(self)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table in this folder."""
@@ -100,6 +111,14 @@ class OwnFolder(Folder):
         self.name = f"{purpose}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Nobody else knows this folder, so it is filled directly, and removed if that fails."""
+        try:
+            rows.write.mode("append").partitionBy(*partition_by).parquet(self.path)
+        except Exception:
+            self.remove()
+            raise
+
     def remove(self) -> None:
         self._files.delete(self._location, True)
 

@@ -10,9 +10,11 @@ Two queries share the work, so that no task ever holds a busy key's rows:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -21,11 +23,14 @@ from pyspark.sql.types import StructType
 from seriate.functions.lists import collect_sorted, is_orderable
 from seriate.functions.times import require_duration
 from seriate.operators.sessions import EXTENT, list_sessions
+from seriate.operators.timeline import SHUFFLE_TASKS_SETTING
 from seriate.order import TIME, EventOrder
 from seriate.rules import GapRule, SessionRule
 from seriate.sources.folders import Folder
 from seriate.streaming.marker_timers import SESSION_SCHEMA, CloseAfterMarker
 
+logger = logging.getLogger(__name__)
+
 
 class LiveSessions:
     """Sessions by any rule, with a watermark that trails the greatest event time by `delay_ms`.
@@ -57,7 +62,11 @@ class LiveSessions:
     def catch_up(self) -> None:
         """Process what has arrived, then stop."""
         once = {"availableNow": True}
-        self._append("pages", self._pages, once).awaitTermination()
+        paging = self._append("pages", self._pages, once)
+        paging.awaitTermination()
+        stores = (store for batch in paging.recentProgress for store in batch.stateOperators)
+        if n_dropped := sum(store.numRowsDroppedByWatermark for store in stores):
+            logger.warning("dropped %d pages of rows that were behind the watermark", n_dropped)
         self._close_sessions(once).awaitTermination()
 
     def sessions(self) -> DataFrame:
@@ -98,7 +107,25 @@ class LiveSessions:
     def _append(self, table: str, rows: DataFrame, trigger: dict) -> StreamingQuery:
         checkpoint = self._folder / "checkpoint" / table
         writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint.path)
-        return (writer.trigger(**trigger) if trigger else writer).start((self._folder / table).path)
+        writer = writer.trigger(**trigger) if trigger else writer
+        with _one_state_store_per_core(self._folder.spark):
+            return writer.start((self._folder / table).path)
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says how many partitions it wants, don't commit 200 stores per batch.
+
+    A query copies the setting when it starts, and keeps it for the life of its checkpoint.
+    """
+    if spark.conf.get(SHUFFLE_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_TASKS_SETTING)
 
 
 def _sorted_pages(

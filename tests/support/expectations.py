@@ -33,6 +33,7 @@ STATEMENTS = {
     session_streams.marker_sessions_stream: backfills.MARKER_SESSIONS_SQL,
     session_streams.marker_sessions_indexed_stream: session_streams.INDEXED_SESSION_LISTS_SQL,
     session_streams.marker_sessions_idle_stream: session_streams.IDLE_MARKER_SESSIONS_SQL,
+    session_streams.session_pages_stream: backfills.SESSION_PAGES_SQL,
     session_streams.backfill_then_stream: session_streams.HANDED_OVER_SESSIONS_SQL,
     session_streams.session_rollup_stream: session_streams.HOURLY_SESSION_TOTALS_SQL,
     backfills.gap_sessions: backfills.GAP_SESSIONS_SQL,

@@ -26,8 +26,8 @@ def test_archive_files_are_sorted_and_never_rewritten(spark, tmp_path):
     first = [("b", 1, 1), ("a", 9, 3), ("a", 9, 2), (None, 20, 4), ("a", DAY_MS, 5), ("a", None, 6)]
     second = [("a", 9, 2), ("a", 3, 7), ("a", 3, 7)]
     snapshots = []
-    for name, rows in ("first", first), ("second", second), ("first", first):
-        archive.load(name, spark.createDataFrame(rows, "key string, at bigint, id int"))
+    for rows in first, second, first:
+        archive.load(spark.createDataFrame(rows, "key string, at bigint, id int"))
         snapshots.append(files_below(tmp_path / "days"))
 
     assert {file.parent.name: rows for file, rows in snapshots[0].items()} == {

@@ -110,3 +110,13 @@ def test_a_backfill_replaces_its_table(spark, data_dirs, tmp_path):
     job(spark, data_dirs["awkward"], str(tmp_path))
     stored = rows_of(spark.read.parquet(str(tmp_path / "sessions")))
     assert_right_result(job, stored, data_dirs["awkward"])
+    assert len(list((tmp_path / "_replaced").iterdir())) == 1
+
+
+def test_a_failed_rerun_leaves_the_earlier_table(spark, tmp_path):
+    table = Folder(spark, tmp_path / "numbers")
+    table.write(spark.range(3))
+    with pytest.raises(Exception, match="failed for the test"):
+        table.write(spark.range(5).where("id < 4 OR raise_error('failed for the test')"))
+    assert spark.read.parquet(table.path).count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]

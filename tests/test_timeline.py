@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import seriate
 from seriate import EventOrder, GapRule
 from seriate.operators.timeline import AFTER, BEFORE, CROWDED_ROWS_SETTING, OVERALL, Timeline
-from seriate.plans import backfills, marker_audits
+from seriate.plans import backfills, devices, marker_audits
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import CROWDED, with_settings
 
@@ -91,6 +91,11 @@ def test_rows_are_shuffled_and_sorted_once_and_stay_in_the_jvm(spark, data_dirs,
     assert "PushedFilters: [IsNotNull(element_ts)]" in plan
 
 
+@pytest.mark.parametrize("job", [devices.state_history, marker_audits.marker_anomalies])
+def test_removing_copies_shares_one_scan_and_shuffle_with_the_windows(spark, data_dirs, job):
+    assert executed_plan(job(spark, data_dirs["sf0.001"])).count("FileScan") == 1
+
+
 def test_session_summaries_read_three_columns_and_join_nothing(spark, data_dirs):
     plan = executed_plan(marker_audits.strategy_comparison(spark, data_dirs["sf0.001"]))
     assert "struct<msg_key:string,is_last_msg:boolean,element_ts:timestamp>" in plan
