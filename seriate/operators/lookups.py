@@ -20,7 +20,8 @@ def with_greatest_up_to(
     number of rows. It is written down first: knowing its size, Spark broadcasts it while it is
     small and shuffles by bucket once it is not.
     """
-    entries = log.select(
+    distinct = log.groupBy("at").agg(F.max("value").alias("value"))
+    entries = distinct.select(
         floor_div("at", width).alias("_bucket"), F.struct("at", "value").alias("entry")
     )
     probed = rows.select(floor_div(probe, width).alias("_bucket")).distinct()

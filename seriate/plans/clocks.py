@@ -83,9 +83,10 @@ def recover_event_times(
     fits = _payload_clocks(spark, data_dir, max_offset_ms).withColumnRenamed("msg_key", "fitted")
     untimed = read_table(spark, data_dir, "messages").where(F.col("element_ts").isNull())
     on_own_clock = F.col("event_timestamp").cast("double") - F.col("first_ms") - F.col("offset_ms")
-    elapsed = F.try_divide(on_own_clock, 1 + F.col("drift_ms_per_hour") / HOUR_MS)
+    elapsed = F.round(F.try_divide(on_own_clock, 1 + F.col("drift_ms_per_hour") / HOUR_MS))
     period = F.col("last_ms") - F.col("first_ms")
-    estimate = F.when(F.round(elapsed).between(-period, 2 * period), F.col("first_ms") + elapsed)
+    plausible = F.when(elapsed.between(-period, 2 * period), elapsed.cast("bigint"))
+    estimate = F.col("first_ms") + plausible
     return (
         untimed.select("delivery_id", "msg_key", "event_timestamp")
         .distinct()
@@ -96,7 +97,7 @@ def recover_event_times(
 
 RECOVERED_EVENT_TIMES_SQL = f"""
     SELECT DISTINCT delivery_id, msg_key, event_timestamp,
-           if(round(elapsed) BETWEEN -period AND 2 * period, first_ms + elapsed, NULL)
+           first_ms + if(round(elapsed) BETWEEN -period AND 2 * period, round(elapsed), NULL)::INT8
                AS estimated_ms
     FROM (
         SELECT messages.*, first_ms, last_ms - first_ms AS period,

@@ -1,6 +1,6 @@
 """Low-latency sessions on Spark's own watermark, state store and event-time timeouts.
 
-Two queries share the work, so that no task ever holds a busy key's rows:
+Two queries share the work, so that rows wait in the state store no longer than their window:
 
 1. A windowed aggregation sorts rows into *pages*, one per key and gap-long window. It drops rows
    whose window the watermark has passed and appends each page to a table when its window closes.
@@ -36,6 +36,7 @@ class LiveSessions:
     """Sessions by any rule, with a watermark that trails the greatest event time by `delay_ms`.
 
     A live stream has no end: sessions that the watermark hasn't passed stay in the state store.
+    One key's rows of one window must fit into a task; for busier keys use `OrderedStream`.
     """
 
     def __init__(

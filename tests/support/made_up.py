@@ -29,6 +29,7 @@ DELAYS_MS = [-1500, 0, 0, 400, 400, 5000, 10_000, 20_000, 30_000, 30_001, 70_000
 KINDS = ["start", "pause", "resume", "stop", "fault", "reset", "sample", *["warn"] * 4]
 ODD_KINDS = [None, "STOP", "warn ", "warn>stop"]
 
+# Made-up lines and frames, most of them deliberately corrupted.
 AWKWARD_LINES = [
     None,
     "",
