@@ -65,6 +65,9 @@ class Step(_Contents):
         """Add this step's rows to an output table and return them as written."""
         if table in self._record["appended"]:
             raise ValueError(f"this step has already appended to {table}")
+        stored = self._record["tables"].get(table)
+        if stored and StructType.fromJson(stored).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{(self.folder / table).path} has other columns than {rows.dtypes}")
         draft = self._new_folder(table)
         self._record["appended"][table] = draft.name
         self._record["tables"][table] = rows.schema.jsonValue()

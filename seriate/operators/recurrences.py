@@ -103,6 +103,10 @@ class Smoothing:
 
     weight: float
 
+    def __post_init__(self) -> None:
+        if not 0 < self.weight < 1:
+            raise ValueError(f"weight must lie between 0 and 1, not {self.weight}")
+
     @property
     def identity(self) -> Sequence[float]:
         return (1, 0, np.nan, np.nan)

@@ -94,6 +94,8 @@ def hot_keys_approx_stream(
 
     Counts are too low by at most a tenth of that share, so no much rarer key is reported.
     """
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, not {share}")
     busy = BusyKeys(["msg_key"], counters=round(10 / share))
     messages = read_table(spark, data_dir, "messages").select("msg_key", "arrival_ts")
     journal = Journal(job_folder(spark, out_dir, "hot_keys_approx_stream"), repr(busy))

@@ -62,3 +62,17 @@ def test_gap_under_a_millisecond_is_rejected_before_any_work(spark, data_dirs, n
     with pytest.raises(ValueError, match="at least 1 ms"):
         BY_NAME[name](spark, data_dirs["sf0.001"], gap_ms=0)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+
+
+@pytest.mark.parametrize(
+    "name, parameter, value",
+    [
+        ("smooth_readings", "weight", 1),
+        ("hot_keys_approx_stream", "share", 0),
+        ("session_pages", "page_rows", 0),
+        ("reorder_stream", "deliveries", 0),
+    ],
+)
+def test_parameters_out_of_range_are_rejected(spark, data_dirs, name, parameter, value):
+    with pytest.raises(ValueError, match=f"{parameter} must"):
+        BY_NAME[name](spark, data_dirs["sf0.001"], **{parameter: value})

@@ -94,6 +94,14 @@ def test_a_failed_step_leaves_no_trace(spark, tmp_path):
     assert len((folder / "state").names()) == 1
 
 
+def test_a_table_is_not_continued_with_other_columns(spark, tmp_path):
+    with Journal(Folder(spark, tmp_path)).step("step=1") as step:
+        step.append("output", spark.range(1))
+    with pytest.raises(ValueError, match="other columns"):
+        with Journal(Folder(spark, tmp_path)).step("step=2") as step:
+            step.append("output", spark.range(1).toDF("renamed"))
+
+
 def test_only_state_of_the_same_run_is_removed(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     for run in range(2):
