@@ -139,7 +139,7 @@ def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, repeats: fl
     with_others = growth(pairs, after) + growth(pairs.T, before)
     np.fill_diagonal(with_others, 0)
     with_itself = growth(pairs.diagonal(), before + after + repeats)
-    in_size = growth(pairs.sum(axis=1), after.sum() + repeats)
+    in_size = growth(pairs.sum(axis=1) + before, after.sum() + repeats)
     return with_others.sum(axis=1) + with_itself - 2 * in_size
 
 
