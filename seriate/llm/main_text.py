@@ -114,15 +114,23 @@ def _path_to_body(node: Node | None) -> Iterator[Node]:
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     """Leave out what the page itself labels, as comments and notices can be as dense as prose."""
     body = nodes[0]
-    in_article = {body: False}
+    in_article, labelled = {body: False}, set()
     for node in nodes[1:]:
-        if node.parent not in in_article:
-            continue
-        # A layout such as "with-sidebar" is named after furniture but holds the whole page.
-        wraps_page = node.has_headline and 2 * node.chars > body.chars and node.tag != "header"
-        if wraps_page or not _is_furniture(node, in_article[node.parent]):
-            in_article[node] = in_article[node.parent] or node.tag in ("article", "main")
-    return list(in_article)
+        in_article[node] = in_article[node.parent] or node.tag in ("article", "main")
+        if _is_furniture(node, in_article[node.parent]):
+            labelled.add(node)
+
+    # A layout such as "with-sidebar" is named after furniture, but holds the headline and most text.
+    prose = {node: node.chars - node.link_chars if node.text else 0 for node in nodes}
+    for node in nodes[:0:-1]:
+        if node.has_headline or node not in labelled:
+            prose[node.parent] += prose[node]
+    dropped = {node for node in labelled if not node.has_headline or 2 * prose[node] <= prose[body]}
+    dropped.update(node for node in labelled if node.tag == "header")
+    for node in nodes:
+        if node.parent in dropped:
+            dropped.add(node)
+    return [node for node in nodes if node not in dropped]
 
 
 def _is_furniture(node: Node, in_article: bool) -> bool:
