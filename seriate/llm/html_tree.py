@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 
 TEXT = "#text"
 
+_LINK_LINE_PLAIN_CHARS = 40
+
 # Kinds of elements, after the HTML standard.
 _UNSHOWN = "iframe noembed noframes noscript script style template textarea title".split()
 _VOID = set("area base col embed img input link meta param source track wbr".split())
@@ -50,7 +52,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Node:
-    """An element or a block of text. The counts cover all that lies below it."""
+    """An element or a block of text. The counts cover all that lies below it.
+
+    A *link line* is a block with a link and hardly any other text, like a menu entry or a byline.
+    """
 
     tag: str
     parent: Node | None = field(repr=False)
@@ -60,6 +65,8 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    blocks: int = 0
+    link_lines: int = 0
     has_headline: bool = False
 
 
@@ -126,9 +133,11 @@ class _TreeBuilder:
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text or self.link_tags:
-            block = Node(TEXT, self.current, text=text, chars=len(text))
+            block = Node(TEXT, self.current, text=text, chars=len(text), blocks=1)
             block.link_chars = self.link_chars
             block.tags = block.link_tags = self.link_tags
+            if self.link_tags and len(text) - self.link_chars < _LINK_LINE_PLAIN_CHARS:
+                block.link_lines = 1
             self.nodes.append(block)
         self.parts, self.link_chars, self.link_tags = [], 0, 0
 
@@ -140,6 +149,8 @@ class _TreeBuilder:
             parent.link_chars += node.link_chars
             parent.tags += node.tags + (node.tag != TEXT)
             parent.link_tags += node.link_tags
+            parent.blocks += node.blocks
+            parent.link_lines += node.link_lines
             parent.has_headline |= node.has_headline
         return self.nodes
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,16 +31,17 @@ _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_STATE_OR_TOPIC = re.compile(r"(?<![\w-])(?:has|with|no|category|tag)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def extract_main_text(
-    pages: DataFrame, html: Column | str = "html", min_share: float = 0.3
+    pages: DataFrame, html: Column | str = "html", min_share: float = 0.5
 ) -> DataFrame:
     """Add `text`: the article's blocks in page order, one per line, with references decoded.
 
     A dense part elsewhere on the page joins the article if its density sum is at least `min_share`
-    of the greatest. Pages are read whole and one at a time, and nothing is shuffled.
+    of the article's. Pages are read whole and one at a time, and nothing is shuffled.
 
     A null or empty page, or one without an article, gives an empty text; broken markup is read as
     far as it goes. Every row and every other column is kept, except that an existing `text` is
@@ -54,14 +56,15 @@ def extract_main_text(
     return pages.withColumn("text", article(text_or_empty(html)))
 
 
-def main_text(page: str, min_share: float = 0.3) -> str:
+def main_text(page: str, min_share: float = 0.5) -> str:
     """The article of one page."""
     nodes = read_tree(page.removeprefix("\ufeff"))
     density = {node: composite_density(node, nodes[0]) for node in nodes}
     nodes = _without_furniture(nodes)
-    chosen = _dense_subtrees(nodes, density, min_share)
+    asides = _asides(nodes)
+    chosen = _dense_subtrees(nodes, density, asides, min_share)
     for node in nodes:
-        if node.parent in chosen and not _is_link_list(node):
+        if node.parent in chosen and node not in asides:
             chosen.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in chosen)
 
@@ -77,11 +80,13 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(plainness, math.log(linking + math.e))
 
 
-def _dense_subtrees(nodes: list[Node], density: dict[Node, float], min_share: float) -> set[Node]:
+def _dense_subtrees(
+    nodes: list[Node], density: dict[Node, float], asides: set[Node], min_share: float
+) -> set[Node]:
     body = nodes[0]
     density_sum = dict.fromkeys(nodes, 0.0)
     for node in nodes[1:]:
-        density_sum[node.parent] += density[node]
+        density_sum[node.parent] += density[node] * (node not in asides)
     # The node with the greatest sum in each subtree; the outermost wins a tie.
     peak = {node: node for node in nodes}
     for node in nodes[:0:-1]:
@@ -93,16 +98,24 @@ def _dense_subtrees(nodes: list[Node], density: dict[Node, float], min_share: fl
     reached, article = {body}, {body: None}
     for node in nodes[1:]:
         article[node] = node if node.tag == "article" else article[node.parent]
-        if node.parent in reached and density[node] >= threshold:
+        if node.parent in reached and density[node] >= threshold and node not in asides:
             reached.add(node)
-    least_sum = min_share * density_sum[heart]
-    chosen = {peak[node] for node in reached if density_sum[peak[node]] >= least_sum}
 
-    # Headings and short paragraphs are not dense, but belong to the article that holds the heart.
-    if article[heart]:
-        return {article[node] for node in chosen} - {None}
-    beside = _PROSE_TAGS if heart.parent is not body else HEADINGS
-    return chosen | {node for node in nodes if node.parent is heart.parent and node.tag in beside}
+    # Headings and short paragraphs are not dense, but belong to the text that holds the heart.
+    chosen = {heart, *(node for node in nodes if node not in asides and _continues(node, heart))}
+    least_sum = min_share * math.fsum(density_sum[node] for node in chosen)
+    chosen.update(peak[node] for node in reached if density_sum[peak[node]] >= least_sum)
+    return {article[node] for node in chosen} - {None} if article[heart] else chosen
+
+
+def _continues(node: Node, heart: Node) -> bool:
+    """Whether a node is a heading, a paragraph or a like section right beside the heart."""
+    if node.parent is not heart.parent or heart.has_headline:
+        return False
+    if node.parent and node.parent.tag == "body":
+        return node.tag in HEADINGS
+    is_alike = (node.tag, node.attributes) == (heart.tag, heart.attributes)
+    return node.tag in _PROSE_TAGS or is_alike and not node.link_lines
 
 
 def _path_to_body(node: Node | None) -> Iterator[Node]:
@@ -120,7 +133,7 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
         if _is_furniture(node, in_article[node.parent]):
             labelled.add(node)
 
-    # A layout such as "with-sidebar" is named after furniture, but holds the headline and most text.
+    # A "sidebar-layout" is named after furniture, but holds the headline and most of the text.
     prose = {node: node.chars - node.link_chars if node.text else 0 for node in nodes}
     for node in nodes[:0:-1]:
         if node.has_headline or node not in labelled:
@@ -140,12 +153,24 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return True
         if name in ("class", "id", "role"):
-            words.update(part.lower() for part in _NAME_PART.findall(value))
+            words.update(map(str.lower, _NAME_PART.findall(_STATE_OR_TOPIC.sub("", value))))
     is_page_header = not in_article and (node.tag == "header" or "header" in words)
     return is_page_header or node.tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
 
 
-def _is_link_list(node: Node) -> bool:
-    element = node.parent if node.tag == TEXT else node
-    is_heading = element.tag in HEADINGS or node.has_headline
-    return not is_heading and 4 * node.link_chars > 3 * node.chars
+def _asides(nodes: list[Node]) -> set[Node]:
+    """What is built like a list of links, or like a thread of short entries with bylines."""
+    entries, children = Counter(), Counter(node.parent for node in nodes)
+    for node in nodes:
+        if node.link_lines and 2 <= node.blocks <= 5 and not node.has_headline:
+            entries[node.parent, node.tag] += 1
+    threads = {parent for (parent, _), n in entries.items() if n > max(1, children[parent] / 2)}
+
+    def is_aside(node: Node) -> bool:
+        element = node.parent if node.tag == TEXT else node
+        if element.tag in HEADINGS or node.has_headline:
+            return False
+        is_menu = node.link_lines > max(1, node.blocks / 2) and 8 * node.link_chars > node.chars
+        return node in threads or is_menu or 4 * node.link_chars > 3 * node.chars
+
+    return set(filter(is_aside, nodes))

@@ -36,8 +36,9 @@ LAYOUTS = {
         <main><article><header><h1>Headline</h1></header>{PARAGRAPHS}<footer>Tags</footer></article>
         <section id="comments">{REPLIES * 9}</section></main><aside><p>{line(5, 200)}</p></aside>
         <form><label>Mail</label><input></form><footer>Imprint</footer>""",
-    "class names": f"""<div class="site-header">Site</div><div class="cookieNotice">{line(6, 90)}</div>
-        <div class="page with-sidebar"><div>{ARTICLE}<div class="ad">{line(7, 30)}</div></div>
+    "class names": f"""<div class="site-header">Site</div>
+        <div class="cookieNotice">{line(6, 90)}</div><div class="sidebar-layout">
+        <div class="post has-comments">{ARTICLE}<div class="ad">{line(7, 30)}</div></div>
         <div class="sidebar">{line(8, 150)}</div></div><div hidden>{line(9, 400)}</div>""",
     "no names at all": f"""<div><ul>{links(12)}</ul></div><div>{line(6, 14)}</div>
         <div><div><h1>Headline</h1><div>{PARAGRAPHS}<ul>{links(4)}</ul></div></div>
@@ -45,8 +46,13 @@ LAYOUTS = {
         <div>{line(7, 8)} <a href="/i">Imprint</a></div>""",
     "a table": f"""<table><tr><td><ul>{links(15)}</ul><td>{"<br><br>".join(BLOCKS)}
         <tr><td><a href="/">Home</a><td>{line(7, 6)}</table>""",
-    "two parts": f"""<ul>{links(20)}</ul><div><div><div><h1>Headline</h1><p>{BLOCKS[1]}<p>Short.</div>
-        </div><ul>{links(5)}</ul><div><div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div></div>""",
+    "two parts": f"""<ul>{links(20)}</ul>
+        <div><div><div><h1>Headline</h1><p>{BLOCKS[1]}<p>Short.</div></div>
+        <ul>{links(5)}</ul><div><div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div></div>""",
+    "sections": f"""<ul>{links(20)}</ul><div><h1>Headline</h1>
+        {"".join(f"<div><p>{block}</p></div>" for block in BLOCKS[1:])}</div>""",
+    "replies and a menu inside": f"""<ul>{links(9)}</ul><div>{ARTICLE}<div>{REPLIES * 3}</div>
+        <div><h3>More</h3><p>{line(5, 12)}</p><ul>{links(6)}</ul></div></div>""",
     "a form around all": f"<form><ul>{links(9)}</ul><div>{ARTICLE}</div></form>",
 }
 
@@ -100,10 +106,17 @@ def test_null_empty_and_repeated_rows(spark):
     assert not rows_of(extract_main_text(pages.limit(0)))
 
 
+def test_density_alone_finds_the_articles_of_the_sample(sample_dir):
+    pages = [page["html"] for page in stored_rows(sample_dir, "pages")]
+    unnamed = [re.sub(r"<(/?)(nav|article|footer|div)[^>]*>", r"<\1div>", page) for page in pages]
+    assert sum(main_text(a) == main_text(b) for a, b in zip(pages, unnamed)) > 0.97 * len(pages)
+
+
 def test_job_on_the_sample(spark, sample_dir):
     expected = []
     for page in stored_rows(sample_dir, "pages"):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.pop("html"), re.S)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        article = re.search("<article>(.*)</article>", page.pop("html"), re.DOTALL)[1]
+        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+        text = "\n".join(filter(None, blocks))
         expected.append(page | {"text": text, "n_chars": len(text)})
     assert_same_rows(jobs.page_texts(spark, sample_dir), expected)
