@@ -2,7 +2,7 @@
 
 A gear hash rolls over each text, and a chunk begins wherever the hash is the smallest in its
 neighbourhood (Bjørner, Blass and Gurevich, 2010). That depends only on the bytes nearby, so copies
-of a passage are cut alike whatever was inserted before them. Chunks are then deduplicated by digest.
+of a passage are cut alike whatever was inserted before them. Chunks are deduplicated by digest.
 """
 
 from __future__ import annotations
@@ -35,41 +35,48 @@ def remove_repeated_passages(
     if it is at least `min_span_bytes` long, so that common phrases leave no holes. Chunks average
     `2 * radius` bytes, and about one stays behind at each end of a repeated passage.
 
-    Returns per input row `doc_id`, the remaining `text`, `removed_bytes` and `removed_spans` (`start`
-    and `end` in the UTF-8 bytes of the original). A null text stays null. Null ids come last, and
-    texts that share an id are ranked by their hash. Identical rows are one document, and get the
-    same result. Other columns are ignored.
+    Returns per input row `doc_id`, the remaining `text`, `removed_bytes`, `removed_spans` (`start`
+    and `end` in the original's UTF-8 bytes) and `shared_bytes`, which also counts the first copies
+    that stay. A null text stays null. Null ids come last, and texts that share an id are ranked by
+    their hash. Identical rows are one document, and get the same result. Other columns are ignored.
     """
     require_positive(radius=radius, min_span_bytes=min_span_bytes)
     texts = docs.select(doc_id(), F.col("text").cast("string"), _precedence())
     chunks = _chunks(texts.select("precedence", "text"), radius)
     # Partial aggregation leaves one row per task of a chunk that all documents share.
     firsts = chunks.groupBy("digest_high", "digest_low").agg(
-        F.min("precedence").alias("precedence"), F.min_by("span", "precedence").alias("span")
+        F.min("precedence").alias("precedence"),
+        F.min_by("span", "precedence").alias("span"),
+        F.count("*").alias("n_texts"),
     )
     owned = firsts.repartition("precedence").groupBy("precedence")
-    owned = owned.agg(F.sort_array(F.collect_list("span")).alias("owned"))
-
-    raw, size = F.col("raw"), F.length("raw").cast("long")
-    kept = F.transform(
-        F.coalesce("owned", F.array()),
-        lambda span: _span(F.shiftright(span, 32), span.bitwiseAND(0xFFFFFFFF)),
+    owned = owned.agg(
+        F.sort_array(F.collect_list("span")).alias("owned"),
+        F.collect_list(F.when(F.col("n_texts") > 1, F.col("span"))).alias("lent"),
     )
-    removed = F.filter(_between(kept, size), lambda span: _length(span) >= min_span_bytes)
+    raw, size = F.col("raw"), F.length("raw").cast("long")
+
+    def long_gaps(packed: Column) -> Column:
+        spans = F.transform(
+            F.coalesce(packed, F.array()),
+            lambda span: _span(F.shiftright(span, 32), span.bitwiseAND(0xFFFFFFFF)),
+        )
+        return F.filter(_between(spans, size), lambda span: _length(span) >= min_span_bytes)
+
     remains = F.transform(
         _between(F.col("removed_spans"), size),
         lambda span: F.substring(raw, span["start"] + 1, _length(span)).cast("string"),
     )
-    total = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, span: n + _length(span))
     return (
         texts.select("doc_id", "precedence", F.col("text").cast("binary").alias("raw"))
         .join(owned, "precedence", "left")
-        .select("doc_id", "raw", removed.alias("removed_spans"))
+        .withColumn("removed_spans", long_gaps(F.col("owned")))
         .select(
             "doc_id",
             F.when(raw.isNotNull(), F.array_join(remains, "")).alias("text"),
-            total.alias("removed_bytes"),
+            _total_length(F.col("removed_spans")).alias("removed_bytes"),
             "removed_spans",
+            _total_length(long_gaps(F.array_except("owned", "lent"))).alias("shared_bytes"),
         )
     )
 
@@ -120,7 +127,7 @@ def _precedence() -> Column:
 
 
 def _chunks(texts: DataFrame, radius: int) -> DataFrame:
-    """The distinct chunks of each text: a 128-bit digest and the first `span`, `start << 32 | end`."""
+    """Each text's distinct chunks: a 128-bit digest and the first `span`, `start << 32 | end`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, _BATCH_BYTES):
@@ -159,3 +166,7 @@ def _span(start: Column, end: Column) -> Column:
 
 def _length(span: Column) -> Column:
     return span["end"] - span["start"]
+
+
+def _total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + _length(span))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -23,22 +24,36 @@ def chunks_of(*texts: str | None) -> list[bytes]:
     return [data[a:b].tobytes() for a, b in pairwise(chunk_edges(data, bounds, radius=20))]
 
 
+def long_runs(chunks: list[bytes], flags: list[bool]) -> list[dict]:
+    runs, at = [], 0
+    for chunk, is_flagged in zip(chunks, flags):
+        if is_flagged:
+            start = runs.pop()["start"] if runs and runs[-1]["end"] == at else at
+            runs.append({"start": start, "end": at + len(chunk)})
+        at += len(chunk)
+    return [run for run in runs if run["end"] - run["start"] >= 80]
+
+
 def one_by_one(docs: list[tuple[int, str | None]]) -> list[dict]:
-    seen, results = set(), []
+    n_texts = Counter(chunk for _, text in docs for chunk in set(chunks_of(text)))
+    first_seen, results = {}, []
     for key, text in sorted(docs):
-        runs, at = [], 0
-        for chunk in chunks_of(text):
-            if chunk in seen:
-                start = runs.pop()["start"] if runs and runs[-1]["end"] == at else at
-                runs.append({"start": start, "end": at + len(chunk)})
-            seen.add(chunk)
-            at += len(chunk)
-        spans = [run for run in runs if run["end"] - run["start"] >= 80]
-        left = bytearray((text or "").encode())
-        for span in reversed(spans):
+        chunks = chunks_of(text)
+        is_later = [first_seen.setdefault(c, (key, i)) != (key, i) for i, c in enumerate(chunks)]
+        is_shared = [later or n_texts[chunk] > 1 for chunk, later in zip(chunks, is_later)]
+        removed, shared = long_runs(chunks, is_later), long_runs(chunks, is_shared)
+        left = bytearray().join(chunks)
+        for span in reversed(removed):
             del left[span["start"] : span["end"]]
-        cleaned = {"doc_id": key, "text": text and left.decode()}
-        results.append(cleaned | {"removed_bytes": at - len(left), "removed_spans": spans})
+        results.append(
+            {
+                "doc_id": key,
+                "text": text and left.decode(),
+                "removed_bytes": sum(span["end"] - span["start"] for span in removed),
+                "removed_spans": removed,
+                "shared_bytes": sum(span["end"] - span["start"] for span in shared),
+            }
+        )
     return results
 
 
