@@ -135,7 +135,7 @@ def _interpolate(ngrams: np.ndarray, unigram: np.ndarray) -> np.ndarray:
 
 
 def _look_up(texts: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Reduce each text to its words' `classes`, `n_known` and `log_counts`, the sum of log10(n + alpha).
+    """Reduce a text to its `classes`, `n_known` and `log_counts`, the sum of log10(n + alpha).
 
     Words that only the join finds stand as rare in `classes`; `late` lists their true classes.
     """
@@ -153,8 +153,8 @@ def _look_up(texts: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -
     """
     result = scratch_folder(spark)
     with scratch_scope():
-        numbered = texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
-        partly = materialize(numbered)
+        partly = texts.mapInArrow(look_up, schema)
+        partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
         moved = F.when(F.col("word_class") != RARE, F.struct("place", "word_class"))
         found = (
             partly.select("row", F.inline("missed"))

@@ -93,4 +93,5 @@ class Segment:
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position at or after the given one."""
         base = terms.astype(np.int64) << 32
-        return np.minimum(self._keys[np.searchsorted(self._keys, base | positions)] - base, _NOWHERE)
+        found = self._keys[np.searchsorted(self._keys, base | positions)]
+        return np.minimum(found - base, _NOWHERE)

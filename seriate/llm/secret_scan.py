@@ -6,6 +6,7 @@ A scan is one pass in the JVM with no shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ class SecretScanner:
             def score(value: Column, i: Column) -> Column:
                 return self.forest.votes(_features(value, gaps[i], gaps[i + 1], place))
 
-            return let(F.transform(values, score), lambda scores: self._verdict(values, gaps, scores))
+            return let(F.transform(values, score), partial(self._verdict, values, gaps))
 
         return let(F.regexp_extract_all(text_or_empty(text), F.lit(CANDIDATE), 0), with_values)
 

@@ -59,13 +59,13 @@ def shuffle_into_shards(
 
     # The second permutation goes by a row's ticket, so its parts can be counted without the rows.
     part = F.pmod(draw("part", "source", "ticket"), math.ceil(sources / shards)).alias("part")
-    earlier_parts = Window.partitionBy("shard").orderBy("part")
+    in_parts_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("part"))
     first_slots = (
         routes.repartition("source")
         .select("source", "shard", F.explode(F.sequence("first", "last")).alias("ticket"))
         .groupBy("shard", part)
         .count()
-        .select("shard", "part", (F.sum("count").over(earlier_parts) - F.col("count")).alias("base"))
+        .select("shard", "part", (in_parts_so_far - F.col("count")).alias("base"))
     )
 
     content = F.xxhash64(F.col("row").cast("string"))
@@ -106,7 +106,8 @@ def _draw_from_urn(colours: np.ndarray, draws: int, rng: np.random.Generator) ->
         return rng.multivariate_hypergeometric(colours, draws)
     low, high = np.array_split(colours, 2)
     from_low = _hypergeometric(int(low.sum()), int(high.sum()), draws, rng)
-    return np.append(_draw_from_urn(low, from_low, rng), _draw_from_urn(high, draws - from_low, rng))
+    from_high = draws - from_low
+    return np.append(_draw_from_urn(low, from_low, rng), _draw_from_urn(high, from_high, rng))
 
 
 def _hypergeometric(good: int, bad: int, draws: int, rng: np.random.Generator) -> int:

@@ -96,7 +96,7 @@ def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Links (`node`, smaller `root`) that connect the values of `fingerprint` as all close pairs do."""
+    """Links (`node`, smaller `root`) that connect each `fingerprint` as all close pairs do."""
     require_positive(bucket_size=bucket_size)
     if not 0 <= max_distance < 64:
         raise ValueError(f"max_distance must be between 0 and 63, not {max_distance}")

@@ -42,7 +42,8 @@ def cluster_words(
     classes = exchange(bigrams, n_classes, sweeps)
     core = core.append_column("word_class", pa.array(classes[FIXED_CLASSES:], pa.int32()))
     neighbours = _neighbour_classes(texts, lexicon, classes)
-    others = _exchange_in_parallel(neighbours, class_bigrams(bigrams, classes, n_classes), min_count)
+    pairs = class_bigrams(bigrams, classes, n_classes)
+    others = _exchange_in_parallel(neighbours, pairs, min_count)
     return materialize(others.union(texts.sparkSession.createDataFrame(core, VOCABULARY_SCHEMA)))
 
 

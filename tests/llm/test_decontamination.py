@@ -73,7 +73,9 @@ def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     assert [(row["doc_id"], row["start"], row["end"]) for row in rows_of(found)] == [(2, 1, 4)]
 
 
-@pytest.mark.parametrize("docs, items", [([], ODD_ITEMS), (ODD_DOCUMENTS, []), ([(1, "")], [(1, "")])])
+@pytest.mark.parametrize(
+    "docs, items", [([], ODD_ITEMS), (ODD_DOCUMENTS, []), ([(1, "")], [(1, "")])]
+)
 def test_empty_tables(spark, docs, items):
     index = PhraseIndex.build(documents(spark, docs))
     report = contamination_report(index, documents(spark, items, "item_id"))

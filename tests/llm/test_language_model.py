@@ -86,10 +86,12 @@ def test_scores_of_odd_documents_word_by_word(spark, order, broadcast_words):
             score += math.log10(chance(history, *entry))
             history = (*history, entry[1])[1:]
         row.update(score=score, perplexity=10 ** (-score / row["n_tokens"]))
-    assert_same_rows(*(sorted(r, key=lambda row: row["score"]) for r in (rows_of(scores), expected)))
+    assert_same_rows(scores.orderBy("score"), sorted(expected, key=lambda row: row["score"]))
 
 
-@pytest.mark.parametrize("rows, held_out", [([], False), ([(1, "a b")], True), ([(1, None)], False)])
+@pytest.mark.parametrize(
+    "rows, held_out", [([], False), ([(1, "a b")], True), ([(1, None)], False)]
+)
 def test_nothing_to_learn_from(spark, rows, held_out):
     _, scores = fit_and_score(documents(spark, rows), F.lit(held_out))
     found = rows_of(scores)

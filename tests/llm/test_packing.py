@@ -76,7 +76,7 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, library_encoder):
     assert (first["doc_ids"], first["offsets"], first["n_tokens"]) == ([1, 2], [0, 3], 6)
 
 
-def test_job_on_the_sample_pads_little_and_shuffles_once(spark, sample_dir, sample, library_encoder):
+def test_job_pads_little_and_shuffles_once(spark, sample_dir, sample, library_encoder):
     pieces = rows_of(jobs.pack_with_checksums(read_corpus_table(spark, sample_dir, "documents")))
     assert assert_packed(pieces, sample, library_encoder(TOKENIZER), 2048) < 0.02
     assert all(zlib.crc32(piece.pop("token_ids")) == piece["ids_crc32"] for piece in pieces)

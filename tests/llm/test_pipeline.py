@@ -45,5 +45,6 @@ def test_stages_on_odd_and_empty_tables(spark, tmp_path, library_encoder, rows):
     docs = with_clashing_columns(documents(spark, rows))
     docs = docs.withColumn("n_chars", F.lit(None).cast("long"))
     (*_, left), pieces = stage_by_stage(spark, docs, str(tmp_path))
-    assert sorted(str(key) for key, _ in left) == [str(-(2**63)), "11", "12", "12", "None"][: len(rows)]
+    survivors = [-(2**63), 11, 12, 12, None] if rows else []
+    assert sorted((key for key, _ in left), key=str) == survivors
     plain.assert_packed(pieces, left, library_encoder("byte_bpe_50k.json"), 2048)

@@ -76,8 +76,10 @@ def test_job_on_the_sample_agrees_with_the_labels(spark, sample_dir, sample):
     for key, text in sample:
         m = plain.measurements(text)
         m["base_failed"] = m["n_words"] < 20 or 100 * m["n_repeat_words"] > 30 * m["n_words"]
-        assert m.items() <= verdicts[key].items() and not (m["base_failed"] and verdicts[key]["kept"])
-    labelled = [(verdicts[row["doc_id"]], row["quality"]) for row in stored_rows(sample_dir, "labels")]
+        assert m.items() <= verdicts[key].items()
+        assert not (m["base_failed"] and verdicts[key]["kept"])
+    labels = stored_rows(sample_dir, "labels")
+    labelled = [(verdicts[row["doc_id"]], row["quality"]) for row in labels]
     agreeing = [row["kept"] == quality for row, quality in labelled if not row["base_failed"]]
     assert sum(agreeing) > 0.98 * len(agreeing)
 

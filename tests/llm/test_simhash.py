@@ -77,7 +77,8 @@ def test_odd_documents_and_a_large_group_of_copies(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     survivors = [(roots[plain.simhash(row["text"])], row["doc_id"]) for row in rows_of(kept)]
-    assert sorted(survivors) == sorted({(roots[r["fingerprint"]], r["component_id"]) for r in expected})
+    leaders = {(roots[row["fingerprint"]], row["component_id"]) for row in expected}
+    assert sorted(survivors) == sorted(leaders)
 
 
 def test_job_on_the_sample(spark, sample_dir, sample):
