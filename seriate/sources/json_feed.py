@@ -1,17 +1,28 @@
-"""Messages as lines of JSON, validated strictly and entirely in the JVM.
+"""Messages as lines of JSON, validated strictly.
 
 `from_json` would turn a number into a string and an array into its first element. Parsing into a
-variant keeps each member's JSON type, so that it can be checked.
+variant keeps each member's JSON type, so that it can be checked. That parser also rejects valid
+lines for their size, such as a number of over 1,000 digits, so what it rejects gets a second
+opinion in Python. No other line leaves the JVM.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriate.sources.feeds import BAD_FIELD, MALFORMED, MESSAGE_DEFAULTS, with_message
 
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
+_STRING_BRACKET_OR_REST = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]|[^]["{}]+', re.DOTALL)
+_ESSENCE = pa.struct({"line": pa.string(), "msg_key": pa.string()})
+
+# No integer or quoted integer of a message has this many characters, leading zeros aside.
+_TOO_MANY_DIGITS = 21
 
 
 def decode_json(rows: DataFrame, line: str = "line") -> DataFrame:
@@ -25,7 +36,7 @@ def decode_json(rows: DataFrame, line: str = "line") -> DataFrame:
     types = {f"_{name}_type": F.schema_of_variant(f"_{name}") for name in MESSAGE_DEFAULTS}
     quoted_time = F.regexp_extract(_member("event_timestamp", "string"), _INTEGER_TEXT, 0)
     values = {
-        "_msg_key_value": _member("msg_key", "string"),
+        "_msg_key_value": F.coalesce("_essence.msg_key", _member("msg_key", "string")),
         "_value_value": _member("value", "bigint").try_cast("int"),
         "_event_timestamp_value": F.coalesce(
             _member("event_timestamp", "bigint"), quoted_time.try_cast("bigint")
@@ -33,13 +44,18 @@ def decode_json(rows: DataFrame, line: str = "line") -> DataFrame:
         "_is_last_msg_value": _member("is_last_msg", "boolean"),
     }
     parsed = rows.withColumn("_object", _only_object(F.col(line)))
+    is_doubtful = F.col("_object").isNull() & F.col(line).rlike(r"\}\s*\z")
+    essence = F.arrow_udf(_essences, "line string, msg_key string")
+    parsed = parsed.withColumn("_essence", essence(F.when(is_doubtful, F.col(line))))
+    parsed = parsed.withColumn("_object", F.coalesce("_object", F.parse_json("_essence.line")))
     parsed = parsed.withColumns(members).withColumns(types).withColumns(values)
 
     fields = {name: F.col(f"_{name}_value") for name in MESSAGE_DEFAULTS}
     fault = F.when(F.col("_object").isNull(), MALFORMED)
     for name, value in fields.items():
         fault = fault.when((F.col(f"_{name}_type") != "VOID") & value.isNull(), BAD_FIELD)
-    return with_message(parsed, fault, fields).drop("_object", *members, *types, *values)
+    working = ["_object", "_essence", *members, *types, *values]
+    return with_message(parsed, fault, fields).drop(*working)
 
 
 def _only_object(line: Column) -> Column:
@@ -55,6 +71,52 @@ def _only_object(line: Column) -> Column:
     return F.when(line.rlike(r"\A\s*\{") & ends_there, _part(in_array, "$[0]"))
 
 
+def _essences(lines: pa.Array) -> pa.Array:
+    texts = lines.cast(pa.large_binary()).to_pylist()
+    return pa.array([text and _essence(text.decode(errors="replace")) for text in texts], _ESSENCE)
+
+
+def _essence(line: str) -> dict | None:
+    """For a valid line, its `msg_key` and a short `line` that otherwise means the same message."""
+    try:
+        members = _parse_flat(line)
+    except ValueError:
+        return None
+    if not isinstance(members, dict):
+        return None
+    message = {name: members.get(name) for name in MESSAGE_DEFAULTS}
+    key = message["msg_key"]
+    for name, value in message.items():
+        if isinstance(value, str):
+            message[name] = re.sub(r"\A(-?)0+(?=[0-9])", r"\1", value)[:_TOO_MANY_DIGITS]
+    whole_key = key.encode(errors="replace").decode() if isinstance(key, str) else None
+    return {"line": json.dumps(message), "msg_key": whole_key}
+
+
+def _parse_flat(text: str) -> object:
+    """Parse strict JSON of any size and depth. Nested values are checked and then read as `[]`."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    parse = json.JSONDecoder(
+        parse_int=lambda digits: int(digits[:_TOO_MANY_DIGITS]),
+        parse_float=lambda _: 0.5,
+        parse_constant=refuse,
+    ).decode
+    unfinished: list[list[str]] = [[]]
+    for part in _STRING_BRACKET_OR_REST.findall(text):
+        if part in ("[", "{"):
+            unfinished.append([])
+        unfinished[-1].append(part)
+        if part in ("]", "}") and len(unfinished) > 2:
+            parse("".join(unfinished.pop()))
+            unfinished[-1].append("[]")
+    if len(unfinished) > 2:
+        raise ValueError("a nested value is not closed")
+    return parse("".join(part for level in unfinished for part in level))
+
+
 def _part(variant: Column | str, path: str) -> Column:
     return F.try_variant_get(variant, path, "variant")
 
