@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from seriate.forms import Extents, Lists, Pages, Rows
 from seriate.functions.lists import first_break, is_sorted
 from seriate.operators.audit import AuditError, reconcile
 from seriate.operators.sessions import (
@@ -28,13 +29,17 @@ __all__ = [
     "AuditError",
     "CloseSessions",
     "EventOrder",
+    "Extents",
     "FlushRule",
     "Folder",
     "GapRule",
+    "Lists",
     "LiveSessions",
     "MarkerRule",
     "NumberRows",
     "OrderedStream",
+    "Pages",
+    "Rows",
     "Trailing",
     "first_break",
     "flush_on_marker",

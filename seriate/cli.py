@@ -5,15 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import SparkSession
 
+from seriate.forms import Form, Lists, Pages, Rows
 from seriate.operators import strategies
 from seriate.order import EventOrder
 from seriate.plans.catalog import all_jobs
-from seriate.rules import BY_GAP, DEFAULT_GAP_MS, INDEXED, STRATEGIES, rule_named
+from seriate.plans.inflow import Feed
+from seriate.rules import BY_FLUSH, BY_GAP, DEFAULT_GAP_MS, INDEXED, STRATEGIES, rule_named
 from seriate.sources.folders import Folder
 from seriate.streaming.rows import NumberRows
 from seriate.streaming.runner import OrderedStream
@@ -52,6 +54,12 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--strategy", choices=[*STRATEGIES, REORDER], default=BY_GAP)
     own.add_argument("--marker", help="the SQL condition that an end marker meets")
     own.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS)
+    own.add_argument(
+        "--form",
+        choices=["lists", "pages", "rows"],
+        help=f"how to write a session; the default is rows for {BY_FLUSH} and else lists",
+    )
+    own.add_argument("--page-rows", type=int, default=10_000, help="the size of a page")
 
     command("table", _order_table, own)
     stream = command("stream", _order_stream, own)
@@ -75,7 +83,7 @@ def _order_table(options: argparse.Namespace) -> None:
         result = strategies.reorder(rows, order)
     else:
         rule = rule_named(options.strategy, options.marker, options.gap_ms)
-        result = strategies.sessions_by(rule, rows, order, with_index=options.strategy == INDEXED)
+        result = _form(options).of(rows, order, rule)
     result.write.parquet(options.output)
 
 
@@ -87,8 +95,7 @@ def _order_stream(options: argparse.Namespace) -> None:
         consumer = NumberRows(order)
     else:
         rule = rule_named(options.strategy, options.marker, options.gap_ms)
-        payload, with_index = order.payload(stream), options.strategy == INDEXED
-        consumer = CloseSessions.as_lists(order, rule, payload, with_index=with_index)
+        consumer = CloseSessions(order, rule, _form(options))
     job = OrderedStream(Folder(_spark(), options.output), consumer, Trailing(options.delay_ms))
     if options.until == "stopped":
         job.start(order.with_time(stream)).awaitTermination()
@@ -96,18 +103,23 @@ def _order_stream(options: argparse.Namespace) -> None:
         job.catch_up(order.with_time(stream), input_ended=options.until == "end")
 
 
+def _form(options: argparse.Namespace) -> Form:
+    lists = Lists(with_index=options.strategy == INDEXED)
+    forms = {"lists": lists, "pages": Pages(options.page_rows), "rows": Rows()}
+    return forms[options.form or ("rows" if options.strategy == BY_FLUSH else "lists")]
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
     """List the ready-made jobs with their parameters."""
     for name, job in all_jobs().items():
-        parameters = list(inspect.signature(job).parameters.values())[2:]
-        print(name, *(f"{parameter.name}={parameter.default}" for parameter in parameters))
+        print(name, *(f"{parameter}={value}" for parameter, value in _defaults(job).items()))
         print("   ", inspect.getdoc(job).splitlines()[0])
 
 
 def _run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job over the declared tables."""
     job, parameters = all_jobs()[options.job], dict(map(_parameter, options.set))
-    unknown = parameters.keys() - list(inspect.signature(job).parameters)[2:]
+    unknown = parameters.keys() - _defaults(job).keys()
     if unknown:
         raise ValueError(f"{options.job} has no parameters {sorted(unknown)}")
     result = job(_spark(), options.data, **parameters)
@@ -117,6 +129,15 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _defaults(job: Callable) -> dict[str, object]:
+    """A job's own parameters, followed for a streaming job by those of its feed."""
+    own = list(inspect.signature(job).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in own}
+    if defaults.pop("feed", None):
+        defaults |= {name: value for name, value in vars(Feed()).items() if name not in defaults}
+    return defaults
+
+
 def _parameter(assignment: str) -> tuple[str, object]:
     name, _, text = assignment.partition("=")
     try:

@@ -28,12 +28,24 @@ def collect_sorted(
     Items that Spark can't compare, such as maps, need `orderable=False`, which sorts with a
     slower comparator that looks at the order columns only.
     """
-    rank = [as_column(column).alias(f"rank_{i}") for i, column in enumerate(order_by)]
-    item = as_column(item).alias("item")
+    return sort_ranked(F.collect_list(ranked(item, order_by)), len(order_by), orderable)["item"]
+
+
+def ranked(item: Column | str, order_by: Sequence[Column | str]) -> Column:
+    """A struct of an item's order columns, `rank_0` and so on, and the `item`."""
+    ranks = (as_column(column).alias(f"rank_{i}") for i, column in enumerate(order_by))
+    return F.struct(*ranks, as_column(item).alias("item"))
+
+
+def sort_ranked(items: Column, n_ranks: int, orderable: bool) -> Column:
+    """Sort an array of `ranked` items. Runs that are sorted already are only merged."""
     if orderable:
-        return F.sort_array(F.collect_list(F.struct(*rank, item)))["item"]
-    ranked = F.collect_list(F.struct(F.struct(*rank).alias("rank"), item))
-    return F.array_sort(ranked, lambda a, b: _compare(a["rank"], b["rank"]))["item"]
+        return F.sort_array(items)
+
+    def rank(entry: Column) -> Column:
+        return F.struct(*(entry[f"rank_{i}"] for i in range(n_ranks)))
+
+    return F.array_sort(items, lambda a, b: _compare(rank(a), rank(b)))
 
 
 def sort_by_field(events: Column | str, field: str) -> Column:

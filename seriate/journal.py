@@ -6,13 +6,14 @@ changed nothing. The file system must rename atomically, as for Spark's streamin
 
     <folder>/journal/00000042.json    one record per step
     <folder>/state/...                what is carried from step to step
-    <folder>/<table>/<label>/         what each step appended; readable as ordinary Parquet
+    <folder>/<table>/<partition>/     the output, readable as ordinary partitioned Parquet
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 
@@ -23,60 +24,86 @@ from pyspark.sql.types import StructType
 from seriate.sources.folders import Folder, OwnFolder, scratch_scope
 
 _DONE = "done_in_step"
+_MAX_STEPS = 2**32
 
 
 class _Contents:
-    """The facts and the state that one record describes."""
+    """The facts, state and tables that one record describes."""
 
     def __init__(self, folder: Folder, record: dict):
         self.folder = folder
         self._record = record
 
+    @property
+    def number(self) -> int:
+        """The step's number, from 0."""
+        return self._record["number"]
+
     @property
     def facts(self) -> dict:
         """Small JSON values, such as a watermark, that are committed together with the tables."""
         return self._record["facts"]
 
-    def state_names(self) -> list[str]:
-        return sorted(self._record["state"])
-
     def state(self, *names: str, like: DataFrame | None = None) -> DataFrame:
-        """The rows kept under these names; if there are none yet, no rows shaped `like` those."""
-        kept = [self._record["state"][name] for name in names if name in self._record["state"]]
-        if kept:
-            paths = [(self.folder / "state" / entry["folder"]).path for entry in kept]
-            return self._reader(kept[0]["schema"]).parquet(*paths)
+        """The rows kept under these names; if there never were any, no rows shaped `like` those.
+
+        Names of the form `<kind>=<part>` share the columns of their kind.
+        """
+        kept, schemas = self._record["state"], self._record["schemas"]
+        if names and _kind(names[0]) in schemas:
+            folders = [self.folder / "state" / kept[name] for name in names if name in kept]
+            return self._read(schemas[_kind(names[0])], folders)
         if like is None:
             raise KeyError(f"{self.folder.path} keeps no state named {list(names)}")
         return like.limit(0)
 
-    def _reader(self, schema: dict):
-        return self.folder.spark.read.schema(StructType.fromJson(schema))
+    def has_table(self, name: str) -> bool:
+        return name in self._record["tables"]
+
+    def table(
+        self, name: str, partitions: Sequence[str] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """An output table, or some of its partitions; before any output, no rows `like` those."""
+        if like is not None and not self.has_table(name):
+            return like.limit(0)
+        table = self.folder / name
+        folders = [table] if partitions is None else [table / part for part in partitions]
+        return self._read(self._record["tables"][name], list(filter(Folder.exists, folders)))
+
+    def _read(self, schema: dict, folders: Sequence[Folder]) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType.fromJson(schema))
+        return reader.option("recursiveFileLookup", True).parquet(*(each.path for each in folders))
 
 
 class Step(_Contents):
     """One attempt at a step. Nothing it writes is visible until the journal commits it."""
 
-    def __init__(self, folder: Folder, record: dict):
+    def __init__(self, folder: Folder, record: dict, label: str):
         super().__init__(folder, record)
+        self.label = label
         self.made: list[OwnFolder] = []
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add this step's rows to an output table and return them as written."""
-        if table in self._record["appended"]:
-            raise ValueError(f"this step has already appended to {table}")
-        stored = self._record["tables"].get(table)
-        if stored and StructType.fromJson(stored).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"{(self.folder / table).path} has other columns than {rows.dtypes}")
-        draft = self._new_folder(table)
-        self._record["appended"][table] = draft.name
-        self._record["tables"][table] = rows.schema.jsonValue()
-        return draft.store(rows)
+        """Add rows to an output table, as the partition `label`, and return them as written."""
+        rows.write.parquet((self._new_draft(table, rows.schema) / self.label).path)
+        return self.written(table)
+
+    def replace(
+        self, table: str, partitions: Sequence[str], rows: DataFrame, column: str
+    ) -> DataFrame:
+        """Put `rows`, partitioned by `column`, in place of some partitions of an output table."""
+        draft = self._new_draft(table, rows.drop(column).schema)
+        draft.write(rows, partition_by=[column])
+        for partition in partitions:
+            (draft / partition).create()
+        return self.written(table)
 
-    def appended(self, table: str) -> DataFrame:
-        """What this step has added to a table. It can be read here until the step ends."""
-        draft = self.folder / "state" / self._record["appended"][table]
-        return self._reader(self._record["tables"][table]).parquet(draft.path)
+    def written(self, table: str, like: DataFrame | None = None) -> DataFrame:
+        """What this step has put into a table, or no rows `like` those. Readable until it ends."""
+        if like is not None and table not in self._record["drafts"]:
+            return like.limit(0)
+        draft = self.folder / "state" / self._record["drafts"][table]
+        return self._read(self._record["tables"][table], [draft])
 
     def with_state(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows` together with the same columns of the state `name`, if there is one yet."""
@@ -84,9 +111,9 @@ class Step(_Contents):
             return rows
         return rows.union(self.state(name).select(*rows.columns))
 
-    def keep(self, name: str, rows: DataFrame) -> None:
-        """Replace the state `name`."""
-        self._new_state(name, rows.schema).write(rows)
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the state `name`, and return it as written."""
+        return self._new_state(name, rows.schema).store(rows)
 
     def keep_until(self, name: str, rows: DataFrame, is_done: Column) -> DataFrame:
         """Make the rows that aren't done the state `name`, and return those that are.
@@ -101,24 +128,29 @@ class Step(_Contents):
         waiting.publish_as(self._new_state(name, rows.schema))
         return done.read(rows.schema)
 
-    def keep_split(self, rows: DataFrame, column: str) -> list[str]:
-        """Keep one state per value of a column, and return their names, `<column>=<value>`."""
-        draft = self._new_folder("draft")
-        draft.write(rows, partition_by=[column])
-        names, schema = draft.names(), rows.drop(column).schema
-        for name in names:
-            (draft / name).publish_as(self._new_state(name, schema))
-        return names
-
     def drop(self, *names: str) -> None:
         for name in names:
             del self._record["state"][name]
 
+    def _new_draft(self, table: str, schema: StructType) -> OwnFolder:
+        if table in self._record["drafts"]:
+            raise ValueError(f"this step has already written to {table}")
+        self._declare("tables", table, schema)
+        draft = self._new_folder(table)
+        self._record["drafts"][table] = draft.name
+        return draft
+
     def _new_state(self, name: str, schema: StructType) -> OwnFolder:
+        self._declare("schemas", _kind(name), schema)
         folder = self._new_folder(name.replace("=", "-"))
-        self._record["state"][name] = {"folder": folder.name, "schema": schema.jsonValue()}
+        self._record["state"][name] = folder.name
         return folder
 
+    def _declare(self, section: str, name: str, schema: StructType) -> None:
+        stored = StructType.fromJson(self._record[section].setdefault(name, schema.jsonValue()))
+        if stored.simpleString() != schema.simpleString():
+            raise ValueError(f"{name} in {self.folder.path} has other columns than {schema.names}")
+
     def _new_folder(self, purpose: str) -> OwnFolder:
         self.made.append(OwnFolder(self.folder / "state", purpose))
         return self.made[-1]
@@ -132,30 +164,28 @@ class Journal(_Contents):
     """
 
     def __init__(self, folder: Folder, settings: str = ""):
-        records = folder / "journal"
-        names = records.names()
-        first = {"settings": settings, "facts": {}, "state": {}, "tables": {}, "appended": {}}
-        super().__init__(folder, json.loads(records.read_text(names[-1])) if names else first)
-        if self._record["settings"] != settings:
-            raise ValueError(f"{folder.path} was written with {self._record['settings']}")
-        self._n_steps = len(names)
+        self._records = folder / "journal"
+        # Records are numbered without gaps, so the last is found without listing them.
+        n_steps = bisect_left(
+            range(_MAX_STEPS), True, key=lambda n: not (self._records / _record_name(n)).exists()
+        )
+        record = {"settings": settings, "number": -1}
+        record |= {section: {} for section in ("facts", "state", "schemas", "tables", "drafts")}
+        if n_steps:
+            record = json.loads(self._records.read_text(_record_name(n_steps - 1)))
+        if record["settings"] != settings:
+            raise ValueError(f"{folder.path} was written with {record['settings']}")
+        super().__init__(folder, record)
         self._made: list[OwnFolder] = []
+        self._own_partitions: set[str] = set()
         self._publish()
 
-    def has_table(self, name: str) -> bool:
-        return name in self._record["tables"]
-
-    def table(self, name: str) -> DataFrame:
-        """Everything that the steps so far appended to an output table."""
-        reader = self._reader(self._record["tables"][name]).option("recursiveFileLookup", True)
-        return reader.parquet((self.folder / name).path)
-
     @contextmanager
     def step(self, label: str) -> Iterator[Step]:
-        """Commit what the block writes, all of it or nothing. `label` names its output folders."""
+        """Commit what the block writes, all of it or nothing. `label` names what it appends."""
         self._publish()
-        record = deepcopy(self._record) | {"label": label, "appended": {}}
-        step = Step(self.folder, record)
+        record = deepcopy(self._record) | {"number": self.number + 1, "drafts": {}}
+        step = Step(self.folder, record, label)
         try:
             with scratch_scope():
                 yield step
@@ -163,23 +193,44 @@ class Journal(_Contents):
             for folder in step.made:
                 folder.remove()
             raise
-        (self.folder / "journal").write_text(f"{self._n_steps:08d}.json", json.dumps(record))
+        self._records.write_text(_record_name(step.number), json.dumps(record))
         self._record = record
-        self._n_steps += 1
+        self._made += step.made
         self._publish()
-        self._remove_superseded(self._made + step.made)
+        self._remove_superseded()
 
     def _publish(self) -> None:
-        """Move the last step's output into its tables, unless that has been done already."""
-        for table, name in self._record["appended"].items():
+        """Move the last step's partitions into their tables, as far as that hasn't been done."""
+        for table, name in self._record["drafts"].items():
             draft = self.folder / "state" / name
-            if draft.exists():
-                draft.publish_as(self.folder / table / self._record["label"])
-
-    def _remove_superseded(self, made: list[OwnFolder]) -> None:
+            for partition in draft.names():
+                target = self.folder / table / partition
+                if target.exists():
+                    self._vacate(target)
+                (draft / partition).publish_as(target)
+                if any(folder.name == name for folder in self._made):
+                    self._own_partitions.add(target.path)
+
+    def _vacate(self, partition: Folder) -> None:
+        """Free a partition that this run wrote. One of an earlier run is only set aside."""
+        if partition.path in self._own_partitions:
+            self._made.append(OwnFolder(self.folder / "state", "superseded"))
+            partition.publish_as(self._made[-1])
+        else:
+            partition.set_aside(self.folder)
+
+    def _remove_superseded(self) -> None:
         """Free state that this run wrote and no longer needs. Earlier runs' is left alone."""
-        in_use = {entry["folder"] for entry in self._record["state"].values()}
-        self._made = [folder for folder in made if folder.name in in_use]
-        for folder in made:
+        in_use = set(self._record["state"].values())
+        for folder in self._made:
             if folder.name not in in_use:
                 folder.remove()
+        self._made = [folder for folder in self._made if folder.name in in_use]
+
+
+def _kind(state_name: str) -> str:
+    return state_name.partition("=")[0]
+
+
+def _record_name(number: int) -> str:
+    return f"{number:08d}.json"

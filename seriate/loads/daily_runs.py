@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from seriate.functions.times import DAY_MS, day_start_ms
 from seriate.journal import Journal
+from seriate.loads.days import loads_including
 from seriate.operators.audit import total
 from seriate.sources.folders import Folder
-from seriate.streaming.sessions import OPEN_ROWS, SESSIONS, CloseSessions
+from seriate.streaming.sessions import SESSIONS, CloseSessions
 
 RUNS = "runs"
 
@@ -30,16 +31,20 @@ class DailyRuns:
         self._consumer = consumer
 
     def run(self, day: date, rows: DataFrame) -> None:
-        """Take the timed rows of `day`. A finished day is not run again; days can't go back."""
-        finished = self.journal.facts.get("days", [])
-        if day.isoformat() in finished:
+        """Take the timed rows of `day`. Days can't go back.
+
+        A finished day is not run again, and is refused if its rows have changed.
+        """
+        loads = loads_including(self.journal, day, rows)
+        if loads is None:
             return
-        if finished and day.isoformat() < finished[-1]:
-            raise ValueError(f"can't run {day} after {finished[-1]}")
+        if day.isoformat() < max(loads):
+            raise ValueError(f"can't run {day} after {max(loads)}")
         with self.journal.step(f"day={day}") as step:
-            step.facts["days"] = [*finished, day.isoformat()]
+            step.facts["loads"] = loads
             self._consumer.consume(step, rows, day_start_ms(day) + DAY_MS - 1)
-            step.append(RUNS, _account(day, rows, step.appended(SESSIONS), step.state(OPEN_ROWS)))
+            carried = self._consumer.open_rows(step)
+            step.append(RUNS, _account(day, rows, step.written(SESSIONS), carried))
 
     def runs(self) -> DataFrame:
         """Per run: its new rows, its sessions and their rows, and the rows it carried over."""

@@ -1,4 +1,4 @@
-"""Cut a table into daily loads."""
+"""Cut a table into daily loads, and recognise a load that comes again."""
 
 from __future__ import annotations
 
@@ -6,10 +6,25 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 
+from seriate.functions.checksums import checksum
 from seriate.functions.times import DAY_MS, floor_div
+from seriate.journal import Journal
 from seriate.sources.folders import scratch_folder
 
 
+def loads_including(journal: Journal, day: date, rows: DataFrame) -> dict[str, str] | None:
+    """The fact `loads` with this load's checksum added; None if it has been taken in already.
+
+    A day that comes again with other rows is refused, as the difference would be lost.
+    """
+    loads, [content] = journal.facts.get("loads", {}), rows.agg(checksum(rows)).first()
+    if day.isoformat() not in loads:
+        return loads | {day.isoformat(): content}
+    if loads[day.isoformat()] != content:
+        raise ValueError(f"{day} was loaded as {loads[day.isoformat()]}, but now has {content}")
+    return None
+
+
 def split_by_day(rows: DataFrame, millis: Column) -> dict[date, DataFrame]:
     """The rows of each UTC day, in day order. The table is read once, however many days it has."""
     folder = scratch_folder(rows.sparkSession)

@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 
 from seriate.functions.times import DAY_MS, floor_div, require_duration
 from seriate.journal import Journal
+from seriate.loads.days import loads_including
 from seriate.operators.audit import count_copies
 from seriate.operators.sessions import EXTENT
 from seriate.operators.timeline import BEFORE, KEY, SLICE
 from seriate.order import TIME, EventOrder
 from seriate.sources.folders import Folder
 
+SESSIONS = "sessions"
 CHANGES = "changes"
 
 _DAYS = "days"
 
 
 class SessionStore:
-    """Sessions with their `first_load` and `last_load`, kept in one part per range of days.
+    """The table `sessions`, with each one's `first_load` and `last_load`, partitioned by its days.
 
-    A load rewrites only the parts whose days it touches and swaps them in atomically; earlier
-    input is never read again. With `members`, a session lists its rows' times and ties in order.
+    A load rewrites only the partitions whose days it touches; earlier input is never read again.
+    With `members`, a session lists its rows in order: their `times_ms`, and for a tie-breaker such
+    as `event_id`, their `event_ids`.
     With `changes`, each load appends the sessions it adds and retracts to the table `changes`.
     """
 
@@ -39,26 +42,31 @@ class SessionStore:
         require_duration("gap_ms", gap_ms)
         self._journal = Journal(folder, settings=f"{order}, {gap_ms=}, {members=}, {changes=}")
         self._order, self._gap_ms, self._members, self._changes = order, gap_ms, members, changes
+        self._lists = {TIME: "times_ms"} | {name: f"{name}s" for name in order.ties}
 
     def load(self, day: date, rows: DataFrame) -> None:
-        """Merge all rows that arrived on `day`, unless that day has been loaded already."""
-        if day.isoformat() in self._journal.facts.get("loads", []):
+        """Merge all rows that arrived on `day`.
+
+        Repeating a load changes nothing. A day that comes again with other rows is refused; rows
+        that turn up afterwards belong to the load of a later day.
+        """
+        timed = self._order.timed(rows).select(*self._order.keys, *self._order.sort_columns)
+        loads = loads_including(self._journal, day, timed)
+        if loads is None:
             return
-        timed = self._order.timed(rows)
         with self._journal.step(f"load={day}") as step:
-            step.facts.setdefault("loads", []).append(day.isoformat())
-            arrived = self._pieces(timed, day)
-            touched = self._parts_near(timed)
-            before = step.state(*touched, like=arrived)
-            step.drop(*touched)
-            after = step.state(*step.keep_split(self._merge(before, arrived), _DAYS), like=arrived)
+            step.facts["loads"] = loads
+            arrived, touched = self._pieces(timed, day), self._parts_near(timed)
+            before = step.table(SESSIONS, touched, like=self._as_stored(arrived))
+            merged = self._as_stored(self._merge(before, arrived))
+            after = step.replace(SESSIONS, touched, merged, _DAYS)
             if self._changes:
                 step.append(CHANGES, self._differences(before, after, day))
 
     def sessions(self, like: DataFrame) -> DataFrame:
         """The current sessions; `like` has the columns of a load."""
         none = self._pieces(self._order.timed(like), None)
-        return self._journal.state(*self._journal.state_names(), like=none)
+        return self._journal.table(SESSIONS, like=self._as_stored(none))
 
     def changes(self, like: DataFrame) -> DataFrame:
         """`load_day`, `change_type` ('add' or 'retract') and the session, for all loads so far."""
@@ -81,9 +89,16 @@ class SessionStore:
         )
         return pieces.drop(SLICE)
 
+    def _as_stored(self, sessions: DataFrame) -> DataFrame:
+        """Turn the array of members into one array per column."""
+        if not self._members:
+            return sessions
+        lists = {plural: F.col("members")[name] for name, plural in self._lists.items()}
+        return sessions.withColumns(lists).drop("members")
+
     def _parts_near(self, timed: DataFrame) -> list[str]:
         """The parts that may hold a session within a gap of one of the rows."""
-        parts = self._journal.state_names()
+        parts = (self._journal.folder / SESSIONS).names()
         if not parts:
             return []
         reach = [floor_div(F.col(TIME) + shift, DAY_MS) for shift in (-self._gap_ms, self._gap_ms)]
@@ -101,6 +116,9 @@ class SessionStore:
         A key has at most two of them per gap of time, and the window sees only their bounds.
         """
         keys, piece_id = self._order.keys, [KEY, "first_ms", "last_load"]
+        if self._members:
+            lists = (F.col(plural).alias(name) for name, plural in self._lists.items())
+            stored = stored.withColumn("members", F.arrays_zip(*lists)).drop(*self._lists.values())
         pieces = stored.unionByName(arrived).withColumn(KEY, F.struct(*keys)).drop(*keys)
         earlier = BEFORE.window([KEY], piece_id[1:])
         splits = F.col("first_ms") - F.max("last_ms").over(earlier) >= self._gap_ms

@@ -8,15 +8,17 @@ have to look up the span they belong to.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriate.functions.lists import collect_sorted, is_orderable
-from seriate.functions.times import floor_div
-from seriate.operators.timeline import BEFORE, SLICE, SLICE_MS, Timeline
-from seriate.order import TIME, EventOrder, forbid_columns
+from seriate.functions.lists import collect_sorted, is_orderable, ranked, sort_ranked
+from seriate.functions.times import SECOND_MS, floor_div
+from seriate.operators.timeline import BEFORE, KEY, OVERALL, SLICE, SLICE_MS, Running, Timeline
+from seriate.order import TIME, EventOrder, forbid_columns, require_columns
 from seriate.rules import SessionRule
+from seriate.sources.folders import materialize
 
 SESSION_COLUMNS = ("session_no", "first_ms", "last_ms", "n_events", "n_bursts", "n_markers")
 """What is known of every session. `session_no` counts a key's sessions from 0 in time order."""
@@ -24,9 +26,6 @@ SESSION_COLUMNS = ("session_no", "first_ms", "last_ms", "n_events", "n_bursts",
 EXTENT = ("first_ms", "last_ms", "n_events")
 """The columns that describe a session in a session table."""
 
-MAX_LIST_ROWS = 20_000_000
-"""About as many small events as fit into the 2 GB that Spark allows one array value."""
-
 Measure = tuple[Callable[[Column], Column], Column]
 """An extra figure per session: `F.min`, `F.max` or `F.sum`, and the value to apply it to."""
 
@@ -38,10 +37,75 @@ def summarize_sessions(
 
     Only spans are shuffled, so this is safe for sessions of any size.
     """
-    timeline = Timeline.by_width(_marked(rows, order, rule), order.keys, [TIME], rule.gap())
-    sessions = _linked_spans(timeline, rule, measures).groupBy(*timeline.key_id, "session_no")
-    totals = (total.alias(name) for name, total in _session_totals(measures).items())
-    return timeline.unpack(sessions.agg(*totals))
+    sessions = continue_sessions(rows, order, rule, None, **measures)
+    return sessions.select(f"{KEY}.*", "*").drop(KEY)
+
+
+def continue_sessions(
+    rows: DataFrame,
+    order: EventOrder,
+    rule: SessionRule,
+    earlier: DataFrame | None,
+    **measures: Measure,
+) -> DataFrame:
+    """Like `summarize_sessions`, but with packed keys, and going on from `earlier` open sessions.
+
+    Those come one per `KEY`, with their `EXTENT`, `n_markers` and `measures`.
+    """
+    timeline = _gap_slices(rows, order, rule)
+    spans = replace(timeline, sliced=_spans(timeline, measures))
+    if earlier is not None:
+        summaries = earlier.where("n_events > 0").select(KEY, *EXTENT, "n_markers", *measures)
+        spans = spans.led_by(summaries.toDF(KEY, "_first", "_last", "_rows", "_markers", *measures))
+    totals = (how(value).alias(name) for name, (how, value) in _session_totals(measures).items())
+    return _linked(spans.sliced, rule).groupBy(KEY, "session_no").agg(*totals)
+
+
+def collect_sessions(
+    rows: DataFrame,
+    order: EventOrder,
+    rule: SessionRule,
+    item: Column,
+    order_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per closed session under a fixed gap: the keys, `EXTENT` and the items as `events`.
+
+    The input is read once. Each slice is collected and sorted on its own, only the slices' bounds
+    pass through their key's task, and a session just lays its sorted slices end to end. They are
+    merged as well if `order_by` doesn't begin with the time.
+    """
+    order_by = order_by or order.sort_columns
+    marked = _marked(rows, order, rule)
+    require_columns(marked, order_by)
+    orderable = is_orderable(marked.select(item).schema[0].dataType)
+    member = ranked(item, order_by).withField("marker", F.col("_marker"))
+    by_time = order_by[0] == TIME
+    if not by_time:
+        member = member.withField(TIME, F.col(TIME))
+    marked = marked.withColumn("_member", member)
+    timeline = Timeline.by_width(marked, order.keys, [TIME], rule.gap())
+    pieces, members = timeline.summarize(_members=F.collect_list("_member")), F.col("_members")
+
+    # Bounds that come from the pieces let both sides of the join share the scan and its shuffle.
+    times = members["rank_0" if by_time else TIME]
+    spans = pieces.select(
+        *timeline.slice_id,
+        F.array_min(times).alias("_first"),
+        F.array_max(times).alias("_last"),
+        F.size(times).alias("_rows"),
+        F.size(F.array_remove(members["marker"], False)).alias("_markers"),
+        rule.gap().alias("_gap"),
+    )
+    labels = closed_only(_span_labels(spans, rule, {}), rule)
+    in_order = pieces.withColumn("_members", sort_ranked(members, len(order_by), orderable))
+    if by_time:
+        events = F.flatten(collect_sorted(members["item"], [SLICE], orderable))
+    else:
+        runs = F.flatten(collect_sorted(members, [SLICE], orderable))
+        events = sort_ranked(runs, len(order_by), orderable)["item"]
+    # Collecting sorts by the grouping columns, which is fastest if a number comes first.
+    sessions = in_order.join(labels.hint("merge"), timeline.slice_id).groupBy(*EXTENT, KEY)
+    return timeline.unpack(sessions.agg(events.alias("events")))
 
 
 def label_sessions(
@@ -55,8 +119,8 @@ def label_sessions(
 
     `enrich` can derive further columns from those before they are handed to the rows.
     """
-    timeline = Timeline.by_width(_marked(rows, order, rule), order.keys, [TIME], rule.gap())
-    labels = _span_labels(timeline, rule, measures).drop("_rows_before")
+    timeline = _gap_slices(rows, order, rule)
+    labels = _span_labels(_spans(timeline, measures), rule, measures).drop("_rows_before")
     return timeline.attach(enrich(labels) if enrich else labels).rows().drop("_marker", "_gap")
 
 
@@ -71,7 +135,7 @@ def session_timeline(
     width = F.least(rule.gap(), F.lit(SLICE_MS))
     marked = _marked(rows, order, rule)
     timeline = Timeline.balanced(marked, order.keys, order.sort_columns, width, distinct)
-    return timeline, _span_labels(timeline, rule, measures)
+    return timeline, _span_labels(_spans(timeline, measures), rule, measures)
 
 
 def with_positions_in_session(timeline: Timeline, labels: DataFrame) -> DataFrame:
@@ -104,17 +168,11 @@ def list_sessions(
 ) -> DataFrame:
     """One row per session: `group`, `EXTENT`, `aggregates` and a sorted array named as `item` is.
 
-    The shuffle is by session, so a busy key's sessions are built in parallel. An array is a single
-    value, though: a session that can't fit into one is refused before it exhausts an executor.
-    `page_sessions` and `number_sessions` deliver sessions of any size.
+    This is for labelled rows whose sessions need further aggregates; otherwise `collect_sessions`
+    does less work. The shuffle is by session, so a busy key's sessions are built in parallel.
     """
     field = labelled.select(item).schema[0]
-    too_long = F.format_string(
-        "a session of %d rows does not fit into one list; ask for pages or rows", "n_events"
-    )
-    checked = F.when(F.col("n_events") > MAX_LIST_ROWS, F.raise_error(too_long)).otherwise(item)
-    members = collect_sorted(checked, order_by, is_orderable(field.dataType))
-    # Collecting sorts by the grouping columns, which is fastest if a number comes first.
+    members = collect_sorted(item, order_by, is_orderable(field.dataType))
     sessions = labelled.groupBy(*EXTENT, *group).agg(*aggregates, members.alias(field.name))
     return sessions.select(*group, *(name for name in sessions.columns if name not in group))
 
@@ -140,9 +198,12 @@ def _marked(rows: DataFrame, order: EventOrder, rule: SessionRule) -> DataFrame:
     return order.timed(rows).withColumns({"_marker": rule.is_marker(), "_gap": rule.gap()})
 
 
-def _linked_spans(timeline: Timeline, rule: SessionRule, measures: dict[str, Measure]) -> DataFrame:
-    """One span per slice, with the `session_no` that it belongs to."""
-    spans = timeline.summarize(
+def _gap_slices(rows: DataFrame, order: EventOrder, rule: SessionRule) -> Timeline:
+    return Timeline.by_width(_marked(rows, order, rule), order.keys, [TIME], rule.gap())
+
+
+def _spans(timeline: Timeline, measures: dict[str, Measure]) -> DataFrame:
+    return timeline.summarize(
         _first=F.min(TIME),
         _last=F.max(TIME),
         _rows=F.count("*"),
@@ -150,39 +211,55 @@ def _linked_spans(timeline: Timeline, rule: SessionRule, measures: dict[str, Mea
         _gap=F.max("_gap"),
         **{name: aggregate(value) for name, (aggregate, value) in measures.items()},
     )
-    earlier = BEFORE.window(timeline.key_id, [SLICE])
-    so_far = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause, opens_burst = F.col("_pause"), F.col("_opens_burst")
+
+
+def _linked(spans: DataFrame, rule: SessionRule) -> DataFrame:
+    """The spans with the `session_no` that each belongs to."""
+    pause, opens_burst, splits = F.col("_pause"), F.col("_opens_burst"), F.col("_splits")
+    spans = _along(spans, [KEY], rule, _pause=BEFORE.max("_last"))
+    spans = spans.withColumn("_pause", F.col("_first") - pause)
+    spans = spans.withColumn("_opens_burst", pause.isNull() | (pause >= F.col("_gap")))
+
     latch = F.when(F.col("_markers") > 0, True).when(opens_burst, False)
-    after_marked_burst = F.last(latch, ignorenulls=True).over(earlier)
-    splits = (pause >= F.col("_gap")) & rule.splits(pause, after_marked_burst)
-    return (
-        spans.withColumn("_pause", F.col("_first") - F.max("_last").over(earlier))
-        .withColumn("_opens_burst", pause.isNull() | (pause >= F.col("_gap")))
-        .withColumn("_splits", splits)
-        .withColumn("session_no", F.count(F.when(F.col("_splits"), 1)).over(so_far))
-    )
+    spans = _along(spans, [KEY], rule, _latch=BEFORE.nearest(latch))
+    ends_session = (pause >= F.col("_gap")) & rule.splits(pause, F.col("_latch"))
+    spans = spans.withColumn("_splits", F.when(ends_session, 1).otherwise(0))
+
+    spans = _along(spans, [KEY], rule, session_no=BEFORE.sum(splits))
+    return spans.withColumn("session_no", F.col("session_no") + splits)
+
+
+def _along(spans: DataFrame, group: list[str], rule: SessionRule, **columns: Running) -> DataFrame:
+    """Window aggregates over each group's spans.
+
+    A key has at most one span per gap of time. Below a second that is too many for one task, so
+    the spans are sliced in their turn, and written down as they are then read twice.
+    """
+    if isinstance(rule.gap_ms, str) or rule.gap_ms >= SECOND_MS:
+        return spans.withColumns({name: it.over(group, [SLICE]) for name, it in columns.items()})
+    renamed = materialize(spans).withColumnsRenamed({KEY: "_owner", SLICE: "_span"})
+    spans_per_slice = SLICE_MS // rule.gap_ms
+    timeline = Timeline.by_width(renamed, ["_owner", *group[1:]], ["_span"], spans_per_slice)
+    return timeline.running(**columns).rows().withColumnsRenamed({"_owner": KEY, "_span": SLICE})
 
 
-def _session_totals(measures: dict[str, Measure]) -> dict[str, Column]:
+def _session_totals(measures: dict[str, Measure]) -> dict[str, Measure]:
     return {
-        "first_ms": F.min("_first"),
-        "last_ms": F.max("_last"),
-        "n_events": F.sum("_rows"),
-        "n_bursts": F.sum(F.col("_opens_burst").cast("int")),
-        "n_markers": F.sum("_markers"),
-        **{name: aggregate(F.col(name)) for name, (aggregate, _) in measures.items()},
+        "first_ms": (F.min, F.col("_first")),
+        "last_ms": (F.max, F.col("_last")),
+        "n_events": (F.sum, F.col("_rows")),
+        "n_bursts": (F.sum, F.col("_opens_burst").cast("int")),
+        "n_markers": (F.sum, F.col("_markers")),
+        **{name: (aggregate, F.col(name)) for name, (aggregate, _) in measures.items()},
     }
 
 
-def _span_labels(timeline: Timeline, rule: SessionRule, measures: dict[str, Measure]) -> DataFrame:
+def _span_labels(spans: DataFrame, rule: SessionRule, measures: dict[str, Measure]) -> DataFrame:
     """One row per slice with its session's columns and the session's rows in earlier slices."""
-    session_id = [*timeline.key_id, "session_no"]
-    earlier = BEFORE.window(session_id, [SLICE])
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return _linked_spans(timeline, rule, measures).select(
-        *timeline.slice_id,
-        "session_no",
-        *(total.over(whole).alias(name) for name, total in _session_totals(measures).items()),
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-    )
+    totals = {
+        name: Running(OVERALL, value, aggregate, F.coalesce)
+        for name, (aggregate, value) in _session_totals(measures).items()
+    }
+    totals["_rows_before"] = BEFORE.sum("_rows")
+    labelled = _along(_linked(spans, rule), [KEY, "session_no"], rule, **totals)
+    return labelled.select(SLICE, KEY, "session_no", *totals)

@@ -1,39 +1,26 @@
 """The ready-made ways of restoring order in a table.
 
-The session strategies return one row per session: the key columns, `first_ms`, `last_ms`,
-`n_events`, `end_ms` (`last_ms` plus the gap) and `events`, the session's rows as a sorted array of
-structs. `payload` chooses the fields of those structs; the default is every column but the keys.
+By default the session strategies return one row per session: the key columns, `first_ms`,
+`last_ms`, `n_events`, `end_ms` (`last_ms` plus the gap) and `events`, its rows as a sorted array of
+structs. `form` chooses the fields and their order, or pages or rows instead of one array.
 Rows without a time are left out and repeated rows all count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from seriate.functions.lists import with_positions
-from seriate.functions.times import require_duration
-from seriate.operators.sessions import EXTENT, closed_only, label_sessions, list_sessions
+from seriate.forms import Form, Lists
 from seriate.operators.timeline import BEFORE, Timeline
-from seriate.order import EventOrder, forbid_columns, require_columns
-from seriate.rules import DEFAULT_GAP_MS, FlushRule, GapRule, MarkerRule, SessionRule
+from seriate.order import EventOrder, forbid_columns
+from seriate.rules import DEFAULT_GAP_MS, FlushRule, GapRule, MarkerRule
 
 
 def gap_sessions(
-    rows: DataFrame,
-    order: EventOrder,
-    gap_ms: int = DEFAULT_GAP_MS,
-    payload: Sequence[str] | None = None,
-    order_by: Sequence[str] | None = None,
+    rows: DataFrame, order: EventOrder, gap_ms: int = DEFAULT_GAP_MS, form: Form = Lists()
 ) -> DataFrame:
-    """Split each key at every pause of at least `gap_ms`.
-
-    `order_by` sorts the lists by other columns than those that formed the sessions, for instance
-    by a clock inside the payload.
-    """
-    return sessions_by(GapRule(gap_ms=gap_ms), rows, order, payload, order_by)
+    """Split each key at every pause of at least `gap_ms`."""
+    return form.of(rows, order, GapRule(gap_ms=gap_ms))
 
 
 def marker_sessions(
@@ -41,15 +28,13 @@ def marker_sessions(
     order: EventOrder,
     marker: str,
     gap_ms: int = DEFAULT_GAP_MS,
-    payload: Sequence[str] | None = None,
-    with_index: bool = False,
+    form: Form = Lists(),
 ) -> DataFrame:
     """Close a session at the first pause of at least `gap_ms` after a row that meets `marker`.
 
-    Rows after a key's last session are not returned. `with_index` numbers each list from 0.
+    Rows after a key's last session are not returned.
     """
-    rule = MarkerRule(marker, gap_ms=gap_ms)
-    return sessions_by(rule, rows, order, payload, with_index=with_index)
+    return form.of(rows, order, MarkerRule(marker, gap_ms=gap_ms))
 
 
 def flush_on_marker(
@@ -57,10 +42,15 @@ def flush_on_marker(
     order: EventOrder,
     marker: str,
     gap_ms: int = DEFAULT_GAP_MS,
-    payload: Sequence[str] | None = None,
+    *,
+    form: Form,
 ) -> DataFrame:
-    """Return the whole history of every key that has a row meeting `marker` as one session."""
-    return sessions_by(FlushRule(marker, gap_ms=gap_ms), rows, order, payload)
+    """Return the whole history of every key that has a row meeting `marker` as one session.
+
+    A busy key's history outgrows any array, so the form has no default: use `Lists` only where all
+    keys are small, and else `Pages` or `Rows`.
+    """
+    return form.of(rows, order, FlushRule(marker, gap_ms=gap_ms))
 
 
 def reorder(rows: DataFrame, order: EventOrder) -> DataFrame:
@@ -68,40 +58,3 @@ def reorder(rows: DataFrame, order: EventOrder) -> DataFrame:
     forbid_columns(rows, ["seq"])
     timeline = Timeline.balanced(order.timed(rows), order.keys, order.sort_columns)
     return timeline.running(seq=BEFORE.count()).rows()
-
-
-def sessions_by(
-    rule: SessionRule,
-    rows: DataFrame,
-    order: EventOrder,
-    payload: Sequence[str] | None = None,
-    order_by: Sequence[str] | None = None,
-    with_index: bool = False,
-) -> DataFrame:
-    """The closed sessions under any rule with a fixed gap."""
-    closed = closed_only(label_sessions(rows, order, rule), rule)
-    return session_table(closed, order, rule, payload or order.payload(rows), order_by, with_index)
-
-
-def session_table(
-    labelled: DataFrame,
-    order: EventOrder,
-    rule: SessionRule,
-    payload: Sequence[str],
-    order_by: Sequence[str] | None = None,
-    with_index: bool = False,
-) -> DataFrame:
-    """Shape labelled rows as the strategies return them."""
-    order_by = order_by or order.sort_columns
-    require_duration("gap_ms", rule.gap_ms)
-    require_columns(labelled, [*payload, *order_by])
-    sessions = list_sessions(labelled, order.keys, order_by, F.struct(*payload).alias("events"))
-    end_ms = F.col("last_ms") + rule.gap_ms
-    sessions = sessions.select(*order.keys, *EXTENT, end_ms.alias("end_ms"), "events")
-    return indexed(sessions) if with_index else sessions
-
-
-def indexed(sessions: DataFrame) -> DataFrame:
-    """Give every event of a session table its position `seq`."""
-    fields = sessions.schema["events"].dataType.elementType.names
-    return sessions.withColumn("events", with_positions("events", fields))

@@ -34,6 +34,7 @@ CROWDED_ROWS_SETTING = "spark.seriate.crowdedSliceRows"
 DEFAULT_CROWDED_ROWS = 100_000
 _PROBES_PER_CROWDED_SLICE = 500
 _RANGES_PER_TASK = 4
+_LEADING_SLICE = -(2**62)
 
 
 class Frame(Enum):
@@ -84,6 +85,11 @@ class Running:
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
+    def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as an ordinary window function, for groups that fit into a task."""
+        whole = self.aggregate(self.value).over(self.frame.window(group, order))
+        return self.merge(whole, F.lit(None))
+
     def of_slice(self, order: Sequence[str]) -> Column:
         """What one whole slice contributes to the rows of other slices."""
         if self.aggregate is not _last_known:
@@ -171,6 +177,13 @@ class Timeline:
         """Turn the packed key of rows or summaries back into the caller's columns."""
         return packed.select(*(f"{KEY}.{name}" for name in self.keys), "*").drop(KEY, SLICE)
 
+    def led_by(self, packed: DataFrame | None) -> Timeline:
+        """Put at most one more row per key, in a slice of its own, ahead of the key's rows."""
+        if packed is None:
+            return self
+        leading = packed.withColumn(SLICE, F.lit(_LEADING_SLICE))
+        return self._holding(self.sliced.unionByName(leading, allowMissingColumns=True))
+
     def where(self, condition: Column) -> Timeline:
         return self._holding(self.sliced.where(condition))
 

@@ -13,6 +13,17 @@ from seriate.functions.times import epoch_ms
 TIME = "t_ms"
 """The column in which operators keep event time, floored to epoch milliseconds."""
 
+WORKING_COLUMNS = """
+    _amount _armed _arrival _batch _bucket _change _claim _count _draw _due_ms _earlier _end
+    _ended_since _first _first_buffer _gap _inside _instant _is_end _is_input _is_late _key _last
+    _latch _level _marker _markers _member _members _n_before _n_flushes _new _next _next_end _opens
+    _opens_burst _own_gap _owner _pause _reach _role _row _rows _rows_before _since _slice _span
+    _splits _stale_marker _stale_markers_before _start _starts_stale _step _wanted
+""".split()
+"""Names that operators use on the way. An input that has one is refused, as it could be lost."""
+
+_WORKING_PREFIXES = ("_far_", "_near_")
+
 
 @dataclass(frozen=True)
 class EventOrder:
@@ -41,6 +52,7 @@ class EventOrder:
     def with_time(self, rows: DataFrame) -> DataFrame:
         """Check the column names and add `t_ms`, which is null for rows without a time."""
         require_columns(rows, [*self.keys, self.time, *self.ties])
+        forbid_working_columns(rows)
         if self.time != TIME:
             forbid_columns(rows, [TIME])
         return rows.withColumn(TIME, epoch_ms(rows, self.time))
@@ -61,6 +73,12 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"unknown columns {unknown}; the input has {rows.columns}")
 
 
+def forbid_working_columns(rows: DataFrame) -> None:
+    """Reject input columns that an operator would take for its own."""
+    prefixed = (name for name in rows.columns if name.lower().startswith(_WORKING_PREFIXES))
+    forbid_columns(rows, [*WORKING_COLUMNS, *prefixed])
+
+
 def forbid_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Reject input columns that an operator's own output would hide."""
     present = {name.lower() for name in rows.columns}

@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriate.forms import Lists
 from seriate.functions.lists import is_sorted
 from seriate.operators.audit import list_members, require_none, total
-from seriate.operators.strategies import sessions_by
 from seriate.order import EventOrder
 from seriate.plans.inputs import END_MARKER
 from seriate.rules import INDEXED, STRATEGIES, rule_named
-from seriate.sources.folders import job_folder
+from seriate.sources.folders import Folder, job_folder
 from seriate.sources.replay import DEFAULT_DELIVERIES, Replay
 from seriate.sources.series import check_requests, generate_series, scramble, with_random_arrival
 from seriate.sources.tables import read_table
@@ -72,7 +72,7 @@ def verify_stream_strategies(
     jobs = {}
     for name in STRATEGIES:
         rule = rule_named(name, END_MARKER)
-        consumer = CloseSessions.as_lists(_SERIES_ORDER, rule, payload, with_index=name == INDEXED)
+        consumer = CloseSessions(_SERIES_ORDER, rule, Lists(payload, with_index=name == INDEXED))
         jobs[name] = OrderedStream(folder / name, consumer)
     for is_last in replay.deliver():
         for job in jobs.values():
@@ -86,7 +86,7 @@ def restore_each_way(series: DataFrame) -> DataFrame:
 
     def restore(name: str) -> DataFrame:
         rule = rule_named(name, END_MARKER)
-        return sessions_by(rule, series, _SERIES_ORDER, with_index=name == INDEXED)
+        return Lists(with_index=name == INDEXED).of(series, _SERIES_ORDER, rule)
 
     return _of_each_strategy(restore)
 

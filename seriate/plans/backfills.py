@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriate.forms import Lists, Pages, Rows
 from seriate.functions.times import HOUR_MS, SECOND_MS
 from seriate.operators import strategies
 from seriate.operators.families import key_families
 from seriate.operators.sessions import (
-    closed_only,
     label_sessions,
     list_sessions,
-    number_sessions,
-    page_sessions,
     session_timeline,
     with_positions_in_session,
 )
@@ -31,19 +29,21 @@ from seriate.plans.inputs import (
     with_message_time,
     with_sender,
 )
-from seriate.rules import DEFAULT_GAP_MS, FlushRule, GapRule, MarkerRule
+from seriate.rules import DEFAULT_GAP_MS, GapRule
 from seriate.sources.folders import job_folder
 from seriate.sources.tables import read_table
 
 BY_PAYLOAD_CLOCK = ("event_timestamp", "delivery_id")
+HISTORY_COLUMNS = ("msg_key", "seq", "last_ms", "n_events", *MESSAGE_FIELDS)
+PAGE_COLUMNS = ("msg_key", "first_ms", "page_no", "n_events", "is_last_page", "events")
 
 
 def gap_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = DEFAULT_GAP_MS
 ) -> DataFrame:
     """Split messages at pauses and write each session as a list sorted by the payload clock."""
-    messages = _messages(spark, data_dir)
-    sessions = strategies.gap_sessions(messages, MESSAGE_ORDER, gap_ms, order_by=BY_PAYLOAD_CLOCK)
+    form = Lists(order_by=BY_PAYLOAD_CLOCK)
+    sessions = strategies.gap_sessions(_messages(spark, data_dir), MESSAGE_ORDER, gap_ms, form)
     return (job_folder(spark, out_dir, "gap_sessions") / "sessions").store(sessions)
 
 
@@ -56,14 +56,10 @@ GAP_SESSIONS_SQL = f"""
 
 def flush_on_marker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole history of every key that has sent an end marker, as numbered rows."""
-    rule = FlushRule(END_MARKER)
-    numbered = closed_only(number_sessions(_messages(spark, data_dir), MESSAGE_ORDER, rule), rule)
-    return (job_folder(spark, out_dir, "flush_on_marker") / "sessions").store(history(numbered))
-
-
-def history(numbered: DataFrame) -> DataFrame:
-    """The stored form of a flushed buffer: rows, as it can be too large for a list."""
-    return numbered.select("msg_key", "seq", "last_ms", "n_events", *MESSAGE_FIELDS)
+    messages = _messages(spark, data_dir)
+    history = strategies.flush_on_marker(messages, MESSAGE_ORDER, END_MARKER, form=Rows())
+    folder = job_folder(spark, out_dir, "flush_on_marker")
+    return (folder / "sessions").store(history.select(*HISTORY_COLUMNS))
 
 
 FLUSH_ON_MARKER_SQL = f"""
@@ -95,8 +91,8 @@ def marker_sessions_indexed(
     spark: SparkSession, data_dir: str, gap_ms: int = DEFAULT_GAP_MS
 ) -> DataFrame:
     """Give each message its marker-closed session and its position in that session."""
-    rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
-    numbered = closed_only(number_sessions(_messages(spark, data_dir), MESSAGE_ORDER, rule), rule)
+    messages = _messages(spark, data_dir)
+    numbered = strategies.marker_sessions(messages, MESSAGE_ORDER, END_MARKER, gap_ms, Rows())
     return numbered.select("msg_key", "last_ms", "seq", *MESSAGE_FIELDS)
 
 
@@ -163,7 +159,7 @@ def gap_sessions_own_gap(
         {"gap_seconds": own_gap, "gap_ms": own_gap.cast("bigint") * SECOND_MS}
     )
     labelled = label_sessions(usable, MESSAGE_ORDER, GapRule(gap_ms="gap_ms"))
-    return list_delivery_ids(labelled, ["msg_key", "gap_seconds"])
+    return _list_delivery_ids(labelled, ["msg_key", "gap_seconds"])
 
 
 _WITH_OWN_GAP = f"""(
@@ -181,15 +177,9 @@ def session_pages(
     spark: SparkSession, data_dir: str, gap_ms: int = 6 * HOUR_MS, page_rows: int = 100
 ) -> DataFrame:
     """Deliver sessions that are too large for one list as ordered pages of bounded size."""
-    numbered = number_sessions(_messages(spark, data_dir), MESSAGE_ORDER, GapRule(gap_ms=gap_ms))
-    return message_pages(numbered, page_rows)
-
-
-def message_pages(numbered: DataFrame, page_rows: int) -> DataFrame:
-    """The stored form of a session that may be too large for a list."""
-    events = F.struct(*MESSAGE_FIELDS).alias("events")
-    pages = page_sessions(numbered, MESSAGE_ORDER.keys, events, page_rows)
-    return pages.select("msg_key", "first_ms", "page_no", "n_events", "is_last_page", "events")
+    messages = _messages(spark, data_dir)
+    pages = strategies.gap_sessions(messages, MESSAGE_ORDER, gap_ms, Pages(page_rows))
+    return pages.select(*PAGE_COLUMNS)
 
 
 SESSION_PAGES_SQL = f"""
@@ -219,7 +209,7 @@ def stitch_renamed_keys(
     )
     labelled = label_sessions(messages, EventOrder("family_key"), rule)
     n_keys = F.size(F.collect_set(F.struct("msg_key"))).cast("bigint").alias("n_keys")
-    return list_delivery_ids(labelled, ["family_key"], n_keys)
+    return _list_delivery_ids(labelled, ["family_key"], n_keys)
 
 
 STITCH_RENAMED_KEYS_SQL = f"""
@@ -241,9 +231,7 @@ STITCH_RENAMED_KEYS_SQL = f"""
 """
 
 
-def list_delivery_ids(
-    labelled: DataFrame, group: Sequence[str] = ("msg_key",), *aggregates: Column
-) -> DataFrame:
+def _list_delivery_ids(labelled: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per session of labelled messages, with its `delivery_ids` in time order."""
     ids = F.col("delivery_id").alias("delivery_ids")
     return list_sessions(labelled, group, MESSAGE_ORDER.sort_columns, ids, *aggregates)

@@ -18,7 +18,6 @@ from seriate.plans import sql
 from seriate.plans.inputs import (
     END_MARKER,
     MESSAGE_COLUMNS,
-    MESSAGE_FIELDS,
     MESSAGE_ORDER,
     timed_messages,
 )
@@ -67,14 +66,16 @@ ORDERED_ARCHIVE_SQL = f"""
 def gap_sessions_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = DEFAULT_GAP_MS
 ) -> DataFrame:
-    """Keep a stored session table right under daily loads that bring late rows."""
+    """Keep a stored session table right under daily loads that bring late rows.
+
+    Other jobs can read the table at `<out_dir>/sessions`.
+    """
     store = SessionStore(job_folder(spark, out_dir, "gap_sessions_upsert"), MESSAGE_ORDER, gap_ms)
     messages = timed_messages(spark, data_dir).select("msg_key", TIME, "delivery_id", "arrival_ts")
     for day, rows in _by_arrival_day(messages).items():
         store.load(day, rows)
-    delivery_ids = F.col("members.delivery_id").alias("delivery_ids")
     sessions = store.sessions(like=messages)
-    return sessions.select("msg_key", *EXTENT, delivery_ids, "first_load", "last_load")
+    return sessions.select("msg_key", *EXTENT, "delivery_ids", "first_load", "last_load")
 
 
 SESSIONS_WITH_LOAD_DAYS_SQL = f"""
@@ -123,7 +124,7 @@ def marker_sessions_daily(
 ) -> DataFrame:
     """Write marker-closed sessions in daily runs that carry open rows over, and account for all."""
     rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
-    consumer = CloseSessions.as_lists(MESSAGE_ORDER, rule, MESSAGE_FIELDS)
+    consumer = CloseSessions(MESSAGE_ORDER, rule)
     runs = DailyRuns(job_folder(spark, out_dir, "marker_sessions_daily"), consumer)
     messages = timed_messages(spark, data_dir).select(*MESSAGE_COLUMNS)
     days = split_by_day(messages, F.col(TIME))

@@ -1,25 +1,29 @@
-"""Streaming jobs on device events whose results are only right in event-time order."""
+"""Streaming jobs on device events whose results are only right in event-time order.
+
+Each job takes the options of a `Feed`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriate.forms import Rows
 from seriate.functions.lists import sorted_entries
 from seriate.functions.times import MINUTE_MS
 from seriate.journal import Journal
 from seriate.operators.recurrences import SaturatingSum
 from seriate.order import TIME
 from seriate.plans import sql
+from seriate.plans.inflow import Feed, Inflow
 from seriate.plans.inputs import DEVICE_FIELDS, DEVICE_KEYS, DEVICE_ORDER, with_device_time
 from seriate.rules import DEFAULT_GAP_MS, MarkerRule
 from seriate.sources.folders import Folder, job_folder
-from seriate.sources.replay import DEFAULT_DELIVERIES
-from seriate.sources.tables import read_table
 from seriate.streaming.rows import ROWS, DetectRunUp, TrackLevel
-from seriate.streaming.runner import Consumer, replay_through
+from seriate.streaming.runner import Consumer
 from seriate.streaming.sessions import SESSIONS, CloseSessions
 
 TANK = SaturatingSum(low=0, high=100)
@@ -30,7 +34,7 @@ def device_runs_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write each run of a device, closed by a stop and a quiet gap, as numbered whole events.
 
@@ -39,11 +43,11 @@ def device_runs_stream(
     consumer = CloseSessions(
         DEVICE_ORDER,
         MarkerRule("kind = 'stop'", gap_ms=gap_ms),
-        lambda rows: rows.select(*DEVICE_KEYS, "last_ms", "seq", *DEVICE_FIELDS),
-        numbered=True,
+        Rows(DEVICE_FIELDS),
+        (*DEVICE_KEYS, "last_ms", "seq", *DEVICE_FIELDS),
     )
     folder = job_folder(spark, out_dir, "device_runs_stream")
-    runs = _stream_events(consumer, data_dir, folder, DEVICE_FIELDS, deliveries).table(SESSIONS)
+    runs = _stream_events(consumer, data_dir, folder, DEVICE_FIELDS, feed).table(SESSIONS)
     return runs.withColumn("tags", sorted_entries("tags"))
 
 
@@ -63,12 +67,12 @@ def running_level_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write each device's tank level, which saturates at both ends, after every event."""
     consumer = TrackLevel(DEVICE_ORDER, "level_change", TANK)
     folder = job_folder(spark, out_dir, "running_level_stream")
-    journal = _stream_events(consumer, data_dir, folder, ["event_id", "level_change"], deliveries)
+    journal = _stream_events(consumer, data_dir, folder, ["event_id", "level_change"], feed)
     level = F.col("level").alias("tank_level")
     return journal.table(ROWS).select("event_id", *DEVICE_KEYS, TIME, level, "clamped")
 
@@ -79,7 +83,7 @@ def fault_pattern_stream(
     out_dir: str | None = None,
     within_ms: int = MINUTE_MS,
     least_warnings: int = 2,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write an alert for each fault that follows repeated warnings within a short time."""
     consumer = DetectRunUp(
@@ -91,7 +95,7 @@ def fault_pattern_stream(
         least=least_warnings,
     )
     folder = job_folder(spark, out_dir, "fault_pattern_stream")
-    journal = _stream_events(consumer, data_dir, folder, ["event_id", "kind"], deliveries)
+    journal = _stream_events(consumer, data_dir, folder, ["event_id", "kind"], feed)
     alerts = journal.table(ROWS)
     return alerts.select("event_id", *DEVICE_KEYS, TIME, "n_warnings", "first_warning_ms")
 
@@ -116,10 +120,10 @@ FAULT_ALERTS_SQL = f"""
 
 
 def _stream_events(
-    consumer: Consumer, data_dir: str, folder: Folder, payload: Sequence[str], deliveries: int
+    consumer: Consumer, data_dir: str, folder: Folder, payload: Sequence[str], feed: dict
 ) -> Journal:
-    """Replay device events through a consumer, leaving out the wide columns it doesn't need."""
+    """Stream device events through a consumer, leaving out the wide columns it doesn't need."""
     needed = dict.fromkeys([*DEVICE_KEYS, "event_ts", "arrival_ts", *payload])
-    events = read_table(folder.spark, data_dir, "device_events").select(*needed)
-    columns = [*DEVICE_KEYS, TIME, *payload]
-    return replay_through(consumer, events, folder, with_device_time, columns, None, deliveries)
+    narrow = methodcaller("select", *needed)
+    inflow = Inflow(folder, data_dir, "device_events", Feed(**feed), "event_ts", narrow=narrow)
+    return inflow.through(consumer, with_device_time, [*DEVICE_KEYS, TIME, *payload])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriate.forms import Lists
 from seriate.functions.lists import sorted_entries
 from seriate.operators import strategies
 from seriate.operators.recurrences import Smoothing, StateMachine, replay_states
 from seriate.operators.sessions import session_timeline
-from seriate.operators.timeline import AFTER, BEFORE, OVERALL, Timeline
+from seriate.operators.timeline import AFTER, BEFORE, KEY, OVERALL, SLICE, Timeline
 from seriate.order import TIME
 from seriate.plans import sql
 from seriate.plans.inputs import (
@@ -43,8 +44,9 @@ def device_sessions_nested(
     The table keeps `tags` as a map. The result shows its sorted entries, which can be compared.
     """
     events = timed_device_events(spark, data_dir, *DEVICE_FIELDS)
-    sessions = strategies.gap_sessions(events, DEVICE_ORDER, gap_ms, DEVICE_FIELDS).drop("end_ms")
-    stored = (job_folder(spark, out_dir, "device_sessions_nested") / "sessions").store(sessions)
+    sessions = strategies.gap_sessions(events, DEVICE_ORDER, gap_ms, Lists(DEVICE_FIELDS))
+    folder = job_folder(spark, out_dir, "device_sessions_nested")
+    stored = (folder / "sessions").store(sessions.drop("end_ms"))
     shown = F.transform("events", lambda event: event.withField("tags", sorted_entries(event.tags)))
     return stored.withColumn("events", shown)
 
@@ -78,22 +80,47 @@ def session_state_machine(
 
 
 def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn device events into intervals that tell what each device last reported at any time."""
-    events = device_kinds(spark, data_dir)
-    runs = (
-        Timeline.balanced(events, DEVICE_KEYS, DEVICE_ORDER.sort_columns, distinct=True)
-        .running(previous=BEFORE.nearest("kind"), start=BEFORE.count(), n_all=OVERALL.count())
-        .where(~F.col("kind").eqNullSafe(F.col("previous")))
-        .running(valid_to_ms=AFTER.min(TIME), next_start=AFTER.min("start"))
+    """Turn device events into intervals that tell what each device last reported at any time.
+
+    Changes of kind are found inside the slices. The slices' summaries then tell whether a slice
+    opens with a change too, and where the first one after it lies.
+    """
+    events, kind, place = device_kinds(spark, data_dir), F.col("kind"), F.col("place")
+    timeline = Timeline.balanced(events, DEVICE_KEYS, DEVICE_ORDER.sort_columns, distinct=True)
+    inside = Window.partitionBy(*timeline.slice_id).orderBy(*timeline.order)
+    across = ([KEY], [SLICE])
+    timeline = timeline.with_columns(
+        place=F.row_number().over(inside) - 1, changes=kind != F.lag(kind).over(inside)
     )
-    return runs.rows().select(
-        "event_id",
-        *DEVICE_KEYS,
-        "kind",
-        F.col(TIME).alias("valid_from_ms"),
-        "valid_to_ms",
-        (F.coalesce("next_start", "n_all") - F.col("start")).alias("n_events"),
+    slices = timeline.summarize(
+        n_rows=F.count("*"),
+        first_kind=F.min_by(kind, place),
+        last_kind=F.max_by(kind, place),
+        first_ms=F.min(TIME),
+        change_ms=F.min(F.when(F.col("changes"), F.col(TIME))),
+        change_place=F.min(F.when(F.col("changes"), place)),
+    )
+    opens, n_before = F.col("opens_run"), F.col("n_before")
+    slices = slices.withColumns(
+        {
+            "opens_run": ~F.col("first_kind").eqNullSafe(BEFORE.nearest("last_kind").over(*across)),
+            "n_before": BEFORE.sum("n_rows").over(*across),
+        }
+    )
+    next_ms = AFTER.min(F.when(opens, F.col("first_ms")).otherwise(F.col("change_ms")))
+    next_row = AFTER.min(n_before + F.when(opens, 0).otherwise(F.col("change_place")))
+    run_end = F.coalesce(next_row.over(*across), OVERALL.sum("n_rows").over(*across)) - n_before
+    slices = slices.select(
+        *timeline.slice_id, opens, next_ms.over(*across).alias("next_ms"), run_end.alias("run_end")
+    )
+    runs = timeline.attach(slices).where(F.coalesce("changes", opens))
+    runs = runs.with_columns(
+        valid_from_ms=F.col(TIME),
+        valid_to_ms=F.coalesce(F.lead(TIME).over(inside), "next_ms"),
+        n_events=F.coalesce(F.lead(place).over(inside), "run_end") - place,
     )
+    interval = ["valid_from_ms", "valid_to_ms", "n_events"]
+    return runs.rows().select("event_id", *DEVICE_KEYS, "kind", *interval)
 
 
 STATE_HISTORY_SQL = f"""

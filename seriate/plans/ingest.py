@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriate.operators.sessions import list_sessions
+from seriate.forms import Lists
+from seriate.operators.sessions import EXTENT
 from seriate.order import TIME, EventOrder
+from seriate.plans.inflow import Feed, Inflow
 from seriate.plans.inputs import END_MARKER
 from seriate.rules import DEFAULT_GAP_MS, MarkerRule
 from seriate.sources.feeds import MESSAGE_DEFAULTS, OK
 from seriate.sources.folders import Folder, job_folder
 from seriate.sources.json_feed import decode_json
-from seriate.sources.replay import DEFAULT_DELIVERIES
 from seriate.sources.tables import read_table
 from seriate.sources.wire_feed import decode_wire
-from seriate.streaming.runner import replay_through
 from seriate.streaming.sessions import SESSIONS, CloseSessions
 
 LAST_MS_OF_YEAR_9999 = 253_402_300_799_999
@@ -43,19 +43,20 @@ def wire_sessions_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
-    """Decode a stream of frames, quarantine the bad ones and write marker-closed sessions."""
+    """Decode a stream of frames, quarantine the bad ones and write marker-closed sessions.
 
-    def as_lists(closed: DataFrame) -> DataFrame:
-        events = F.struct("frame_id", "value", "event_timestamp").alias("events")
-        return list_sessions(closed, _FRAME_ORDER.keys, _FRAME_ORDER.sort_columns, events)
-
-    consumer = CloseSessions(_FRAME_ORDER, MarkerRule(END_MARKER, gap_ms=gap_ms), as_lists)
-    frames = read_table(spark, data_dir, "wire_frames")
+    Takes the options of a `Feed`, and decodes each frame once. Times come from the senders' clocks,
+    of which one that runs years ahead makes all other frames late. So the watermark only moves if
+    it is given a `delay_ms` or a `log_dir`, and otherwise waits for the end of the input.
+    """
+    rule, payload = MarkerRule(END_MARKER, gap_ms=gap_ms), ("frame_id", "value", "event_timestamp")
+    consumer = CloseSessions(_FRAME_ORDER, rule, Lists(payload), ("msg_key", *EXTENT, "events"))
     folder = job_folder(spark, out_dir, "wire_sessions_stream")
-    journal = replay_through(consumer, frames, folder, _timed_frames, deliveries=deliveries)
-    return journal.table(SESSIONS)
+    inflow = Inflow(folder, data_dir, "wire_frames", Feed(**feed))
+    columns = ("msg_key", TIME, END_MARKER, *payload)
+    return inflow.through(consumer, _timed_frames, columns).table(SESSIONS)
 
 
 def _timed_frames(frames: DataFrame) -> DataFrame:

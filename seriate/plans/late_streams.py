@@ -1,6 +1,7 @@
 """Streams that follow the watermark announced by the source, under which some rows are late.
 
 Late rows are kept, whole, in the table `late`. Their number is logged and recorded in the journal.
+Each job takes the options of a `Feed`.
 """
 
 from __future__ import annotations
@@ -10,25 +11,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriate.forms import Lists
 from seriate.journal import Journal
+from seriate.loads.repair import UNCLOSED, repair_sessions, repairable_sessions
+from seriate.operators import audit
+from seriate.operators.sessions import EXTENT
 from seriate.order import TIME
 from seriate.plans import sql
-from seriate.plans.backfills import BY_PAYLOAD_CLOCK, list_delivery_ids
-from seriate.plans.inputs import END_MARKER, MESSAGE_ORDER, with_message_time
+from seriate.plans.backfills import BY_PAYLOAD_CLOCK
+from seriate.plans.inputs import (
+    END_MARKER,
+    MESSAGE_COLUMNS,
+    MESSAGE_FIELDS,
+    MESSAGE_ORDER,
+    with_message_time,
+)
+from seriate.plans.session_streams import DELIVERY_IDS, ID_LIST_COLUMNS, message_inflow
 from seriate.rules import DEFAULT_GAP_MS, FlushRule, GapRule, MarkerRule
 from seriate.sources.folders import Folder, job_folder
-from seriate.sources.replay import DEFAULT_DELIVERIES
-from seriate.sources.tables import read_table
 from seriate.streaming.arrival_order import CloseWindows, FlushBetweenRows
+from seriate.streaming.releases import LoggedReleases
 from seriate.streaming.rows import ROWS, NumberRows
-from seriate.streaming.runner import LATE, Consumer, replay_through
+from seriate.streaming.runner import LATE, Consumer
 from seriate.streaming.sessions import SESSIONS, CloseSessions
-from seriate.streaming.watermarks import WATERMARK, Announced
+from seriate.streaming.watermarks import WATERMARK
 
 _STAMPED_MESSAGES = f"""(
     SELECT arrived.*, watermark_ms, coalesce(t_ms <= watermark_ms, false) AS is_late
     FROM {sql.MESSAGES} AS arrived ASOF LEFT JOIN {sql.WATERMARKS} ON arrival_ts >= announced_ts
 )"""
+_ON_TIME_BURSTS = sql.in_bursts(f"(FROM {_STAMPED_MESSAGES} WHERE NOT is_late)", "msg_key")
+_ON_TIME_CLOSED = f"""(
+    FROM {sql.in_marker_sessions(_ON_TIME_BURSTS, "msg_key", "is_last_msg")}
+    WHERE closed_by IS NOT NULL
+)"""
 
 
 def gap_sessions_late_stream(
@@ -36,13 +52,13 @@ def gap_sessions_late_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write gap sessions once and never reopen them, dropping rows whose window has closed."""
     ids = F.col("delivery_id").alias("delivery_ids")
     consumer = CloseWindows(MESSAGE_ORDER, GapRule(gap_ms=gap_ms), ids, BY_PAYLOAD_CLOCK)
     folder = job_folder(spark, out_dir, "gap_sessions_late_stream")
-    journal = _stream_announced(consumer, data_dir, folder, ["event_timestamp"], deliveries)
+    journal = _stream_announced(consumer, data_dir, folder, ["event_timestamp"], feed)
     return journal.table(SESSIONS)
 
 
@@ -51,13 +67,13 @@ def flush_on_marker_live_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Flush a marked buffer whenever the watermark passes it; late rows join the next buffer."""
     ids = F.col("delivery_id").alias("delivery_ids")
     consumer = FlushBetweenRows(MESSAGE_ORDER, FlushRule(END_MARKER, gap_ms=gap_ms), ids)
     folder = job_folder(spark, out_dir, "flush_on_marker_live_stream")
-    journal = _stream_announced(consumer, data_dir, folder, [END_MARKER, "arrival_ts"], deliveries)
+    journal = _stream_announced(consumer, data_dir, folder, [END_MARKER, "arrival_ts"], feed)
     return journal.table(SESSIONS)
 
 
@@ -66,20 +82,99 @@ def marker_sessions_late_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write marker-closed sessions, dropping rows that can't be consumed in time order any more."""
     rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
-    consumer = CloseSessions(MESSAGE_ORDER, rule, list_delivery_ids)
+    consumer = CloseSessions(MESSAGE_ORDER, rule, DELIVERY_IDS, ID_LIST_COLUMNS)
     folder = job_folder(spark, out_dir, "marker_sessions_late_stream")
-    journal = _stream_announced(consumer, data_dir, folder, [END_MARKER], deliveries)
+    journal = _stream_announced(consumer, data_dir, folder, [END_MARKER], feed)
     return journal.table(SESSIONS)
 
 
 ON_TIME_MARKER_SESSIONS_SQL = f"""
-    WITH on_time AS (SELECT * FROM {_STAMPED_MESSAGES} WHERE NOT is_late)
     SELECT msg_key, {sql.EXTENT}, {sql.DELIVERY_IDS}
-    FROM {sql.in_marker_sessions(sql.in_bursts("on_time", "msg_key"), "msg_key", "is_last_msg")}
+    FROM {_ON_TIME_CLOSED} GROUP BY msg_key, closed_by
+"""
+
+
+def quiet_feed_release_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    gap_ms: int = DEFAULT_GAP_MS,
+    **feed,
+) -> DataFrame:
+    """Write marker-closed sessions on announcements alone, and log what each of them released.
+
+    The end of the input releases nothing: rows that no announcement has passed stay buffered.
+    """
+    rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
+    consumer = CloseSessions(MESSAGE_ORDER, rule, Lists(MESSAGE_FIELDS))
+    folder = job_folder(spark, out_dir, "quiet_feed_release_stream")
+    inflow = message_inflow(folder, data_dir, feed, announced=True)
+    job = LoggedReleases(folder, consumer, inflow.watermark, MESSAGE_COLUMNS)
+    for _ in inflow.deliver():
+        job.catch_up(with_message_time(inflow.stream))
+    return job.releases()
+
+
+RELEASE_LOG_SQL = f"""
+    WITH log AS {sql.WATERMARKS}, arrivals AS (
+        SELECT announced_ts, count(*) AS arrived, count(*) FILTER (is_late) AS dropped
+        FROM {_STAMPED_MESSAGES} ASOF JOIN log ON arrival_ts < announced_ts GROUP BY announced_ts
+    ), releases AS (
+        SELECT announced_ts, count(*) AS closed, sum(n_events)::BIGINT AS emitted
+        FROM ({ON_TIME_MARKER_SESSIONS_SQL}) ASOF JOIN (
+            SELECT watermark_ms, min(announced_ts) AS announced_ts FROM log GROUP BY watermark_ms
+        ) ON last_ms + 30000 <= watermark_ms
+        GROUP BY announced_ts
+    )
+    SELECT announced_ts, watermark_ms, coalesce(arrived, 0) AS n_arrived,
+           coalesce(dropped, 0) AS n_dropped, coalesce(closed, 0) AS n_sessions,
+           coalesce(emitted, 0) AS n_emitted,
+           (sum(n_arrived - n_dropped - n_emitted) OVER (ORDER BY announced_ts))::BIGINT
+               AS n_buffered
+    FROM log LEFT JOIN arrivals USING (announced_ts) LEFT JOIN releases USING (announced_ts)
+"""
+
+
+def stream_then_repair(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    gap_ms: int = DEFAULT_GAP_MS,
+    **feed,
+) -> DataFrame:
+    """Publish marker-closed sessions on time, and mend them from the late rows when the input ends.
+
+    Other jobs can read the table at `<out_dir>/sessions`, before and after.
+    """
+    rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
+    consumer = repairable_sessions(MESSAGE_ORDER, rule, MESSAGE_FIELDS)
+    folder = job_folder(spark, out_dir, "stream_then_repair")
+    inflow = message_inflow(folder, data_dir, feed, announced=True)
+    journal = inflow.through(consumer, with_message_time, MESSAGE_COLUMNS)
+    if inflow.ends:
+        repair_sessions(journal, consumer)
+        sent = with_message_time(inflow.arrived()).select(*MESSAGE_COLUMNS)
+        members = audit.list_members(journal.table(SESSIONS), MESSAGE_ORDER.keys)
+        lost_or_extra = audit.unequal_records(sent, members, journal.table(UNCLOSED))
+        audit.require_none(lost_or_extra_rows=lost_or_extra)
+    ids = F.col("events.delivery_id").alias("delivery_ids")
+    return journal.table(SESSIONS).select("msg_key", *EXTENT, "n_late", ids, "published_first_ms")
+
+
+REPAIRED_SESSIONS_SQL = f"""
+    WITH published AS (
+        SELECT DISTINCT delivery_id,
+               min(t_ms) OVER (PARTITION BY msg_key, closed_by) AS published_ms
+        FROM {_ON_TIME_CLOSED}
+    ), bursts AS {sql.in_bursts(_STAMPED_MESSAGES, "msg_key")}
+    SELECT msg_key, {sql.EXTENT}, count(*) FILTER (is_late) AS n_late, {sql.DELIVERY_IDS},
+           list_sort(list_distinct(list(published_ms))) AS published_first_ms
+    FROM {sql.in_marker_sessions("bursts", "msg_key", "is_last_msg")}
+    LEFT JOIN published USING (delivery_id)
     WHERE closed_by IS NOT NULL GROUP BY msg_key, closed_by
 """
 
@@ -88,12 +183,12 @@ def reorder_late_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Number the rows that are on time, divert the late ones, and return both tables as one."""
     folder = job_folder(spark, out_dir, "reorder_late_stream")
     payload = ["value", "event_timestamp", END_MARKER]
-    journal = _stream_announced(NumberRows(MESSAGE_ORDER), data_dir, folder, payload, deliveries)
+    journal = _stream_announced(NumberRows(MESSAGE_ORDER), data_dir, folder, payload, feed)
     rows = journal.table(ROWS).withColumn(WATERMARK, F.lit(None).cast("bigint"))
     if journal.has_table(LATE):
         rows = rows.unionByName(journal.table(LATE), allowMissingColumns=True)
@@ -117,11 +212,8 @@ ON_TIME_AND_LATE_ROWS_SQL = f"""
 
 
 def _stream_announced(
-    consumer: Consumer, data_dir: str, folder: Folder, payload: Sequence[str], deliveries: int
+    consumer: Consumer, data_dir: str, folder: Folder, payload: Sequence[str], feed: dict
 ) -> Journal:
-    messages = read_table(folder.spark, data_dir, "messages")
-    watermark = Announced(lambda: read_table(folder.spark, data_dir, "watermarks"))
+    inflow = message_inflow(folder, data_dir, feed, announced=True)
     columns = ["msg_key", *MESSAGE_ORDER.sort_columns, *payload]
-    return replay_through(
-        consumer, messages, folder, with_message_time, columns, watermark, deliveries
-    )
+    return inflow.through(consumer, with_message_time, columns)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriate.forms import Lists
+from seriate.functions.times import floor_div
 from seriate.operators import strategies
 from seriate.operators.audit import reconcile, total
 from seriate.operators.sessions import (
@@ -14,7 +16,7 @@ from seriate.operators.sessions import (
     session_timeline,
     summarize_sessions,
 )
-from seriate.operators.timeline import BEFORE, Timeline
+from seriate.operators.timeline import BEFORE
 from seriate.order import TIME, EventOrder
 from seriate.plans import sql
 from seriate.plans.inputs import END_MARKER, MESSAGE_ORDER, timed_messages
@@ -22,7 +24,7 @@ from seriate.rules import DEFAULT_GAP_MS, MarkerRule
 from seriate.sources.folders import job_folder
 from seriate.sources.tables import read_table
 
-_COUNTERS_PER_SLICE = 10_000
+_COUNTERS_PER_BLOCK = 10_000
 
 
 def reconcile_session_sink(
@@ -32,7 +34,7 @@ def reconcile_session_sink(
     messages = read_table(spark, data_dir, "messages")
     order = EventOrder(MESSAGE_ORDER.keys, "element_ts", MESSAGE_ORDER.ties)
     payload = [TIME, *order.payload(messages)]
-    sessions = strategies.marker_sessions(messages, order, END_MARKER, gap_ms, payload)
+    sessions = strategies.marker_sessions(messages, order, END_MARKER, gap_ms, Lists(payload))
     stored = (job_folder(spark, out_dir, "reconcile_session_sink") / "sessions").store(sessions)
     all_rows = messages.withColumn(TIME, F.unix_millis("element_ts"))
     return reconcile(all_rows, stored, order.keys, sorted_by=TIME)
@@ -138,23 +140,33 @@ MARKER_ANOMALIES_SQL = f"""
 
 
 def missing_counters(spark: SparkSession, data_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Find lost messages in closed sessions from the holes in the senders' running counters."""
+    """Find lost messages in closed sessions from the holes in the senders' running counters.
+
+    Holes are found within blocks of counters, and then between each session's blocks.
+    """
+
+    def hole(previous: Column, value: Column) -> Column:
+        from_value = (previous + F.lit(1).cast("bigint")).alias("from_value")
+        return F.when(from_value < value, F.struct(from_value, (value - 1).alias("to_value")))
+
     rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
     labelled = label_sessions(timed_messages(spark, data_dir), MESSAGE_ORDER, rule)
-    session = ["msg_key", "first_ms"]
-    seen = closed_only(labelled, rule).where("value >= 0").select(*session, "value").distinct()
-    timeline = Timeline.by_width(seen, session, ["value"], _COUNTERS_PER_SLICE)
-    expected = F.coalesce(F.col("previous") + 1, F.lit(0))
-    return (
-        timeline.running(previous=BEFORE.max("value"))
-        .where(F.col("value") > expected)
-        .rows()
-        .select(
-            *session,
-            expected.alias("from_value"),
-            (F.col("value") - 1).alias("to_value"),
-            (F.col("value") - expected).cast("bigint").alias("n_missing"),
-        )
+    session, seen = ["msg_key", "first_ms"], F.col("seen")
+    inner_holes = F.array_compact(F.zip_with(seen, F.slice(seen, 2, _COUNTERS_PER_BLOCK), hole))
+    blocks = (
+        closed_only(labelled, rule)
+        .where("value >= 0")
+        .groupBy("first_ms", floor_div("value", _COUNTERS_PER_BLOCK).alias("block"), "msg_key")
+        .agg(F.sort_array(F.collect_set("value")).alias("seen"))
+        .withColumns({"least": F.array_min(seen), "most": F.array_max(seen), "holes": inner_holes})
+        .withColumn("previous", BEFORE.max("most").over(session, ["block"]))
+    )
+    holes = F.array_append("holes", hole(F.coalesce("previous", F.lit(-1)), F.col("least")))
+    return blocks.select(*session, F.inline(F.array_compact(holes))).withColumns(
+        {
+            "from_value": F.col("from_value").cast("int"),
+            "n_missing": F.col("to_value") - F.col("from_value") + 1,
+        }
     )
 
 

@@ -1,18 +1,22 @@
-"""Streams that deliver messages one by one, or keep a table per key, without forming sessions."""
+"""Streams that deliver messages one by one, or keep a table per key, without forming sessions.
+
+Each job takes the options of a `Feed`.
+"""
 
 from __future__ import annotations
 
+from operator import methodcaller
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seriate.journal import Journal
 from seriate.plans import sql
+from seriate.plans.inflow import Feed, Inflow
 from seriate.plans.inputs import MESSAGE_COLUMNS, MESSAGE_FIELDS, MESSAGE_ORDER, with_message_time
-from seriate.plans.session_streams import stream_messages
+from seriate.plans.session_streams import message_inflow
 from seriate.sources.folders import job_folder
-from seriate.sources.replay import DEFAULT_DELIVERIES, Replay
-from seriate.sources.tables import read_table
 from seriate.streaming.rows import ROWS, NumberFirstCopies, NumberRows
-from seriate.streaming.runner import replay_through, start_journaled
+from seriate.streaming.runner import start_journaled
 from seriate.streaming.summaries import BusyKeys, LatestRows
 
 
@@ -20,31 +24,25 @@ def reorder_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Append each message, numbered within its key, as soon as the watermark reaches its time."""
-    folder = job_folder(spark, out_dir, "reorder_stream")
-    return stream_messages(NumberRows(MESSAGE_ORDER), data_dir, folder, deliveries).table(ROWS)
+    inflow = message_inflow(job_folder(spark, out_dir, "reorder_stream"), data_dir, feed)
+    return inflow.through(NumberRows(MESSAGE_ORDER), with_message_time, MESSAGE_COLUMNS).table(ROWS)
 
 
 def dedup_reorder_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Remove retried and redelivered messages and write the rest once, in event-time order."""
     consumer = NumberFirstCopies(
         MESSAGE_ORDER, identity=["value", "event_timestamp"], first_by=["arrival_ts", "delivery_id"]
     )
-    journal = replay_through(
-        consumer,
-        read_table(spark, data_dir, "messages"),
-        job_folder(spark, out_dir, "dedup_reorder_stream"),
-        with_message_time,
-        [*MESSAGE_COLUMNS, "arrival_ts"],
-        deliveries=deliveries,
-    )
+    inflow = message_inflow(job_folder(spark, out_dir, "dedup_reorder_stream"), data_dir, feed)
+    journal = inflow.through(consumer, with_message_time, [*MESSAGE_COLUMNS, "arrival_ts"])
     return journal.table(ROWS).select("msg_key", "seq", *MESSAGE_FIELDS, "n_copies")
 
 
@@ -63,17 +61,20 @@ def latest_message_upsert_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    buckets: int = 16,
+    **feed,
 ) -> DataFrame:
-    """Keep each key's latest message; an older one that arrives later never overwrites it."""
-    latest = LatestRows(MESSAGE_ORDER)
-    messages = read_table(spark, data_dir, "messages")
+    """Keep each key's latest message; an older one that arrives later never overwrites it.
+
+    Other jobs can read the table at `<out_dir>/latest`.
+    """
+    latest = LatestRows(MESSAGE_ORDER, buckets)
     journal = Journal(job_folder(spark, out_dir, "latest_message_upsert_stream"), repr(latest))
-    replay = Replay(messages, journal.folder / "replay", deliveries)
-    stream = with_message_time(replay.stream()).select(*MESSAGE_COLUMNS)
-    for _ in replay.deliver():
+    inflow = Inflow(journal.folder, data_dir, "messages", Feed(**feed))
+    stream = with_message_time(inflow.stream).select(*MESSAGE_COLUMNS)
+    for _ in inflow.deliver():
         start_journaled(stream, journal, latest.apply, availableNow=True).awaitTermination()
-    return latest.table(journal, like=with_message_time(messages).select(*MESSAGE_COLUMNS))
+    return latest.table(journal, like=with_message_time(inflow.arrived()).select(*MESSAGE_COLUMNS))
 
 
 LATEST_MESSAGES_SQL = f"""
@@ -88,7 +89,7 @@ def hot_keys_approx_stream(
     data_dir: str,
     out_dir: str | None = None,
     share: float = 0.01,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Watch the stream, in bounded state, for keys that hold at least `share` of all rows.
 
@@ -97,9 +98,9 @@ def hot_keys_approx_stream(
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     busy = BusyKeys(["msg_key"], counters=round(10 / share))
-    messages = read_table(spark, data_dir, "messages").select("msg_key", "arrival_ts")
     journal = Journal(job_folder(spark, out_dir, "hot_keys_approx_stream"), repr(busy))
-    replay = Replay(messages, journal.folder / "replay", deliveries)
-    for _ in replay.deliver():
-        start_journaled(replay.stream(), journal, busy.apply, availableNow=True).awaitTermination()
-    return busy.report(journal, messages, share)
+    keys_only = methodcaller("select", "msg_key", "arrival_ts")
+    inflow = Inflow(journal.folder, data_dir, "messages", Feed(**feed), narrow=keys_only)
+    for _ in inflow.deliver():
+        start_journaled(inflow.stream, journal, busy.apply, availableNow=True).awaitTermination()
+    return busy.report(journal, inflow.arrived(), share)

@@ -1,25 +1,25 @@
 """Turn the disordered message stream into tables of sorted sessions.
 
-These jobs replay the stored messages in arrival order, in a number of `deliveries`. To run one on
-a live source, give its consumer to an `OrderedStream` instead.
+Each job takes the options of a `Feed`: it follows a folder of yours, or else replays the stored
+messages. The checks of a whole table against its input run once that input has ended.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriate.forms import Extents, Lists, Pages, Rows
 from seriate.functions.times import HOUR_MS, MINUTE_MS, day_start_ms
 from seriate.journal import Journal
 from seriate.operators import audit
 from seriate.operators.sessions import EXTENT
-from seriate.operators.strategies import indexed
 from seriate.order import TIME
 from seriate.plans import sql
-from seriate.plans.backfills import BY_PAYLOAD_CLOCK, history, list_delivery_ids, message_pages
+from seriate.plans.backfills import BY_PAYLOAD_CLOCK, HISTORY_COLUMNS, PAGE_COLUMNS
+from seriate.plans.inflow import Feed, Inflow
 from seriate.plans.inputs import (
     END_MARKER,
     MESSAGE_COLUMNS,
@@ -38,34 +38,38 @@ from seriate.rules import (
     rule_named,
 )
 from seriate.sources.folders import Folder, job_folder
-from seriate.sources.replay import DEFAULT_DELIVERIES, Replay
-from seriate.sources.tables import read_table
 from seriate.streaming.live import LiveSessions
 from seriate.streaming.rows import ROWS, TotalPeriods
-from seriate.streaming.runner import Consumer, OrderedStream, replay_through
-from seriate.streaming.sessions import DISCARDED, OPEN_ROWS, SESSIONS, CloseSessions
-from seriate.streaming.watermarks import HELD_UNTIL_END, Trailing, Watermark
+from seriate.streaming.runner import LATE, OrderedStream
+from seriate.streaming.sessions import DISCARDED, SESSIONS, CloseSessions
+from seriate.streaming.watermarks import HELD_UNTIL_END, Trailing
 
 HANDOVER_MS = day_start_ms(date(2025, 3, 7))
 
+DELIVERY_IDS = Lists(["delivery_id"])
+ID_LIST_COLUMNS = ("msg_key", *EXTENT, "events.delivery_id AS delivery_ids")
+MARKED_IDS = ("msg_key", TIME, "delivery_id", END_MARKER)
+
 
 def gap_sessions_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write each session once a gap of silence closes it, and check the table."""
     rule = GapRule(gap_ms=gap_ms)
-    consumer = CloseSessions.as_lists(MESSAGE_ORDER, rule, MESSAGE_FIELDS, BY_PAYLOAD_CLOCK)
-    folder = job_folder(spark, out_dir, "gap_sessions_stream")
-    sessions = stream_messages(consumer, data_dir, folder, deliveries).table(SESSIONS)
-    members = audit.list_members(sessions, MESSAGE_ORDER.keys)
-    audit.require_none(
-        unsorted_lists=audit.unsorted_lists(sessions, "event_timestamp"),
-        lost_or_extra_rows=audit.unequal_records(_sent(spark, data_dir), members),
-    )
+    consumer = CloseSessions(MESSAGE_ORDER, rule, Lists(MESSAGE_FIELDS, BY_PAYLOAD_CLOCK))
+    inflow = message_inflow(job_folder(spark, out_dir, "gap_sessions_stream"), data_dir, feed)
+    journal = inflow.through(consumer, with_message_time, MESSAGE_COLUMNS)
+    sessions = journal.table(SESSIONS)
+    if inflow.ends:
+        members = audit.list_members(sessions, MESSAGE_ORDER.keys)
+        audit.require_none(
+            unsorted_lists=audit.unsorted_lists(sessions, "event_timestamp"),
+            lost_or_extra_rows=_lost_or_extra(inflow, journal, members),
+        )
     return sessions
 
 
@@ -74,19 +78,24 @@ def flush_on_marker_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Buffer each key until the input ends, write the marked buffers in order, and check them."""
     rule = FlushRule(END_MARKER, gap_ms=gap_ms)
-    consumer = CloseSessions(MESSAGE_ORDER, rule, history, numbered=True)
+    consumer = CloseSessions(MESSAGE_ORDER, rule, Rows(), HISTORY_COLUMNS)
     folder = job_folder(spark, out_dir, "flush_on_marker_stream")
-    journal = stream_messages(consumer, data_dir, folder, deliveries, HELD_UNTIL_END)
-    flushed, held = journal.table(SESSIONS), journal.state(OPEN_ROWS)
-    audit.require_none(
-        misnumbered_rows=audit.misnumbered_rows(flushed, MESSAGE_ORDER.keys, TIME),
-        lost_or_extra_rows=audit.unequal_records(_sent(spark, data_dir), flushed, held),
-        wrongly_flushed_keys=_wrongly_flushed(flushed, held),
-    )
+    inflow = Inflow(folder, data_dir, "messages", Feed(**feed))
+    journal = inflow.through(consumer, with_message_time, MESSAGE_COLUMNS)
+    flushed, held = journal.table(SESSIONS), consumer.open_rows(journal)
+    if inflow.ends:
+        at_end_only = inflow.watermark == HELD_UNTIL_END
+        audit.require_none(
+            misnumbered_rows=audit.misnumbered_rows(flushed, ["msg_key", "last_ms"], TIME),
+            lost_or_extra_rows=_lost_or_extra(inflow, journal, flushed, held),
+            wrongly_flushed_keys=(
+                _wrongly_flushed(flushed, held) if at_end_only else held.where(END_MARKER)
+            ),
+        )
     return flushed
 
 
@@ -95,14 +104,13 @@ def marker_sessions_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write a sorted session at the first quiet gap after each end marker, and check the table."""
     rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
-    consumer = CloseSessions.as_lists(MESSAGE_ORDER, rule, MESSAGE_FIELDS)
+    consumer = CloseSessions(MESSAGE_ORDER, rule, Lists(MESSAGE_FIELDS))
     folder = job_folder(spark, out_dir, "marker_sessions_stream")
-    journal = stream_messages(consumer, data_dir, folder, deliveries)
-    return _checked_sessions(journal, _sent(spark, data_dir), gap_ms)
+    return _checked_sessions(consumer, message_inflow(folder, data_dir, feed))
 
 
 def marker_sessions_indexed_stream(
@@ -110,14 +118,13 @@ def marker_sessions_indexed_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write marker-closed sessions whose messages carry their position, and check the table."""
     rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
-    consumer = CloseSessions.as_lists(MESSAGE_ORDER, rule, MESSAGE_FIELDS, with_index=True)
+    consumer = CloseSessions(MESSAGE_ORDER, rule, Lists(MESSAGE_FIELDS, with_index=True))
     folder = job_folder(spark, out_dir, "marker_sessions_indexed_stream")
-    journal = stream_messages(consumer, data_dir, folder, deliveries)
-    return _checked_sessions(journal, _sent(spark, data_dir), gap_ms)
+    return _checked_sessions(consumer, message_inflow(folder, data_dir, feed))
 
 
 INDEXED_SESSION_LISTS_SQL = f"""
@@ -137,13 +144,14 @@ def marker_sessions_idle_stream(
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
     idle_ms: int = 10 * MINUTE_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write marker-closed sessions, and discard and log buffers whose marker doesn't come."""
     rule = MarkerRule(END_MARKER, gap_ms=gap_ms, idle_ms=idle_ms)
-    consumer = CloseSessions(MESSAGE_ORDER, rule, list_delivery_ids)
+    consumer = CloseSessions(MESSAGE_ORDER, rule, DELIVERY_IDS, ID_LIST_COLUMNS)
     folder = job_folder(spark, out_dir, "marker_sessions_idle_stream")
-    journal = stream_messages(consumer, data_dir, folder, deliveries)
+    inflow = message_inflow(folder, data_dir, feed)
+    journal = inflow.through(consumer, with_message_time, MARKED_IDS)
     emitted = journal.table(SESSIONS).withColumn("outcome", F.lit("emitted"))
     discarded = journal.table(DISCARDED).withColumn("outcome", F.lit("discarded"))
     both = emitted.unionByName(discarded, allowMissingColumns=True)
@@ -169,13 +177,12 @@ def session_pages_stream(
     out_dir: str | None = None,
     gap_ms: int = 6 * HOUR_MS,
     page_rows: int = 100,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Write each closed gap session as pages of bounded size, so that none can be too large."""
-    paged = partial(message_pages, page_rows=page_rows)
-    consumer = CloseSessions(MESSAGE_ORDER, GapRule(gap_ms=gap_ms), paged, numbered=True)
-    folder = job_folder(spark, out_dir, "session_pages_stream")
-    return stream_messages(consumer, data_dir, folder, deliveries).table(SESSIONS)
+    consumer = CloseSessions(MESSAGE_ORDER, GapRule(gap_ms=gap_ms), Pages(page_rows), PAGE_COLUMNS)
+    inflow = message_inflow(job_folder(spark, out_dir, "session_pages_stream"), data_dir, feed)
+    return inflow.through(consumer, with_message_time, MESSAGE_COLUMNS).table(SESSIONS)
 
 
 def backfill_then_stream(
@@ -184,29 +191,25 @@ def backfill_then_stream(
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
     cut_ms: int = HANDOVER_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Backfill the time before `cut_ms`, then let the stream continue the same session table."""
-
-    def as_lists(closed: DataFrame) -> DataFrame:
-        n_history = F.count_if(F.col(TIME) < cut_ms).alias("n_history")
-        closed_by = F.when(F.col("last_ms") + gap_ms <= cut_ms, "batch").otherwise("stream")
-        return list_delivery_ids(closed, ["msg_key"], n_history).select(
-            "msg_key", *EXTENT, "delivery_ids", "n_history", closed_by.alias("closed_by")
-        )
-
-    consumer = CloseSessions(MESSAGE_ORDER, MarkerRule(END_MARKER, gap_ms=gap_ms), as_lists)
+    columns = (
+        *ID_LIST_COLUMNS,
+        f"bigint(size(filter(events, event -> event.t_ms < {cut_ms}))) AS n_history",
+        f"if(end_ms <= {cut_ms}, 'batch', 'stream') AS closed_by",
+    )
+    rule = MarkerRule(END_MARKER, gap_ms=gap_ms)
+    consumer = CloseSessions(MESSAGE_ORDER, rule, Lists(MESSAGE_ORDER.sort_columns), columns)
     folder = job_folder(spark, out_dir, "backfill_then_stream")
-    messages = read_table(spark, data_dir, "messages")
     is_history = F.col("element_ts") < F.timestamp_millis(F.lit(cut_ms))
-    columns = ["msg_key", TIME, "delivery_id", END_MARKER]
+    inflow = message_inflow(folder, data_dir, feed, narrow=lambda rows: rows.where(~is_history))
 
-    past = with_message_time(messages.where(is_history)).select(*columns)
-    OrderedStream(folder, consumer).backfill(past, cut_ms)
-    journal = replay_through(
-        consumer, messages.where(~is_history), folder, with_message_time, columns, None, deliveries
-    )
-    return journal.table(SESSIONS)
+    job = OrderedStream(folder, consumer, inflow.watermark, MARKED_IDS)
+    job.backfill(timed_messages(spark, data_dir).where(is_history), cut_ms)
+    for is_last in inflow.deliver():
+        job.catch_up(with_message_time(inflow.stream), input_ended=is_last)
+    return job.journal.table(SESSIONS)
 
 
 HANDED_OVER_SESSIONS_SQL = f"""
@@ -222,26 +225,20 @@ def session_rollup_stream(
     data_dir: str,
     out_dir: str | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Stream closed sessions into a second query that writes final totals per hour.
 
     A session is stamped with its greatest event time. Sessions close in the order of that time, so
     the second query's watermark can follow it without delay and never overtakes a session.
     """
-    closing = CloseSessions(
-        MESSAGE_ORDER,
-        MarkerRule(END_MARKER, gap_ms=gap_ms),
-        lambda rows: rows.select("msg_key", *EXTENT).distinct(),
-    )
+    closing = CloseSessions(MESSAGE_ORDER, MarkerRule(END_MARKER, gap_ms=gap_ms), Extents())
     totalling = TotalPeriods(HOUR_MS, ["n_sessions", "n_events", "duration_ms"], ["max_events"])
     folder = job_folder(spark, out_dir, "session_rollup_stream")
-    watermark = Trailing.losing_nothing(timed_messages(spark, data_dir))
-    first = OrderedStream(folder / "closing", closing, watermark)
+    inflow = message_inflow(folder, data_dir, feed)
+    first = OrderedStream(folder / "closing", closing, inflow.watermark, MARKED_IDS)
     second = OrderedStream(folder / "totalling", totalling, Trailing(0))
 
-    replay = Replay(read_table(spark, data_dir, "messages"), folder / "replay", deliveries)
-    messages = with_message_time(replay.stream()).select("msg_key", TIME, "delivery_id", END_MARKER)
     closed = (folder / "closing" / SESSIONS).follow("first_ms long, last_ms long, n_events long")
     sessions = closed.select(
         F.col("last_ms").alias(TIME),
@@ -250,9 +247,10 @@ def session_rollup_stream(
         (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
         F.col("n_events").alias("max_events"),
     )
-    for is_last in replay.deliver():
-        first.catch_up(messages, input_ended=is_last)
+    for is_last in inflow.deliver():
+        first.catch_up(with_message_time(inflow.stream), input_ended=is_last)
         second.catch_up(sessions, input_ended=is_last)
+    second.create_tables(sessions)
     hours = second.journal.table(ROWS).withColumnRenamed("period_ms", "hour_ms")
     return hours.select("hour_ms", "n_sessions", "n_events", "max_events", "duration_ms")
 
@@ -273,7 +271,7 @@ def sessions_trailing_watermark_stream(
     strategy: str = BY_GAP,
     gap_ms: int = DEFAULT_GAP_MS,
     delay_ms: int = MINUTE_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Run any strategy live, trailing the newest event by `delay_ms` and dropping what is behind.
 
@@ -282,41 +280,38 @@ def sessions_trailing_watermark_stream(
     """
     rule = rule_named(strategy, END_MARKER, gap_ms)
     folder = job_folder(spark, out_dir, "sessions_trailing_watermark_stream")
-    replay = Replay(read_table(spark, data_dir, "messages"), folder / "replay", deliveries)
-    messages = with_message_time(replay.stream())
-    live = LiveSessions(messages, folder, MESSAGE_ORDER, rule, delay_ms, MESSAGE_FIELDS)
-    for _ in replay.deliver():
+    inflow = message_inflow(folder, data_dir, feed | {"delay_ms": delay_ms})
+    form = Lists(MESSAGE_FIELDS, with_index=strategy == INDEXED)
+    messages = with_message_time(inflow.stream)
+    live = LiveSessions(messages, folder, MESSAGE_ORDER, rule, delay_ms, form)
+    for _ in inflow.deliver():
         live.catch_up()
-    return indexed(live.sessions()) if strategy == INDEXED else live.sessions()
+    return live.sessions()
 
 
-def stream_messages(
-    consumer: Consumer,
-    data_dir: str,
-    folder: Folder,
-    deliveries: int,
-    watermark: Watermark | None = None,
-) -> Journal:
-    """Replay the messages' keys and payloads through a consumer."""
-    messages = read_table(folder.spark, data_dir, "messages")
-    return replay_through(
-        consumer, messages, folder, with_message_time, MESSAGE_COLUMNS, watermark, deliveries
-    )
+def message_inflow(folder: Folder, data_dir: str, feed: dict, **options) -> Inflow:
+    """The messages as a stream, under a watermark that goes by their element time."""
+    return Inflow(folder, data_dir, "messages", Feed(**feed), "element_ts", **options)
 
 
-def _sent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed_messages(spark, data_dir).select(*MESSAGE_COLUMNS)
+def _checked_sessions(consumer: CloseSessions, inflow: Inflow) -> DataFrame:
+    journal = inflow.through(consumer, with_message_time, MESSAGE_COLUMNS)
+    sessions = journal.table(SESSIONS)
+    if inflow.ends:
+        members = audit.list_members(sessions, MESSAGE_ORDER.keys)
+        held = consumer.open_rows(journal)
+        audit.require_none(
+            unsorted_lists=audit.unsorted_lists(sessions, TIME),
+            lost_or_extra_rows=_lost_or_extra(inflow, journal, members, held),
+            wrongly_held_keys=_wrongly_held(held, sessions, consumer.rule.gap_ms),
+        )
+    return sessions
 
 
-def _checked_sessions(journal: Journal, sent: DataFrame, gap_ms: int) -> DataFrame:
-    sessions, held = journal.table(SESSIONS), journal.state(OPEN_ROWS)
-    members = audit.list_members(sessions, MESSAGE_ORDER.keys)
-    audit.require_none(
-        unsorted_lists=audit.unsorted_lists(sessions, TIME),
-        lost_or_extra_rows=audit.unequal_records(sent, members, held),
-        wrongly_held_keys=_wrongly_held(held, sessions, gap_ms),
-    )
-    return sessions
+def _lost_or_extra(inflow: Inflow, journal: Journal, *outputs: DataFrame) -> DataFrame:
+    """The messages that are not exactly once in one of the outputs or among the late ones."""
+    sent = with_message_time(inflow.arrived()).select(*MESSAGE_COLUMNS)
+    return audit.unequal_records(sent, *outputs, journal.table(LATE, like=sent))
 
 
 def _wrongly_held(held: DataFrame, sessions: DataFrame, gap_ms: int) -> DataFrame:

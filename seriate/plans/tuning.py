@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriate.functions.times import MINUTE_MS, SECOND_MS, floor_div, require_duration
@@ -39,36 +39,45 @@ def gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sessions_per_candidate(messages: DataFrame) -> DataFrame:
-    """No candidate can split a second, so seconds are summed up and ordered once for all."""
-    seconds = messages.groupBy("msg_key", floor_div(TIME, SECOND_MS).alias("second")).agg(
+    """Form sessions inside ten-minute slices, then join up those at the slices' edges.
+
+    No candidate can split a second, so seconds are summed up once for all.
+    """
+    totals = [
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("n_markers").alias("n_markers"),
+    ]
+
+    def joined(parts: DataFrame, group: list[str], opens: Column) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("first_ms")
+        pause_ms = F.col("first_ms") - F.lag("last_ms").over(in_order)
+        splits = opens | (pause_ms >= F.col("gap_seconds") * SECOND_MS)
+        parts = parts.withColumn("splits", splits)
+        parts = parts.withColumn("number", F.count_if("splits").over(in_order))
+        return parts.groupBy(*group, "number").agg(*totals)
+
+    seconds = messages.groupBy("msg_key", floor_div(TIME, SECOND_MS)).agg(
         F.min(TIME).alias("first_ms"),
         F.max(TIME).alias("last_ms"),
         F.count("*").alias("n_events"),
         F.count_if(END_MARKER).alias("n_markers"),
     )
-
-    def own_start(gap: int) -> Column:
-        continues = F.col("first_ms") - F.col("previous_ms") < gap * SECOND_MS
-        return F.when(continues, None).otherwise(F.col("first_ms"))
-
-    def membership(gap: int) -> Column:
-        start_ms = F.coalesce(own_start(gap), f"start_{gap}")
-        return F.struct(F.lit(gap).alias("gap_seconds"), start_ms.alias("start_ms"))
-
-    memberships = F.inline(F.array(*map(membership, CANDIDATE_GAP_SECONDS)))
-    return (
-        Timeline.by_width(seconds, ["msg_key"], ["first_ms"], 10 * MINUTE_MS)
-        .running(previous_ms=BEFORE.max("last_ms"))
-        .running(**{f"start_{gap}": BEFORE.max(own_start(gap)) for gap in CANDIDATE_GAP_SECONDS})
-        .rows()
-        .select("msg_key", "last_ms", "n_events", "n_markers", memberships)
-        .groupBy("gap_seconds", "msg_key", "start_ms")
-        .agg(
-            F.sum("n_events").alias("n_events"),
-            F.sum("n_markers").alias("n_markers"),
-            (F.max("last_ms") - F.col("start_ms")).alias("duration_ms"),
-        )
+    in_slice = ["slice", "msg_key", "gap_seconds"]
+    candidates = (
+        seconds.withColumn("slice", floor_div("first_ms", 10 * MINUTE_MS))
+        .repartition("slice", "msg_key")
+        .withColumn("gap_seconds", F.explode(F.lit(list(CANDIDATE_GAP_SECONDS))))
     )
+    # Only a slice's first and last piece meet the rest of their key. The others stay spread out.
+    follows = F.col("number") > 0
+    is_whole = follows & (F.col("number") < OVERALL.max("number").over(in_slice, []))
+    pieces = joined(candidates, in_slice, F.lit(False))
+    pieces = pieces.withColumn("slice", F.when(is_whole, F.col("slice")))
+    sessions = joined(pieces, in_slice, follows)
+    duration_ms = (F.col("last_ms") - F.col("first_ms")).alias("duration_ms")
+    return sessions.select("gap_seconds", "n_events", "n_markers", duration_ms)
 
 
 GAP_SWEEP_SQL = " UNION ALL ".join(

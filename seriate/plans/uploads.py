@@ -10,9 +10,9 @@ from seriate.operators import audit
 from seriate.operators.sessions import label_sessions
 from seriate.order import EventOrder
 from seriate.plans import sql
+from seriate.plans.inflow import Feed, Inflow
 from seriate.rules import DEFAULT_GAP_MS, GapRule
 from seriate.sources.folders import job_folder
-from seriate.sources.replay import DEFAULT_DELIVERIES, Replay
 from seriate.sources.tables import read_table
 
 _ENTRIES = """(
@@ -57,15 +57,15 @@ def sort_lists_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    **feed,
 ) -> DataFrame:
     """Repair lists as they stream in, so that only lists in time order reach the table."""
     folder = job_folder(spark, out_dir, "sort_lists_stream")
-    replay = Replay(read_table(spark, data_dir, "message_lists"), folder / "replay", deliveries)
-    repaired = repair_lists(replay.stream())
+    inflow = Inflow(folder, data_dir, "message_lists", Feed(**feed))
+    repaired = repair_lists(inflow.stream)
     writer = repaired.writeStream.format("parquet").trigger(availableNow=True)
     writer = writer.option("checkpointLocation", (folder / "checkpoint").path)
-    for _ in replay.deliver():
+    for _ in inflow.deliver():
         writer.start((folder / "lists").path).awaitTermination()
     return (folder / "lists").read(repaired.schema)
 

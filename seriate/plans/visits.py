@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriate.forms import Lists
 from seriate.functions.times import HOUR_MS, utc_date
 from seriate.operators import strategies
 from seriate.operators.sessions import EXTENT, closed_only, label_sessions, list_sessions
@@ -26,7 +27,7 @@ def user_visits(spark: SparkSession, data_dir: str, gap_ms: int = VISIT_GAP_MS)
     and tie-break columns, and checks them and the gap before it starts any work.
     """
     events = read_table(spark, data_dir, "events")
-    visits = strategies.gap_sessions(events, USER_ORDER, gap_ms, payload=["event_id"])
+    visits = strategies.gap_sessions(events, USER_ORDER, gap_ms, Lists(["event_id"]))
     return visits.withColumn("event_ids", F.col("events.event_id")).drop("events")
 
 

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,14 +35,18 @@ class Folder:
         An earlier table stays in place until the new one is complete. It is then set aside in
         `_replaced`, next to this folder, and left for its owner to delete.
         """
-        parent_path, name = posixpath.split(self.path)
-        parent = Folder(self.spark, parent_path or ".")
+        parent = Folder(self.spark, posixpath.dirname(self.path) or ".")
         draft = OwnFolder(parent, "_draft")
         draft.write(rows, partition_by)
         if self.exists():
-            self.publish_as(parent / "_replaced" / f"{name}-{uuid.uuid4().hex}")
+            self.set_aside(parent)
         draft.publish_as(self)
 
+    def set_aside(self, parent: Folder) -> None:
+        """Make room for a successor by moving into `_replaced` in `parent`."""
+        name = f"{posixpath.basename(self.path)}-{uuid.uuid4().hex}"
+        self.publish_as(parent / "_replaced" / name)
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table in this folder."""
         return self.spark.read.schema(schema).parquet(self.path)
@@ -134,11 +138,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="seriate-"))
-        root = context.getCheckpointDir()
+        root = _local_stand_in()
     return Folder(spark, root) / "seriate"
 
 
+@cache
+def _local_stand_in() -> str:
+    """On a local master all tasks share this machine's disk."""
+    return tempfile.mkdtemp(prefix="seriate-")
+
+
 def job_folder(spark: SparkSession, out_dir: str | None, job: str) -> Folder:
     """Where a job keeps its tables: `out_dir`, or else a new folder in the shared one."""
     return Folder(spark, out_dir) if out_dir else OwnFolder(shared_folder(spark), job)

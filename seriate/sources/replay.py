@@ -1,23 +1,30 @@
-"""Play a stored table through a streaming job, in the order in which its rows arrived."""
+"""Play stored tables through a streaming job, in the order in which their rows arrived."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriate.functions.checksums import checksum
 from seriate.functions.times import floor_div
 from seriate.sources.folders import Folder, OwnFolder
 
 DEFAULT_DELIVERIES = 3
 
+_CHECKSUM = "_checksum"
+
 
 class Replay:
-    """Cuts a table into equal periods of arrival time and delivers them to a watched folder.
+    """Cuts a table into equal periods of `arrival_ts` and delivers them to a watched folder.
+
+    The streaming job sees nothing but files appearing, as it would in production. A `log` of
+    announcements is delivered in step, by its `announced_ts`. A delivery is not made again after a
+    restart, and a folder that was begun with other rows is refused.
 
-    The streaming job sees nothing but files appearing in `inbox`, as it would in production. Each
-    delivery appears in one step, and one that was made is not made again after a restart.
+    Given the rows' `event_ms`, `lossless_delay_ms` is a watermark delay under which none is late: a
+    row can't be overtaken by more than the slowest delivery exceeds the fastest.
     """
 
     def __init__(
@@ -25,37 +32,62 @@ class Replay:
         table: DataFrame,
         folder: Folder,
         deliveries: int = DEFAULT_DELIVERIES,
-        arrival: str = "arrival_ts",
+        event_ms: Column | None = None,
+        log: DataFrame | None = None,
     ):
         if deliveries < 1:
             raise ValueError(f"deliveries must be at least 1, not {deliveries}")
-        self._table = table
-        self._folder = folder
-        self._deliveries = deliveries
-        self._arrival_us = F.unix_micros(arrival)
+        self.inbox, self.log_inbox = folder / "inbox" / "rows", folder / "inbox" / "log"
+        self._folder, self._upcoming = folder, folder / "upcoming"
+        arrival_us = F.unix_micros("arrival_ts")
+        self._tables = {"rows": (table, arrival_us)}
+        if log is not None:
+            self._tables["log"] = (log, F.unix_micros("announced_ts"))
+
+        in_transit = F.lit(0) if event_ms is None else F.unix_millis("arrival_ts") - event_ms
+        spread = F.max(in_transit) - F.min(in_transit)
+        figures = map(F.zeroifnull, (F.min(arrival_us), F.max(arrival_us), spread))
+        first, last, spread_ms, content = table.agg(*figures, checksum(table)).first()
+        if log is not None:
+            content += f" and {log.agg(checksum(log)).first()[0]}"
+        self.lossless_delay_ms = spread_ms + 1
+
+        if not self._upcoming.exists():
+            draft = self._cut(first, last, deliveries)
+            draft.write_text(_CHECKSUM, content)
+            draft.publish_as(self._upcoming)
+        elif (begun := self._upcoming.read_text(_CHECKSUM)) != content:
+            raise ValueError(
+                f"{folder.path} replays {begun}, but the input now has {content}; "
+                "use a new folder, or watch a source folder to take in new rows"
+            )
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream with the table's declared schema."""
-        return (self._folder / "inbox").follow(self._table.schema)
+        return self.inbox.follow(self._tables["rows"][0].schema)
 
     def deliver(self) -> Iterator[bool]:
         """Make one delivery at a time and yield whether it was the last. Yields at least once."""
-        upcoming = self._folder / "upcoming"
-        if not upcoming.exists():
-            self._cut().publish_as(upcoming)
-        names = upcoming.names()
+        waiting = {table: (self._upcoming / table).names() for table in self._tables}
+        names = sorted(set().union(*waiting.values()))
+        made = {name for inbox in (self.inbox, self.log_inbox) for name in inbox.names()}
+        if made and names and names[0] not in made:
+            # A restarted job first finishes its last delivery, so that batches stay the same.
+            yield False
         for name in names:
-            (upcoming / name).publish_as(self._folder / "inbox" / name)
+            for table in (table for table in waiting if name in waiting[table]):
+                (self._upcoming / table / name).publish_as(self._folder / "inbox" / table / name)
             yield name == names[-1]
         if not names:
             yield True
 
-    def _cut(self) -> Folder:
-        """Copy the table into one folder per delivery, in a single pass and without a shuffle."""
-        first, last = self._table.agg(F.min(self._arrival_us), F.max(self._arrival_us)).first()
-        first, last = first or 0, last or 0
-        number = floor_div(self._arrival_us - first, (last - first) // self._deliveries + 1)
-        padded = F.lpad(number.cast("string"), len(str(self._deliveries)), "0")
+    def _cut(self, first_us: int, last_us: int, deliveries: int) -> Folder:
+        """Copy each table into one folder per delivery, in a single pass and without a shuffle."""
         draft = OwnFolder(self._folder, "draft")
-        draft.write(self._table.withColumn("delivery", padded), partition_by=["delivery"])
+        for name, (table, moment_us) in self._tables.items():
+            number = floor_div(moment_us - first_us, (last_us - first_us) // deliveries + 1)
+            number = F.greatest(F.lit(0), F.least(number, F.lit(deliveries - 1)))
+            padded = F.lpad(number.cast("string"), len(str(deliveries)), "0")
+            writer = table.withColumn("delivery", padded).write.partitionBy("delivery")
+            writer.parquet((draft / name).path)
         return draft

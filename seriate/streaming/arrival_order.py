@@ -7,7 +7,7 @@ computed that way, as that would put a busy key into one task. Each session list
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,11 @@ from seriate.journal import Step
 from seriate.operators.timeline import AFTER, BEFORE, KEY, OVERALL, SLICE, SLICE_US, Timeline
 from seriate.order import TIME, EventOrder
 from seriate.rules import FlushRule, GapRule
+from seriate.sources.folders import materialize
+from seriate.streaming.carried import DUE, ENDED_SINCE, SINCE, OpenBuffers
 from seriate.streaming.runner import Consumer
-from seriate.streaming.sessions import OPEN_ROWS, SESSIONS
-from seriate.streaming.watermarks import WATERMARK
+from seriate.streaming.sessions import SESSIONS
+from seriate.streaming.watermarks import START_OF_TIME, WATERMARK
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class CloseWindows(Consumer):
 
     order: EventOrder
     rule: GapRule
-    item: Column = field(repr=False)
+    item: Column
     order_by: Sequence[str]
 
     waits_for_watermark = False
@@ -45,7 +47,7 @@ class CloseWindows(Consumer):
         return F.col(TIME) + self.rule.gap() <= F.col(WATERMARK)
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows, keys, gap = step.with_state(OPEN_ROWS, rows), self.order.keys, self.rule.gap()
+        rows, keys, gap = step.with_state("windows", rows), self.order.keys, self.rule.gap()
         own_end = F.when(F.col("_is_end"), F.col(TIME))
         labelled = (
             Timeline.balanced(rows, keys, self.order.sort_columns)
@@ -56,7 +58,7 @@ class CloseWindows(Consumer):
             .rows()
             .select(*rows.columns, F.coalesce(own_end, "_next_end").alias("_end"))
         )
-        closed = step.keep_until(OPEN_ROWS, labelled, F.col("_end") + gap <= watermark_ms)
+        closed = step.keep_until("windows", labelled, F.col("_end") + gap <= watermark_ms)
         sessions = _as_lists(closed, keys, "_end", self.item, self.order_by)
         step.append(SESSIONS, sessions.drop("_end"))
 
@@ -72,34 +74,73 @@ class FlushBetweenRows(Consumer):
     earlier flushes. In a slice of arrivals under one watermark there are then two cases. If a fresh
     row came before it, nothing is flushed. Otherwise the buffer is flushed on entry if armed, and
     after every marker up to the slice's first fresh row. One summary per slice decides which.
+
+    A buffer that earlier batches left open takes part as a single row, with its greatest time.
     """
 
     order: EventOrder
     rule: FlushRule
-    item: Column = field(repr=False)
+    item: Column
     arrival: str = "arrival_ts"
 
     waits_for_watermark = False
-
-    def is_late(self) -> Column:
-        return F.lit(False)
+    accepts_late_rows = True
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows = step.with_state(OPEN_ROWS, rows)
-        timeline = self._slices(rows)
+        keys, buffers = self.order.keys, OpenBuffers(step, self.order.keys)
+        timeline = self._slices(rows, step.number, buffers.affected(rows, watermark_ms))
         flush_no = F.col("_first_buffer") + F.col("_starts_stale") * F.col("_stale_markers_before")
         labelled = timeline.attach(self._buffers(timeline, watermark_ms)).rows()
-        labelled = labelled.select(*rows.columns, flush_no.alias("flush_no"), "_n_flushes")
-        flushed = step.keep_until(OPEN_ROWS, labelled, F.col("flush_no") < F.col("_n_flushes"))
-        step.append(SESSIONS, self._numbered_lists(step, flushed))
+        labels = ["_marker", "_n_before", "_n_flushes", SINCE, flush_no.alias("flush_no")]
+        labelled = materialize(labelled.select(*rows.columns, *labels))
+        is_flushed = F.col("flush_no") < F.col("_n_flushes")
+        summaries, released = buffers.update(self._per_key(labelled, is_flushed))
+
+        arrived = labelled.where(F.col("_n_before").isNull())
+        buffers.hold(arrived.where(~is_flushed).select(*rows.columns))
+        flushed = arrived.where(is_flushed).select(*rows.columns, "flush_no")
+        if released is not None:
+            flushed = flushed.unionByName(released.withColumn("flush_no", F.lit(0)))
+        numbered = (
+            _as_lists(flushed, keys, "flush_no", self.item, self.order.sort_columns)
+            .join(summaries.select(KEY, "_n_before"), F.struct(*keys) == F.col(KEY))
+            .withColumn("flush_no", F.col("flush_no") + F.col("_n_before"))
+        )
+        step.append(SESSIONS, numbered.drop(KEY, "_n_before"))
+
+    def _per_key(self, labelled: DataFrame, is_flushed: Column) -> DataFrame:
+        """Each key's buffer that stays open, and its flushes before and after this step."""
+        last_ms, is_armed = (F.max(F.when(~is_flushed, F.col(name))) for name in (TIME, "_marker"))
+        n_before = F.zeroifnull(F.max("_n_before"))
+        return labelled.groupBy(F.struct(*self.order.keys).alias(KEY)).agg(
+            last_ms.alias(TIME),
+            is_armed.alias("_marker"),
+            F.when(is_armed, last_ms + self.rule.gap()).alias(DUE),
+            F.min(F.when(~is_flushed, F.col(SINCE))).alias(SINCE),
+            F.min(F.when(is_flushed, F.col(SINCE))).alias(ENDED_SINCE),
+            n_before.alias("_n_before"),
+            (n_before + F.max("_n_flushes")).alias("_count"),
+        )
 
-    def _slices(self, rows: DataFrame) -> Timeline:
+    def _slices(self, rows: DataFrame, step_no: int, summaries: DataFrame | None) -> Timeline:
         """Flag the markers that come before their slice's first fresh row, and count them."""
         arrivals = rows.withColumns(
-            {"_arrival": F.unix_micros(self.arrival), "_marker": self.rule.is_marker()}
+            {
+                "_arrival": F.unix_micros(self.arrival),
+                "_marker": self.rule.is_marker(),
+                "_n_before": F.lit(None).cast("bigint"),
+                SINCE: F.lit(step_no),
+            }
         )
+        if summaries is not None:
+            summaries = summaries.select(
+                *(KEY, TIME, "_marker", SINCE),
+                F.col("_count").alias("_n_before"),
+                F.lit(START_OF_TIME).alias(WATERMARK),
+            )
         order = ["_arrival", *self.order.ties]
-        timeline = Timeline.balanced(arrivals, self.order.keys, order, SLICE_US).split_at(WATERMARK)
+        timeline = Timeline.balanced(arrivals, self.order.keys, order, SLICE_US)
+        timeline = timeline.led_by(summaries).split_at(WATERMARK)
         earlier = BEFORE.window(timeline.slice_id, order)
         newest = F.greatest(TIME, F.max(TIME).over(earlier))
         stale_marker = F.col("_marker") & (newest + self.rule.gap() <= F.col(WATERMARK))
@@ -135,21 +176,6 @@ class FlushBetweenRows(Consumer):
             )
         )
 
-    def _numbered_lists(self, step: Step, flushed: DataFrame) -> DataFrame:
-        """List the flushed buffers, numbered on from the key's flushes in earlier steps."""
-        key = F.struct(*self.order.keys).alias(KEY)
-        added = flushed.select(key, "_n_flushes").distinct()
-        earlier = step.state("flush_counts", like=added)
-        counts = earlier.union(added).groupBy(KEY).agg(F.sum("_n_flushes").alias("_n_flushes"))
-        step.keep("flush_counts", counts)
-        return (
-            _as_lists(flushed, self.order.keys, "flush_no", self.item, self.order.sort_columns)
-            .select("*", key)
-            .join(earlier, KEY, "left")
-            .withColumn("flush_no", F.col("flush_no") + F.coalesce("_n_flushes", F.lit(0)))
-            .drop(KEY, "_n_flushes")
-        )
-
 
 def _as_lists(
     rows: DataFrame, keys: Sequence[str], session: str, item: Column, order_by: Sequence[str]

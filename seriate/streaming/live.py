@@ -1,33 +1,38 @@
 """Low-latency sessions on Spark's own watermark, state store and event-time timeouts.
 
-Two queries share the work, so that rows wait in the state store no longer than their window:
+Two queries share the work, so that no row and no payload ever enters the state store:
 
-1. A windowed aggregation sorts rows into *pages*, one per key and gap-long window. It drops rows
-   whose window the watermark has passed and appends each page to a table when its window closes.
-2. A second query reads only the pages' headers and appends which pages make up each closed
-   session. For the gap rule that is a session window; the others need a timeout per key.
+1. The first writes each batch's rows once, and sums them up in one *span* per key and gap-long
+   slice of time. Rows at or behind the watermark go to the table `intake/late` instead.
+2. The second reads only the spans, whose times carry the input's watermark. It finds the sessions
+   that this has passed, fetches their rows and appends them to `sessions`. For the gap rule that is
+   a session window; the others need a timeout per key.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from seriate.functions.lists import collect_sorted, is_orderable
+from seriate.forms import Form, Lists
 from seriate.functions.times import require_duration
-from seriate.operators.sessions import EXTENT, list_sessions
-from seriate.operators.timeline import SHUFFLE_TASKS_SETTING
+from seriate.journal import Journal, Step
+from seriate.operators.timeline import KEY, SHUFFLE_TASKS_SETTING, SLICE, Timeline
 from seriate.order import TIME, EventOrder
 from seriate.rules import GapRule, SessionRule
-from seriate.sources.folders import Folder
-from seriate.streaming.marker_timers import SESSION_SCHEMA, CloseAfterMarker
+from seriate.sources.folders import Folder, scratch_folder
+from seriate.streaming.marker_timers import CLOSED_SCHEMA, STATE_SCHEMA, CloseAfterMarker
+from seriate.streaming.runner import LATE, start_journaled
+from seriate.streaming.sessions import SESSIONS
+
+_ROWS, _SPANS = "rows", "spans"
+_SPAN_ID = ["_batch", "_span"]
 
 logger = logging.getLogger(__name__)
 
@@ -35,8 +40,9 @@ logger = logging.getLogger(__name__)
 class LiveSessions:
     """Sessions by any rule, with a watermark that trails the greatest event time by `delay_ms`.
 
-    A live stream has no end: sessions that the watermark hasn't passed stay in the state store.
-    One key's rows of one window must fit into a task; for busier keys use `OrderedStream`.
+    A row is dropped if its time is at or behind the watermark of the batches before its own; like
+    Spark's, that starts at the epoch. A session is written as soon as the watermark is a gap past
+    its last row. A live stream has no end: other sessions stay in the state store.
     """
 
     def __init__(
@@ -46,71 +52,112 @@ class LiveSessions:
         order: EventOrder,
         rule: SessionRule,
         delay_ms: int,
-        payload: Sequence[str] | None = None,
+        form: Form = Lists(),
     ):
         require_duration("gap_ms", rule.gap_ms)
         require_duration("delay_ms", delay_ms, least=0)
-        self._folder, self._keys, self._rule = folder, order.keys, rule
-        self._pages = _sorted_pages(stream, order, rule, delay_ms, payload or order.payload(stream))
-        key_fields = self._pages.select(*order.keys).schema.toNullable()
-        self._session_schema = StructType([*key_fields, *StructType.fromDDL(SESSION_SCHEMA)])
+        self._order, self._rule, self._delay_ms, self._form = order, rule, delay_ms, form
+        self._stream = order.timed(stream)
+        self._no_rows = folder.spark.createDataFrame([], self._stream.schema).limit(0)
+        settings = f"{order}, {rule}, {form}, {delay_ms=}"
+        self._intake, self._output = Journal(folder / "intake", settings), Journal(folder, settings)
+
+    @property
+    def n_late(self) -> int:
+        """How many rows have been dropped as late, over all runs."""
+        return self._intake.facts.get(LATE, 0)
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start both queries. The arguments are those of `DataStreamWriter.trigger`."""
-        pages = self._append("pages", self._pages, trigger)
-        return [pages, self._close_sessions(trigger)]
+        return [self._start_intake(trigger), self._start_closing(trigger)]
 
     def catch_up(self) -> None:
         """Process what has arrived, then stop."""
-        once = {"availableNow": True}
-        paging = self._append("pages", self._pages, once)
-        paging.awaitTermination()
-        stores = (store for batch in paging.recentProgress for store in batch.stateOperators)
-        if n_dropped := sum(store.numRowsDroppedByWatermark for store in stores):
-            logger.warning("dropped %d pages of rows that were behind the watermark", n_dropped)
-        self._close_sessions(once).awaitTermination()
+        self._start_intake({"availableNow": True}).awaitTermination()
+        self._start_closing({"availableNow": True}).awaitTermination()
 
     def sessions(self) -> DataFrame:
-        """The sessions closed so far, shaped like the result of a backfill."""
-        key = F.struct(*self._keys).alias("_key")
-        pages = (self._folder / "pages").read(self._pages.schema)
-        pages = pages.select(key, F.col("first_ms").alias("_page"), "events")
-        closed = (self._folder / "sessions").read(self._session_schema)
-        members = closed.select(*self._keys, key, *EXTENT, F.explode("pages").alias("_page"))
-        joined = members.join(pages.hint("merge"), ["_page", "_key"])
-        return list_sessions(joined, self._keys, ["_page"], F.col("events")).select(
-            *self._keys,
-            *EXTENT,
-            (F.col("last_ms") + self._rule.gap_ms).alias("end_ms"),
-            F.flatten("events").alias("events"),
+        """The sessions written so far, shaped like the result of a backfill."""
+        return self._output.table(SESSIONS, like=self._shaped(self._no_rows))
+
+    def _start_intake(self, trigger: dict) -> StreamingQuery:
+        return start_journaled(self._stream, self._intake, self._take_in, **trigger)
+
+    def _take_in(self, step: Step, batch: DataFrame) -> None:
+        watermark_ms = step.facts.get("watermark_ms", 0)
+        is_late, observation = F.col(TIME) <= watermark_ms, Observation()
+        reached_ms = F.greatest(F.max(TIME) - self._delay_ms, F.lit(watermark_ms))
+        figures = reached_ms.alias("reached_ms"), F.count_if(is_late).alias("n_late")
+        observed = batch.observe(observation, *figures)
+        rows = step.append(_ROWS, observed.where(~is_late).withColumn("_batch", F.lit(step.label)))
+        step.append(_SPANS, self._spans(rows))
+        step.facts["watermark_ms"] = observation.get["reached_ms"]
+        if n_late := observation.get["n_late"]:
+            step.append(LATE, batch.where(is_late))
+            step.facts[LATE] = step.facts.get(LATE, 0) + n_late
+            logger.warning("dropped %d late rows into %s", n_late, (step.folder / LATE).path)
+
+    def _slices(self, rows: DataFrame) -> Timeline:
+        return Timeline.by_width(rows, self._order.keys, [TIME], self._rule.gap_ms)
+
+    def _spans(self, rows: DataFrame) -> DataFrame:
+        spans = self._slices(rows.withColumn("_marker", self._rule.is_marker())).summarize(
+            _first=F.min(TIME),
+            _last=F.max(TIME),
+            _marker=F.bool_or("_marker"),
+            _batch=F.first("_batch"),
         )
+        return spans.withColumn("_span", F.monotonically_increasing_id())
+
+    def _start_closing(self, trigger: dict) -> StreamingQuery:
+        schema = self._spans(self._no_rows.withColumn("_batch", F.lit(""))).schema
+        spans = (self._intake.folder / _SPANS).follow(schema)
+        delay = f"{self._delay_ms} milliseconds"
+        if isinstance(self._rule, GapRule):
+            closed = _closed_by_window(spans, delay, self._rule.gap_ms)
+        else:
+            closed = _closed_by_timeout(spans, delay, CloseAfterMarker(self._rule))
+        with _one_state_store_per_core(spans.sparkSession):
+            return start_journaled(closed, self._output, self._write_sessions, **trigger)
+
+    def _write_sessions(self, step: Step, closed: DataFrame) -> None:
+        """Fetch the closed spans' rows, from just the batches that brought them."""
+        closed = scratch_folder(step.folder.spark).store(closed)
+        if batches := [row["_batch"] for row in closed.select("_batch").distinct().collect()]:
+            spans = self._intake.table(_SPANS, batches).join(closed, _SPAN_ID, "left_semi")
+            slices = self._slices(self._intake.table(_ROWS, batches))
+            rows = slices.sliced.join(spans, [SLICE, KEY, "_batch"], "left_semi")
+            step.append(SESSIONS, self._shaped(slices.unpack(rows).drop("_batch")))
+
+    def _shaped(self, timed: DataFrame) -> DataFrame:
+        as_given = timed if self._order.time == TIME else timed.drop(TIME)
+        return self._form.of(as_given, self._order, self._rule)
+
+
+def _closed_by_window(spans: DataFrame, delay: str, gap_ms: int) -> DataFrame:
+    ends = spans.withColumn("_end", F.explode(F.array_distinct(F.array("_first", "_last"))))
+    # Spark merges windows that just touch. A microsecond less keeps a pause of one gap a split.
+    window = F.session_window("_instant", f"{1000 * gap_ms - 1} microseconds")
+    return (
+        ends.withColumn("_instant", F.timestamp_millis("_end"))
+        .withWatermark("_instant", delay)
+        .groupBy(KEY, window)
+        .agg(F.collect_set(F.struct(*_SPAN_ID)).alias("members"))
+        .select(F.inline("members"))
+    )
 
-    def _close_sessions(self, trigger: dict) -> StreamingQuery:
-        spark, rule = self._folder.spark, self._rule
-        # Each batch of pages comes from later windows than the one before, so no delay is needed.
-        headers = (
-            spark.readStream.schema(self._pages.drop("events").schema)
-            .parquet((self._folder / "pages").path)
-            .withColumn("_instant", F.timestamp_millis("first_ms"))
-            .withWatermark("_instant", "0 seconds")
-        )
-        if isinstance(rule, GapRule):
-            return self._append("sessions", _merged(headers, self._keys, rule.gap_ms), trigger)
-        closed = headers.groupBy(*self._keys).applyInPandasWithState(
-            CloseAfterMarker(self._keys, rule).update,
-            outputStructType=self._session_schema,
-            stateStructType=SESSION_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-        return self._append("sessions", closed, trigger)
 
-    def _append(self, table: str, rows: DataFrame, trigger: dict) -> StreamingQuery:
-        checkpoint = self._folder / "checkpoint" / table
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint.path)
-        writer = writer.trigger(**trigger) if trigger else writer
-        with _one_state_store_per_core(self._folder.spark):
-            return writer.start((self._folder / table).path)
+def _closed_by_timeout(spans: DataFrame, delay: str, timer: CloseAfterMarker) -> DataFrame:
+    keys = spans.schema[KEY].dataType.names
+    instant = F.timestamp_millis("_last").alias("_instant")
+    return (
+        spans.select(f"{KEY}.*", "_first", "_last", "_marker", *_SPAN_ID, instant)
+        .withWatermark("_instant", delay)
+        .groupBy(*keys)
+        .applyInPandasWithState(
+            timer.update, CLOSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
 
 
 @contextmanager
@@ -127,36 +174,3 @@ def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(SHUFFLE_TASKS_SETTING)
-
-
-def _sorted_pages(
-    stream: DataFrame, order: EventOrder, rule: SessionRule, delay_ms: int, payload: Sequence[str]
-) -> DataFrame:
-    timed = order.timed(stream).withColumn("_instant", F.timestamp_millis(TIME))
-    orderable = is_orderable(timed.select(*payload).schema)
-    return (
-        timed.withWatermark("_instant", f"{delay_ms} milliseconds")
-        .groupBy(*order.keys, F.window("_instant", f"{rule.gap_ms} milliseconds"))
-        .agg(
-            F.min(TIME).alias("first_ms"),
-            F.max(TIME).alias("last_ms"),
-            F.count("*").alias("n_events"),
-            F.count_if(rule.is_marker()).alias("n_markers"),
-            collect_sorted(F.struct(*payload), order.sort_columns, orderable).alias("events"),
-        )
-        .drop("window")
-    )
-
-
-def _merged(headers: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    # Spark merges windows that just touch. A microsecond less keeps a pause of one gap a split.
-    length_us = 1000 * (F.col("last_ms") - F.col("first_ms") + gap_ms) - 1
-    window = F.session_window("_instant", F.format_string("%d microseconds", length_us))
-    sessions = headers.groupBy(*keys, window).agg(
-        F.min("first_ms").alias("first_ms"),
-        F.max("last_ms").alias("last_ms"),
-        F.sum("n_events").alias("n_events"),
-        F.sum("n_markers").alias("n_markers"),
-        F.collect_list("first_ms").alias("pages"),
-    )
-    return sessions.drop("session_window")

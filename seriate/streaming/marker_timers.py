@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -10,71 +10,88 @@ from pyspark.sql.streaming.state import GroupState
 
 from seriate.rules import FlushRule, MarkerRule
 
-SESSION_SCHEMA = (
-    "first_ms bigint, last_ms bigint, n_events bigint, n_markers bigint, pages array<bigint>"
-)
+CLOSED_SCHEMA = "_batch string, _span bigint"
+STATE_SCHEMA = """
+    bursts array<struct<
+        first_ms: bigint, last_ms: bigint, is_marked: boolean,
+        spans: array<struct<batch: string, span: bigint>>
+    >>
+"""
 
 
-class _Session(NamedTuple):
+class _Stretch(NamedTuple):
+    """A span, a burst or a session."""
+
     first_ms: int
     last_ms: int
-    n_events: int
-    n_markers: int
-    pages: list[int]
-
-    def extended(self, page: _Session) -> _Session:
-        self.pages.extend(page.pages)
-        n_events, n_markers = self.n_events + page.n_events, self.n_markers + page.n_markers
-        return _Session(self.first_ms, page.last_ms, n_events, n_markers, self.pages)
+    is_marked: bool
+    spans: list[tuple[str, int]]
 
 
 class CloseAfterMarker:
-    """Collects a key's page headers and emits them a quiet gap after a marker.
+    """Collects a key's spans into bursts, and names those whose session the watermark has closed.
 
-    A marker arms the timeout and every later page pushes it back. Under the marker rule, a pause
-    between two pages of one batch closes a session just as the timeout would have. With an idle
-    limit, a session without a marker has a timeout too, which discards it.
+    A marker arms the timeout and every later span pushes it back. Bursts stay apart in the state,
+    as a row that is still on time can bridge them. With an idle limit, a session without a marker
+    has a timeout too, which discards it.
     """
 
-    def __init__(self, keys: Sequence[str], rule: MarkerRule | FlushRule):
-        self._keys, self._gap_ms, self._idle_ms = keys, rule.gap_ms, rule.idle_ms
+    def __init__(self, rule: MarkerRule | FlushRule):
+        self._gap_ms, self._idle_ms = rule.gap_ms, rule.idle_ms
         self._splits_at_pauses = isinstance(rule, MarkerRule)
 
     def update(
-        self, key: tuple, headers: Iterable[pd.DataFrame], state: GroupState
+        self, key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """Called with a key's new page headers, or with none when its timeout has expired."""
-        session, ended = _Session(*state.get) if state.exists else None, []
-        for page in sorted(_pages(headers)):
-            if session and self._splits_at_pauses and self._ends_by(session, page.first_ms):
-                ended.append(session)
-                session = None
-            session = session.extended(page) if session else page
-
-        if self._ends_by(session, state.getCurrentWatermarkMs()):
-            ended.append(session)
-            state.remove()
-        else:
-            state.update(tuple(session))
-            if (deadline := self._deadline(session)) is not None:
+        """Called with a key's new spans, or with none when its timeout has expired."""
+        watermark_ms = state.getCurrentWatermarkMs()
+        stored = [_Stretch(*burst) for burst in state.get[0]] if state.exists else []
+        # New spans lie ahead of the watermark, so they can't extend a session that it has closed.
+        ended = [each for each in self._sessions(stored) if self._ends_by(each, watermark_ms)]
+        waiting = [burst for burst in stored if not ended or burst.first_ms > ended[-1].last_ms]
+        bursts = _joined(sorted([*waiting, *_spans(arrived)]), self._is_pause)
+
+        if bursts:
+            state.update(([(*burst[:3], list(map(tuple, burst.spans))) for burst in bursts],))
+            if (deadline := self._deadline(self._sessions(bursts)[0])) is not None:
                 # A timeout expires only once the watermark is strictly past it.
-                state.setTimeoutTimestamp(max(deadline - 1, 1))
+                state.setTimeoutTimestamp(deadline - 1)
+        else:
+            state.remove()
+        if closed := [span for session in ended if session.is_marked for span in session.spans]:
+            yield pd.DataFrame(closed, columns=["_batch", "_span"])
+
+    def _sessions(self, bursts: list[_Stretch]) -> list[_Stretch]:
+        return _joined(bursts, self._ends_by if self._splits_at_pauses else lambda *_: False)
 
-        closed = [(*key, *session) for session in ended if session.n_markers]
-        if closed:
-            yield pd.DataFrame(closed, columns=[*self._keys, *_Session._fields], dtype=object)
+    def _is_pause(self, burst: _Stretch, time_ms: int) -> bool:
+        return burst.last_ms + self._gap_ms <= time_ms
 
-    def _deadline(self, session: _Session) -> int | None:
+    def _deadline(self, session: _Stretch) -> int | None:
         """When silence ends the session; None if it waits for ever."""
-        silence_ms = self._gap_ms if session.n_markers else self._idle_ms
+        silence_ms = self._gap_ms if session.is_marked else self._idle_ms
         return None if silence_ms is None else session.last_ms + silence_ms
 
-    def _ends_by(self, session: _Session, time_ms: int) -> bool:
+    def _ends_by(self, session: _Stretch, time_ms: int) -> bool:
         deadline = self._deadline(session)
         return deadline is not None and deadline <= time_ms
 
 
-def _pages(headers: Iterable[pd.DataFrame]) -> Iterator[_Session]:
-    for chunk in headers:
-        for first_ms, *totals in zip(*(chunk[name].tolist() for name in _Session._fields[:-1])):
-            yield _Session(first_ms, *totals, pages=[first_ms])
+def _spans(arrived: Iterable[pd.DataFrame]) -> Iterator[_Stretch]:
+    for chunk in arrived:
+        spans = chunk[["_first", "_last", "_marker", "_batch", "_span"]]
+        for first_ms, last_ms, is_marked, batch, span in spans.itertuples(index=False, name=None):
+            yield _Stretch(first_ms, last_ms, is_marked, [(batch, span)])
+
+
+def _joined(parts: list[_Stretch], is_over_by: Callable[[_Stretch, int], bool]) -> list[_Stretch]:
+    """Join each part, in time order, to the stretch before it unless that is over by then."""
+    joined = []
+    for part in parts:
+        if not joined or is_over_by(joined[-1], part.first_ms):
+            joined.append(part._replace(spans=[]))
+        first_ms, last_ms, is_marked, spans = joined[-1]
+        spans.extend(part.spans)
+        is_marked = is_marked or part.is_marked
+        joined[-1] = _Stretch(first_ms, max(last_ms, part.last_ms), is_marked, spans)
+    return joined

@@ -1,7 +1,7 @@
 """Consumers that append to the table `rows` as soon as the watermark reaches a row's time.
 
-What a key needs to remember is carried as ordinary rows, which sort ahead of the key's new ones.
-Continuing is then a union, and no busy key has to be joined with its state.
+What a key needs to remember is carried as one row, which is put ahead of the key's new ones. So
+no busy key has to be joined with its state, and a batch writes state only for its own keys.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from seriate.functions.times import floor_to, require_duration
 from seriate.journal import Step
 from seriate.operators.recurrences import SaturatingSum, replay_states
-from seriate.operators.timeline import AFTER, BEFORE, Timeline
-from seriate.order import TIME, EventOrder
+from seriate.operators.timeline import AFTER, BEFORE, KEY, Timeline
+from seriate.order import TIME, EventOrder, forbid_columns
 from seriate.sources.folders import materialize
+from seriate.streaming.carried import KeyValues, packed_keys
 from seriate.streaming.runner import Consumer
 from seriate.streaming.watermarks import END_OF_TIME, WATERMARK
 
@@ -31,21 +32,20 @@ class NumberRows(Consumer):
     order: EventOrder
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows = rows.drop(WATERMARK)
-        keys, one = self.order.keys, F.lit(1).cast("bigint").alias("_count")
-        counters = step.state("counters", like=rows.select(*keys, TIME, one))
-        both = rows.unionByName(counters, allowMissingColumns=True)
+        rows, keys, counters = rows.drop(WATERMARK), self.order.keys, KeyValues(step, "counters")
+        forbid_columns(rows, ["seq"])
         numbered = (
-            Timeline.balanced(both, keys, self.order.sort_columns)
-            .running(seq=BEFORE.sum(F.coalesce("_count", F.lit(1))))
-            .where(F.col("_count").isNull())
+            Timeline.balanced(rows, keys, self.order.sort_columns)
+            .with_columns(_count=F.lit(1).cast("bigint"))
+            .led_by(counters.of(packed_keys(rows, keys)))
+            .running(seq=BEFORE.sum("_count"))
+            .where(F.col(TIME).isNotNull())
             .rows()
         )
         written = step.append(ROWS, numbered.select(*keys, "seq", *self.order.payload(rows)))
         if watermark_ms < END_OF_TIME:
-            per_key = counters.union(written.select(*keys, TIME, one)).groupBy(*keys)
-            counted = per_key.agg(F.max(TIME).alias(TIME), F.sum("_count").alias("_count"))
-            step.keep("counters", counted)
+            per_key = written.groupBy(F.struct(*keys).alias(KEY))
+            counters.put(per_key.agg((F.max("seq") + 1).alias("_count")))
 
 
 @dataclass(frozen=True)
@@ -83,16 +83,17 @@ class TrackLevel(Consumer):
     level: SaturatingSum
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows = rows.drop(WATERMARK)
-        keys, sort_columns = self.order.keys, self.order.sort_columns
-        level_rows = rows.select(*keys, *sort_columns, F.lit(0).alias("level"))
-        levels = step.state("levels", like=level_rows)
-        both = rows.unionByName(levels, allowMissingColumns=True)
-        amount = F.coalesce(F.col("level") - self.level.low, self.amount, F.lit(0)).cast("bigint")
-        timeline = Timeline.balanced(both, keys, sort_columns, distinct=True)
+        rows, keys, levels = rows.drop(WATERMARK), self.order.keys, KeyValues(step, "levels")
+        forbid_columns(rows, ["level", "clamped", "state_before", "state_after"])
+        amount = F.col("_amount")
+        timeline = (
+            Timeline.balanced(rows, keys, self.order.sort_columns, distinct=True)
+            .with_columns(_amount=F.zeroifnull(self.amount).cast("bigint"))
+            .led_by(levels.of(packed_keys(rows, keys)))
+        )
         tracked = (
             replay_states(timeline, self.level, self.level.change(amount))
-            .where(F.col("level").isNull())
+            .where(F.col(TIME).isNotNull())
             .select(
                 *rows.columns,
                 F.col("state_after").alias("level"),
@@ -101,9 +102,10 @@ class TrackLevel(Consumer):
         )
         written = step.append(ROWS, tracked)
         if watermark_ms < END_OF_TIME:
-            known = levels.union(written.select(*levels.columns)).groupBy(*keys)
-            latest = known.agg(F.max(F.struct(*sort_columns, "level")).alias("_latest"))
-            step.keep("levels", latest.select(*keys, "_latest.*"))
+            # A level is carried as the amount that raises an empty tank to it.
+            reached = F.max_by("level", F.struct(*self.order.sort_columns)) - self.level.low
+            per_key = written.groupBy(F.struct(*keys).alias(KEY))
+            levels.put(per_key.agg(reached.cast("bigint").alias("_amount")))
 
 
 @dataclass(frozen=True)

@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriate.journal import Journal, Step
-from seriate.order import TIME, forbid_columns, require_columns
+from seriate.order import TIME, forbid_columns, forbid_working_columns, require_columns
 from seriate.sources.folders import Folder
-from seriate.sources.replay import DEFAULT_DELIVERIES, Replay
 from seriate.streaming.watermarks import (
+    CLAIM,
     END_OF_TIME,
     HELD_UNTIL_END,
     START_OF_TIME,
     WATERMARK,
-    Trailing,
     Watermark,
 )
 
@@ -43,6 +42,8 @@ def start_journaled(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= journal.facts.get("batch_id", -1):
+            # Spark's own stateful operators commit only when their output is read.
+            batch.write.format("noop").mode("overwrite").save()
             return
         with journal.step(f"batch={batch_id:08d}") as step:
             step.facts["batch_id"] = batch_id
@@ -63,9 +64,11 @@ class Consumer(ABC):
     """If true, each call gets the rows between the previous watermark and the new one, so the calls
     follow each other in event time. If false, it gets all rows that have arrived."""
 
+    accepts_late_rows: ClassVar[bool] = False
+
     def is_late(self) -> Column:
         """Whether a row comes too late to be consumed."""
-        return F.col(TIME) <= F.col(WATERMARK)
+        return F.lit(False) if self.accepts_late_rows else F.col(TIME) <= F.col(WATERMARK)
 
     @abstractmethod
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
@@ -87,10 +90,10 @@ class OrderedStream:
         watermark: Watermark = HELD_UNTIL_END,
         columns: Sequence[str] | None = None,
     ):
-        self.journal = Journal(folder, settings=repr(consumer))
+        self.journal = Journal(folder, settings=f"{consumer}, {watermark}, {columns=}")
         self._consumer = consumer
         self._watermark = watermark
-        self._columns = [*columns, WATERMARK] if columns else ["*"]
+        self._columns = columns and [*columns, WATERMARK]
 
     @property
     def n_late(self) -> int:
@@ -113,7 +116,7 @@ class OrderedStream:
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a live stream. The arguments are those of `DataStreamWriter.trigger`."""
-        return start_journaled(stream, self.journal, self._advance, **trigger)
+        return start_journaled(self._opened(stream), self.journal, self._advance, **trigger)
 
     def catch_up(self, stream: DataFrame, input_ended: bool = False) -> None:
         """Process what has arrived, then stop.
@@ -121,44 +124,64 @@ class OrderedStream:
         With `input_ended` the watermark then goes to infinity, which releases all that still waits.
         """
         apply = self._admit if input_ended else self._advance
-        start_journaled(stream, self.journal, apply, availableNow=True).awaitTermination()
+        query = start_journaled(self._opened(stream), self.journal, apply, availableNow=True)
+        query.awaitTermination()
         if input_ended and self.journal.facts.get("released_ms") != END_OF_TIME:
             with self.journal.step("batch=end") as step:
                 step.facts[WATERMARK] = END_OF_TIME
-                self._release(step, like=stream.sparkSession.createDataFrame([], stream.schema))
+                self._release(step, like=_no_rows(stream))
             if self.n_late:
                 logger.warning("%d late rows are in %s", self.n_late, (step.folder / LATE).path)
 
+    def create_tables(self, stream: DataFrame) -> None:
+        """Let readers find the consumer's tables, empty, even if nothing has been released yet."""
+        if "released_ms" not in self.journal.facts:
+            with self.journal.step("batch=start") as step:
+                self._consumer.consume(step, self._as_buffered(_no_rows(stream)), START_OF_TIME)
+                step.facts["released_ms"] = START_OF_TIME
+
+    def _opened(self, stream: DataFrame) -> DataFrame:
+        require_columns(stream, [TIME])
+        forbid_columns(stream, [WATERMARK])
+        forbid_working_columns(stream)
+        return self._watermark.with_announcements(stream)
+
     def _advance(self, step: Step, batch: DataFrame) -> None:
         self._admit(step, batch)
-        self._release(step, like=batch)
+        self._release(step, like=batch.drop(CLAIM))
+
+    def _admit(self, step: Step, batch: DataFrame) -> DataFrame:
+        """Add a batch to the buffer, divert what can't be consumed and move the watermark.
 
-    def _admit(self, step: Step, batch: DataFrame) -> None:
-        """Add a batch to the buffer, divert what can't be consumed and move the watermark."""
+        The batch is computed once: diverted rows are written along, and copied on from there.
+        Returns its rows as written, with `_is_late`.
+        """
         current_ms = step.facts.get(WATERMARK, START_OF_TIME)
         if current_ms == END_OF_TIME:
             raise ValueError(f"the input of {step.folder.path} has been declared to have ended")
-        require_columns(batch, [TIME])
-        forbid_columns(batch, [WATERMARK])
         stamped = self._watermark.stamp(batch, current_ms)
-        diverted = {QUARANTINE: F.col(TIME).isNull(), LATE: self._consumer.is_late()}
+        is_row, whole = F.col(CLAIM).isNull(), stamped.drop(CLAIM).columns
+        diverted = {QUARANTINE: F.col(TIME).isNull(), LATE: F.col("_is_late")}
         observation = Observation()
-        observed = stamped.observe(
+        observed = stamped.withColumn("_is_late", self._consumer.is_late()).observe(
             observation,
             F.greatest(self._watermark.reached(), F.lit(current_ms)).alias("reached_ms"),
             F.coalesce(F.max(TIME), F.lit(START_OF_TIME)).alias("newest_ms"),
-            *(F.count_if(condition).alias(table) for table, condition in diverted.items()),
+            *(F.count_if(is_row & condition).alias(table) for table, condition in diverted.items()),
         )
-        name = f"buffer={step.facts['batch_id']}"
-        accepted = observed.where(~diverted[QUARANTINE] & ~diverted[LATE])
-        step.keep(name, accepted.select(self._columns))
+        unused = [name for name in whole if name not in (self._columns or whole)]
+        is_diverted = diverted[QUARANTINE] | diverted[LATE]
+        blanked = {name: F.when(is_diverted, F.col(name)) for name in unused}
+        part = f"buffer={step.facts['batch_id']}"
+        written = step.keep(part, observed.where(is_row).withColumns(blanked).drop(CLAIM))
         seen = observation.get
         step.facts[WATERMARK] = min(seen["reached_ms"], END_OF_TIME - 1)
-        step.facts.setdefault("newest_ms", {})[name] = seen["newest_ms"]
+        step.facts.setdefault("newest_ms", {})[part] = seen["newest_ms"]
         for table, condition in diverted.items():
             if seen[table]:
-                step.append(table, stamped.where(condition))
+                step.append(table, written.where(condition).select(*whole))
                 step.facts[table] = step.facts.get(table, 0) + seen[table]
+        return written
 
     def _release(self, step: Step, like: DataFrame) -> None:
         """Hand the consumer its rows and forget the batches that have none left."""
@@ -170,8 +193,10 @@ class OrderedStream:
         after_ms, through_ms = released_ms, watermark_ms
         if not self._consumer.waits_for_watermark:
             after_ms, through_ms = START_OF_TIME, END_OF_TIME
-        buffered = step.state(*newest_ms, like=self._as_buffered(like))
-        due = buffered.where(F.col(TIME).between(after_ms + 1, through_ms))
+        due = self._as_buffered(like).limit(0)
+        if newest_ms:
+            is_due = ~F.col("_is_late") & F.col(TIME).between(after_ms + 1, through_ms)
+            due = step.state(*newest_ms).where(is_due).select(*due.columns)
         self._consumer.consume(step, due, watermark_ms)
         step.facts["released_ms"] = watermark_ms
         for name in [name for name, time in newest_ms.items() if time <= through_ms]:
@@ -180,27 +205,8 @@ class OrderedStream:
 
     def _as_buffered(self, rows: DataFrame) -> DataFrame:
         """Rows in the form of the buffer that arrived before there was any watermark."""
-        return HELD_UNTIL_END.stamp(rows, START_OF_TIME).select(self._columns)
-
-
-def replay_through(
-    consumer: Consumer,
-    table: DataFrame,
-    folder: Folder,
-    timed: Callable[[DataFrame], DataFrame],
-    columns: Sequence[str] | None = None,
-    watermark: Watermark | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
-) -> Journal:
-    """Stream a stored table through a consumer, in arrival order and to its end.
-
-    `timed` adds `t_ms` to the stream, of which `columns` are buffered. The default watermark trails
-    far enough behind that no row is late. The query stops after each delivery and resumes from its
-    checkpoint, as does a second call with the same folder.
-    """
-    replay = Replay(table, folder / "replay", deliveries)
-    watermark = watermark or Trailing.losing_nothing(timed(table))
-    job, stream = OrderedStream(folder, consumer, watermark, columns), timed(replay.stream())
-    for is_last in replay.deliver():
-        job.catch_up(stream, input_ended=is_last)
-    return job.journal
+        return HELD_UNTIL_END.stamp(rows, START_OF_TIME).select(self._columns or "*")
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)

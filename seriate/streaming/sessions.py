@@ -1,28 +1,29 @@
 """Close sessions in a stream and append each one, once, to the table `sessions`.
 
-Rows of sessions that are still open are carried in the state `open_rows`. A consumer's `shape`
-turns the closed rows, labelled with their session's columns, into what the table stores.
+A batch works on its own rows and on one summary per open session that it touches. The rows of a
+session that stays open are written once, and read again only in the batch that closes it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriate.journal import Step
-from seriate.operators.sessions import EXTENT, label_sessions, number_sessions
-from seriate.operators.strategies import session_table
+from seriate.forms import Form, Lists
+from seriate.journal import Journal, Step
+from seriate.operators.sessions import EXTENT, continue_sessions, summarize_sessions
+from seriate.operators.timeline import KEY
 from seriate.order import TIME, EventOrder
 from seriate.rules import FlushRule, SessionRule
+from seriate.streaming.carried import DUE, ENDED_SINCE, SINCE, OpenBuffers
 from seriate.streaming.runner import Consumer
 from seriate.streaming.watermarks import WATERMARK
 
 SESSIONS = "sessions"
 DISCARDED = "discarded"
-OPEN_ROWS = "open_rows"
 
 
 @dataclass(frozen=True)
@@ -31,46 +32,65 @@ class CloseSessions(Consumer):
 
     Under the gap and marker rules rows are consumed in event-time order, and the result is that of
     a backfill over the rows that weren't late. The flush rule takes rows as they come, however
-    late. Buffers that a marker rule gives up as idle are logged in the table `discarded`. With
-    `numbered`, `shape` also gets each row's `seq`.
+    late. Buffers that a marker rule gives up as idle are logged in the table `discarded`.
+
+    The table holds the sessions in the given `form`, or the SQL expressions `columns` over that.
     """
 
     order: EventOrder
     rule: SessionRule
-    shape: Callable[[DataFrame], DataFrame] = field(repr=False)
-    numbered: bool = False
-
-    @classmethod
-    def as_lists(
-        cls,
-        order: EventOrder,
-        rule: SessionRule,
-        payload: Sequence[str],
-        order_by: Sequence[str] | None = None,
-        with_index: bool = False,
-    ) -> CloseSessions:
-        """Store sessions as the batch strategies return them."""
-
-        def shape(closed: DataFrame) -> DataFrame:
-            return session_table(closed, order, rule, payload, order_by, with_index)
-
-        return cls(order, rule, shape)
+    form: Form = Lists()
+    columns: Sequence[str] = ("*",)
 
     @property
     def waits_for_watermark(self) -> bool:
         return not isinstance(self.rule, FlushRule)
 
-    def is_late(self) -> Column:
-        return super().is_late() if self.waits_for_watermark else F.lit(False)
+    @property
+    def accepts_late_rows(self) -> bool:
+        return isinstance(self.rule, FlushRule)
+
+    def open_rows(self, contents: Journal | Step) -> DataFrame:
+        """The consumed rows whose session hasn't closed."""
+        return OpenBuffers(contents, self.order.keys).rows()
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        label = number_sessions if self.numbered else label_sessions
-        rows = step.with_state(OPEN_ROWS, rows.drop(WATERMARK))
-        labelled = label(rows, replace(self.order, time=TIME), self.rule)
-        can_close = self.rule.can_close(F.col("n_markers"))
-        patience_ms = F.when(can_close, self.rule.gap()).otherwise(self.rule.idle_ms)
-        ended = step.keep_until(OPEN_ROWS, labelled, F.col("last_ms") + patience_ms <= watermark_ms)
-        step.append(SESSIONS, self.shape(ended.where(can_close)))
+        rows, order = rows.drop(WATERMARK), replace(self.order, time=TIME)
+        buffers = OpenBuffers(step, order.keys)
+        sessions = continue_sessions(
+            rows,
+            order,
+            self.rule,
+            buffers.affected(rows, watermark_ms),
+            **{SINCE: (F.min, F.lit(step.number)), "_own_gap": (F.max, self.rule.gap())},
+        )
+        summaries, released = buffers.update(self._per_key(sessions, watermark_ms))
+
+        starts = summaries.select(KEY, F.col("first_ms").alias("_first"))
+        stays_open = (F.struct(*order.keys) == F.col(KEY)) & (F.col(TIME) >= F.col("_first"))
+        buffers.hold(rows.join(starts, stays_open, "left_semi"))
+        ended = rows.join(starts, stays_open, "left_anti")
+        if released is not None:
+            ended = ended.unionByName(released)
+
+        as_given = ended if self.order.time == TIME else ended.drop(TIME)
+        closed = self.form.of(as_given, self.order, self.rule)
+        step.append(SESSIONS, closed.selectExpr(*self.columns))
         if self.rule.idle_ms is not None:
-            given_up = ended.where(~can_close).select(*self.order.keys, *EXTENT)
-            step.append(DISCARDED, given_up.distinct())
+            given_up = summarize_sessions(ended, order, self.rule).where("n_markers = 0")
+            step.append(DISCARDED, given_up.select(*order.keys, *EXTENT))
+
+    def _per_key(self, sessions: DataFrame, watermark_ms: int) -> DataFrame:
+        """Each key's session that stays open; only the last one can."""
+        can_close = self.rule.can_close(F.col("n_markers"))
+        patience_ms = F.when(can_close, F.col("_own_gap")).otherwise(self.rule.idle_ms)
+        has_ended = F.coalesce(F.col(DUE) <= watermark_ms, F.lit(False))
+        summary = [*EXTENT, "n_markers", "_own_gap", SINCE, DUE]
+        return (
+            sessions.withColumn(DUE, F.col("last_ms") + patience_ms)
+            .groupBy(KEY)
+            .agg(
+                *(F.max(F.when(~has_ended, F.col(name))).alias(name) for name in summary),
+                F.min(F.when(has_ended, F.col(SINCE))).alias(ENDED_SINCE),
+            )
+        )

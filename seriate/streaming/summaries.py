@@ -13,32 +13,45 @@ from pyspark.sql import functions as F
 
 from seriate.journal import Journal, Step
 from seriate.operators.audit import total
-from seriate.order import EventOrder
+from seriate.order import EventOrder, forbid_columns, forbid_working_columns
 from seriate.sources.folders import materialize
 
+LATEST = "latest"
+
 
 @dataclass(frozen=True)
 class LatestRows:
-    """Each key's greatest row in event-time order, with `n_events`, the key's row count."""
+    """The table `latest`: each key's greatest row in event-time order, and its `n_events` rows.
+
+    The table is partitioned into `buckets` by a hash of the key, and a batch rewrites only the
+    buckets of its own keys. Choose them so that one is a file of a convenient size.
+    """
 
     order: EventOrder
+    buckets: int = 16
 
     def apply(self, step: Step, batch: DataFrame) -> None:
         """Upsert a batch. Each task reduces its rows to one per key before the shuffle."""
-        row = F.struct(*self.order.payload(batch))
+        forbid_working_columns(batch)
+        forbid_columns(batch, ["n_events", "bucket"])
+        bucket = F.pmod(F.xxhash64(*self.order.keys), self.buckets).alias("bucket")
+        touched = [f"bucket={row.bucket}" for row in batch.select(bucket).distinct().collect()]
+        arrived, row = self._counted(batch), F.struct(*self.order.payload(batch))
         merged = (
-            step.with_state("latest", self._counted(batch))
+            step.table(LATEST, touched, like=arrived)
+            .union(arrived)
             .groupBy(*self.order.keys)
             .agg(
                 F.max_by(row, F.struct(*self.order.sort_columns)).alias("_row"),
                 F.sum("n_events").alias("n_events"),
             )
+            .select(*self.order.keys, "_row.*", "n_events", bucket)
         )
-        step.keep("latest", merged.select(*self.order.keys, "_row.*", "n_events"))
+        step.replace(LATEST, touched, merged.hint("rebalance", "bucket"), "bucket")
 
     def table(self, journal: Journal, like: DataFrame) -> DataFrame:
         """The stored table; `like` has the columns of the stream."""
-        return journal.state("latest", like=self._counted(like))
+        return journal.table(LATEST, like=self._counted(like))
 
     def _counted(self, rows: DataFrame) -> DataFrame:
         one = F.lit(1).cast("bigint").alias("n_events")

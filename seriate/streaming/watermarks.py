@@ -6,27 +6,34 @@ they are put in order, and a row that turns up at or behind it is late.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriate.functions.times import MINUTE_MS, epoch_ms, require_duration
+from seriate.functions.times import MINUTE_MS, require_duration
 from seriate.operators.lookups import with_greatest_up_to
 from seriate.order import TIME
 
 WATERMARK = "watermark_ms"
 """The column that holds the watermark in force when a row arrived."""
 
+CLAIM = "_claim"
+"""The column in which an announcement, travelling among the rows, states its watermark."""
+
 # Minus and plus infinity, with room left to add a gap without overflow.
 START_OF_TIME = -(2**62)
 END_OF_TIME = 2**62
 
 
+@dataclass(frozen=True)
 class Watermark:
     """Stays behind all rows until the input ends. Subclasses move it."""
 
+    def with_announcements(self, stream: DataFrame) -> DataFrame:
+        """The stream with the column `CLAIM`, which is null for its own rows."""
+        return stream.withColumn(CLAIM, F.lit(None).cast("bigint"))
+
     def stamp(self, batch: DataFrame, current_ms: int) -> DataFrame:
         """Add each row's own watermark, given where the stream's stood before the batch."""
         return batch.withColumn(WATERMARK, F.lit(current_ms).cast("bigint"))
@@ -48,35 +55,32 @@ class Trailing(Watermark):
     def __post_init__(self) -> None:
         require_duration("delay_ms", self.delay_ms, least=0)
 
-    @classmethod
-    def losing_nothing(cls, timed: DataFrame, arrival: str = "arrival_ts") -> Trailing:
-        """A delay under which no row of a stored table is late.
-
-        A row can't be overtaken by more than the slowest delivery exceeds the fastest.
-        """
-        in_transit = epoch_ms(timed, arrival) - F.col(TIME)
-        spread = timed.agg(F.max(in_transit) - F.min(in_transit)).first()[0]
-        return cls((spread or 0) + 1)
-
     def reached(self) -> Column:
         return F.max(TIME) - self.delay_ms
 
 
 @dataclass(frozen=True)
 class Announced(Watermark):
-    """Set by the source, which keeps a log of (`announced_ts`, `watermark_ms`).
+    """Set by the source, whose `log` is a stream of (`announced_ts`, `watermark_ms`).
 
-    A row's watermark is the greatest one announced by the time it arrived, so which rows are late
-    doesn't depend on how the stream is cut into batches. The log is read anew for every batch.
+    Announcements are read together with the rows, so one alone starts a batch and releases what it
+    passes. A row's watermark is the greatest one announced by the time it arrived. Which rows are
+    late therefore doesn't depend on the batches, unless one stream is read ahead of the other.
     """
 
-    read_log: Callable[[], DataFrame]
+    log: DataFrame = field(repr=False)
     arrival: str = "arrival_ts"
 
-    def stamp(self, batch: DataFrame, current_ms: int) -> DataFrame:
-        log = self.read_log().select(
-            F.unix_micros("announced_ts").alias("at"), F.col("watermark_ms").alias("value")
+    def with_announcements(self, stream: DataFrame) -> DataFrame:
+        if not self.log.isStreaming:
+            raise ValueError("the log of announcements must be a stream, like the rows")
+        claims = self.log.select(
+            F.col("announced_ts").alias(self.arrival), F.col("watermark_ms").alias(CLAIM)
         )
+        return stream.unionByName(claims.dropna(), allowMissingColumns=True)
+
+    def stamp(self, batch: DataFrame, current_ms: int) -> DataFrame:
+        log = batch.select(F.unix_micros(self.arrival).alias("at"), F.col(CLAIM).alias("value"))
         arrival_us = F.unix_micros(self.arrival)
-        stamped = with_greatest_up_to(batch, WATERMARK, arrival_us, log, 1000 * MINUTE_MS)
+        stamped = with_greatest_up_to(batch, WATERMARK, arrival_us, log.dropna(), 1000 * MINUTE_MS)
         return stamped.withColumn(WATERMARK, F.greatest(WATERMARK, F.lit(current_ms)))

@@ -54,6 +54,8 @@ STATEMENTS = {
     daily_loads.marker_sessions_daily: daily_loads.DAILY_RUN_ACCOUNTS_SQL,
     late_streams.marker_sessions_late_stream: late_streams.ON_TIME_MARKER_SESSIONS_SQL,
     late_streams.reorder_late_stream: late_streams.ON_TIME_AND_LATE_ROWS_SQL,
+    late_streams.quiet_feed_release_stream: late_streams.RELEASE_LOG_SQL,
+    late_streams.stream_then_repair: late_streams.REPAIRED_SESSIONS_SQL,
     row_streams.reorder_stream: backfills.REORDER_SQL,
     row_streams.dedup_reorder_stream: row_streams.FIRST_COPIES_SQL,
     row_streams.latest_message_upsert_stream: row_streams.LATEST_MESSAGES_SQL,
@@ -91,6 +93,7 @@ BRUTE_FORCE = {
     ingest.wire_sessions_stream: sequential.frame_sessions,
     late_streams.gap_sessions_late_stream: sequential.closed_windows,
     late_streams.flush_on_marker_live_stream: sequential.live_flushes,
+    session_streams.sessions_trailing_watermark_stream: sequential.trailing_sessions,
     disorder.inversion_counts: sequential.inversions,
     tuning.learn_session_gap: sequential.learned_gaps,
     devices.session_state_machine: sequential.machine_runs,
@@ -109,7 +112,6 @@ GUARANTEES = {
     predictions.late_risk_model: properties.lateness_beats_channel_hour_means,
     predictions.session_resume_model: properties.resumption_beats_firmware_means,
     predictions.next_event_model: properties.successors_beat_commonest,
-    session_streams.sessions_trailing_watermark_stream: properties.live_sessions_are_sound,
 }
 
 JOBS = [*STATEMENTS, *BRUTE_FORCE, *GUARANTEES]

@@ -57,22 +57,6 @@ def strategies_agree(rows: list[dict], data_dir: str) -> None:
         assert verdict == (1, request["num_events"], True, True)
 
 
-def live_sessions_are_sound(rows: list[dict], data_dir: str) -> None:
-    """Whatever was dropped as late, the rest must form sorted sessions a gap apart."""
-    messages = timed(data_dir, "messages", "element_ts")
-    sent = Counter((m["msg_key"], m["t"], m["delivery_id"]) for m in messages)
-    for row in rows:
-        events = [event | {"t": event["t_ms"]} for event in row["events"]]
-        assert sequential.bursts(events, "delivery_id") == [events]
-        assert sequential.extent(events).items() <= row.items()
-        sent.subtract((row["msg_key"], event["t"], event["delivery_id"]) for event in events)
-    for sessions in grouped(rows, "msg_key").values():
-        for earlier, later in pairwise(sorted(sessions, key=lambda session: session["first_ms"])):
-            assert later["first_ms"] >= earlier["end_ms"] == earlier["last_ms"] + 30_000
-    assert min(sent.values(), default=0) >= 0
-    assert sent.total() <= len(messages) / 2
-
-
 def hot_keys_within_bounds(rows: list[dict], data_dir: str) -> None:
     counts = Counter(row["msg_key"] for row in stored_rows(data_dir, "messages"))
     reported = {row["msg_key"] for row in rows}

@@ -176,6 +176,36 @@ def listed(rows: list[dict], clock: str) -> dict:
     return extent(rows) | {"delivery_ids": ids}
 
 
+def trailing_sessions(
+    data_dir: str, strategy: str = "gap_sessions", deliveries: int = 3
+) -> Iterator[dict]:
+    """Sessions under a watermark that trails by a minute and moves after each delivery."""
+    moments = [micros(row["arrival_ts"]) for row in stored_rows(data_dir, "messages")] or [0]
+    first, period = min(moments), (max(moments) - min(moments)) // deliveries + 1
+    messages = timed(data_dir, "messages", "element_ts")
+    fields = ("delivery_id", "t", "value", "event_timestamp", "is_last_msg")
+    watermark, buffers = 0, defaultdict(list)
+    for number in range(deliveries):
+        batch = [m for m in messages if (micros(m["arrival_ts"]) - first) // period == number]
+        for message in batch:
+            buffers[message["msg_key"]] += [message] * (message["t"] > watermark)
+        watermark = max([watermark, *(message["t"] - 60_000 for message in batch)])
+        for key, buffer in buffers.items():
+            parts, session = bursts(buffer, "delivery_id"), []
+            for part in [sum(parts, [])] * bool(parts) if strategy == "flush_on_marker" else parts:
+                session += part
+                can_close = strategy == "gap_sessions" or any(m["is_last_msg"] for m in part)
+                if can_close and (end_ms := session[-1]["t"] + GAP_MS) <= watermark:
+                    events = [
+                        ({"seq": seq} if strategy.endswith("indexed") else {})
+                        | {{"t": "t_ms"}.get(name, name): message[name] for name in fields}
+                        for seq, message in enumerate(session)
+                    ]
+                    yield {"msg_key": key} | extent(session) | {"end_ms": end_ms, "events": events}
+                    session = []
+            buffers[key] = session
+
+
 def closed_windows(data_dir: str) -> Iterator[dict]:
     for key, messages in arrivals_by_key(data_dir).items():
         emitted, waiting = [], []

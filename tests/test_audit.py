@@ -7,11 +7,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from seriate import AuditError, first_break, is_sorted, reconcile
+from seriate import AuditError, Lists, first_break, is_sorted, reconcile
 from seriate.operators import audit
 from seriate.plans import acceptance, session_streams, uploads
 from seriate.sources.tables import read_table
-from seriate.streaming import sessions
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -75,8 +74,8 @@ DAMAGE = {
 
 @pytest.mark.parametrize("finding", DAMAGE)
 def test_a_stream_that_writes_wrong_sessions_fails(spark, data_dirs, monkeypatch, finding):
-    correct = sessions.session_table
-    monkeypatch.setattr(sessions, "session_table", lambda *args: DAMAGE[finding](correct(*args)))
+    correct = Lists.of
+    monkeypatch.setattr(Lists, "of", lambda *args: DAMAGE[finding](correct(*args)))
     with pytest.raises(AuditError, match=finding):
         session_streams.marker_sessions_stream(spark, data_dirs["awkward"], deliveries=1)
 

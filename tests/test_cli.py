@@ -16,10 +16,18 @@ def visits_command(data_dirs: dict, output) -> list[str]:
 
 @pytest.mark.parametrize(
     "strategy, n_rows",
-    [("gap_sessions", 585), ("flush_on_marker", 15), ("marker_sessions", 181), ("reorder", 1000)],
+    [
+        ("gap_sessions", 585),
+        ("gap_sessions --form rows", 1000),
+        ("flush_on_marker", 1000),
+        ("flush_on_marker --form lists", 15),
+        ("flush_on_marker --form pages --page-rows 1", 1000),
+        ("marker_sessions", 181),
+        ("reorder", 1000),
+    ],
 )
 def test_a_table_with_the_callers_columns(spark, data_dirs, tmp_path, strategy, n_rows):
-    choice = ["--strategy", strategy, "--marker", "event_type = 'purchase'"]
+    choice = ["--strategy", *strategy.split(), "--marker", "event_type = 'purchase'"]
     main([*visits_command(data_dirs, tmp_path / "out"), *choice])
     assert spark.read.parquet(f"{tmp_path}/out").count() == n_rows
 
@@ -51,7 +59,9 @@ def test_a_watched_folder_is_resumed_and_finished(spark, tmp_path):
 
 def test_jobs_are_listed_and_run_with_parameters(spark, data_dirs, tmp_path, capsys):
     main(["jobs"])
-    assert "largest_sessions gap_ms=30000 limit=100" in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    assert "largest_sessions gap_ms=30000 limit=100" in listed
+    assert "reorder_stream out_dir=None source_dir=None log_dir=None delay_ms=None" in listed
     paths = ["--data", data_dirs["sf0.001"], "--result", f"{tmp_path}/out"]
     main(["run", "largest_sessions", *paths, "--set", "limit=3"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import inspect
+from functools import partial
 
 import pytest
 
 from seriate.plans.catalog import all_jobs
-from tests.support.compare import rows_of
+from seriate.rules import STRATEGIES
+from tests.support import sequential
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expectations import JOBS, assert_right_result
 from tests.support.sessions import CROWDED, with_settings
 
@@ -56,6 +59,25 @@ def test_result_when_one_instant_holds_most_rows(spark, data_dirs, concurrently,
     assert_right_result(BY_NAME[name], rows, crowded)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["flush_on_marker_live_stream", "marker_sessions_stream", "reorder_stream"],
+)
+def test_result_in_thirty_deliveries(spark, data_dirs, concurrently, name):
+    tables = data_dirs["sf0.001"]
+    rows = concurrently(lambda name: rows_of(BY_NAME[name](spark, tables, deliveries=30)))
+    assert_right_result(BY_NAME[name], rows, tables)
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_live_sessions_of_every_strategy(spark, data_dirs, concurrently, strategy):
+    tables = data_dirs["one night"]
+    job = partial(BY_NAME["sessions_trailing_watermark_stream"], spark, tables, deliveries=6)
+    rows = concurrently(lambda strategy: rows_of(job(strategy=strategy)))
+    assert rows
+    assert_same_rows(rows, sequential.trailing_sessions(tables, strategy, deliveries=6))
+
+
 @pytest.mark.parametrize("name", jobs_taking("gap_ms"))
 def test_gap_under_a_millisecond_is_rejected_before_any_work(spark, data_dirs, name):
     spark.sparkContext.setJobGroup(name, "expected to stay empty")

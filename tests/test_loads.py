@@ -49,8 +49,8 @@ def test_a_late_row_bridges_sessions_across_midnight_and_spares_other_days(spark
     for _ in range(2):
         store.load(date(1970, 1, 7), spark.createDataFrame([("a", DAY_MS, None)], SCHEMA))
 
-    sessions = store.sessions(rows).orderBy("first_ms").select("members.t_ms")
-    assert [row.t_ms for row in sessions.collect()] == [[times[0], DAY_MS, times[1]], [times[2]]]
+    sessions = store.sessions(rows).orderBy("first_ms").select("times_ms")
+    assert [row[0] for row in sessions.collect()] == [[times[0], DAY_MS, times[1]], [times[2]]]
     assert len(before & set(sessions.inputFiles())) == 1
     changes = store.changes(rows).where("load_day = '1970-01-07'")
     assert sorted((row.change_type, row.first_ms, row.n_events) for row in changes.collect()) == [
@@ -60,8 +60,23 @@ def test_a_late_row_bridges_sessions_across_midnight_and_spares_other_days(spark
     ]
 
 
+def test_a_day_that_comes_again_with_more_rows_is_refused(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, True), ("a", 2, None)], SCHEMA)
+
+    def loaders() -> list:
+        store = SessionStore(Folder(spark, tmp_path / "store"), ORDER, gap_ms=30_000)
+        consumer = CloseSessions(ORDER, MarkerRule("is_end"))
+        return [store.load, DailyRuns(Folder(spark, tmp_path / "runs"), consumer).run]
+
+    for load in loaders():
+        load(date(1970, 1, 1), rows.where("t_ms = 1"))
+    for load in loaders():
+        with pytest.raises(ValueError, match="was loaded as 1 rows .* now has 2 rows"):
+            load(date(1970, 1, 1), rows)
+
+
 def test_a_session_is_written_on_the_day_its_gap_ends(spark, tmp_path):
-    consumer = CloseSessions.as_lists(ORDER, MarkerRule("is_end"), ["t_ms"])
+    consumer = CloseSessions(ORDER, MarkerRule("is_end"))
     runs = DailyRuns(Folder(spark, tmp_path), consumer)
     rows = [("early", DAY_MS - 30_001, True), ("late", DAY_MS - 30_000, True), ("open", 0, False)]
     table = spark.createDataFrame(rows, SCHEMA)

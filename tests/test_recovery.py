@@ -9,7 +9,7 @@ import pytest
 from seriate import Folder
 from seriate.journal import Journal
 from seriate.plans.catalog import all_jobs
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expectations import assert_right_result
 
 BY_NAME = all_jobs()
@@ -20,6 +20,7 @@ RESUMABLE_JOBS = [
     "device_runs_stream",
     "fault_pattern_stream",
     "flush_on_marker_live_stream",
+    "flush_on_marker_stream",
     "gap_sessions_late_stream",
     "gap_sessions_stream",
     "gap_sessions_upsert",
@@ -27,15 +28,29 @@ RESUMABLE_JOBS = [
     "latest_message_upsert_stream",
     "marker_sessions_daily",
     "marker_sessions_idle_stream",
+    "marker_sessions_indexed_stream",
+    "marker_sessions_late_stream",
+    "marker_sessions_stream",
     "ordered_archive_merge",
+    "quiet_feed_release_stream",
     "reorder_late_stream",
+    "reorder_stream",
     "running_level_stream",
     "session_change_feed",
     "session_rollup_stream",
+    "sessions_trailing_watermark_stream",
     "sort_lists_stream",
+    "stream_then_repair",
     "wire_sessions_stream",
 ]
 
+# Tables that are changed in place, by their folder.
+UPSERTED_TABLES = {
+    "gap_sessions_upsert": "sessions",
+    "latest_message_upsert_stream": "latest",
+    "stream_then_repair": "sessions",
+}
+
 
 @pytest.fixture(scope="module")
 def doomed(tmp_path_factory):
@@ -62,7 +77,7 @@ def doomed(tmp_path_factory):
 def test_restarts_and_reruns_do_not_change_the_result(spark, data_dirs, doomed, concurrently, name):
     def run_until_done(name: str):
         out_dir = str(doomed / name)
-        for n_kills in range(30):
+        for n_kills in range(50):
             try:
                 finished = rows_of(BY_NAME[name](spark, data_dirs["one night"], out_dir))
             except Exception as error:
@@ -76,6 +91,11 @@ def test_restarts_and_reruns_do_not_change_the_result(spark, data_dirs, doomed,
     assert n_kills > 0
     assert_right_result(BY_NAME[name], finished, data_dirs["one night"])
     assert_right_result(BY_NAME[name], rerun, data_dirs["one night"])
+    if name in UPSERTED_TABLES:
+        stored = spark.read.parquet(str(doomed / name / UPSERTED_TABLES[name]))
+        if "events" in stored.columns:
+            stored = stored.withColumn("delivery_ids", stored["events.delivery_id"])
+        assert_same_rows(stored.select(*finished[0]), finished)
 
 
 def test_a_failed_step_leaves_no_trace(spark, tmp_path):
@@ -112,6 +132,23 @@ def test_only_state_of_the_same_run_is_removed(spark, tmp_path):
         assert len((folder / "state").names()) == run + 1
 
 
+def test_only_partitions_of_the_same_run_are_removed(spark, tmp_path):
+    for run in range(2):
+        journal = Journal(Folder(spark, tmp_path))
+        for number in range(1, 4):
+            with journal.step("unused") as step:
+                rows = spark.range(number).selectExpr("id", "0 AS part")
+                step.replace("table", ["part=0"], rows, "part")
+        assert spark.read.parquet(f"{tmp_path}/table").count() == 3
+        assert len(list(tmp_path.glob("_replaced/*"))) == run
+
+
+def test_a_replay_refuses_a_folder_that_was_begun_with_other_rows(spark, data_dirs, tmp_path):
+    BY_NAME["reorder_stream"](spark, data_dirs["one night"], str(tmp_path), deliveries=1)
+    with pytest.raises(ValueError, match="the input now has"):
+        BY_NAME["reorder_stream"](spark, data_dirs["awkward"], str(tmp_path), deliveries=1)
+
+
 def test_a_backfill_replaces_its_table(spark, data_dirs, tmp_path):
     job = BY_NAME["gap_sessions"]
     job(spark, data_dirs["awkward"], str(tmp_path), gap_ms=1)

@@ -6,11 +6,13 @@ from collections import Counter
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from seriate import generate_series
 from seriate.plans import acceptance, backfills, ingest
+from seriate.sources import wire_feed
 from seriate.sources.folders import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from seriate.sources.json_feed import decode_json
 from seriate.sources.wire_feed import decode_wire
@@ -49,6 +51,30 @@ def test_corrupted_lines_decode_as_a_strict_parser_has_it(spark):
     assert_same_rows(decoded, [{"id": i} | sequential.parse_line(line) for i, line in lines])
 
 
+def test_the_size_of_a_member_does_not_decide_a_status(spark):
+    # Made-up members beyond the limits of the JVM's parser.
+    digits, deep = "7" * 5_000, "[" * 20_000 + "]" * 20_000
+    members = {
+        f'"other": {digits}': "ok",
+        f'"other": -0.{digits}e5': "ok",
+        f'"other": {deep}': "ok",
+        f'"{"n" * 60_000}": 1': "ok",
+        f'"value": {digits}': "bad_field",
+        f'"is_last_msg": {deep}': "bad_field",
+        f'"other": 0{digits}': "malformed",
+        f'"other": {deep[1:]}': "malformed",
+        f'"other": {deep[:-1]}': "malformed",
+        f'"other": {deep.replace("[]", "[1,]")}': "malformed",
+    }
+    key = "a key of some length, ]é"
+    start = f'{{"msg_key": "{key}", "event_timestamp": "{"0" * 30}12"'
+    lines = [(i, f"{start}, {member}}}") for i, member in enumerate(members)]
+    decoded = decode_json(spark.createDataFrame(lines, "id int, line string")).orderBy("id")
+    assert decoded.select("status", "msg_key", "event_timestamp").collect() == [
+        (status, key, 12) if status == "ok" else (status, None, None) for status in members.values()
+    ]
+
+
 @pytest.mark.parametrize(
     "job, table, parse",
     [
@@ -67,8 +93,16 @@ def test_feeds_store_messages_and_keep_the_rest(spark, data_dirs, tmp_path, job,
     assert_same_rows(messages, [{row_id: row[row_id]} for row in judged if row["status"] == "ok"])
 
 
-def test_a_frame_stream_quarantines_each_bad_frame_once(spark, data_dirs, tmp_path):
+def test_a_frame_stream_decodes_and_quarantines_once(spark, data_dirs, tmp_path, monkeypatch):
+    n_decoded, scan_frames = spark.sparkContext.accumulator(0), wire_feed._scan_frames
+
+    def counting(bodies: pa.Array) -> pa.Array:
+        n_decoded.add(len(bodies))
+        return scan_frames(bodies)
+
+    monkeypatch.setattr(wire_feed, "_scan_frames", counting)
     ingest.wire_sessions_stream(spark, data_dirs["awkward"], str(tmp_path), deliveries=2)
+    assert n_decoded.value == len(stored_rows(data_dirs["awkward"], "wire_frames"))
     bad = [
         frame
         for frame in stored_rows(data_dirs["awkward"], "wire_frames")

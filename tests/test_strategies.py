@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import seriate
-from seriate import EventOrder, GapRule, MarkerRule
-from seriate.operators import sessions
+from seriate import EventOrder, FlushRule, GapRule, Lists, MarkerRule, Pages, Rows
 from seriate.sources.series import scramble
 from tests.support.scenes import ORDER, outline, scene
 
@@ -36,9 +36,9 @@ CASES = {
 
 STRATEGIES = {
     "gap": seriate.gap_sessions,
-    "flush": lambda rows, order: seriate.flush_on_marker(rows, order, "is_end"),
+    "flush": lambda rows, order: seriate.flush_on_marker(rows, order, "is_end", form=Lists()),
     "marker": lambda rows, order: seriate.marker_sessions(rows, order, "is_end"),
-    "indexed": lambda rows, order: seriate.marker_sessions(rows, order, "is_end", with_index=True),
+    "indexed": partial(seriate.marker_sessions, marker="is_end", form=Lists(with_index=True)),
 }
 
 
@@ -69,7 +69,8 @@ def test_scrambled_series_come_back_as_one_sorted_session_each(spark, strategy):
 def test_ties_break_by_the_given_columns_and_index_restarts(spark):
     rows = [("a", 0, 2), ("a", 0, 1), ("a", 0, 3), ("a", 60_000, 0)]
     table = spark.createDataFrame(rows, "key string, at bigint, id int")
-    result = seriate.marker_sessions(table, EventOrder("key", "at", "id"), "true", with_index=True)
+    order = EventOrder("key", "at", "id")
+    result = seriate.marker_sessions(table, order, "true", form=Lists(with_index=True))
     listed = [[(e.seq, e.id) for e in row.events] for row in result.orderBy("first_ms").collect()]
     assert listed == [[(0, 1), (1, 2), (2, 3)], [(0, 0)]]
 
@@ -79,7 +80,7 @@ def test_lists_can_follow_another_clock(spark):
     table = spark.createDataFrame(rows, "key string, at int, clock int")
     order = EventOrder("key", "at")
     assert seriate.gap_sessions(table, order).select("events.clock").first()[0] == [9, 8, 7]
-    by_clock = seriate.gap_sessions(table, order, order_by=["clock"])
+    by_clock = seriate.gap_sessions(table, order, form=Lists(order_by=["clock"]))
     assert by_clock.select("events.clock").first()[0] == [7, 8, 9]
 
 
@@ -103,14 +104,34 @@ def test_zoneless_timestamps_are_utc_and_are_floored(spark):
     assert [row.t_ms for row in numbered] == [-1, 1_710_037_800_001]
 
 
-def test_a_session_too_long_for_a_list_is_refused_but_can_be_paged(spark, monkeypatch):
-    monkeypatch.setattr(sessions, "MAX_LIST_ROWS", 2)
-    rows = scene(spark, "a:2 a:0 a:1")
-    with pytest.raises(Exception, match="does not fit into one list"):
-        seriate.gap_sessions(rows, ORDER).collect()
-    numbered = seriate.number_sessions(rows, ORDER, GapRule())
-    pages = seriate.page_sessions(numbered, ["key"], F.col("seq"), page_rows=2).orderBy("page_no")
-    assert pages.select("seq", "is_last_page").collect() == [([0, 1], False), ([2], True)]
+@pytest.mark.parametrize("rule", [GapRule(), FlushRule("id % 300000 < 30"), GapRule(gap_ms=4)])
+def test_a_key_that_never_pauses_comes_back_whole_in_every_form(spark, rule):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 10) AS key", "id", "id AS t_ms")
+    rows, hot_ids = rows.orderBy(F.hash("id")), list(range(0, 300_000, 3))
+
+    def restored(form, *order_by) -> list[dict]:
+        return form.of(rows, ORDER, rule).where("key = -1").toArrow().sort_by(*order_by).to_pylist()
+
+    [whole] = restored(Lists(["id"]), "first_ms")
+    assert [event["id"] for event in whole["events"]] == hot_ids
+    pages = restored(Pages(30_000, ["id"]), "page_no")
+    assert [event["id"] for page in pages for event in page["events"]] == hot_ids
+    assert [page["is_last_page"] for page in pages] == [False, False, False, True]
+    numbered = restored(Rows(["id"]), "seq")
+    assert [(row["seq"], row["id"]) for row in numbered] == list(enumerate(hot_ids))
+
+
+@pytest.mark.parametrize("name", ["_key", "_slice", "_count", "_GAP", "_marker", "_far_seq"])
+@pytest.mark.parametrize("operator", [seriate.reorder, *STRATEGIES.values()])
+def test_a_working_name_in_the_input_is_refused(spark, operator, name):
+    with pytest.raises(ValueError, match="rename them in the input"):
+        operator(scene(spark, "a:0*").withColumn(name, F.lit(1)), ORDER)
+
+
+def test_other_names_with_an_underscore_pass_through(spark):
+    rows = scene(spark, "a:0*").withColumn("_id", F.lit(7))
+    assert seriate.reorder(rows, ORDER).first()["_id"] == 7
+    assert seriate.gap_sessions(rows, ORDER).first().events[0]["_id"] == 7
 
 
 @pytest.mark.parametrize(
@@ -119,7 +140,7 @@ def test_a_session_too_long_for_a_list_is_refused_but_can_be_paged(spark, monkey
         (lambda rows: seriate.gap_sessions(rows, ORDER, gap_ms=-1), "at least 1 ms"),
         (lambda rows: seriate.gap_sessions(rows, ORDER, gap_ms=0.5), "whole number"),
         (lambda rows: seriate.gap_sessions(rows, EventOrder("kye")), "unknown columns"),
-        (lambda rows: seriate.gap_sessions(rows, ORDER, payload=["x"]), "unknown columns"),
+        (lambda rows: seriate.gap_sessions(rows, ORDER, form=Lists(["x"])), "unknown columns"),
         (lambda rows: seriate.reorder(rows.drop("t_ms"), EventOrder("key", "key")), "a timestamp"),
         (lambda rows: seriate.reorder(rows.withColumn("seq", F.lit(1)), ORDER), "rename"),
         (lambda rows: EventOrder([]), "at least one key"),

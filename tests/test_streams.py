@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from seriate import (
     Announced,
@@ -10,22 +14,34 @@ from seriate import (
     FlushRule,
     Folder,
     GapRule,
+    Lists,
     LiveSessions,
     MarkerRule,
     NumberRows,
     OrderedStream,
+    Pages,
     Trailing,
 )
-from seriate.streaming.sessions import OPEN_ROWS
+from seriate.plans import ingest, session_streams
+from seriate.sources.tables import read_table
+from tests.support.compare import rows_of
+from tests.support.expectations import assert_right_result
 from tests.support.made_up import instant
 from tests.support.scenes import ORDER, SCHEMA, deliver, outline, seconds_of
 from tests.support.sessions import with_settings
 
 GAP, FLUSH, MARKER = GapRule(), FlushRule("is_end"), MarkerRule("is_end")
+ARRIVALS = "key string, t_ms bigint, arrival_ts timestamp"
+LOG = "announced_ts timestamp, watermark_ms bigint"
 
 # With a gap of 30 s and no delay: the rule, the batches, and the sessions of key `a` so far.
 SCENES = {
     "nothing closes without a later row": (GAP, "a:110 a:100", []),
+    "one later row closes a session": (GAP, "a:100 / z:9999", [[100]]),
+    "the watermark must reach the end": (GAP, "a:100 / z:129.999", []),
+    "and need not pass it": (GAP, "a:100 / z:130", [[100]]),
+    "a timeout is not early": (MARKER, "a:100* / z:129.999", []),
+    "a timeout is on time": (MARKER, "a:100* / z:130", [[100]]),
     "a pause of one gap splits": (GAP, "a:100 / a:130 z:9999", [[100], [130]]),
     "a shorter pause does not": (GAP, "a:100 / a:129.999 z:9999", [[100, 129.999]]),
     "a flush takes the whole buffer": (FLUSH, "a:100* a:200* / z:9999", [[100, 200]]),
@@ -47,7 +63,7 @@ SCENES = {
 
 
 def ordered_stream_sessions(folder: Folder, rule, batches: str):
-    job = OrderedStream(folder, CloseSessions.as_lists(ORDER, rule, ["t_ms"]), Trailing(0))
+    job = OrderedStream(folder, CloseSessions(ORDER, rule), Trailing(0))
     for _ in deliver(folder / "inbox", batches):
         job.catch_up((folder / "inbox").follow(SCHEMA))
     return job.journal.table("sessions")
@@ -55,8 +71,7 @@ def ordered_stream_sessions(folder: Folder, rule, batches: str):
 
 def live_sessions(folder: Folder, rule, batches: str):
     live = LiveSessions((folder / "inbox").follow(SCHEMA), folder, ORDER, rule, delay_ms=0)
-    # The second query learns of time from closed pages, so the last row needs one after it.
-    for _ in deliver(folder / "inbox", batches.replace("z:9999", "y:5000 z:9999")):
+    for _ in deliver(folder / "inbox", batches):
         live.catch_up()
     return live.sessions()
 
@@ -97,26 +112,60 @@ def test_rows_are_released_as_the_watermark_reaches_them(spark, tmp_path):
 
 
 def test_state_holds_only_what_is_still_open(spark, tmp_path):
-    folder = Folder(spark, tmp_path)
-    job = OrderedStream(folder, CloseSessions.as_lists(ORDER, MARKER, ["t_ms"]), Trailing(0))
+    folder, consumer = Folder(spark, tmp_path), CloseSessions(ORDER, MARKER)
+    job = OrderedStream(folder, consumer, Trailing(0))
     for _ in deliver(folder / "inbox", "a:0* b:1 c:29* / d:30"):
         job.catch_up((folder / "inbox").follow(SCHEMA))
     assert outline(job.journal.table("sessions")) == {"a": [[0]]}
-    assert sorted(row.key for row in job.journal.state(OPEN_ROWS).collect()) == ["b", "c", "d"]
-    assert len((folder / "state").names()) == 1
+    assert sorted(row.key for row in consumer.open_rows(job.journal).collect()) == ["b", "c", "d"]
 
 
-def test_announced_watermarks_without_broadcast_from_an_empty_batch_to_infinity(spark, tmp_path):
-    spark = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    claims = [(instant(20), 5), (instant(30), 2**63 - 1)]
-    log = spark.createDataFrame(claims, "announced_ts timestamp, watermark_ms bigint")
-    folder, schema = Folder(spark, tmp_path), "key string, t_ms bigint, arrival_ts timestamp"
-    job = OrderedStream(folder, NumberRows(ORDER), Announced(lambda: log))
-    for batch in [], [(5, 19), (5, 20), (6, 20), (None, 21)], [(7, 29), (8, 30)]:
-        rows = spark.createDataFrame([("a", t, instant(arrival)) for t, arrival in batch], schema)
+def state_files(folder: Path) -> dict[Path, int]:
+    return {file: pq.read_metadata(file).num_rows for file in folder.glob("state/**/*.parquet")}
+
+
+@pytest.mark.parametrize("consumer", [CloseSessions(ORDER, MARKER), NumberRows(ORDER)], ids=type)
+def test_a_one_row_batch_after_a_restart_rewrites_no_state(spark, tmp_path, consumer):
+    folder = Folder(spark, tmp_path)
+
+    def restart_with(rows) -> dict[Path, int]:
         rows.write.mode("append").parquet((folder / "inbox").path)
-        job.catch_up((folder / "inbox").follow(schema))
-    job.catch_up((folder / "inbox").follow(schema), input_ended=True)
+        OrderedStream(folder, consumer, Trailing(0)).catch_up((folder / "inbox").follow(SCHEMA))
+        return state_files(tmp_path)
+
+    unmarked = spark.range(20_002).selectExpr("string(id % 5000) key", "id t_ms", "false is_end")
+    before = restart_with(unmarked.where("t_ms < 20000"))
+    assert sum(before.values()) >= 5_000
+    for t_ms in 20_000, 20_001:
+        after = restart_with(unmarked.where(f"t_ms = {t_ms}"))
+        assert before.items() <= after.items() and sum(after.values()) - sum(before.values()) <= 2
+        before = after
+
+
+def announced_stream(folder: Folder, consumer, batches: list[tuple[list, list]]):
+    """Deliver rows (time, arrival) and claims (moment, watermark); yield after each batch."""
+    job = OrderedStream(folder, consumer, Announced((folder / "log").follow(LOG)))
+    for rows, claims in batches:
+        tables = {
+            "inbox": ([("a", t_ms, instant(arrival)) for t_ms, arrival in rows or []], ARRIVALS),
+            "log": ([(instant(moment), claim) for moment, claim in claims], LOG),
+        }
+        for name in ["log"] if rows is None else tables:
+            written = folder.spark.createDataFrame(*tables[name]).coalesce(1).write
+            written.mode("append").parquet((folder / name).path)
+        job.catch_up((folder / "inbox").follow(ARRIVALS))
+        yield job
+
+
+def test_announced_watermarks_without_broadcast_from_an_empty_batch_to_infinity(spark, tmp_path):
+    folder = Folder(with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), tmp_path)
+    batches = [
+        ([], []),
+        ([(5, 19), (5, 20), (6, 20), (None, 21)], [(20, 5)]),
+        ([(7, 29), (8, 30)], [(30, 2**63 - 1)]),
+    ]
+    *_, job = announced_stream(folder, NumberRows(ORDER), batches)
+    job.catch_up((folder / "inbox").follow(ARRIVALS), input_ended=True)
     times = {
         table: [row.t_ms for row in job.journal.table(table).orderBy("t_ms").collect()]
         for table in ("rows", "late", "quarantine")
@@ -124,8 +173,53 @@ def test_announced_watermarks_without_broadcast_from_an_empty_batch_to_infinity(
     assert times == {"rows": [5, 6, 7], "late": [5, 8], "quarantine": [None]}
 
 
-def test_a_folder_refuses_other_settings(spark, tmp_path):
+def test_an_announcement_alone_closes_a_session(spark, tmp_path):
+    batches = [([(1_000, 1_001)], [(5, 0)]), (None, [(40_000, 30_999)]), (None, [(50_000, 31_000)])]
+    jobs = announced_stream(Folder(spark, tmp_path), CloseSessions(ORDER, GAP), batches)
+    assert [job.journal.table("sessions").count() for job in jobs] == [0, 0, 1]
+
+
+@pytest.mark.parametrize(
+    "job, table, feed",
+    [
+        (session_streams.marker_sessions_stream, "messages", {"delay_ms": 600_000}),
+        (ingest.wire_sessions_stream, "wire_frames", {}),
+    ],
+)
+def test_a_job_follows_the_callers_folder_as_it_grows(spark, data_dirs, tmp_path, job, table, feed):
+    rows = read_table(spark, data_dirs["awkward"], table)
+    is_early = F.col("arrival_ts") < F.lit("2025-03-07T12:00:00Z").cast("timestamp")
+    feed, results = feed | {"source_dir": f"{tmp_path}/in"}, []
+    for part, ended in (rows.where(is_early), False), (rows.where(~is_early), True):
+        part.write.mode("append").parquet(feed["source_dir"])
+        so_far = job(spark, "no tables", f"{tmp_path}/out", input_ended=ended, **feed)
+        results.append(rows_of(so_far))
+    assert len(results[0]) < len(results[1])
+    assert_right_result(job, results[1], data_dirs["awkward"])
+
+
+@pytest.mark.parametrize(
+    "consumer, watermark",
+    [
+        (CloseSessions(ORDER, GapRule(gap_ms=5000)), Trailing(0)),
+        (CloseSessions(ORDER, GAP, Lists(order_by=["is_end"])), Trailing(0)),
+        (CloseSessions(ORDER, GAP, Pages(5)), Trailing(0)),
+        (CloseSessions(ORDER, GAP), Trailing(1)),
+    ],
+)
+def test_a_folder_refuses_other_settings(spark, tmp_path, consumer, watermark):
+    folder = Folder(spark, tmp_path)
+    with OrderedStream(folder, CloseSessions(ORDER, GAP), Trailing(0)).journal.step("batch=0"):
+        pass
+    with pytest.raises(ValueError, match="was written with .*gap_ms=30000"):
+        OrderedStream(folder, consumer, watermark)
+
+
+@pytest.mark.parametrize("name", ["_count", "_key", "_slice", "_gap", "_marker"])
+def test_a_working_name_in_a_stream_is_refused(spark, tmp_path, name):
     folder = Folder(spark, tmp_path)
-    ordered_stream_sessions(folder, GAP, "a:0")
-    with pytest.raises(ValueError, match="gap_ms=30000"):
-        ordered_stream_sessions(folder, GapRule(gap_ms=5000), "a:1")
+    stream = (folder / "inbox").follow(f"{SCHEMA}, {name} bigint")
+    with pytest.raises(ValueError, match="rename them in the input"):
+        OrderedStream(folder, NumberRows(ORDER), Trailing(0)).catch_up(stream)
+    with pytest.raises(ValueError, match="rename them in the input"):
+        LiveSessions(stream, folder, ORDER, GAP, delay_ms=0)

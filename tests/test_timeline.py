@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 import seriate
-from seriate import EventOrder, GapRule
-from seriate.operators.timeline import AFTER, BEFORE, CROWDED_ROWS_SETTING, OVERALL, Timeline
-from seriate.plans import backfills, devices, marker_audits
+from seriate import EventOrder, Folder, GapRule
+from seriate.operators.timeline import AFTER, BEFORE, CROWDED_ROWS_SETTING, KEY, OVERALL, Timeline
+from seriate.plans import backfills, devices, marker_audits, tuning, visits
+from seriate.plans.inputs import with_sender
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import CROWDED, with_settings
 
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def executed_plan(table: DataFrame) -> str:
     table.collect()
@@ -72,23 +79,54 @@ def test_a_third_of_all_rows_is_spread_over_slices(spark, hot_time, hot_id):
 
 
 def test_labelling_leaves_a_crowded_slice_for_adaptive_execution_to_split(spark):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    rows = with_settings(spark, small_partitions).range(0, 90_000, numPartitions=8)
+    rows = with_settings(spark, SMALL_PARTITIONS).range(0, 90_000, numPartitions=8)
     rows = rows.selectExpr("id", "if(id % 10 = 0, id, 0) AS key", "id % 2 AS t_ms")
     labelled = seriate.label_sessions(rows, EventOrder("key"), GapRule())
     assert "skew=true" in executed_plan(labelled.groupBy("n_events").agg(F.sum("id")))
 
 
-@pytest.mark.parametrize("job", [backfills.reorder, backfills.marker_sessions_indexed])
-def test_rows_are_shuffled_and_sorted_once_and_stay_in_the_jvm(spark, data_dirs, job):
+def test_the_join_with_senders_leaves_a_busy_key_to_be_split(spark, data_dirs):
+    rows = with_settings(spark, SMALL_PARTITIONS).range(0, 90_000, numPartitions=8)
+    rows = rows.selectExpr("id", "if(id % 10 = 0, string(id), 'relay-main') AS msg_key")
+    joined = with_sender(rows, data_dirs["sf0.001"], "firmware")
+    assert "skew=true" in executed_plan(joined.groupBy("firmware").agg(F.sum("id")))
+
+
+def test_at_a_tiny_gap_a_key_is_only_ordered_by_wide_slices(spark, monkeypatch):
+    widest = []
+    summarize = Timeline.summarize
+
+    def recording(timeline: Timeline, **aggregates) -> DataFrame:
+        summaries = summarize(timeline, **aggregates)
+        widest.append(summaries.groupBy(KEY).count().agg(F.max("count")).first()[0])
+        return summaries
+
+    monkeypatch.setattr(Timeline, "summarize", recording)
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id AS t_ms")
+    sessions = seriate.summarize_sessions(rows, EventOrder("key"), GapRule(gap_ms=1))
+    assert sessions.where("key = -1 AND session_no * 3 = first_ms").count() == 30_000
+    assert widest == [30_000, 3, 3, 3]
+
+
+@pytest.mark.parametrize(
+    "job, scans, shuffles",
+    [
+        (backfills.gap_sessions, 1, 4),
+        (backfills.marker_sessions, 1, 4),
+        (visits.user_visits, 1, 4),
+        (backfills.reorder, 2, 4),
+        (backfills.marker_sessions_indexed, 2, 4),
+        (devices.state_history, 1, 3),
+        (marker_audits.missing_counters, 2, 6),
+        (tuning.gap_sweep, 1, 4),
+    ],
+)
+def test_whole_plans_scan_and_shuffle_little(spark, data_dirs, monkeypatch, job, scans, shuffles):
+    monkeypatch.setattr(Folder, "store", lambda _, rows: rows)
     plan = executed_plan(job(spark, data_dirs["sf0.001"]))
-    row_side = "\n".join(line for line in plan.splitlines() if line.lstrip().startswith(":"))
-    assert (row_side.count("Exchange "), row_side.count("Sort [")) == (1, 1)
+    assert (plan.count("FileScan"), plan.count("- Exchange ")) == (scans, shuffles)
     assert not re.search("Python|Arrow|Pandas|Broadcast|Cartesian|SinglePartition", plan)
-    assert "PushedFilters: [IsNotNull(element_ts)]" in plan
+    assert "PushedFilters: [IsNotNull(" in plan
 
 
 @pytest.mark.parametrize("job", [devices.state_history, marker_audits.marker_anomalies])
