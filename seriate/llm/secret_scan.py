@@ -80,7 +80,9 @@ class SecretScanner:
 
         def with_gaps(values: Column, gaps: Column) -> Column:
             def score(value: Column, i: Column) -> Column:
-                return self.forest.votes(_features(value, gaps[i], gaps[i + 1], place))
+                # A long variable name is a candidate itself, and the context of the next one.
+                before = F.concat_ws("", F.get(values, i - 1), gaps[i])
+                return self.forest.votes(_features(value, before, gaps[i + 1], place))
 
             return let(F.transform(values, score), partial(self._verdict, values, gaps))
 

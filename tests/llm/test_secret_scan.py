@@ -28,6 +28,8 @@ SECRETS = [
     ("😀 key {} was leaked", "AKIA" + made_up(string.ascii_uppercase, 16)),
     ("{}", "ghp_" + made_up(BASE62, 36)),
     ("export SERVICE_API_KEY={}\n", made_up(BASE62, 32)),
+    ("STORAGE_SECRET_ACCESS_KEY={}", made_up(BASE62, 40, seed=2)),
+    ("continuous_integration_token: {}", made_up(HEX, 40, seed=3)),
     ("postgres://admin:{}@db.example.com/shop", made_up(BASE62, 14, seed=1)),
     ("{}\nend", f"-----BEGIN PRIVATE KEY-----\n{made_up(BASE62, 300)}\n-----END PRIVATE KEY-----"),
 ]
@@ -55,7 +57,7 @@ def test_secrets_are_redacted_and_look_alikes_stay(spark, scanner):
     assert [row["text"] for row in scanned] == redacted + HARMLESS
     assert all(row["findings"] for row in scanned)
     for (frame, value), row in zip(SECRETS, scanned):
-        [finding] = row["findings"]
+        [finding] = (finding for finding in row["findings"] if finding["is_secret"])
         assert (finding["start"], finding["length"]) == (frame.index("{}"), len(value))
 
 
