@@ -82,10 +82,12 @@ def read_tree(page: str) -> list[Node]:
             builder.end_block()
         elif found["closes"]:
             builder.close(tag)
-        elif tag not in _END_OF:
-            builder.open(tag, found["attributes"])
-        elif not found["attributes"].endswith("/"):
+        elif found["attributes"].endswith("/") and tag not in _INLINE:
+            builder.end_block()
+        elif tag in _END_OF:
             at = _END_OF[tag].search(page, at).end()
+        else:
+            builder.open(tag, found["attributes"])
     builder.add_text(page[at:])
     return builder.finish()
 
