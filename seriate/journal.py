@@ -152,8 +152,9 @@ class Step(_Contents):
             raise ValueError(f"{name} in {self.folder.path} has other columns than {schema.names}")
 
     def _new_folder(self, purpose: str) -> OwnFolder:
-        self.made.append(OwnFolder(self.folder / "state", purpose))
-        return self.made[-1]
+        folder = OwnFolder(self.folder / "state", purpose)
+        self.made.append(folder)
+        return folder
 
 
 class Journal(_Contents):

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriate.concurrency import together
 from seriate.functions.lists import is_sorted
 from seriate.operators.timeline import BEFORE, Timeline
 
@@ -92,10 +93,13 @@ def misnumbered_rows(numbered: DataFrame, group: Sequence[str], sorted_by: str)
 
 def require_none(**offenders: DataFrame) -> None:
     """Raise an `AuditError`, with a count and an example per check, if any check finds a row."""
-    failures = []
-    for check, rows in offenders.items():
-        if n_rows := rows.count():
-            failures.append(f"{n_rows} {check}, such as {rows.first()}")
+    spark = next(iter(offenders.values())).sparkSession
+    counts = together(spark, *(rows.count for rows in offenders.values()))
+    failures = [
+        f"{n_rows} {check}, such as {rows.first()}"
+        for (check, rows), n_rows in zip(offenders.items(), counts)
+        if n_rows
+    ]
     if failures:
         raise AuditError("; ".join(failures))
 

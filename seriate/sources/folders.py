@@ -25,9 +25,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent: Folder | None = None
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._parent = self
+        return child
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the Parquet table in this folder.
@@ -104,6 +107,8 @@ class Folder:
 
     @cached_property
     def _files(self):
+        if self._parent:
+            return self._parent._files
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._location.getFileSystem(settings)
 
@@ -114,6 +119,7 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, purpose: str):
         self.name = f"{purpose}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        self._parent = parent
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Nobody else knows this folder, so it is filled directly, and removed if that fails."""

@@ -50,6 +50,9 @@ class KeyValues:
         """Store these keys' new rows, and return them as written."""
         return self._parts.add(rows, still_needed=_newest)
 
+    def clear(self) -> None:
+        self._parts.clear()
+
 
 class OpenBuffers:
     """Each key's rows that wait for their session to end, and a summary that stands in for them.
@@ -63,7 +66,12 @@ class OpenBuffers:
 
     def rows(self) -> DataFrame:
         """All rows that still wait."""
-        return self._waiting(self._held.rows()).drop(_STEP)
+        held = self._held.rows()
+        return (held if self._held.is_empty else self._waiting(held)).drop(_STEP)
+
+    def along_with(self, rows: DataFrame) -> DataFrame:
+        """New rows together with all that still wait."""
+        return rows if self._held.is_empty else rows.unionByName(self.rows())
 
     def affected(self, rows: DataFrame, watermark_ms: int) -> DataFrame | None:
         """The summaries of the keys that have new rows, or whose `DUE` the watermark now passes."""
@@ -86,6 +94,12 @@ class OpenBuffers:
         """Add this step's rows to the buffers that `update` has left open."""
         self._held.add(rows, still_needed=self._waiting)
 
+    def clear(self, like: DataFrame) -> None:
+        """End all buffers at once; `like` has the columns of their rows."""
+        self._summaries.clear()
+        self._held.clear()
+        self.hold(like.limit(0))
+
     def _waiting(self, held: DataFrame) -> DataFrame:
         return self._belonging(held, self._summaries.all().select(KEY, SINCE))
 
@@ -125,6 +139,9 @@ class _Parts:
             self._drop(*merged)
         return written.drop(_STEP)
 
+    def clear(self) -> None:
+        self._drop(*self._parts)
+
     def _worth_merging(self) -> list[str]:
         """As many of the smallest parts as can be joined with each at least doubling."""
         names = sorted(self._parts, key=lambda name: self._parts[name]["rows"])

@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriate.concurrency import together
 from seriate.forms import Form, Lists
 from seriate.journal import Journal, Step
 from seriate.operators.sessions import EXTENT, continue_sessions, summarize_sessions
 from seriate.operators.timeline import KEY
 from seriate.order import TIME, EventOrder
-from seriate.rules import FlushRule, SessionRule
+from seriate.rules import FlushRule, GapRule, SessionRule
 from seriate.streaming.carried import DUE, ENDED_SINCE, SINCE, OpenBuffers
 from seriate.streaming.runner import Consumer
-from seriate.streaming.watermarks import WATERMARK
+from seriate.streaming.watermarks import END_OF_TIME, WATERMARK
 
 SESSIONS = "sessions"
 DISCARDED = "discarded"
@@ -55,30 +57,44 @@ class CloseSessions(Consumer):
         return OpenBuffers(contents, self.order.keys).rows()
 
     def consume(self, step: Step, rows: DataFrame, watermark_ms: int) -> None:
-        rows, order = rows.drop(WATERMARK), replace(self.order, time=TIME)
-        buffers = OpenBuffers(step, order.keys)
+        rows, buffers = rows.drop(WATERMARK), OpenBuffers(step, self.order.keys)
+        divide = partial(self._divide, rows, buffers, step.number, watermark_ms)
+        if watermark_ms < END_OF_TIME:
+            staying, ended = divide()
+            write_ended = partial(self._write, step, ended)
+            together(step.folder.spark, write_ended, lambda: buffers.hold(staying))
+        elif isinstance(self.rule, GapRule) or self.rule.idle_ms is not None:
+            self._write(step, buffers.along_with(rows))
+            buffers.clear(like=rows)
+        else:
+            # All that can close does, so writing it needn't wait for the summaries.
+            write_all = partial(self._write, step, buffers.along_with(rows))
+            together(step.folder.spark, write_all, lambda: buffers.hold(divide()[0]))
+
+    def _divide(
+        self, rows: DataFrame, buffers: OpenBuffers, step_no: int, watermark_ms: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Update the summaries. Returns the new rows that stay, and all rows of ended sessions."""
         sessions = continue_sessions(
             rows,
-            order,
+            replace(self.order, time=TIME),
             self.rule,
             buffers.affected(rows, watermark_ms),
-            **{SINCE: (F.min, F.lit(step.number)), "_own_gap": (F.max, self.rule.gap())},
+            **{SINCE: (F.min, F.lit(step_no)), "_own_gap": (F.max, self.rule.gap())},
         )
         summaries, released = buffers.update(self._per_key(sessions, watermark_ms))
-
         starts = summaries.select(KEY, F.col("first_ms").alias("_first"))
-        stays_open = (F.struct(*order.keys) == F.col(KEY)) & (F.col(TIME) >= F.col("_first"))
-        buffers.hold(rows.join(starts, stays_open, "left_semi"))
-        ended = rows.join(starts, stays_open, "left_anti")
-        if released is not None:
-            ended = ended.unionByName(released)
+        stays_open = (F.struct(*self.order.keys) == F.col(KEY)) & (F.col(TIME) >= F.col("_first"))
+        staying, ended = (rows.join(starts, stays_open, how) for how in ("left_semi", "left_anti"))
+        return staying, ended if released is None else ended.unionByName(released)
 
+    def _write(self, step: Step, ended: DataFrame) -> None:
         as_given = ended if self.order.time == TIME else ended.drop(TIME)
         closed = self.form.of(as_given, self.order, self.rule)
         step.append(SESSIONS, closed.selectExpr(*self.columns))
         if self.rule.idle_ms is not None:
-            given_up = summarize_sessions(ended, order, self.rule).where("n_markers = 0")
-            step.append(DISCARDED, given_up.select(*order.keys, *EXTENT))
+            given_up = summarize_sessions(as_given, self.order, self.rule).where("n_markers = 0")
+            step.append(DISCARDED, given_up.select(*self.order.keys, *EXTENT))
 
     def _per_key(self, sessions: DataFrame, watermark_ms: int) -> DataFrame:
         """Each key's session that stays open; only the last one can."""

@@ -9,6 +9,13 @@ from seriate.operators.timeline import CROWDED_ROWS_SETTING
 # Makes a few rows behave like very many: slices are split, and so are their Arrow batches.
 CROWDED = {CROWDED_ROWS_SETTING: "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
+# Makes a few thousand rows on one key count as a skewed join.
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # Thousands of tiny jobs spend their time compiling code and starting `chmod`, not computing.
 _QUICK_START = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "

@@ -22,8 +22,11 @@ from seriate import (
     Pages,
     Trailing,
 )
+from seriate.journal import Journal
+from seriate.operators.timeline import KEY
 from seriate.plans import ingest, session_streams
 from seriate.sources.tables import read_table
+from seriate.streaming.carried import KeyValues
 from tests.support.compare import rows_of
 from tests.support.expectations import assert_right_result
 from tests.support.made_up import instant
@@ -142,6 +145,16 @@ def test_a_one_row_batch_after_a_restart_rewrites_no_state(spark, tmp_path, cons
         before = after
 
 
+def test_small_parts_are_merged_and_a_large_one_is_left_alone(spark, tmp_path):
+    journal = Journal(Folder(spark, tmp_path))
+    for number, n_keys in enumerate([1_000, *[2] * 8]):
+        with journal.step(f"step={number}") as step:
+            values = spark.range(n_keys).select(F.struct("id").alias(KEY), F.lit(number).alias("n"))
+            KeyValues(step, "values").put(values.coalesce(1))
+    assert sorted(state_files(tmp_path).values()) == [2, 1_000]
+    assert dict(KeyValues(journal, "values").all().groupBy("n").count().collect()) == {0: 998, 8: 2}
+
+
 def announced_stream(folder: Folder, consumer, batches: list[tuple[list, list]]):
     """Deliver rows (time, arrival) and claims (moment, watermark); yield after each batch."""
     job = OrderedStream(folder, consumer, Announced((folder / "log").follow(LOG)))

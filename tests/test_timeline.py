@@ -14,13 +14,7 @@ from seriate.operators.timeline import AFTER, BEFORE, CROWDED_ROWS_SETTING, KEY,
 from seriate.plans import backfills, devices, marker_audits, tuning, visits
 from seriate.plans.inputs import with_sender
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.sessions import CROWDED, with_settings
-
-SMALL_PARTITIONS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support.sessions import CROWDED, SMALL_PARTITIONS, with_settings
 
 
 def executed_plan(table: DataFrame) -> str:
