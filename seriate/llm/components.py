@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriate.sources.folders import scratch_folder
+from seriate.sources.folders import materialize, scratch_folder, scratch_scope
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -28,21 +28,26 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     folder = scratch_folder(links.sparkSession)
     links = folder.store(links.select("node", "root").distinct())
     while True:
-        least = links.groupBy("node").agg(F.min("root").alias("least"))
-        is_extra = F.col("root") != F.col("least")
-        hooked = links.join(least, "node").select(
-            F.when(is_extra, F.col("root")).otherwise(F.col("node")).alias("node"),
-            F.col("least").alias("root"),
-            is_extra.alias("moved"),
-        )
-        lifted = (
-            hooked.join(least.toDF("root", "above"), "root", "left")
-            .groupBy("node", F.coalesce("above", "root").alias("root"))
-            .agg(F.bool_or(F.col("moved") | F.col("above").isNotNull()).alias("moved"))
-        )
         earlier, folder = folder, scratch_folder(links.sparkSession)
-        stored = folder.store(lifted)
+        with scratch_scope():
+            stored = folder.store(_contracted(links))
         earlier.remove()
         links = stored.drop("moved")
         if not stored.where("moved").count():
             return links
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    # Adaptive execution splits the join on a huge group's root only if no aggregate feeds it.
+    least = materialize(links.groupBy("node").agg(F.min("root").alias("least")))
+    is_extra = F.col("root") != F.col("least")
+    hooked = links.join(least, "node").select(
+        F.when(is_extra, F.col("root")).otherwise(F.col("node")).alias("node"),
+        F.col("least").alias("root"),
+        is_extra.alias("moved"),
+    )
+    return (
+        hooked.join(least.toDF("root", "above"), "root", "left")
+        .groupBy("node", F.coalesce("above", "root").alias("root"))
+        .agg(F.bool_or(F.col("moved") | F.col("above").isNotNull()).alias("moved"))
+    )
