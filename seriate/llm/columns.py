@@ -32,9 +32,9 @@ def text_digest() -> Column:
 
 def identified(docs: DataFrame) -> DataFrame:
     """Each `row` as one struct, out of the way of any other name, next to its `identity`."""
-    return docs.select(
-        F.struct("*").alias("row"), F.struct(doc_id(), text_digest()).alias("identity")
-    )
+    # With the nullable fields of a stored identity, a join needs no cast and keeps a partitioning.
+    identity = F.struct(doc_id(), text_digest()).cast("struct<doc_id: long, digest: long>")
+    return docs.select(F.struct("*").alias("row"), identity.alias("identity"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

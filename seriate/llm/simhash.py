@@ -63,7 +63,7 @@ def drop_near_duplicates(
         identified(docs)
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(leaders.select("identity").distinct(), "identity", "left_semi")
+        .join(leaders.select("identity").distinct(), "identity")
         .select("row.*")
     )
 

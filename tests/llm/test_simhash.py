@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from seriate.llm import drop_near_duplicates, jobs, near_duplicate_groups
-from seriate.llm.components import smallest_connected
+from seriate.llm.components import _contracted, smallest_connected
 from seriate.llm.gray_index import GrayIndex, gray_rank
 from seriate.llm.simhash import link_fingerprints
+from seriate.llm.tables import read_corpus_table
 from tests.llm import plain
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_DOCUMENTS, documents, executed_plan, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.sessions import with_settings
+from tests.support.sessions import SMALL_PARTITIONS, with_settings
 
 
 def clustered(seed: int, count: int) -> np.ndarray:
@@ -66,6 +67,13 @@ def test_a_long_scrambled_chain_is_one_component(spark):
     assert sorted(roots.collect()) == [(node, 0) for node in range(1, 300)]
 
 
+def test_the_links_to_one_root_are_spread_over_tasks(spark):
+    nodes = with_settings(spark, SMALL_PARTITIONS).range(1, 300_000, numPartitions=8)
+    contracted = _contracted(nodes.selectExpr("id AS node", "if(id % 10 = 0, id - 1, 0) AS root"))
+    assert not any(contracted.toArrow()["root"].to_pylist())
+    assert "skew=true" in executed_plan(contracted)
+
+
 def test_odd_documents_and_a_large_group_of_copies(spark):
     edited = [(100 + i, f"{prose(9, 400)} {i % 20}") for i in range(60)]
     rows = [*ODD_DOCUMENTS, *edited, (None, edited[0][1])]
@@ -86,5 +94,11 @@ def test_job_on_the_sample(spark, sample_dir, sample):
     assert_same_rows(jobs.near_duplicates(spark, sample_dir), expected)
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample_dir):
+    spark = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(drop_near_duplicates(read_corpus_table(spark, sample_dir, "documents")))
+    assert plan[: plan.index("FileScan parquet [doc_id")].count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert not rows_of(near_duplicate_groups(documents(spark, [])))
