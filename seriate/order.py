@@ -14,11 +14,11 @@ TIME = "t_ms"
 """The column in which operators keep event time, floored to epoch milliseconds."""
 
 WORKING_COLUMNS = """
-    _amount _armed _arrival _batch _bucket _change _claim _count _draw _due_ms _earlier _end
-    _ended_since _first _first_buffer _gap _inside _instant _is_end _is_input _is_late _key _last
-    _latch _level _marker _markers _member _members _n_before _n_flushes _new _next _next_end _opens
-    _opens_burst _own_gap _owner _pause _reach _role _row _rows _rows_before _since _slice _span
-    _splits _stale_marker _stale_markers_before _start _starts_stale _step _wanted
+    _amount _arrival _batch _bucket _change _claim _count _draw _due_ms _earlier _end _ended_since
+    _first _first_buffer _gap _inside _instant _is_end _is_input _is_late _key _last _latch _marker
+    _markers _member _members _n_before _n_flushes _new _next _next_end _opens _opens_burst _own_gap
+    _owner _pause _reach _role _row _rows _rows_before _since _slice _span _splits _stale_marker
+    _stale_markers_before _start _starts_stale _step _wanted
 """.split()
 """Names that operators use on the way. An input that has one is refused, as it could be lost."""
 

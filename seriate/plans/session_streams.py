@@ -89,8 +89,10 @@ def flush_on_marker_stream(
     flushed, held = journal.table(SESSIONS), consumer.open_rows(journal)
     if inflow.ends:
         at_end_only = inflow.watermark == HELD_UNTIL_END
+        # A key is flushed at most once in a batch, and each batch has a folder of its own.
+        flushes = flushed.withColumn("batch", F.regexp_extract("_metadata.file_path", "^.*/", 0))
         audit.require_none(
-            misnumbered_rows=audit.misnumbered_rows(flushed, ["msg_key", "last_ms"], TIME),
+            misnumbered_rows=audit.misnumbered_rows(flushes, ["msg_key", "batch"], TIME),
             lost_or_extra_rows=_lost_or_extra(inflow, journal, flushed, held),
             wrongly_flushed_keys=(
                 _wrongly_flushed(flushed, held) if at_end_only else held.where(END_MARKER)

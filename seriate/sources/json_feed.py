@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriate.order import forbid_columns
 from seriate.sources.feeds import BAD_FIELD, MALFORMED, MESSAGE_DEFAULTS, with_message
 
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
@@ -43,6 +44,8 @@ def decode_json(rows: DataFrame, line: str = "line") -> DataFrame:
         ),
         "_is_last_msg_value": _member("is_last_msg", "boolean"),
     }
+    working = ["_object", "_essence", *members, *types, *values]
+    forbid_columns(rows, working)
     parsed = rows.withColumn("_object", _only_object(F.col(line)))
     is_doubtful = F.col("_object").isNull() & F.col(line).rlike(r"\}\s*\z")
     essence = F.arrow_udf(_essences, "line string, msg_key string")
@@ -54,7 +57,6 @@ def decode_json(rows: DataFrame, line: str = "line") -> DataFrame:
     fault = F.when(F.col("_object").isNull(), MALFORMED)
     for name, value in fields.items():
         fault = fault.when((F.col(f"_{name}_type") != "VOID") & value.isNull(), BAD_FIELD)
-    working = ["_object", "_essence", *members, *types, *values]
     return with_message(parsed, fault, fields).drop(*working)
 
 

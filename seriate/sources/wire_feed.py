@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriate.order import forbid_columns
 from seriate.sources.feeds import MALFORMED, with_message
 
 # Field numbers of the message: string, int32, int64 and optional bool.
@@ -36,6 +37,7 @@ def decode_wire(rows: DataFrame, body: str = "body") -> DataFrame:
     unexpected wire type are skipped. A frame is malformed if it is null, breaks the wire format or
     holds a key that isn't UTF-8.
     """
+    forbid_columns(rows, ["_scan", "_keys"])
     scan = F.col("_scan")
     keys = F.transform(scan["keys"], lambda key: F.substring(body, key.start + 1, key.length))
     scanned = rows.withColumn("_scan", F.arrow_udf(_scan_frames, _SCAN_SCHEMA)(body))

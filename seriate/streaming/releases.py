@@ -45,6 +45,12 @@ class LoggedReleases(OrderedStream):
         none = self.journal.folder.spark.createDataFrame([], _SCHEMA)
         return self.journal.table(RELEASES, like=none)
 
+    def catch_up(self, stream: DataFrame, input_ended: bool = False) -> None:
+        """Log all announcements that have come. What only the end releases is not logged."""
+        super().catch_up(stream)
+        if input_ended:
+            super().catch_up(stream, input_ended)
+
     def _advance(self, step: Step, batch: DataFrame) -> None:
         arrived = self._admit(step, batch).where(F.col(TIME).isNotNull())
         self._release(step, like=batch.drop(CLAIM))

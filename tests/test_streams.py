@@ -29,7 +29,7 @@ from seriate.sources.tables import read_table
 from seriate.streaming.carried import KeyValues
 from tests.support.compare import rows_of
 from tests.support.expectations import assert_right_result
-from tests.support.made_up import instant
+from tests.support.made_up import instant, write_tables
 from tests.support.scenes import ORDER, SCHEMA, deliver, outline, seconds_of
 from tests.support.sessions import with_settings
 
@@ -211,6 +211,18 @@ def test_a_job_follows_the_callers_folder_as_it_grows(spark, data_dirs, tmp_path
     assert_right_result(job, results[1], data_dirs["awkward"])
 
 
+def test_a_marker_that_is_sent_again_is_flushed_again(spark, tmp_path):
+    batches = [[("a", 0, True), ("z", 99_000, False)], [("a", 0, True)]]
+    messages = [
+        {"msg_key": key, "element_ts": instant(ms), "is_last_msg": ends, "arrival_ts": instant(at)}
+        for at, batch in enumerate(batches)
+        for key, ms, ends in batch
+    ]
+    tables = write_tables(tmp_path, messages=messages)
+    flushed = session_streams.flush_on_marker_stream(spark, tables, delay_ms=0, deliveries=2)
+    assert flushed.select("msg_key", "seq", "n_events").collect() == [("a", 0, 1)] * 2
+
+
 @pytest.mark.parametrize(
     "consumer, watermark",
     [
