@@ -10,10 +10,14 @@ from seriate.functions.lists import is_orderable
 
 def checksum(rows: DataFrame) -> Column:
     """An aggregate that describes the rows in words, whatever their order and partitioning."""
+    row_hash = F.hash(*hashable_values(rows))
+    return F.format_string("%d rows with checksum %d", F.count("*"), F.zeroifnull(F.sum(row_hash)))
+
+
+def hashable_values(rows: DataFrame) -> list[Column]:
+    """What to hash of a row. Spark's hashes skip nulls, so their places are included."""
     values = (
         rows[field.name] if is_orderable(field.dataType) else rows[field.name].cast("string")
         for field in rows.schema
     )
-    # Spark's hash skips nulls, so their places are hashed as well.
-    row_hash = F.hash(*(part for value in values for part in (value, value.isNull())))
-    return F.format_string("%d rows with checksum %d", F.count("*"), F.zeroifnull(F.sum(row_hash)))
+    return [part for value in values for part in (value, value.isNull())]

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriate.concurrency import together
+from seriate.functions.checksums import hashable_values
 from seriate.functions.lists import is_sorted
 from seriate.operators.timeline import BEFORE, Timeline
 
 _POSITIONS_PER_SLICE = 100_000
+_HASH_BUCKETS = 1024
 
 
 class AuditError(Exception):
@@ -31,14 +33,7 @@ def count_copies(rows: DataFrame, members: DataFrame) -> DataFrame:
     A record is made of the columns of `members`. One grouping counts both sides, so nulls match
     each other and copies are summed up before the shuffle.
     """
-    record = members.columns
-    both = rows.select(*record, F.lit(True).alias("_is_input")).union(
-        members.select(*record, F.lit(False))
-    )
-    return both.groupBy(*record).agg(
-        F.count_if("_is_input").alias("n_input"),
-        F.count_if(~F.col("_is_input")).alias("n_output"),
-    )
+    return _count_sides(_both_sides(rows, members), members.columns)
 
 
 def reconcile(
@@ -77,9 +72,26 @@ def unsorted_lists(lists: DataFrame, sorted_by: str, events: str = "events") ->
 
 
 def unequal_records(rows: DataFrame, *outputs: DataFrame) -> DataFrame:
-    """The records of which `outputs` together hold more or fewer copies than `rows`."""
+    """The records of which `outputs` together hold more or fewer copies than `rows`.
+
+    Both sides are first summed up in a fixed number of buckets, by count and by 64-bit hash. Only
+    the records of buckets that differ are compared one by one, so equal tables aren't shuffled.
+    """
     found = reduce(DataFrame.union, (output.select(*rows.columns) for output in outputs))
-    return count_copies(rows, found).where(F.col("n_input") != F.col("n_output"))
+    both = _both_sides(rows, found)
+    values = hashable_values(both.drop("_is_input"))
+    hashed = both.withColumns(
+        {"_bucket": F.pmod(F.hash(*values), _HASH_BUCKETS), "_hash": F.xxhash64(*values)}
+    )
+    sign = F.when(F.col("_is_input"), 1).otherwise(-1)
+    terms = F.lit(1), F.shiftright("_hash", 32), F.shiftright(F.shiftleft("_hash", 32), 32)
+    # A sum that overflows is null, and so counts as a difference.
+    balances = F.array(*(F.try_sum(sign * term) for term in terms))
+    buckets = hashed.groupBy("_bucket").agg(F.array_remove(balances, 0).alias("_unsettled"))
+    differing = buckets.where(F.size("_unsettled") > 0).select("_bucket")
+    return _count_sides(
+        hashed.join(F.broadcast(differing), "_bucket", "left_semi"), rows.columns
+    ).where(F.col("n_input") != F.col("n_output"))
 
 
 def misnumbered_rows(numbered: DataFrame, group: Sequence[str], sorted_by: str) -> DataFrame:
@@ -107,3 +119,15 @@ def require_none(**offenders: DataFrame) -> None:
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _both_sides(rows: DataFrame, members: DataFrame) -> DataFrame:
+    inputs = rows.select(*members.columns, F.lit(True).alias("_is_input"))
+    return inputs.union(members.select("*", F.lit(False)))
+
+
+def _count_sides(both: DataFrame, record: Sequence[str]) -> DataFrame:
+    return both.groupBy(*record).agg(
+        F.count_if("_is_input").alias("n_input"),
+        F.count_if(~F.col("_is_input")).alias("n_output"),
+    )

@@ -46,6 +46,31 @@ def test_reconcile_counts_copies(spark):
     ]
 
 
+def test_unequal_records_are_found_among_many_equal_ones(spark):
+    def table(*odd_rows):
+        common = spark.range(20_000).selectExpr("id AS a", "id % 7 AS b")
+        return common.union(spark.createDataFrame(odd_rows, "a long, b long"))
+
+    sent = table((-1, 0), (-1, 0), (-2, None), (-3, 1), (None, None))
+    written = table((None, -2), (-3, 2), (None, None), (5, 5))
+    assert {tuple(row) for row in audit.unequal_records(sent, written).collect()} == {
+        (-1, 0, 2, 0),
+        (-2, None, 1, 0),
+        (None, -2, 0, 1),
+        (-3, 1, 1, 0),
+        (-3, 2, 0, 1),
+        (5, 5, 1, 2),
+    }
+
+
+def test_equal_tables_are_not_compared_record_by_record(spark):
+    sent = spark.range(20_000).selectExpr("id % 900 AS a", "nullif(id % 7, 0) AS b")
+    unequal = audit.unequal_records(sent, sent.where("a < 5"), sent.where("a >= 5"))
+    assert not unequal.collect()
+    plan = unequal._jdf.queryExecution().executedPlan().toString()
+    assert "EmptyRelation" in plan and "Exchange" not in plan.split("EmptyRelation")[0]
+
+
 def test_misnumbered_rows(spark):
     groups = {
         "right": [(0, 5), (1, 5), (2, 6)],
