@@ -50,6 +50,16 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def count_up_to(ordered: Column, value: Column, max_size: int) -> Column:
+    """How many elements of a sorted array don't exceed `value`, by binary search. Null gives 0."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    halvings = [1 << bit for bit in reversed(range(max_size.bit_length()))]
+    return F.aggregate(constant(halvings, "array<int>"), F.lit(0), advance)
+
+
 def require_positive(**parameters: float) -> None:
     """Refuse the first of the named parameters that is zero or negative."""
     for name, value in parameters.items():

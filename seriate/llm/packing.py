@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriate.llm.batches import binary_array, bounds_of, by_bytes, flat_bytes, owners, ranges
-from seriate.llm.columns import constant, doc_id, doc_text, require_positive
+from seriate.llm.columns import constant, count_up_to, doc_id, doc_text, require_positive
 from seriate.llm.tokens import ID_TYPE, PieceEncoder
 
 _PIECE_SCHEMA = """
@@ -31,6 +31,9 @@ _MAX_RUNS = 1 << 16
 _SAMPLES_PER_RUN = 8
 _RUN_SHIFT = 32
 
+# So much of a text marks the start of a run among documents that share an id.
+_MARK_CHARS = 64
+
 
 @dataclass(frozen=True)
 class CutPenalties:
@@ -65,7 +68,8 @@ def pack_documents(
     unsigned 32-bit). Sorting by `sequence_id` and `offset` gives back the whole stream. Sequence
     ids rise but leave gaps, and don't depend on how the input is partitioned.
 
-    The text is shuffled once, into runs of about `run_docs` neighbouring documents. The cuts are
+    The text is shuffled once, into runs of about `run_docs` neighbouring documents. Where more
+    than that share an id or have none, they are divided by how their texts begin. The cuts are
     optimal within each `stretch_bytes` of a run; each stretch ends in one underfilled window.
 
     A null or empty text is `end_id` alone. Null ids come first, equal ids go by text, and a
@@ -139,19 +143,26 @@ def choose_cuts(offers: Iterable[tuple[int, int]], window: int) -> list[int]:
 
 
 def _run_number(texts: DataFrame, run_docs: int) -> Column:
-    """A number that rises with the id. Runs begin at ids that are picked by their hash."""
+    """A number that rises with the id, and within a crowded id with the text."""
     run_docs = max(run_docs, texts.count() // _MAX_RUNS)
+    by_id = _starts_passed(texts.select("doc_id").dropna(), F.col("doc_id"), run_docs)
+    # Each crowded id fills a run, so there are at most twice `_MAX_RUNS` to broadcast.
+    crowded = texts.groupBy(F.col("doc_id").alias("id")).count().where(F.col("count") > run_docs)
+    if crowded.isEmpty():
+        return by_id
+    sharing = texts.join(F.broadcast(crowded), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    mark = F.struct("doc_id", F.substring("text", 1, _MARK_CHARS).alias("text"))
+    return by_id + _starts_passed(sharing, mark, run_docs)
+
+
+def _starts_passed(rows: DataFrame, mark: Column, run_docs: int) -> Column:
+    """How many runs start at or before a row's `mark`. They start at `rows` picked by hash."""
     samples = min(_SAMPLES_PER_RUN, run_docs)
-    picked = texts.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), run_docs // samples) == 0)
-    first_ids = np.sort(picked.dropna().distinct().toArrow()["doc_id"])[samples::samples].tolist()
-    table = constant(first_ids, "array<long>")
-    halvings = [1 << bit for bit in reversed(range(len(first_ids).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        is_passed = F.get(table, passed + step - 1) <= F.col("doc_id")
-        return F.when(is_passed, passed + step).otherwise(passed)
-
-    return F.aggregate(constant(halvings, "array<int>"), F.lit(0), advance)
+    is_picked = F.pmod(F.xxhash64(*rows.columns), run_docs // samples) == 0
+    picked = rows.where(is_picked).agg(F.sort_array(F.collect_set(mark)).alias("marks"))
+    starts = picked.toArrow()["marks"][0].as_py()[samples::samples]
+    table = constant(starts, picked.schema["marks"].dataType.simpleString())
+    return count_up_to(table, mark, len(starts))
 
 
 def _split_by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
@@ -67,6 +68,14 @@ def test_result_does_not_depend_on_the_layout(spark):
     assert_same_rows(pack(documents(other, rows[::-1]), **options), pieces)
 
 
+def test_documents_that_share_an_id_are_spread_over_runs(spark, library_encoder):
+    rows = [([None, 500, i][i % 3], prose(i, 12)) for i in range(1_200)]
+    pieces = rows_of(pack(documents(spark, rows), window=128, run_docs=32))
+    per_run = Counter(piece["sequence_id"] >> 32 for piece in pieces if piece["start"] == 0)
+    assert max(per_run.values()) < 100
+    assert_packed(pieces, rows, library_encoder(TOKENIZER), 128)
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark, library_encoder):
     encode = library_encoder(TOKENIZER)
     pieces = pack(documents(spark, [(1, "a b"), (2, "c d"), (3, "e f g")]), window=8)
