@@ -3,6 +3,9 @@
 Texts are split wherever white space follows something else. Common tokenizers never merge across
 such a boundary, so the pieces can be encoded on their own. That bounds the memory for a text of
 any length, lets batches be balanced by bytes, and means that a repeated piece is encoded once.
+
+SentencePiece sets only the space apart, and puts one before whatever it is given. For its models,
+texts are split at spaces alone, and that first space is added here, once per text.
 """
 
 from __future__ import annotations
@@ -21,14 +24,19 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from seriate.llm.batches import WHITE_SPACE, binary_array, flat_bytes, owners
+from seriate.llm.batches import WHITE_SPACE, binary_array, bounds_of, flat_bytes, owners
 from seriate.llm.columns import require_positive, text_or_empty
 
 ID_TYPE = np.dtype("<u4")
 
+_SENTENCEPIECE = ".model"
+
 # White space beyond ASCII, which a tokenizer may join with the white space after it.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+# The character by which SentencePiece writes a space.
+_SPACE_SYMBOL = 0x2581
+
 # A tokenizer that encodes this text differently whole and in pieces is given whole texts.
 _PROBE = "It's  a test.\n\nOf the 12 345;\tcafé \u0301x\r\n  (y) \u00a0 漢字 z:\n}\n a b "
 
@@ -71,20 +79,24 @@ class PieceEncoder:
         self.batch_bytes = batch_bytes
         self._suffix = Path(tokenizer_path).suffix
         content = Path(tokenizer_path).read_bytes()
-        self.splits_texts = _can_split(_load(self._suffix, content))
+        self.splits_texts = _can_split(self._suffix, content)
         # A worker keeps a broadcast value between tasks, and with it all that `_known` adds.
         self._worker = spark.sparkContext.broadcast({"content": content, "cache": {}})
 
     def split(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """All pieces in order, in batches of about `batch_bytes`, with the row of each piece."""
         data, bounds = flat_bytes(texts)
+        if self.splits_texts and self._suffix == _SENTENCEPIECE:
+            has_text = np.diff(bounds) > 0
+            data = np.insert(data, bounds[:-1][has_text], 0x20)
+            bounds = bounds + bounds_of(has_text)
         start = 0
         for low in range(0, len(data), self.batch_bytes):
             high = min(low + self.batch_bytes, len(data))
             is_end = np.zeros(high - low + 1, bool)
             is_end[bounds[(bounds > low) & (bounds <= high)] - low] = True
             if self.splits_texts:
-                is_end[_safe_boundaries(data, low + 1, high + 1) - low] = True
+                is_end[_safe_boundaries(data, low + 1, high + 1, self._suffix) - low] = True
             edges = np.append(start, low + np.flatnonzero(is_end))
             if len(edges) > 1:
                 yield owners(bounds, edges[:-1]), binary_array(data, edges)
@@ -107,7 +119,7 @@ class PieceEncoder:
         if "encode" not in worker:
             # Spark already runs one task on each core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            worker["encode"] = _load(self._suffix, worker["content"])
+            worker["encode"] = _load(self._suffix, worker["content"], self.splits_texts)
         cache, encoded = worker["cache"], pieces.dictionary_encode()
         if len(cache) >= _CACHED_PIECES:
             cache.clear()
@@ -126,10 +138,15 @@ class PieceEncoder:
         return pa.array(packed, pa.large_binary()), encoded.indices
 
 
-def _load(suffix: str, content: bytes) -> Callable[[list[str]], list[list[int]]]:
-    if suffix == ".model":
+def _load(suffix: str, content: bytes, for_pieces: bool) -> Callable[[list[str]], list[list[int]]]:
+    if suffix == _SENTENCEPIECE:
         processor = SentencePieceProcessor(model_proto=content)
-        return lambda texts: processor.encode(texts, num_threads=1)
+        # A line break in front of a piece takes the space that the model adds, and is cut off.
+        lead = "\n" if for_pieces else ""
+        n_lead = len(processor.encode(lead))
+        return lambda texts: [
+            ids[n_lead:] for ids in processor.encode([lead + text for text in texts], num_threads=1)
+        ]
     if suffix != ".json":
         raise ValueError(f"a tokenizer file ends in .json or .model, not in {suffix!r}")
     tokenizer = Tokenizer.from_buffer(content)
@@ -140,19 +157,22 @@ def _load(suffix: str, content: bytes) -> Callable[[list[str]], list[list[int]]]
     ]
 
 
-def _safe_boundaries(data: np.ndarray, low: int, high: int) -> np.ndarray:
+def _safe_boundaries(data: np.ndarray, low: int, high: int, suffix: str) -> np.ndarray:
     """Positions from `low` (at least 1) to `high` where ASCII white space ends a visible run."""
+    breaks = b" " if suffix == _SENTENCEPIECE else WHITE_SPACE
     found = low + np.flatnonzero(data[low:high] <= 0x20)
-    found = found[np.isin(data[found], list(WHITE_SPACE)) & (data[found - 1] > 0x20)]
+    found = found[np.isin(data[found], list(breaks)) & (data[found - 1] > 0x20)]
     after_wide = np.flatnonzero(data[found - 1] >= 0x80)
     last_bytes = data[np.maximum(found[after_wide, None] - [3, 2, 1], 0)] @ [1 << 16, 1 << 8, 1]
-    spaces = [int.from_bytes(chr(point).encode()) for point in _WIDE_SPACES]
+    spaces = [int.from_bytes(chr(point).encode()) for point in (*_WIDE_SPACES, _SPACE_SYMBOL)]
     after_space = np.isin(last_bytes, spaces) | np.isin(last_bytes & 0xFFFF, spaces)
     return np.delete(found, after_wide[after_space])
 
 
-def _can_split(encode: Callable[[list[str]], list[list[int]]]) -> bool:
-    data = np.frombuffer(_PROBE.encode(), np.uint8)
-    pieces = np.split(data, _safe_boundaries(data, 1, len(data)))
-    whole, *parts = encode([_PROBE, *(piece.tobytes().decode() for piece in pieces)])
+def _can_split(suffix: str, content: bytes) -> bool:
+    lead = " " if suffix == _SENTENCEPIECE else ""
+    data = np.frombuffer((lead + _PROBE).encode(), np.uint8)
+    pieces = np.split(data, _safe_boundaries(data, 1, len(data), suffix))
+    parts = _load(suffix, content, for_pieces=True)([piece.tobytes().decode() for piece in pieces])
+    [whole] = _load(suffix, content, for_pieces=False)([_PROBE])
     return whole == [token for part in parts for token in part]

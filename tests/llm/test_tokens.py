@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, executed_plan, prose, wi
 from tests.support.compare import assert_same_rows, rows_of
 
 # Everything that behaves specially next to a boundary.
-_TRICKY = [*" \n\t\r\v\f\x1c\x85\xa0  　́aZΣ1'.à。", "'s", "  ", "<|endoftext|>"]
+_TRICKY = [*" \n\t\r\v\f\x1c\x85\xa0  　́aZΣ1'.à。", "▁", "'s", "  ", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
@@ -37,6 +37,14 @@ def test_a_long_text_is_split_into_batches_of_even_size(spark):
     assert all(abs(len(batch) - 2_000) < 30 for batch in batches[:-1])
 
 
+def test_sentencepiece_gives_the_same_ids_in_pieces(spark, library_encoder):
+    name, text = "piece_bpe_32k.model", " x;\r\n" + prose(0, 5_000) + " "
+    encoder = PieceEncoder(spark, tokenizer_file(name), batch_bytes=2_000)
+    batches = [encoder.ids(pieces)[0].tolist() for _, pieces in encoder.split(pa.array(["", text]))]
+    assert len(batches) > 10
+    assert [token for batch in batches for token in batch] == library_encoder(name)(text)
+
+
 def test_job_on_the_sample_needs_no_shuffle(spark, sample_dir, sample, library_encoder):
     counts, encode = jobs.token_counts(spark, sample_dir), library_encoder("word_bpe_49k.json")
     lengths = [(key, len(text.encode()), len(encode(text))) for key, text in sample]
