@@ -8,6 +8,7 @@ with A-Z lower-cased, and one end of text.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriate.llm.batches import binary_array, by_bytes, flat_bytes, split_words
@@ -25,14 +26,16 @@ from seriate.llm.word_classes import (
     BOUNDARY,
     FIXED_CLASSES,
     RARE,
+    VOCABULARY_SCHEMA,
     cluster_words,
     count_cells,
     ngram_cells,
 )
-from seriate.sources.folders import materialize, scratch_folder, scratch_scope
+from seriate.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 
 _MAX_TABLE_CELLS = 1 << 24
 _BROADCAST_WORD_BYTES = 32
+_MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -81,6 +84,33 @@ class ClassModel:
         texts = docs.select(doc_id(), doc_text(), F.lit(True).alias("held_out"))
         return _score(self, _look_up(texts, self.vocabulary, self.settings))
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that it outlasts the session."""
+        folder = Folder(self.vocabulary.sparkSession, path)
+        if folder.names():
+            raise OSError(f"{path} is not empty")
+        (folder / "vocabulary").write(self.vocabulary)
+        stored = {
+            "settings": vars(self.settings),
+            "counts": {name: getattr(self, name) for name in ("n_texts", "n_tokens", "n_types")},
+            "class_mass": self.class_mass.tolist(),
+            "transitions": self.transitions.tolist(),
+        }
+        folder.write_text(_MODEL_FILE, json.dumps(stored))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClassModel:
+        """The model that was saved in this folder."""
+        folder = Folder(spark, path)
+        stored = json.loads(folder.read_text(_MODEL_FILE))
+        return cls(
+            settings=ModelSettings(**stored["settings"]),
+            vocabulary=(folder / "vocabulary").read(VOCABULARY_SCHEMA),
+            class_mass=np.array(stored["class_mass"]),
+            transitions=np.array(stored["transitions"]),
+            **stored["counts"],
+        )
+
 
 def fit_and_score(
     docs: DataFrame, held_out: Column, settings: ModelSettings = ModelSettings()

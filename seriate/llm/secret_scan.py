@@ -5,18 +5,20 @@ A scan is one pass in the JVM with no shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriate.llm.columns import doc_id, let, require_positive, text_or_empty
 from seriate.llm.forest import Forest
 from seriate.llm.secret_features import CANDIDATE, features
-from seriate.sources.folders import materialize, scratch_scope
+from seriate.sources.folders import Folder, materialize, scratch_scope
 
 _CONTEXT_CHARS = 80
+_MODEL_FILE = "scanner.json"
 _FINDING_COLUMNS = ("value", "before", "after", "path")
 
 
@@ -55,6 +57,16 @@ class SecretScanner:
                 raise ValueError("the findings must include both secrets and false alarms")
             return cls(Forest.fit(examples, trees, depth, seed))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the scanner, which holds no value that it learnt from, to a new folder."""
+        Folder(spark, path).write_text(_MODEL_FILE, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretScanner:
+        """The scanner that was saved in this folder."""
+        stored = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        return cls(Forest(**stored.pop("forest")), **stored)
+
     def scan(self, docs: DataFrame, path: Column | str | None = None) -> DataFrame:
         """Per row: `doc_id`, the redacted `text`, `n_secrets` and all `findings`.
 
