@@ -2,8 +2,11 @@
 
 Under a uniform permutation, the numbers of rows that each source partition sends to each shard are
 multivariate hypergeometric. So it is enough to draw those numbers, permute each partition, send
-the drawn counts, and permute each shard again (Gustedt, 2008). Nothing is sorted globally, and no
-row leaves the JVM.
+the drawn counts, and permute each shard again (Gustedt, 2008).
+
+The first permutation sorts only a random 64-bit *lot* per row, which tells what range of lots a
+source sends to each shard. The rows themselves move once, in the exchange. Nothing is sorted
+globally, and no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -15,69 +18,63 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriate.llm.columns import constant
-from seriate.sources.folders import Folder
+from seriate.llm.columns import constant, count_up_to
+from seriate.operators.timeline import BEFORE, Timeline
+from seriate.sources.folders import Folder, materialize
 
-# The matrix and the table of first slots are broadcast. Neither has more rows than this.
+# The matrix, the routes and the first slots are broadcast. None has more entries than this.
 MAX_CELLS = 1 << 20
 
 # NumPy draws only from urns with fewer balls than this.
 _NUMPY_URN = 10**9
 
+_COPIES_PER_SLICE = 10_000
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int, identity: Sequence[str] = ("doc_id",), seed: int = 0
 ) -> DataFrame:
     """Add a `shard` and a `slot` in it, gapless from 0. Shard sizes are at most one row apart.
 
-    Source partitions are hash ranges of the `identity` columns, which should tell most rows apart.
-    The result therefore depends on the rows and the seed alone, and a retried task repeats it.
-    Equal texts or a dominant source cause no skew, and each shard is permuted in many parts.
+    A row's lot is a hash of its `identity` columns, and decides its source partition too. The
+    result therefore depends on the rows and the seed alone, and a retried task repeats it. Rows
+    that share an identity cost a further pass, but no number of them overloads a task. Nor do
+    equal texts or a dominant source, and each shard is permuted in many parts.
 
     Nulls and repeated rows are placed like any others. All columns are kept, except that an
     existing `shard` or `slot` is replaced. With fewer rows than shards, the last shards stay empty.
     """
     if not 1 <= shards <= MAX_CELLS:
         raise ValueError(f"shards must be between 1 and {MAX_CELLS}, not {shards}")
+    lot = F.xxhash64(F.lit(f"lot {seed}"), *identity).alias("lot")
+    packed = rows.drop("shard", "slot").select(F.struct("*").alias("row"), lot)
+    packed, lots = _with_distinct_lots(packed)
 
-    def draw(purpose: str, *columns: Column | str) -> Column:
-        return F.xxhash64(F.lit(f"{purpose} {seed}"), *columns)
-
-    total = rows.count()
+    total = lots.count()
     sources = max(1, min(math.isqrt(total), MAX_CELLS // shards))
-    packed = rows.drop("shard", "slot").select(
-        F.struct("*").alias("row"),
-        F.pmod(draw("source", *identity), sources).alias("source"),
-        draw("order", *identity).alias("order"),
-    )
+    places = {
+        "source": F.pmod(_draw("source"), sources),
+        "part": F.pmod(_draw("part"), math.ceil(sources / shards)),
+    }
+    packed, lots = packed.withColumns(places), lots.withColumns(places)
     sizes = np.zeros(sources, np.int64)
-    for source, count in packed.groupBy("source").count().collect():
+    for source, count in lots.groupBy("source").count().collect():
         sizes[source] = count
     quotas = (total + np.arange(shards)[::-1]) // shards
-    matrix = draw_matrix(sizes, quotas, np.random.default_rng(seed))
-    routes = _routes(rows.sparkSession, matrix)
+    routes = _routes(lots, draw_matrix(sizes, quotas, np.random.default_rng(seed)))
 
-    # The second permutation goes by a row's ticket, so its parts can be counted without the rows.
-    part = F.pmod(draw("part", "source", "ticket"), math.ceil(sources / shards)).alias("part")
     in_parts_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("part"))
-    first_slots = (
-        routes.repartition("source")
-        .select("source", "shard", F.explode(F.sequence("first", "last")).alias("ticket"))
-        .groupBy("shard", part)
+    first_slots = materialize(
+        _with_shard(lots, routes, shards)
+        .groupBy("shard", "part")
         .count()
         .select("shard", "part", (in_parts_so_far - F.col("count")).alias("base"))
     )
-
-    content = F.xxhash64(F.col("row").cast("string"))
-    in_source = Window.partitionBy("source").orderBy("order", content)
-    in_part = Window.partitionBy("shard", "part")
-    in_part = in_part.orderBy(draw("slot", "source", "ticket"), "source", "ticket")
+    in_part = Window.partitionBy("shard", "part").orderBy(_draw("slot"), "lot")
     return (
-        packed.select("row", "source", F.row_number().over(in_source).cast("long").alias("ticket"))
-        .join(F.broadcast(routes), "source")
-        .where(F.col("ticket").between(F.col("first"), F.col("last")))
-        .withColumn("part", part)
-        .join(F.broadcast(first_slots), ["shard", "part"])
+        _with_shard(packed, routes, shards)
+        # An inner join would make Spark repeat the search for the shard in a filter.
+        .join(F.broadcast(first_slots), ["shard", "part"], "left")
         .select("row.*", "shard", (F.col("base") + F.row_number().over(in_part) - 1).alias("slot"))
     )
 
@@ -123,14 +120,59 @@ def _hypergeometric(good: int, bad: int, draws: int, rng: np.random.Generator) -
     return least + int(rng.choice(len(weights), p=weights / weights.sum()))
 
 
-def _routes(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
-    """For each `source` and `shard`, the `first` and `last` ticket, from 1, that is sent there."""
+def _draw(purpose: str) -> Column:
+    """A further random number for each lot."""
+    return F.xxhash64(F.lit(purpose), "lot")
+
+
+def _with_distinct_lots(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `row` with a `lot` of its own, and a stored table of those lots alone.
+
+    Rows that share a lot draw again by their content, and identical ones by their number as well.
+    """
+    while True:
+        lots = materialize(packed.groupBy("lot").count())
+        shared = lots.where("count > 1").select("lot")
+        if shared.isEmpty():
+            return packed, lots.select("lot")
+        shared = materialize(shared)
+        sharing = packed.join(shared, "lot", "left_semi").select(
+            "row",
+            F.xxhash64("lot", F.col("row").cast("string")).alias("content"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+        copies = Timeline.by_width(materialize(sharing), ["content"], ["place"], _COPIES_PER_SLICE)
+        numbered = copies.running(copy=BEFORE.count()).rows()
+        redrawn = materialize(numbered.select("row", F.xxhash64("content", "copy").alias("lot")))
+        packed = packed.join(shared, "lot", "left_anti").unionByName(redrawn)
+
+
+def _routes(lots: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Per `source`, the `targets` that it sends rows to, and the `least_lots` that go to each."""
+    ticket = F.row_number().over(Window.partitionBy("source").orderBy("lot")).cast("long")
+    cells = F.sort_array(F.collect_list(F.struct("lot", "shard")))
+    return materialize(
+        lots.withColumn("ticket", ticket)
+        .join(F.broadcast(_first_tickets(lots.sparkSession, matrix)), ["source", "ticket"])
+        .groupBy("source")
+        .agg(cells["lot"].alias("least_lots"), cells["shard"].alias("targets"))
+    )
+
+
+def _first_tickets(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """For each `source` and `shard` that it sends to, the first row's `ticket`, counted from 1."""
     ends = constant(matrix.cumsum(axis=1).tolist(), "array<array<long>>")
     first = F.coalesce(F.get("ends", F.col("shard") - 1), F.lit(0)) + 1
     return (
         spark.range(1, numPartitions=1)
         .select(F.posexplode(ends).alias("source", "ends"))
         .select("*", F.posexplode("ends").alias("shard", "last"))
-        .select(F.col("source").cast("long"), "shard", first.alias("first"), "last")
-        .where(F.col("first") <= F.col("last"))
+        .where(first <= F.col("last"))
+        .select(F.col("source").cast("long"), "shard", first.alias("ticket"))
     )
+
+
+def _with_shard(rows: DataFrame, routes: DataFrame, shards: int) -> DataFrame:
+    """Add each row's `shard`, by searching its source's route for its lot."""
+    shard = F.get("targets", count_up_to(F.col("least_lots"), F.col("lot"), shards) - 1)
+    return rows.join(F.broadcast(routes), "source").select(*rows.columns, shard.alias("shard"))

@@ -60,6 +60,32 @@ def test_order_is_random_and_set_by_the_seed_alone(spark):
     assert np.abs(np.corrcoef(columns.T) - np.eye(7)).max() < 0.03
 
 
+def test_rows_without_ids_and_identical_rows_are_spread_evenly(spark):
+    def placed(partitions: int) -> list[dict]:
+        rows = spark.range(36_000, numPartitions=partitions).selectExpr(
+            "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id",
+            "IF(id % 3 = 1, 'copy', string(id)) AS text",
+        )
+        return rows_of(shuffle_into_shards(rows, 6))
+
+    rows = placed(partitions=1)
+    assert_same_rows(placed(partitions=5), rows)
+    for crowded_id in (None, -1):
+        own = (row for row in rows if row["doc_id"] == crowded_id)
+        per_stretch = Counter((row["shard"], row["slot"] // 600) for row in own)
+        assert len(per_stretch) == 60 and all(150 < n < 250 for n in per_stretch.values())
+    assert_exact_slots(rows, 6)
+
+
+def test_thousands_of_shards(spark):
+    assert_exact_slots(rows_of(shuffle_into_shards(spark.range(9_000), 4_000, ["id"])), 4_000)
+
+
+def test_rows_are_exchanged_once(spark, sample_dir):
+    plan = executed_plan(jobs.document_shards(spark, sample_dir))
+    assert len(re.findall(r"\bExchange ", plan)) == 1
+
+
 def test_written_shards_hold_their_rows(spark, tmp_path):
     placed = shuffle_into_shards(documents(spark, ODD_DOCUMENTS), 3)
     write_shards(placed, str(tmp_path / "shards"))
