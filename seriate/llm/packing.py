@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from seriate.llm.batches import binary_array, bounds_of, by_bytes, flat_bytes, owners, ranges
 from seriate.llm.columns import constant, count_up_to, doc_id, doc_text, require_positive
-from seriate.llm.tokens import ID_TYPE, PieceEncoder
+from seriate.llm.piece_cache import ID_TYPE
+from seriate.llm.tokens import PieceEncoder
 
 _PIECE_SCHEMA = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,

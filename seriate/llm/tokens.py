@@ -11,9 +11,8 @@ texts are split at spaces alone, and that first space is added here, once per te
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from seriate.llm.batches import WHITE_SPACE, binary_array, bounds_of, flat_bytes, owners
 from seriate.llm.columns import require_positive, text_or_empty
-
-ID_TYPE = np.dtype("<u4")
+from seriate.llm.piece_cache import ID_TYPE, Encode, PieceCache, flat_ids
 
 _SENTENCEPIECE = ".model"
 
@@ -40,9 +38,10 @@ _SPACE_SYMBOL = 0x2581
 # A tokenizer that encodes this text differently whole and in pieces is given whole texts.
 _PROBE = "It's  a test.\n\nOf the 12 345;\tcafé \u0301x\r\n  (y) \u00a0 漢字 z:\n}\n a b "
 
-_CACHED_PIECES = 800_000
-_CACHED_PIECE_BYTES = 32
-_PIECES_PER_CALL = 2_000
+# This has a safe boundary inside, so no piece holds it. As an added token, it keeps pieces apart
+# that are encoded in one call, which costs about half as much as a call for each.
+_SEPARATOR = b"\x7f "
+_PIECES_PER_CALL = 64
 
 
 def count_tokens(
@@ -81,7 +80,7 @@ class PieceEncoder:
         content = Path(tokenizer_path).read_bytes()
         self.splits_texts = _can_split(self._suffix, content)
         # A worker keeps a broadcast value between tasks, and with it all that `_known` adds.
-        self._worker = spark.sparkContext.broadcast({"content": content, "cache": {}})
+        self._worker = spark.sparkContext.broadcast({"content": content})
 
     def split(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """All pieces in order, in batches of about `batch_bytes`, with the row of each piece."""
@@ -110,8 +109,7 @@ class PieceEncoder:
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and each piece's bounds in them."""
         distinct, codes = self._known(pieces)
-        data, bounds = flat_bytes(distinct.take(codes))
-        return data.view(np.uint32).astype(ID_TYPE, copy=False), bounds // ID_TYPE.itemsize
+        return flat_ids(distinct.take(codes))
 
     def _known(self, pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The packed ids of the distinct pieces, and which of those each piece is."""
@@ -119,42 +117,64 @@ class PieceEncoder:
         if "encode" not in worker:
             # Spark already runs one task on each core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            worker["encode"] = _load(self._suffix, worker["content"], self.splits_texts)
-        cache, encoded = worker["cache"], pieces.dictionary_encode()
-        if len(cache) >= _CACHED_PIECES:
-            cache.clear()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        repeated = (np.bincount(encoded.indices.to_numpy()) > 1).tolist()
-        packed = list(map(cache.get, distinct))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for places in batched(unknown, _PIECES_PER_CALL):
-            # The last quarter of the cache is saved for pieces that have shown to recur.
-            has_room = 4 * len(cache) < 3 * _CACHED_PIECES
-            found = worker["encode"]([distinct[place].decode(errors="replace") for place in places])
-            for place, ids in zip(places, found):
-                packed[place] = array("I", ids).tobytes()
-                if (has_room or repeated[place]) and len(distinct[place]) <= _CACHED_PIECE_BYTES:
-                    cache[distinct[place]] = packed[place]
-        return pa.array(packed, pa.large_binary()), encoded.indices
-
-
-def _load(suffix: str, content: bytes, for_pieces: bool) -> Callable[[list[str]], list[list[int]]]:
+            worker["encode"] = PieceCache(_load(self._suffix, worker["content"], self.splits_texts))
+        encoded = pieces.dictionary_encode()
+        return worker["encode"](encoded.dictionary), encoded.indices
+
+
+def _load(suffix: str, content: bytes, for_pieces: bool) -> Encode:
     if suffix == _SENTENCEPIECE:
-        processor = SentencePieceProcessor(model_proto=content)
-        # A line break in front of a piece takes the space that the model adds, and is cut off.
-        lead = "\n" if for_pieces else ""
-        n_lead = len(processor.encode(lead))
-        return lambda texts: [
-            ids[n_lead:] for ids in processor.encode([lead + text for text in texts], num_threads=1)
-        ]
+        return _load_sentencepiece(content, for_pieces)
     if suffix != ".json":
         raise ValueError(f"a tokenizer file ends in .json or .model, not in {suffix!r}")
+    return _load_tokenizer(content, for_pieces)
+
+
+def _load_sentencepiece(content: bytes, for_pieces: bool) -> Encode:
+    processor = SentencePieceProcessor(model_proto=content)
+    # A line break in front of a piece takes the space that the model adds, and is cut off.
+    lead = "\n" if for_pieces else ""
+    n_lead = len(processor.encode(lead))
+
+    def encode(pieces: pa.Array) -> pa.Array:
+        texts = [lead + piece.decode(errors="replace") for piece in _as_bytes(pieces)]
+        return _packed([ids[n_lead:] for ids in processor.encode(texts, num_threads=1)])
+
+    return encode
+
+
+def _load_tokenizer(content: bytes, for_pieces: bool) -> Encode:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [
-        encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ]
+
+    def ids_of(text: bytes) -> list[int]:
+        decoded = text.decode(errors="replace")
+        return tokenizer.encode_batch_fast([decoded], add_special_tokens=False)[0].ids
+
+    if not for_pieces:
+        return lambda texts: _packed(list(map(ids_of, _as_bytes(texts))))
+    tokenizer.add_tokens([AddedToken(_SEPARATOR.decode(), normalized=False)])
+    separator_id = tokenizer.token_to_id(_SEPARATOR.decode())
+
+    def encode(pieces: pa.Array) -> pa.Array:
+        groups = batched(_as_bytes(pieces), _PIECES_PER_CALL)
+        calls = (ids_of(_SEPARATOR + _SEPARATOR.join(group)) for group in groups)
+        ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
+        separators = np.flatnonzero(ids == separator_id)
+        lengths = np.diff(separators, append=len(ids)) - 1
+        return binary_array(np.delete(ids, separators), bounds_of(lengths))
+
+    return encode
+
+
+def _as_bytes(pieces: pa.Array) -> Iterable[bytes]:
+    return pieces.to_numpy(zero_copy_only=False)
+
+
+def _packed(id_lists: list[list[int]]) -> pa.Array:
+    ids = np.fromiter(chain.from_iterable(id_lists), ID_TYPE)
+    return binary_array(ids, bounds_of(np.fromiter(map(len, id_lists), np.int64)))
 
 
 def _safe_boundaries(data: np.ndarray, low: int, high: int, suffix: str) -> np.ndarray:
@@ -172,7 +192,7 @@ def _safe_boundaries(data: np.ndarray, low: int, high: int, suffix: str) -> np.n
 def _can_split(suffix: str, content: bytes) -> bool:
     lead = " " if suffix == _SENTENCEPIECE else ""
     data = np.frombuffer((lead + _PROBE).encode(), np.uint8)
-    pieces = np.split(data, _safe_boundaries(data, 1, len(data), suffix))
-    parts = _load(suffix, content, for_pieces=True)([piece.tobytes().decode() for piece in pieces])
-    [whole] = _load(suffix, content, for_pieces=False)([_PROBE])
-    return whole == [token for part in parts for token in part]
+    edges = np.concatenate([[0], _safe_boundaries(data, 1, len(data), suffix), [len(data)]])
+    parts = _load(suffix, content, for_pieces=True)(binary_array(data, edges))
+    whole = _load(suffix, content, for_pieces=False)(pa.array([_PROBE.encode()]))
+    return np.array_equal(flat_ids(parts)[0], flat_ids(whole)[0])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import chain
 
 import pyarrow as pa
 import pytest
@@ -45,6 +46,16 @@ def test_sentencepiece_gives_the_same_ids_in_pieces(spark, library_encoder):
     assert [token for batch in batches for token in batch] == library_encoder(name)(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_that_are_encoded_together_stay_apart(spark, library_encoder, name):
+    rng, parts = random.Random(1), [*_TRICKY, "\x7f", "\x7f ", "\0", "<|endoftext", "|>"]
+    texts = ["".join(rng.choices(parts, k=12)) for _ in range(5_000)]
+    encoder, encode = PieceEncoder(spark, tokenizer_file(name), 20_000), library_encoder(name)
+    batches = [encoder.ids(pieces)[0].tolist() for _, pieces in encoder.split(pa.array(texts))]
+    assert encoder.splits_texts
+    assert list(chain(*batches)) == list(chain(*map(encode, texts)))
+
+
 def test_job_on_the_sample_needs_no_shuffle(spark, sample_dir, sample, library_encoder):
     counts, encode = jobs.token_counts(spark, sample_dir), library_encoder("word_bpe_49k.json")
     lengths = [(key, len(text.encode()), len(encode(text))) for key, text in sample]
