@@ -9,14 +9,14 @@ same problem again on far fewer, weighted points.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriate.operators.timeline import SLICE, Timeline
+from seriate.operators.timeline import SLICE, Timeline, shuffle_tasks
 from seriate.sources.folders import materialize
 
 MAX_CELLS_PER_TASK = 1_000_000
@@ -34,9 +34,12 @@ def count_inversions(
 
     `points` has the keys, integers `x` and `y`, and an `id` that is unique within a key. The widths
     are those of the first grid, and `max_cells` is how much of a key one task may finish alone.
+    A column or row that is fuller than that, and than a crowded slice, is split. So what Python
+    holds at once doesn't grow with the table.
     """
     points = materialize(points.select(*keys, "x", "y", "id")).withColumn("weight", F.lit(1))
-    grid = _on_grid(points, keys, Timeline.balanced, x_width, y_width)
+    shares = max(shuffle_tasks(points), points.count() // max_cells + 1)
+    grid = _on_grid(points, keys, partial(Timeline.balanced, shares=shares), x_width, y_width)
     blocks = []
     while True:
         blocks.append(grid.selectExpr("column AS block", *keys, "x", "y", "weight"))

@@ -33,7 +33,7 @@ SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 CROWDED_ROWS_SETTING = "spark.seriate.crowdedSliceRows"
 DEFAULT_CROWDED_ROWS = 100_000
 _PROBES_PER_CROWDED_SLICE = 500
-_RANGES_PER_TASK = 4
+_RANGES_PER_SHARE = 4
 _LEADING_SLICE = -(2**62)
 
 
@@ -141,22 +141,25 @@ class Timeline:
         order: Sequence[str],
         width: Column | int = SLICE_MS,
         distinct: bool = False,
+        shares: int | None = None,
     ) -> Timeline:
         """Cut by width, then split slices that are more than one task's share of the rows.
 
         A stuck clock or a flood of copies can put any number of rows into one instant. One narrow
         scan looks for that, and only the keys it finds pay for a second sort. With `distinct`,
         repeated rows count once, and are removed in the shuffle that the slices need anyway.
+
+        A caller that holds a slice in memory can ask for more `shares` than there are tasks.
         """
-        timeline = cls.by_width(rows, keys, order, width)
-        crowded = timeline._crowded_keys()
+        timeline, shares = cls.by_width(rows, keys, order, width), shares or shuffle_tasks(rows)
+        crowded = timeline._crowded_keys(shares)
         if not crowded:
             if not distinct:
                 return timeline
             return timeline._holding(timeline.sliced.repartition(*timeline.slice_id).distinct())
         sliced = timeline.sliced.distinct() if distinct else timeline.sliced
         is_crowded = timeline._key_hash().isin(crowded)
-        split = timeline._split_by_range(sliced.where(is_crowded))
+        split = timeline._split_by_range(sliced.where(is_crowded), shares)
         return timeline._holding(sliced.where(~is_crowded).unionByName(split))
 
     @property
@@ -231,8 +234,8 @@ class Timeline:
     def _key_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self.key_id)
 
-    def _crowded_keys(self) -> list[int]:
-        """Hashes of the keys that have an oversized slice: fewer than there are shuffle tasks.
+    def _crowded_keys(self, shares: int) -> list[int]:
+        """Hashes of the keys that have an oversized slice: fewer than there are `shares`.
 
         Sizes are estimated. They decide how the work is spread and never what the result is.
         """
@@ -242,13 +245,13 @@ class Timeline:
         probes = self.sliced.sample(share, seed=0)
         sizes = probes.groupBy(self._key_hash().alias("key_hash"), SLICE).count()
         fullest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-        limit = max(least_rows * share, (total or 0) / shuffle_tasks(self.sliced))
+        limit = max(least_rows * share, (total or 0) / shares)
         if (fullest or 0) <= limit:
             return []
         crowded = sizes.where(F.col("count") > limit).select("key_hash").distinct()
         return [row.key_hash for row in crowded.collect()]
 
-    def _split_by_range(self, sliced: DataFrame) -> DataFrame:
+    def _split_by_range(self, sliced: DataFrame, shares: int) -> DataFrame:
         """Cut slices further at the boundaries of a range partitioning, also between copies.
 
         The slice number and the partition number both rise along a key's order, so their sum does
@@ -256,7 +259,7 @@ class Timeline:
         evaluation to the next, so each is written down before anything depends on it.
         """
         drawn = materialize(sliced.withColumn("_draw", F.rand()))
-        n_ranges = _RANGES_PER_TASK * shuffle_tasks(sliced)
+        n_ranges = _RANGES_PER_SHARE * shares
         ranges = drawn.repartitionByRange(n_ranges, *self.key_id, *self.order, "_draw")
         renumbered = ranges.withColumn(SLICE, F.col(SLICE) + F.spark_partition_id())
         return materialize(renumbered.drop("_draw"))

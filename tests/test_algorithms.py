@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from seriate import EventOrder, Folder, GapRule
 from seriate.journal import Journal
+from seriate.operators import inversions
 from seriate.operators.families import key_families
 from seriate.operators.inversions import count_inversions
 from seriate.operators.lookups import with_greatest_up_to, with_least_from
@@ -22,6 +23,7 @@ from seriate.plans.inputs import DEVICE_ORDER, device_kinds
 from seriate.streaming.summaries import BusyKeys
 from tests.support import sequential
 from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.sessions import CROWDED, with_settings
 
 
 def test_inversions_on_a_grid_that_is_coarsened_several_times(spark):
@@ -35,6 +37,21 @@ def test_inversions_on_a_grid_that_is_coarsened_several_times(spark):
     assert sorted(map(tuple, counted.collect())) == [(0, 200, expected[0]), (1, 200, expected[1])]
 
 
+def test_inversions_within_one_cell_are_counted_in_bounded_blocks(spark, monkeypatch):
+    session = with_settings(spark, CROWDED | {"spark.sql.shuffle.partitions": "1"})
+    count_within, fullest = inversions._count_within, []
+
+    def measured(blocks, keys):
+        fullest.append(blocks.groupBy("block", "cut").count().agg({"count": "max"}).first()[0])
+        return count_within(blocks, keys)
+
+    monkeypatch.setattr(inversions, "_count_within", measured)
+    backwards = session.range(1_000).selectExpr("0 AS key", "id AS x", "999 - id AS y", "id")
+    counted = count_inversions(backwards, ["key"], x_width=1_000, y_width=1_000, max_cells=100)
+    assert counted.collect() == [(0, 1_000, 1_000 * 999 // 2)]
+    assert fullest[0] <= 100
+
+
 def test_families_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(0).sample(range(300), 300)
     links = [*pairwise(chain), *((1500, leaf) for leaf in range(1000, 1400))]
