@@ -93,6 +93,9 @@ def chunk_edges(data: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarray
     """Where the chunks of the UTF-8 texts between `bounds` begin, followed by their end.
 
     Chunks begin at words. In long stretches without white space they may begin at any character.
+
+    Text that repeats within `radius` bytes has no single smallest hash. A tie with the smallest on
+    either side therefore cuts too, so that such a run falls into equal chunks up to its end.
     """
     # Blanks between the texts keep each from seeing its neighbours.
     margin = max(_HASH_BYTES, radius)
@@ -104,7 +107,8 @@ def chunk_edges(data: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarray
     hashes = np.where(may_cut, np.roll(gear_hashes(spaced), 1), _NO_CUT)
     least = _least_behind(hashes, radius)
     offered = np.flatnonzero(may_cut)
-    cuts = offered[hashes[offered] < np.minimum(least[offered - 1], least[offered + radius])]
+    own, behind, ahead = hashes[offered], least[offered - 1], least[offered + radius]
+    cuts = offered[(own < np.minimum(behind, ahead)) | (own == behind) | (own == ahead)]
     margins_before = 1 + owners(bounds + margin * np.arange(len(bounds)), cuts)
     edges = np.sort(np.concatenate([bounds, cuts - margin * margins_before]))
     return edges[np.diff(edges, prepend=-1) > 0]

@@ -87,6 +87,20 @@ def test_quoted_passages_go_and_clean_texts_stay(spark):
         assert row["text"].startswith(prose(1_000 + row["doc_id"], 40 + row["doc_id"] % 7))
 
 
+@pytest.mark.parametrize("line", ["Of ", "der ", "click here to buy\n", "漢字 "])
+def test_a_short_line_repeated_for_over_fifty_words_goes(spark, line):
+    # The spam is made up for the test.
+    run = line * (52 // len(line.split()))
+    around = [(prose(key, 40), prose(100 + key, 40)) for key in range(20)]
+    docs = [(key, f"{before} {run}{after}") for key, (before, after) in enumerate(around)]
+    rows = rows_of(remove_repeated_passages(documents(spark, docs)).orderBy("doc_id"))
+    assert len(rows) == len(docs) and line in rows[0]["text"]
+    for row in rows:
+        before, after = around[row["doc_id"]]
+        assert row["text"].startswith(before) and row["text"].endswith(after)
+        assert row["removed_bytes"] >= len(run.encode()) - 32 - 3 * len(line.encode())
+
+
 def test_odd_documents(spark):
     named = list({key: text for key, text in ODD_DOCUMENTS if key is not None}.items())
     docs = with_clashing_columns(documents(spark, named))
