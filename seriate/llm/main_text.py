@@ -27,7 +27,8 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice popup promo related replies share sidebar social sponsor "
     "sponsored subscribe".split()
 )
-_PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
+_PARAGRAPHS = {"p", "blockquote", "pre"}
+_PROSE_TAGS = HEADINGS | _PARAGRAPHS
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -40,8 +41,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add `text`: the article's blocks in page order, one per line, with references decoded.
 
-    A dense part elsewhere on the page joins the article if its density sum is at least `min_share`
-    of the article's. Pages are read whole and one at a time, and nothing is shuffled.
+    The dense parts of the element that holds the article are kept however small they are. A dense
+    part elsewhere on the page joins them if its density sum is at least `min_share` of the main
+    part's. Pages are read whole and one at a time, and nothing is shuffled.
 
     A null or empty page, or one without an article, gives an empty text; broken markup is read as
     far as it goes. Every row and every other column is kept, except that an existing `text` is
@@ -105,7 +107,49 @@ def _dense_subtrees(
     chosen = {heart, *(node for node in nodes if node not in asides and _continues(node, heart))}
     least_sum = min_share * math.fsum(density_sum[node] for node in chosen)
     chosen.update(peak[node] for node in reached if density_sum[peak[node]] >= least_sum)
-    return {article[node] for node in chosen} - {None} if article[heart] else chosen
+    if article[heart]:
+        return {article[node] for node in chosen} - {None}
+    return chosen | _other_parts(nodes, heart, reached, asides)
+
+
+def _other_parts(
+    nodes: list[Node], heart: Node, reached: set[Node], asides: set[Node]
+) -> set[Node]:
+    """What stands beside the heart in its container, and is dense or written in paragraphs."""
+    path = _path_to_container(heart, titled := _holders(nodes, {"h1"}, asides))
+    inside, in_paragraphs = set(path), _holders(nodes, _PARAGRAPHS, asides)
+
+    def belongs(node: Node) -> bool:
+        if node.parent.tag != "body" or node.tag == "section":
+            return node in reached or node in in_paragraphs
+        # Loose on the page, one bare line beside a text with its own headline is a notice.
+        is_notice = path[-2] in titled and node.blocks == 1 and node not in in_paragraphs
+        return node in reached and not is_notice
+
+    parents = inside - asides - {heart}
+    beside = {node for node in nodes if node.parent in parents} - inside - asides
+    return set(filter(belongs, beside))
+
+
+def _path_to_container(heart: Node, titled: set[Node]) -> list[Node]:
+    """Up to `main`, or else to the first element with the headline, if any, and further text."""
+    path = list(_path_to_body(heart))
+    containers = [node for node in path if node.tag == "main"] or [
+        node
+        for node in path
+        if (node in titled or not titled)
+        and node.blocks - (node in titled) > heart.blocks - (heart in titled)
+    ]
+    return path[: path.index(containers[0]) + 1] if containers else path
+
+
+def _holders(nodes: list[Node], tags: set[str], asides: set[Node]) -> set[Node]:
+    """The elements with one of the `tags` and all that hold one, outside of asides."""
+    holders = {node for node in nodes if node.tag in tags}
+    for node in nodes[:0:-1]:
+        if node in holders and node not in asides:
+            holders.add(node.parent)
+    return holders
 
 
 def _continues(node: Node, heart: Node) -> bool:

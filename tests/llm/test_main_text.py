@@ -64,6 +64,47 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+LONG, SHORT = [line(i, 60) for i in range(20, 30)], [line(i, 60) for i in range(30, 33)]
+LEAD = line(40, 70)
+PARTS = {
+    "h1": ("<h1>Headline</h1>", ["Headline"]),
+    "h2": ("<h2>Next</h2>", ["Next"]),
+    "lead": (f"<div class=lead>{LEAD}</div>", [LEAD]),
+    "long": ("".join(f"<p>{block}</p>" for block in LONG), LONG),
+    "short": ("".join(f"<p>{block}</p>" for block in SHORT), SHORT),
+}
+
+
+def uneven(layout: str) -> tuple[str, list[str]]:
+    """The layout filled with the parts that it names, and their blocks."""
+    page = layout.format_map({name: markup for name, (markup, _) in PARTS.items()})
+    return page, [block for name in re.findall(r"{(\w+)}", layout) for block in PARTS[name][1]]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{h1}<section id=a>{long}</section><section id=b>{short}</section></main>",
+        "<main><section id=a>{h1}{long}</section><section id=b>{h2}{short}</section></main>",
+        "<div>{h1}{lead}<div class=body>{long}</div></div>",
+        "<div>{lead}<div><div class=body>{long}</div></div></div>",
+        "<div><div id=a>{h1}<div>{long}</div></div><div id=b>{h2}<div>{short}</div></div></div>",
+        "{h1}{lead}<section id=a>{long}</section><section id=b>{h2}{short}</section>",
+        "<div id=a>{h1}{long}</div><div id=b>{short}</div>",
+    ],
+)
+def test_small_parts_of_an_article_stay_beside_a_large_one(layout):
+    article, blocks = uneven(layout)
+    page = f"<ul>{links(20)}</ul>{article}<div>{REPLIES}</div><aside><p>{line(5, 90)}</p></aside>"
+    assert main_text(page).split("\n") == blocks
+
+
+@pytest.mark.parametrize("rest", ["", f"<div><p>{line(5, 90)}</p></div><ul>{links(20)}</ul>"])
+def test_the_container_bounds_the_article(rest):
+    article, blocks = uneven("<main>{h1}<div id=a>{long}</div><div id=b>{short}</div></main>")
+    assert main_text(article + rest).split("\n") == blocks
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
