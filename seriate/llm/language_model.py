@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriate.llm.batches import binary_array, by_bytes, flat_bytes, split_words
+from seriate.llm.batches import by_bytes, split_words
+from seriate.llm.class_refinement import (
+    Sequences,
+    number_words,
+    pack_numbers,
+    refine_classes,
+    unpack_numbers,
+)
 from seriate.llm.columns import doc_id, doc_text, require_positive
 from seriate.llm.word_classes import (
     BATCH_BYTES,
@@ -43,8 +50,9 @@ class ModelSettings:
     """The shape of the model.
 
     `core_words` found the `classes` in at most `sweeps` passes of exchanges; every other word seen
-    `min_count` times joins one. `broadcast_words` changes only the plan: so many frequent words are
-    looked up inside the tasks, and the rest by a join.
+    `min_count` times joins one, and then all are exchanged until the likelihood converges.
+    `broadcast_words` changes only the plan: so many frequent words are looked up inside the tasks,
+    and the rest by a join.
     """
 
     classes: int = 64
@@ -82,7 +90,7 @@ class ClassModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score other documents, with the columns that `fit_and_score` describes."""
         texts = docs.select(doc_id(), doc_text(), F.lit(True).alias("held_out"))
-        return _score(self, _look_up(texts, self.vocabulary, self.settings))
+        return _score(self, _look_up(texts, self.vocabulary, self.settings), _class_sequences)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, so that it outlasts the session."""
@@ -133,10 +141,26 @@ def fit_and_score(
         settings.min_count,
         settings.sweeps,
     )
-    looked_up = _look_up(texts, vocabulary, settings)
+    # Each placed word is looked up as a class of its own, so one look-up serves every exchange.
+    numbered, classes = number_words(vocabulary)
+    looked_up = _look_up(texts, numbered, settings)
+    training = looked_up.where("NOT held_out").select("classes", "late")
+    refined = docs.sparkSession.sparkContext.broadcast(
+        refine_classes(training, _class_sequences, classes, size)
+    )
+
+    def sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        numbers, bounds = _class_sequences(batch)
+        return refined.value[numbers], bounds
+
+    @F.arrow_udf("int")
+    def class_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(refined.value[numbers.to_numpy()], pa.int32())
+
+    vocabulary = materialize(numbered.withColumn("word_class", class_of("word_class")))
     ngrams = count_cells(
-        looked_up.where("NOT held_out").select("classes", "late"),
-        lambda batch: ngram_cells(*_class_sequences(batch), size, order),
+        training,
+        lambda batch: ngram_cells(*sequences(batch), size, order),
         size**order,
         column="classes",
     ).reshape([size] * order)
@@ -152,7 +176,7 @@ def fit_and_score(
     model = ClassModel(
         settings, vocabulary, int(tokens[BOUNDARY]), int(tokens.sum()), n_types, mass, transitions
     )
-    return model, _score(model, looked_up)
+    return model, _score(model, looked_up, sequences)
 
 
 def _interpolate(ngrams: np.ndarray, unigram: np.ndarray) -> np.ndarray:
@@ -225,7 +249,7 @@ def _look_up_common(batch: pa.RecordBatch, common: pa.Table, alpha: float) -> pa
     words = split_words(batch["text"])
     entries = pc.index_in(words.values, common["word"].combine_chunks())
     entries = entries.fill_null(len(common)).to_numpy()
-    classes = np.append(common["word_class"].to_numpy(), RARE).astype(np.uint8)[entries]
+    classes = np.append(common["word_class"].to_numpy(), RARE).astype(np.int32)[entries]
     log_counts = np.log10(np.append(common["n"].to_numpy(), 0) + alpha)[entries]
     row = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
 
@@ -237,7 +261,7 @@ def _look_up_common(batch: pa.RecordBatch, common: pa.Table, alpha: float) -> pa
         {
             "doc_id": batch["doc_id"],
             "held_out": batch["held_out"],
-            "classes": binary_array(classes, words.bounds),
+            "classes": pack_numbers(classes, words.bounds),
             "n_known": np.diff(words.bounds - missed_bounds),
             "log_counts": np.bincount(row, log_counts, len(batch)).astype(np.float64),
             "missed": pa.ListArray.from_arrays(missed_bounds.astype(np.int32), misses),
@@ -247,15 +271,14 @@ def _look_up_common(batch: pa.RecordBatch, common: pa.Table, alpha: float) -> pa
 
 def _class_sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The true classes of all words end to end, and the texts' bounds in them."""
-    classes, bounds = flat_bytes(batch["classes"])
+    classes, bounds = unpack_numbers(batch["classes"])
     places, late_classes = (field.to_numpy() for field in batch["late"].flatten().flatten())
     starts = np.repeat(bounds[:-1], batch["late"].value_lengths().to_numpy())
-    classes = classes.copy()
     classes[starts + places] = late_classes
     return classes, bounds
 
 
-def _score(model: ClassModel, looked_up: DataFrame) -> DataFrame:
+def _score(model: ClassModel, looked_up: DataFrame, sequences: Sequences) -> DataFrame:
     size, order, alpha = model.settings.all_classes, model.settings.order, model.settings.alpha
     # All of a token's probability but its smoothed count. No token falls into an empty class.
     is_used = model.class_mass > 0
@@ -264,7 +287,7 @@ def _score(model: ClassModel, looked_up: DataFrame) -> DataFrame:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, BATCH_BYTES // 4, "classes"):
-            classes, bounds = _class_sequences(batch)
+            classes, bounds = sequences(batch)
             logs = log_factors.value[ngram_cells(classes, bounds, size, order)]
             totals = np.add.reduceat(logs, bounds[:-1] + np.arange(len(batch)))
             kept = batch.select(["doc_id", "held_out", "n_known", "log_counts"])

@@ -4,7 +4,7 @@ The aim is the likelihood of the class bigram model of Brown et al. (1992). The
 are moved between classes, one at a time, until no move raises it (Martin, Liermann and Ney, 1998).
 That needs only a table of fixed size: their bigram counts over the whole corpus. Then all other
 words make their exchange in parallel, out of the rare class and into the class that suits their
-neighbours best.
+neighbours best. `class_refinement` carries on from these classes.
 """
 
 from __future__ import annotations
@@ -76,6 +76,18 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return membership.T @ bigrams @ membership
 
 
+def best_classes(histograms: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The class, to first order, for each row of counts of the classes before and after a word."""
+    n_classes, sizes = len(pairs), pairs.sum(axis=1)
+    chances = (np.vstack([pairs, pairs.T]) + 0.5) / (sizes + 0.5 * n_classes)
+    # Whole numbers add up exactly, so the choice can't depend on how rows were batched.
+    weights = np.round(1024 * np.log(chances))
+    is_open = (sizes > 0) & (np.arange(n_classes) >= FIXED_CLASSES)
+    if not is_open.any():
+        return np.full(len(histograms), RARE)
+    return np.where(is_open, histograms @ weights, -np.inf).argmax(axis=1)
+
+
 def ngram_cells(symbols: np.ndarray, bounds: np.ndarray, base: int, order: int) -> np.ndarray:
     """For each symbol and each end of a text, the n-gram that ends there as a number in `base`."""
     stream = np.insert(symbols.astype(np.int64), bounds[1:], BOUNDARY)
@@ -172,17 +184,13 @@ def _exchange_in_parallel(neighbours: DataFrame, pairs: np.ndarray, min_count: i
 
     A word's rows stream past in sorted order, so a task holds one histogram per word.
     """
-    n_classes, sizes = len(pairs), pairs.sum(axis=1)
-    chances = (np.vstack([pairs, pairs.T]) + 0.5) / (sizes + 0.5 * n_classes)
-    # Whole numbers add up exactly, so the choice can't depend on how rows were batched.
-    weights = np.round(1024 * np.log(chances))
-    is_open = (sizes > 0) & (np.arange(n_classes) >= FIXED_CLASSES)
+    n_classes = len(pairs)
 
     def placed(words: pa.Array, histograms: np.ndarray) -> pa.RecordBatch:
         n = histograms[:, :n_classes].sum(axis=1)
         best = np.full(len(n), RARE, np.int32)
-        moves = (n >= min_count) & is_open.any()
-        best[moves] = np.where(is_open, histograms[moves] @ weights, -np.inf).argmax(axis=1)
+        moves = n >= min_count
+        best[moves] = best_classes(histograms[moves], pairs)
         return pa.record_batch({"word": words, "n": n, "word_class": best})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,13 +7,21 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from seriate.llm import ModelSettings, fit_and_score, jobs
-from seriate.llm.word_classes import BOUNDARY, FIXED_CLASSES, RARE, class_bigrams, exchange
+from seriate.llm.word_classes import (
+    BOUNDARY,
+    FIXED_CLASSES,
+    RARE,
+    class_bigrams,
+    cluster_words,
+    exchange,
+)
 from tests.llm import plain
 from tests.llm.corpora import ODD_DOCUMENTS, ascii_lower, documents, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
@@ -58,6 +66,22 @@ def test_classes_recover_a_grammar_also_for_words_outside_the_core(spark):
     assert right["score"] - 10 > right["base_score"] > backwards["score"] + 10
 
 
+def test_repeated_exchanges_improve_on_the_first_placement(spark, sample):
+    def likelihood(vocabulary) -> float:
+        classes = {row["word"]: row["word_class"] for row in rows_of(vocabulary)}
+        stream = [BOUNDARY]
+        for _, text in sample[:300]:
+            stream += [*(classes[word] for word in ascii_lower(text).split()), BOUNDARY]
+        pairs, sizes = Counter(pairwise(stream)), Counter(stream[1:])
+        total = sum(n * math.log(n / sizes[a] / sizes[b]) for (a, b), n in pairs.items())
+        return total / sizes.total()
+
+    docs = documents(spark, sample[:300])
+    first = cluster_words(docs, SMALL.all_classes, SMALL.core_words, SMALL.min_count, SMALL.sweeps)
+    model, _ = fit_and_score(docs, F.lit(False), SMALL)
+    assert likelihood(model.vocabulary) > likelihood(first) + 0.01
+
+
 @pytest.mark.parametrize("order, broadcast_words", [(1, 500_000), (2, 500_000), (3, 20)])
 def test_scores_of_odd_documents_word_by_word(spark, order, broadcast_words):
     spark = with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
