@@ -10,7 +10,6 @@ Words are runs of digits, letters (A-Z lower-cased) and characters beyond ASCII.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from seriate.llm.batches import bounds_of, by_bytes, invert, owners, ranges, split_words
 from seriate.llm.columns import doc_id, doc_text, require_positive, text_digest
 from seriate.llm.postings import Segment, encode_postings
-from seriate.sources.folders import Folder, scratch_folder
+from seriate.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 
@@ -41,6 +40,14 @@ _INDEX_SCHEMA = pa.schema(
 )
 _MATCH_SCHEMA = "segment long, doc_no long, doc_id long, item_id string, start long, end long"
 
+# A row holds the windows of a block of items. Its arrays of numbers are stored as their bytes.
+_NUMBERS = ("phrases", "lengths", "item")
+_BLOCK_SCHEMA = pa.schema(
+    {"terms": pa.list_(pa.binary()), "item_ids": pa.list_(pa.string())}
+    | dict.fromkeys(_NUMBERS, pa.binary())
+)
+_BROADCAST_ITEM_BYTES = 16 << 20
+
 
 class PhraseIndex:
     """A stored index. `documents` has a row per indexed row, keyed by `segment` and `doc_no`."""
@@ -93,29 +100,37 @@ class PhraseIndex:
         `item_id` (as a string) and the word positions `start` and `end` (exclusive), where
         overlapping matches of an item are joined.
 
-        Items are sent to the segments in blocks of `block_bytes`, each block in one pass.
+        Tasks turn the items into windows in blocks of `block_bytes`. The index is read once, and
+        every segment is joined with every block.
         """
         require_positive(window=window, block_bytes=block_bytes)
         if slop < 0:
             raise ValueError(f"slop can't be negative, as {slop} is")
-        matches = scratch_folder(self.spark)
-        matches.create()
-        for block in by_bytes(_item_batches(items), block_bytes):
-            self._search_block(_windows(block, window), slop, matches)
-        return matches.read(_MATCH_SCHEMA)
 
-    def _search_block(self, windows: dict, slop: int, matches: Folder) -> None:
-        terms = self.spark.createDataFrame(pa.table({"term": windows["terms"]}), "term binary")
-        shared = self.spark.sparkContext.broadcast(windows)
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for pair in batch.to_struct_array():
+                    postings = pa.Table.from_struct_array(pair["postings"].values)
+                    documents = pa.Table.from_struct_array(pair["documents"].values)
+                    found = _search_segment(postings, documents, _read_block(pair), slop)
+                    yield from found.to_batches()
 
-        def search(postings: pa.Table, documents: pa.Table) -> pa.Table:
-            return _search_segment(postings, documents.sort_by("doc_no"), shared.value, slop)
-
-        wanted = self.postings.join(F.broadcast(terms), "term", "left_semi")
-        documents = self.documents.toDF(*self.documents.columns)
-        segments = wanted.groupBy("segment").cogroup(documents.groupBy("segment"))
-        matches.write(segments.applyInArrow(search, _MATCH_SCHEMA))
-        shared.destroy()
+        matches = scratch_folder(self.spark)
+        with scratch_scope():
+            blocks = materialize(_blocks(items, window, block_bytes))
+            terms = blocks.select(F.explode("terms").alias("term"))
+            if blocks.count() * block_bytes <= _BROADCAST_ITEM_BYTES:
+                terms = F.broadcast(terms)
+            pairs = self._segments(terms).crossJoin(blocks.hint("shuffle_replicate_nl"))
+            return matches.store(pairs.mapInArrow(search, _MATCH_SCHEMA))
+
+    def _segments(self, terms: DataFrame) -> DataFrame:
+        """Per segment that holds any of the terms, their `postings` and its sorted `documents`."""
+        wanted = self.postings.join(terms, "term", "left_semi").repartition("segment")
+        lists = F.collect_list(F.struct("term", "positions")).alias("postings")
+        rows = F.sort_array(F.collect_list(F.struct("segment", "doc_no", "doc_id", "n_words")))
+        documents = self.documents.groupBy("segment").agg(rows.alias("documents"))
+        return wanted.groupBy("segment").agg(lists).join(documents, "segment")
 
 
 def _index_rows(segment: int, **given: pa.Array | np.ndarray) -> pa.RecordBatch:
@@ -124,12 +139,30 @@ def _index_rows(segment: int, **given: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns | given | {"segment": np.full(size, segment)}, _INDEX_SCHEMA)
 
 
-def _item_batches(items: DataFrame) -> Iterator[pa.RecordBatch]:
-    """The items, fetched one evenly sized partition at a time."""
+def _blocks(items: DataFrame, width: int, block_bytes: int) -> DataFrame:
+    """The windows of all items, with one row per block."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in by_bytes(batches, block_bytes):
+            windows = _windows(block, width)
+            if len(windows["item"]):
+                row = {name: windows[name].astype(np.int32).tobytes() for name in _NUMBERS}
+                row |= {name: windows[name].to_pylist() for name in ("terms", "item_ids")}
+                yield pa.RecordBatch.from_pylist([row], _BLOCK_SCHEMA)
+
     rows = items.select(F.col("item_id").cast("string"), doc_text()).hint("rebalance")
-    for some in batched(rows.toLocalIterator(), 1_000):
-        columns = [pa.array(values, pa.string()) for values in zip(*some)]
-        yield pa.record_batch(columns, names=["item_id", "text"])
+    return rows.mapInArrow(build, from_arrow_schema(_BLOCK_SCHEMA))
+
+
+def _read_block(row: pa.StructScalar) -> dict:
+    phrases, lengths, item = (np.frombuffer(row[name].as_py(), np.int32) for name in _NUMBERS)
+    return {
+        "terms": row["terms"].values,
+        "phrases": phrases.reshape(len(item), -1),
+        "lengths": lengths.astype(np.int64),
+        "item": item.astype(np.int64),
+        "item_ids": row["item_ids"].values,
+    }
 
 
 def _windows(items: pa.RecordBatch, width: int) -> dict:

@@ -67,6 +67,18 @@ def test_phrases_and_proximity_over_many_segments_and_blocks(spark, tmp_path, wi
     assert_same_rows(in_blocks, rows_of(index.search(benchmark, window, slop)))
 
 
+def test_many_blocks_are_searched_without_fetching_the_items(spark, monkeypatch):
+    texts = [(key, prose(key, 20)) for key in range(12)]
+    index, items = PhraseIndex.build(documents(spark, texts)), documents(spark, texts, "item_id")
+    with monkeypatch.context() as patch:
+        for fetch in "toLocalIterator", "collect", "toArrow":
+            patch.setattr(type(items), fetch, lambda *_: pytest.fail("rows were fetched"))
+        searches = [index.search(items, block_bytes=size) for size in (1, 1 << 30)]
+    expected = [{"doc_id": key, "item_id": str(key), "start": 0, "end": 20} for key, _ in texts]
+    for found in searches:
+        assert_same_rows(found.drop("segment", "doc_no"), expected)
+
+
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     docs = spark.createDataFrame([(1, "x a b"), (2, "c a b c")], "doc_id long, text string")
     found = PhraseIndex.build(docs.coalesce(1)).search(documents(spark, [(7, "a b c")], "item_id"))
