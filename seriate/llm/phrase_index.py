@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, stored as Parquet, for phrase and proximity search.
 
-The index is partitioned by document into segments of a few megabytes, with one row per segment and
-term. A search therefore moves only the lists of the terms it asks for, and no list grows with the
-corpus, however common its term.
+The index is partitioned by document into segments of a few megabytes. One row holds all terms of a
+segment with their position lists. A search therefore reads each segment where it lies, without a
+shuffle, and decodes only the lists it asks for. No list grows with the corpus.
 
 Words are runs of digits, letters (A-Z lower-cased) and characters beyond ASCII.
 """
@@ -15,23 +15,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seriate.llm.batches import bounds_of, by_bytes, invert, owners, ranges, split_words
+from seriate.llm.batches import (
+    binary_array,
+    bounds_of,
+    by_bytes,
+    flat_bytes,
+    invert,
+    owners,
+    ranges,
+    split_words,
+)
 from seriate.llm.columns import doc_id, doc_text, require_positive, text_digest
 from seriate.llm.postings import Segment, encode_postings
 from seriate.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 
-# A row describes either a term of a segment or a document of it; the other columns are null.
+# A row describes either a segment or a document of it; the other columns are null. A segment's
+# terms lie end to end in one value, as do their lists, each next to the 32-bit sizes that cut it up.
 _INDEX_SCHEMA = pa.schema(
     {
         "segment": pa.int64(),
-        "term": pa.large_binary(),
+        "vocabulary": pa.large_binary(),
+        "vocabulary_sizes": pa.large_binary(),
         "positions": pa.large_binary(),
+        "positions_sizes": pa.large_binary(),
+        "doc_ids": pa.list_(pa.int64()),
+        "doc_words": pa.list_(pa.int64()),
         "doc_no": pa.int64(),
         "doc_id": pa.int64(),
         "digest": pa.int64(),
@@ -46,7 +60,6 @@ _BLOCK_SCHEMA = pa.schema(
     {"terms": pa.list_(pa.binary()), "item_ids": pa.list_(pa.string())}
     | dict.fromkeys(_NUMBERS, pa.binary())
 )
-_BROADCAST_ITEM_BYTES = 16 << 20
 
 
 class PhraseIndex:
@@ -56,8 +69,9 @@ class PhraseIndex:
         self.spark = spark
         rows = Folder(spark, path).read(from_arrow_schema(_INDEX_SCHEMA))
         is_document = F.col("doc_no").isNotNull()
-        self.documents = rows.where(is_document).drop("term", "positions")
-        self.postings = rows.where(~is_document).select("segment", "term", "positions")
+        described = ("doc_no", "doc_id", "digest", "n_words")
+        self.documents = rows.where(is_document).select("segment", *described)
+        self.segments = rows.where(~is_document).drop(*described)
 
     @classmethod
     def build(
@@ -75,13 +89,20 @@ class PhraseIndex:
             for segment, batch in enumerate(by_bytes(batches, segment_bytes), first):
                 words = split_words(batch["text"], _SEPARATORS)
                 terms, positions, bounds = invert(words.values)
-                yield _index_rows(segment, term=terms, positions=encode_postings(positions, bounds))
+                n_words = np.diff(words.bounds)
+                yield _index_rows(
+                    segment,
+                    **_end_to_end("vocabulary", terms),
+                    **_end_to_end("positions", encode_postings(positions, bounds)),
+                    doc_ids=pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                    doc_words=[n_words],
+                )
                 yield _index_rows(
                     segment,
                     doc_no=np.arange(len(batch)),
                     doc_id=batch["doc_id"],
                     digest=batch["digest"],
-                    n_words=np.diff(words.bounds),
+                    n_words=n_words,
                 )
 
         spark = docs.sparkSession
@@ -110,35 +131,50 @@ class PhraseIndex:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for pair in batch.to_struct_array():
-                    postings = pa.Table.from_struct_array(pair["postings"].values)
-                    documents = pa.Table.from_struct_array(pair["documents"].values)
-                    found = _search_segment(postings, documents, _read_block(pair), slop)
-                    yield from found.to_batches()
+                    windows = _read_block(pair)
+                    postings, documents = _read_segment(pair, windows["terms"])
+                    if len(postings):
+                        yield from _search_segment(postings, documents, windows, slop).to_batches()
 
         matches = scratch_folder(self.spark)
         with scratch_scope():
             blocks = materialize(_blocks(items, window, block_bytes))
-            terms = blocks.select(F.explode("terms").alias("term"))
-            if blocks.count() * block_bytes <= _BROADCAST_ITEM_BYTES:
-                terms = F.broadcast(terms)
-            pairs = self._segments(terms).crossJoin(blocks.hint("shuffle_replicate_nl"))
+            pairs = self.segments.crossJoin(blocks.hint("shuffle_replicate_nl"))
             return matches.store(pairs.mapInArrow(search, _MATCH_SCHEMA))
 
-    def _segments(self, terms: DataFrame) -> DataFrame:
-        """Per segment that holds any of the terms, their `postings` and its sorted `documents`."""
-        wanted = self.postings.join(terms, "term", "left_semi").repartition("segment")
-        lists = F.collect_list(F.struct("term", "positions")).alias("postings")
-        rows = F.sort_array(F.collect_list(F.struct("segment", "doc_no", "doc_id", "n_words")))
-        documents = self.documents.groupBy("segment").agg(rows.alias("documents"))
-        return wanted.groupBy("segment").agg(lists).join(documents, "segment")
-
 
-def _index_rows(segment: int, **given: pa.Array | np.ndarray) -> pa.RecordBatch:
+def _index_rows(segment: int, **given: pa.Array | np.ndarray | list) -> pa.RecordBatch:
     size = len(next(iter(given.values())))
     columns = {field.name: pa.nulls(size, field.type) for field in _INDEX_SCHEMA}
     return pa.record_batch(columns | given | {"segment": np.full(size, segment)}, _INDEX_SCHEMA)
 
 
+def _end_to_end(name: str, values: pa.Array) -> dict[str, list[bytes]]:
+    data, bounds = flat_bytes(values)
+    return {name: [data.tobytes()], f"{name}_sizes": [np.diff(bounds).astype("<u4").tobytes()]}
+
+
+def _cut_up(row: pa.StructScalar, name: str) -> pa.Array:
+    sizes = np.frombuffer(row[f"{name}_sizes"].as_py(), "<u4")
+    return binary_array(np.frombuffer(row[name].as_py(), np.uint8), bounds_of(sizes))
+
+
+def _read_segment(row: pa.StructScalar, wanted: pa.Array) -> tuple[pa.Table, pa.Table]:
+    """A segment's postings of the `wanted` terms, and its documents in order."""
+    if not row["vocabulary"].is_valid:
+        raise ValueError("this index was stored with one row per term; build it again")
+    terms = _cut_up(row, "vocabulary")
+    postings = pa.table({"term": terms, "positions": _cut_up(row, "positions")})
+    n_docs = len(row["doc_ids"])
+    documents = {
+        "segment": np.full(n_docs, row["segment"].as_py()),
+        "doc_no": np.arange(n_docs),
+        "doc_id": row["doc_ids"].values,
+        "n_words": row["doc_words"].values,
+    }
+    return postings.filter(pc.is_in(terms, wanted)), pa.table(documents)
+
+
 def _blocks(items: DataFrame, width: int, block_bytes: int) -> DataFrame:
     """The windows of all items, with one row per block."""
 
@@ -150,14 +186,18 @@ def _blocks(items: DataFrame, width: int, block_bytes: int) -> DataFrame:
                 row |= {name: windows[name].to_pylist() for name in ("terms", "item_ids")}
                 yield pa.RecordBatch.from_pylist([row], _BLOCK_SCHEMA)
 
-    rows = items.select(F.col("item_id").cast("string"), doc_text()).hint("rebalance")
-    return rows.mapInArrow(build, from_arrow_schema(_BLOCK_SCHEMA))
+    # Every block costs a pass over the index, so items go to no more tasks than they fill.
+    rows, seen = items.select(F.col("item_id").cast("string"), doc_text()), Observation()
+    stored = materialize(rows.observe(seen, F.sum(F.octet_length("text")), F.count("*")))
+    n_bytes, n_items = seen.get.values()
+    tasks = 1 + min((n_bytes or 0) // block_bytes, n_items)
+    return stored.repartition(tasks).mapInArrow(build, from_arrow_schema(_BLOCK_SCHEMA))
 
 
 def _read_block(row: pa.StructScalar) -> dict:
     phrases, lengths, item = (np.frombuffer(row[name].as_py(), np.int32) for name in _NUMBERS)
     return {
-        "terms": row["terms"].values,
+        "terms": row["terms"].values.cast(pa.large_binary()),
         "phrases": phrases.reshape(len(item), -1),
         "lengths": lengths.astype(np.int64),
         "item": item.astype(np.int64),

@@ -189,7 +189,8 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
 
 def _words_in_repeated_windows(words: Column) -> Column:
     """Hashes clear most texts. The windows of the others are sorted and compared as strings."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
+    n_windows = F.size(words) - _REPEAT_WINDOW + 1
+    starts = F.sequence(F.lit(1), n_windows)
 
     def window(start: Column) -> Column:
         return F.slice(words, start, _REPEAT_WINDOW)
@@ -206,12 +207,28 @@ def _words_in_repeated_windows(words: Column) -> Column:
         )
         return F.aggregate(new, F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda at: F.xxhash64(window(at)))
+    hashes = F.slice(_window_hashes(words, _REPEAT_WINDOW), 1, n_windows)
     windows = F.transform(
         starts, lambda at: F.struct(F.concat_ws(" ", window(at)).alias("text"), at.alias("start"))
     )
     return (
         F.when(F.size(words) <= _REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
+        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
         .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
     )
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the `width` words from each word on, null where fewer are left.
+
+    It is put together from the hashes of the window's halves, so each word is hashed only once.
+    """
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def paired(halves: Column) -> Column:
+        later = F.slice(halves, step + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda a, b: F.shiftleft(a, step).bitwiseXOR(b))
+
+    return let(_window_hashes(words, width - step), paired)

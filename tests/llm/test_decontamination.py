@@ -16,6 +16,7 @@ from seriate.llm.postings import decode_postings, encode_postings
 from tests.llm import plain
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.sessions import SMALL_PARTITIONS, with_settings
 
 ODD_ITEMS = [
     (1, None),
@@ -101,3 +102,24 @@ def test_job_on_the_sample(spark, sample_dir):
         expected = connection.sql(jobs.BENCHMARK_OVERLAP_SQL).to_arrow_table().to_pylist()
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(jobs.benchmark_overlap(spark, sample_dir), expected)
+
+
+def test_the_index_stores_a_row_per_segment_and_not_per_term(spark, tmp_path):
+    docs = documents(spark, [(key, prose(key, 200)) for key in range(10)]).coalesce(1)
+    PhraseIndex.build(docs, str(tmp_path / "index"))
+    assert spark.read.parquet(str(tmp_path / "index")).count() == 10 + 1
+
+
+def test_an_index_with_a_row_per_term_is_refused(spark, tmp_path):
+    term = spark.sql("SELECT 0L AS segment, binary('one') AS term, x'00' AS positions")
+    term.write.parquet(str(tmp_path / "index"))
+    with pytest.raises(Exception, match="build it again"):
+        PhraseIndex(spark, str(tmp_path / "index")).search(documents(spark, ODD_ITEMS, "item_id"))
+
+
+def test_dropping_a_few_documents_shuffles_no_texts(spark):
+    session = with_settings(spark, SMALL_PARTITIONS)
+    docs = session.createDataFrame([(1, "x a b"), (2, "b a")], "doc_id long, text string")
+    kept = drop_contaminated(docs, documents(session, [(7, "a b")], "item_id"))
+    assert [row.doc_id for row in kept.collect()] == [2]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
