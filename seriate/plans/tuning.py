@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriate.functions.times import MINUTE_MS, SECOND_MS, floor_div, require_duration
 from seriate.operators.audit import total
 from seriate.operators.lookups import with_least_from
 from seriate.operators.sessions import EXTENT, label_sessions
+from seriate.operators.tasks import spread, tasks_for
 from seriate.operators.timeline import BEFORE, OVERALL, SLICE_US, Timeline
 from seriate.order import TIME
 from seriate.plans import sql
@@ -20,6 +21,9 @@ from seriate.sources.tables import read_table
 CANDIDATE_GAP_SECONDS = (1, 5, 10, 30, 60, 300, 1800, 21600)
 CANDIDATE_DELAY_SECONDS = (0, 10, 30, 60, 300, 1800, 7200, 86400)
 
+_IN_SLICE = ("slice", "msg_key", "gap_seconds")
+_TALLIES = ("n_events", "n_markers")
+
 
 def gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare candidate gaps by the number and size of the sessions they make."""
@@ -39,45 +43,63 @@ def gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sessions_per_candidate(messages: DataFrame) -> DataFrame:
-    """Form sessions inside ten-minute slices, then join up those at the slices' edges.
+    """Form sessions inside ten-minute slices, then join up those at the slices' edges."""
+    tasks = tasks_for(messages.sparkSession, messages.count())
+    # Only a slice's first and last piece meet the rest of their key. The others stay spread out.
+    is_whole = F.col("follows") & F.col("is_followed")
+    pieces = _pieces_in_slices(messages, tasks)
+    pieces = spread(pieces.withColumn("slice", F.when(is_whole, F.col("slice"))), tasks, _IN_SLICE)
+    in_order = Window.partitionBy(*_IN_SLICE).orderBy("first_ms")
+    pause_ms = F.col("first_ms") - F.lag("last_ms").over(in_order)
+    splits = F.col("follows") | (pause_ms >= F.col("gap_seconds") * SECOND_MS)
+    return (
+        pieces.withColumn("splits", splits)
+        .withColumn("number", F.count_if("splits").over(in_order))
+        .groupBy(*_IN_SLICE, "number")
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            F.sum("n_markers").alias("n_markers"),
+            (F.max("last_ms") - F.min("first_ms")).alias("duration_ms"),
+        )
+        .select("gap_seconds", "n_events", "n_markers", "duration_ms")
+    )
 
-    No candidate can split a second, so seconds are summed up once for all.
-    """
-    totals = [
-        F.min("first_ms").alias("first_ms"),
-        F.max("last_ms").alias("last_ms"),
-        F.sum("n_events").alias("n_events"),
-        F.sum("n_markers").alias("n_markers"),
-    ]
-
-    def joined(parts: DataFrame, group: list[str], opens: Column) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy("first_ms")
-        pause_ms = F.col("first_ms") - F.lag("last_ms").over(in_order)
-        splits = opens | (pause_ms >= F.col("gap_seconds") * SECOND_MS)
-        parts = parts.withColumn("splits", splits)
-        parts = parts.withColumn("number", F.count_if("splits").over(in_order))
-        return parts.groupBy(*group, "number").agg(*totals)
 
+def _pieces_in_slices(messages: DataFrame, tasks: int | None) -> DataFrame:
+    """Each candidate's sessions as far as they lie in one slice.
+
+    No candidate can split a second, so seconds are summed up and ordered once for all. A candidate
+    keeps only the seconds that end one of its pieces, and takes the differences of running totals.
+    """
     seconds = messages.groupBy("msg_key", floor_div(TIME, SECOND_MS)).agg(
         F.min(TIME).alias("first_ms"),
         F.max(TIME).alias("last_ms"),
         F.count("*").alias("n_events"),
         F.count_if(END_MARKER).alias("n_markers"),
     )
-    in_slice = ["slice", "msg_key", "gap_seconds"]
-    candidates = (
-        seconds.withColumn("slice", floor_div("first_ms", 10 * MINUTE_MS))
-        .repartition("slice", "msg_key")
-        .withColumn("gap_seconds", F.explode(F.lit(list(CANDIDATE_GAP_SECONDS))))
+    seconds = seconds.withColumn("slice", floor_div("first_ms", 10 * MINUTE_MS))
+    in_order = Window.partitionBy("slice", "msg_key").orderBy("last_ms")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = spread(seconds, tasks, ["slice", "msg_key"]).select(
+        "slice",
+        "msg_key",
+        "last_ms",
+        F.lead("first_ms").over(in_order).alias("next_ms"),
+        F.min("first_ms").over(so_far).alias("opening_ms"),
+        *(F.sum(name).over(so_far).alias(name) for name in _TALLIES),
+    )
+    is_followed, pause_ms = F.col("next_ms").isNotNull(), F.col("next_ms") - F.col("last_ms")
+    ends = running.withColumn("gap_seconds", F.explode(F.lit(list(CANDIDATE_GAP_SECONDS))))
+    ends = ends.where(~is_followed | (pause_ms >= F.col("gap_seconds") * SECOND_MS))
+    along = Window.partitionBy(*_IN_SLICE).orderBy("last_ms")
+    return ends.withColumn("resumed_ms", F.lag("next_ms").over(along)).select(
+        *_IN_SLICE,
+        F.coalesce("resumed_ms", "opening_ms").alias("first_ms"),
+        "last_ms",
+        *((F.col(name) - F.lag(name, 1, 0).over(along)).alias(name) for name in _TALLIES),
+        F.col("resumed_ms").isNotNull().alias("follows"),
+        is_followed.alias("is_followed"),
     )
-    # Only a slice's first and last piece meet the rest of their key. The others stay spread out.
-    follows = F.col("number") > 0
-    is_whole = follows & (F.col("number") < OVERALL.max("number").over(in_slice, []))
-    pieces = joined(candidates, in_slice, F.lit(False))
-    pieces = pieces.withColumn("slice", F.when(is_whole, F.col("slice")))
-    sessions = joined(pieces, in_slice, follows)
-    duration_ms = (F.col("last_ms") - F.col("first_ms")).alias("duration_ms")
-    return sessions.select("gap_seconds", "n_events", "n_markers", duration_ms)
 
 
 GAP_SWEEP_SQL = " UNION ALL ".join(
