@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriate.functions.times import SECOND_MS, as_column, floor_div
+from seriate.operators.tasks import SHUFFLE_TASKS_SETTING, spread, tasks_for
 from seriate.sources.folders import materialize
 
 KEY = "_key"
@@ -29,7 +30,6 @@ SLICE = "_slice"
 SLICE_MS = 30 * SECOND_MS
 SLICE_US = 1000 * SLICE_MS
 
-SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 CROWDED_ROWS_SETTING = "spark.seriate.crowdedSliceRows"
 DEFAULT_CROWDED_ROWS = 100_000
 _PROBES_PER_CROWDED_SLICE = 500
@@ -104,11 +104,13 @@ class Timeline:
 
     In `sliced` the key columns are packed into one struct. Structs match on null fields, so joins
     and windows can share a shuffle, which a null-safe join on the bare columns would not.
+    `tasks` is the number of tasks that the rows have yet to be `spread` over, if they are many.
     """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    tasks: int | None = None
 
     @classmethod
     def by_width(
@@ -148,15 +150,18 @@ class Timeline:
         A stuck clock or a flood of copies can put any number of rows into one instant. One narrow
         scan looks for that, and only the keys it finds pay for a second sort. With `distinct`,
         repeated rows count once, and are removed in the shuffle that the slices need anyway.
+        The same scan tells how many tasks that shuffle needs for each to hold a bounded share.
 
         A caller that holds a slice in memory can ask for more `shares` than there are tasks.
         """
         timeline, shares = cls.by_width(rows, keys, order, width), shares or shuffle_tasks(rows)
-        crowded = timeline._crowded_keys(shares)
+        n_rows, crowded = timeline._estimate(shares)
+        tasks = tasks_for(rows.sparkSession, n_rows)
+        if distinct and not crowded:
+            return timeline._holding(spread(timeline.sliced, tasks, timeline.slice_id).distinct())
+        timeline = replace(timeline, tasks=tasks)
         if not crowded:
-            if not distinct:
-                return timeline
-            return timeline._holding(timeline.sliced.repartition(*timeline.slice_id).distinct())
+            return timeline
         sliced = timeline.sliced.distinct() if distinct else timeline.sliced
         is_crowded = timeline._key_hash().isin(crowded)
         split = timeline._split_by_range(sliced.where(is_crowded), shares)
@@ -201,6 +206,12 @@ class Timeline:
         """Also cut slices wherever a column changes that never falls along the order."""
         return self.with_columns(**{SLICE: F.struct(name, SLICE)})
 
+    def spread(self) -> Timeline:
+        """Bring each slice's rows together ahead of a window, in as many tasks as they need."""
+        if not self.tasks:
+            return self
+        return replace(self, sliced=spread(self.sliced, self.tasks, self.slice_id), tasks=None)
+
     def summarize(self, **aggregates: Column) -> DataFrame:
         """One row per slice."""
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
@@ -225,8 +236,8 @@ class Timeline:
                 inside[near] = column.aggregate(column.value).over(within_slice)
             merged[name] = column.merge(F.col(near), F.col(far))
         carried = self.summarize(**parts).withColumns(outside)
-        joined = self.with_columns(**inside).attach(carried).sliced
-        return self._holding(joined.withColumns(merged).drop(*inside, *outside))
+        joined = self.spread().with_columns(**inside).attach(carried)
+        return joined._holding(joined.sliced.withColumns(merged).drop(*inside, *outside))
 
     def _holding(self, sliced: DataFrame) -> Timeline:
         return replace(self, sliced=sliced)
@@ -234,8 +245,8 @@ class Timeline:
     def _key_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self.key_id)
 
-    def _crowded_keys(self, shares: int) -> list[int]:
-        """Hashes of the keys that have an oversized slice: fewer than there are `shares`.
+    def _estimate(self, shares: int) -> tuple[int, list[int]]:
+        """The number of rows, and hashes of the keys with an oversized slice: fewer than `shares`.
 
         Sizes are estimated. They decide how the work is spread and never what the result is.
         """
@@ -246,10 +257,11 @@ class Timeline:
         sizes = probes.groupBy(self._key_hash().alias("key_hash"), SLICE).count()
         fullest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         limit = max(least_rows * share, (total or 0) / shares)
+        n_rows = round((total or 0) / share)
         if (fullest or 0) <= limit:
-            return []
+            return n_rows, []
         crowded = sizes.where(F.col("count") > limit).select("key_hash").distinct()
-        return [row.key_hash for row in crowded.collect()]
+        return n_rows, [row.key_hash for row in crowded.collect()]
 
     def _split_by_range(self, sliced: DataFrame, shares: int) -> DataFrame:
         """Cut slices further at the boundaries of a range partitioning, also between copies.

@@ -23,7 +23,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from seriate.forms import Form, Lists
 from seriate.functions.times import require_duration
 from seriate.journal import Journal, Step
-from seriate.operators.timeline import KEY, SHUFFLE_TASKS_SETTING, SLICE, Timeline
+from seriate.operators.tasks import SHUFFLE_TASKS_SETTING
+from seriate.operators.timeline import KEY, SLICE, Timeline
 from seriate.order import TIME, EventOrder
 from seriate.rules import GapRule, SessionRule
 from seriate.sources.folders import Folder, scratch_folder

@@ -39,3 +39,7 @@ def assert_spread_over_many_tasks(spark: SparkSession, name: str, data_dir: str)
 
 def test_candidate_gaps_are_compared_in_bounded_tasks(spark, many_messages):
     assert_spread_over_many_tasks(spark, "gap_sweep", many_messages)
+
+
+def test_arrival_disorder_is_measured_in_bounded_tasks(spark, many_messages):
+    assert_spread_over_many_tasks(spark, "arrival_disorder", many_messages)
