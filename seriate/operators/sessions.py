@@ -141,7 +141,8 @@ def session_timeline(
 def with_positions_in_session(timeline: Timeline, labels: DataFrame) -> DataFrame:
     """The rows of a `session_timeline` with their session's columns and their `seq` in it."""
     within_slice = Window.partitionBy(*timeline.slice_id).orderBy(*timeline.order)
-    placed = timeline.with_columns(seq=F.row_number().over(within_slice) - 1).attach(labels)
+    seq = F.row_number().over(within_slice) - 1
+    placed = timeline.spread().with_columns(seq=seq).attach(labels)
     numbered = placed.rows().withColumn("seq", F.col("_rows_before") + F.col("seq"))
     return numbered.drop("_rows_before", "_marker", "_gap")
 

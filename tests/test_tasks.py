@@ -43,3 +43,11 @@ def test_candidate_gaps_are_compared_in_bounded_tasks(spark, many_messages):
 
 def test_arrival_disorder_is_measured_in_bounded_tasks(spark, many_messages):
     assert_spread_over_many_tasks(spark, "arrival_disorder", many_messages)
+
+
+def test_marker_anomalies_are_found_in_bounded_tasks(spark, many_messages):
+    assert_spread_over_many_tasks(spark, "marker_anomalies", many_messages)
+
+
+def test_rows_are_numbered_within_sessions_in_bounded_tasks(spark, many_messages):
+    assert_spread_over_many_tasks(spark, "marker_sessions_indexed", many_messages)
