@@ -29,3 +29,22 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
 def spread(rows: DataFrame, tasks: int | None, columns: Sequence[str]) -> DataFrame:
     """Shuffle by `columns` into the number of tasks that `tasks_for` gave."""
     return rows.repartition(tasks, *columns) if tasks else rows.repartition(*columns)
+
+
+def sized_session(spark: SparkSession, n_rows: int, copies: int = 1) -> SparkSession:
+    """A session whose every shuffle has the tasks for `n_rows`. The caller's own is not changed.
+
+    Its scans are split for tables that hold up to so many `copies` of those rows.
+    """
+    tasks = tasks_for(spark, n_rows)
+    if not tasks:
+        return spark
+    session = spark.newSession()
+    settings = dict(spark.conf.getAll.items() - session.conf.getAll.items()) | {
+        SHUFFLE_TASKS_SETTING: str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": str(copies * tasks),
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seriate.forms import Lists
 from seriate.functions.lists import is_sorted
 from seriate.operators.audit import list_members, require_none, total
+from seriate.operators.tasks import sized_session
 from seriate.order import EventOrder
 from seriate.plans.inputs import END_MARKER
 from seriate.rules import INDEXED, STRATEGIES, rule_named
@@ -23,6 +24,7 @@ from seriate.streaming.sessions import SESSIONS, CloseSessions
 
 _SERIES_ORDER = EventOrder(keys=["request_id"], time="event_timestamp", ties=["value"])
 _RECORD = ("request_id", "value", "event_timestamp", "is_last_msg")
+_REPORT = "report"
 
 
 def generate_events(
@@ -47,11 +49,15 @@ def verify_sort_strategies(
     A series passes if it comes back as exactly one session that is sorted and holds the same
     messages. Input, sessions and report are written first, so that a failure can be studied.
     """
-    folder = job_folder(spark, out_dir, "verify_sort_strategies")
-    series = generate_series(read_table(spark, data_dir, "series_requests"), seed)
+    # A few requests can ask for any number of messages, so the size of the input tells nothing.
+    valid = check_requests(read_table(spark, data_dir, "series_requests")).where("reason IS NULL")
+    sized = sized_session(spark, valid.agg(total("num_events")).first()[0], len(STRATEGIES))
+    folder = job_folder(sized, out_dir, "verify_sort_strategies")
+    series = generate_series(read_table(sized, data_dir, "series_requests"), seed)
     scrambled = (folder / "scrambled").store(scramble(series.select(*_RECORD), seed))
     sessions = (folder / "sessions").store(restore_each_way(scrambled))
-    return _passing_report(scrambled, sessions, folder)
+    report = _passing_report(scrambled, sessions, folder)
+    return (Folder(spark, folder.path) / _REPORT).read(report.schema)
 
 
 def verify_stream_strategies(
@@ -100,7 +106,7 @@ def _of_each_strategy(sessions_of: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def _passing_report(series: DataFrame, sessions: DataFrame, folder: Folder) -> DataFrame:
-    report = (folder / "report").store(_grade(series, sessions))
+    report = (folder / _REPORT).store(_grade(series, sessions))
     passed = (F.col("n_sessions") == 1) & F.col("is_sorted") & F.col("same_events")
     require_none(unrestored_series=report.where(~passed))
     return report

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,17 @@ def test_marker_anomalies_are_found_in_bounded_tasks(spark, many_messages):
 
 def test_rows_are_numbered_within_sessions_in_bounded_tasks(spark, many_messages):
     assert_spread_over_many_tasks(spark, "marker_sessions_indexed", many_messages)
+
+
+def test_strategies_are_verified_in_tasks_sized_by_the_requested_messages(spark, tmp_path):
+    requests = "id AS request_id", "150 AS num_events", "'2025-03-03T00:00:00Z' AS epoch_text"
+    spark.range(8).selectExpr(*requests).write.parquet(str(tmp_path / "series_requests.parquet"))
+    settings = {ROWS_PER_TASK_SETTING: "100", "spark.sql.shuffle.partitions": "2"}
+    session = with_settings(spark, settings)
+    report = all_jobs()["verify_sort_strategies"](session, str(tmp_path), str(tmp_path / "out"))
+
+    parts = (tmp_path / "out" / "scrambled").glob("*.parquet")
+    assert max(pq.read_metadata(part).num_rows for part in parts) < 150
+    assert report.where("n_events = 150 AND is_sorted AND same_events").count() == 8 * 4
+    assert report.sparkSession is session
+    assert {name: session.conf.get(name) for name in settings} == settings
