@@ -2,32 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seriate.functions.times import floor_div
 from seriate.operators.timeline import BEFORE
 from seriate.sources.folders import materialize
 
+_BROADCAST_BYTES = 64 << 20
+_ROW_BYTES = 96
+_ENTRY_BYTES = 32
+
+
+def weight(varying_bytes: Column) -> Column:
+    """An aggregate: about the bytes that rows take in a hash table. Null leaves a row out."""
+    return F.zeroifnull(F.sum(varying_bytes.cast("bigint") + _ROW_BYTES))
+
+
+def broadcast_if_light(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Spare the other side of a join its shuffle, as long as the rows' `weight` allows it."""
+    return F.broadcast(rows) if n_bytes <= _BROADCAST_BYTES else rows
+
+
+def lookup_table(rows: DataFrame, varying_bytes: Column) -> DataFrame:
+    """Write rows down, weighing them on the way, and return them ready to be joined."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, weight(varying_bytes).alias("bytes")))
+    return broadcast_if_light(stored, observation.get["bytes"])
+
 
 def with_greatest_up_to(
-    rows: DataFrame, name: str, probe: Column, log: DataFrame, width: int
+    rows: DataFrame, name: str, probe: Column, log: DataFrame, width: int, covered: bool = False
 ) -> DataFrame:
     """Add the greatest `value` among log entries whose `at` is no later than the row's `probe`.
 
     All three are integers; the result is null if there is no such entry. The log is condensed to
     one row per bucket of `width` that is in use, so its size follows the time covered and not the
-    number of rows. It is written down first: knowing its size, Spark broadcasts it while it is
-    small and shuffles by bucket once it is not.
+    number of rows. It is written down first: its size known, it is broadcast while it is
+    small and shuffled by bucket once it is not.
+
+    `covered` saves a pass over the rows. It promises that the log has an entry, if only one with a
+    null value, in every bucket that is probed.
     """
     distinct = log.groupBy("at").agg(F.max("value").alias("value"))
     entries = distinct.select(
         floor_div("at", width).alias("_bucket"), F.struct("at", "value").alias("entry")
     )
-    probed = rows.select(floor_div(probe, width).alias("_bucket")).distinct()
+    if not covered:
+        probed = rows.select(floor_div(probe, width).alias("_bucket")).distinct()
+        entries = entries.unionByName(probed, allowMissingColumns=True)
     buckets = (
-        entries.unionByName(probed, allowMissingColumns=True)
-        .groupBy("_bucket")
+        entries.groupBy("_bucket")
         .agg(F.collect_set("entry").alias("_inside"), F.max("entry.value").alias("_earlier"))
         .withColumn("_earlier", F.max("_earlier").over(BEFORE.window([], ["_bucket"])))
     )
@@ -38,7 +63,7 @@ def with_greatest_up_to(
     )
     return (
         rows.withColumn("_bucket", floor_div(probe, width))
-        .join(materialize(buckets), "_bucket", "left")
+        .join(lookup_table(buckets, _ENTRY_BYTES * F.size("_inside")), "_bucket", "left")
         .withColumn(name, greatest)
         .drop("_bucket", "_inside", "_earlier")
     )

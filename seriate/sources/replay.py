@@ -87,7 +87,9 @@ class Replay:
         for name, (table, moment_us) in self._tables.items():
             number = floor_div(moment_us - first_us, (last_us - first_us) // deliveries + 1)
             number = F.greatest(F.lit(0), F.least(number, F.lit(deliveries - 1)))
-            padded = F.lpad(number.cast("string"), len(str(deliveries)), "0")
-            writer = table.withColumn("delivery", padded).write.partitionBy("delivery")
+            # The writer sorts by this column, which is much faster while it is still a number.
+            if deliveries >= 10:
+                number = F.lpad(number.cast("string"), len(str(deliveries)), "0")
+            writer = table.withColumn("delivery", number).write.partitionBy("delivery")
             writer.parquet((draft / name).path)
         return draft

@@ -94,7 +94,7 @@ class FlushBetweenRows(Consumer):
         labels = ["_marker", "_n_before", "_n_flushes", SINCE, flush_no.alias("flush_no")]
         labelled = materialize(labelled.select(*rows.columns, *labels))
         is_flushed = F.col("flush_no") < F.col("_n_flushes")
-        summaries, released = buffers.update(self._per_key(labelled, is_flushed))
+        summaries, _, released = buffers.update(self._per_key(labelled, is_flushed))
 
         arrived = labelled.where(F.col("_n_before").isNull())
         buffers.hold(arrived.where(~is_flushed).select(*rows.columns))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seriate.journal import Journal, Step
+from seriate.operators.lookups import broadcast_if_light, weight
 from seriate.operators.timeline import KEY
 
 SINCE = "_since"
@@ -61,7 +62,7 @@ class OpenBuffers:
     """
 
     def __init__(self, contents: Journal | Step, keys: Sequence[str]):
-        self._facts, self._keys = contents.facts, keys
+        self._contents, self._facts, self._keys = contents, contents.facts, keys
         self._summaries, self._held = KeyValues(contents, "open"), _Parts(contents, "held")
 
     def rows(self) -> DataFrame:
@@ -80,15 +81,27 @@ class OpenBuffers:
         is_due = F.col(DUE).between(earlier_ms + 1, watermark_ms)
         return self._summaries.of(packed_keys(rows, self._keys), or_where=is_due)
 
-    def update(self, summaries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """Store keys' new summaries. Returns them, and the held rows of the buffers that ended."""
-        observation = Observation()
-        written = self._summaries.put(summaries.observe(observation, F.min(ENDED_SINCE)))
-        [oldest] = observation.get.values()
-        if oldest is None or not self._held.reaches(oldest):
-            return written, None
-        ended = written.select(KEY, F.col(ENDED_SINCE).alias(SINCE))
-        return written, self._belonging(self._held.rows(from_step=oldest), ended).drop(_STEP)
+    def update(self, summaries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        """Store keys' new summaries.
+
+        Returns all of them, those of open buffers, and the held rows of the buffers that ended.
+        """
+        is_open, was_held = F.col(SINCE).isNotNull(), F.col(ENDED_SINCE) < self._contents.number
+        key_bytes, observation = 2 * F.octet_length(F.col(KEY).cast("string")), Observation()
+        observed = summaries.observe(
+            observation,
+            F.min(ENDED_SINCE).alias("oldest"),
+            weight(F.when(is_open, key_bytes)).alias("open"),
+            weight(F.when(was_held, key_bytes)).alias("ended"),
+        )
+        written, seen = self._summaries.put(observed), observation.get
+        still_open = broadcast_if_light(written.where(is_open), seen["open"])
+        if (oldest := seen["oldest"]) is None or not self._held.reaches(oldest):
+            return written, still_open, None
+        ended = written.where(was_held).select(KEY, F.col(ENDED_SINCE).alias(SINCE))
+        ended = broadcast_if_light(ended, seen["ended"])
+        released = self._belonging(self._held.rows(from_step=oldest), ended).drop(_STEP)
+        return written, still_open, released
 
     def hold(self, rows: DataFrame) -> None:
         """Add this step's rows to the buffers that `update` has left open."""

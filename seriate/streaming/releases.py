@@ -52,12 +52,13 @@ class LoggedReleases(OrderedStream):
             super().catch_up(stream, input_ended)
 
     def _advance(self, step: Step, batch: DataFrame) -> None:
-        arrived = self._admit(step, batch).where(F.col(TIME).isNotNull())
+        outline = materialize(self._watermark.outline(batch))
+        arrived = self._admit(step, batch, outline=outline).where(F.col(TIME).isNotNull())
         self._release(step, like=batch.drop(CLAIM))
 
         # What happened after the last announcement so far is carried over to the next one.
         earlier = step.facts.get("log", {"at": None, WATERMARK: None, "n_buffered": 0})
-        tallies = materialize(self._tallies(step, self._moments(batch, earlier), arrived))
+        tallies = materialize(self._tallies(step, self._moments(outline, earlier), arrived))
         # The windows see one row per announcement of this batch.
         so_far = Window.orderBy(F.asc_nulls_last("at"))
         is_next = F.row_number().over(so_far) == 1
@@ -75,11 +76,10 @@ class LoggedReleases(OrderedStream):
                 earlier = {name: row[name] for name in ("at", WATERMARK, "n_buffered")}
         step.facts["log"] = earlier
 
-    def _moments(self, batch: DataFrame, earlier: dict) -> DataFrame:
+    def _moments(self, outline: DataFrame, earlier: dict) -> DataFrame:
         """The new moments of announcement, `at` in epoch µs, with the watermark after each."""
-        at = F.unix_micros(self._watermark.arrival).alias("at")
-        claims = batch.dropna(subset=CLAIM).groupBy(at).agg(F.max(CLAIM).alias(CLAIM))
-        reached = F.greatest(F.max(CLAIM).over(Window.orderBy("at")), F.lit(earlier[WATERMARK]))
+        claims = outline.dropna(subset="value")
+        reached = F.greatest(F.max("value").over(Window.orderBy("at")), F.lit(earlier[WATERMARK]))
         is_new = F.coalesce(F.col("at") > earlier["at"], F.lit(True))
         return materialize(claims.select("at", reached.alias(WATERMARK)).where(is_new))
 

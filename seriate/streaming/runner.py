@@ -150,16 +150,16 @@ class OrderedStream:
         self._admit(step, batch)
         self._release(step, like=batch.drop(CLAIM))
 
-    def _admit(self, step: Step, batch: DataFrame) -> DataFrame:
+    def _admit(self, step: Step, batch: DataFrame, **known: DataFrame) -> DataFrame:
         """Add a batch to the buffer, divert what can't be consumed and move the watermark.
 
         The batch is computed once: diverted rows are written along, and copied on from there.
-        Returns its rows as written, with `_is_late`.
+        Returns its rows as written, with `_is_late`. `known` goes to the watermark's `stamp`.
         """
         current_ms = step.facts.get(WATERMARK, START_OF_TIME)
         if current_ms == END_OF_TIME:
             raise ValueError(f"the input of {step.folder.path} has been declared to have ended")
-        stamped = self._watermark.stamp(batch, current_ms)
+        stamped = self._watermark.stamp(batch, current_ms, **known)
         is_row, whole = F.col(CLAIM).isNull(), stamped.drop(CLAIM).columns
         diverted = {QUARANTINE: F.col(TIME).isNull(), LATE: F.col("_is_late")}
         observation = Observation()

@@ -82,8 +82,8 @@ class CloseSessions(Consumer):
             buffers.affected(rows, watermark_ms),
             **{SINCE: (F.min, F.lit(step_no)), "_own_gap": (F.max, self.rule.gap())},
         )
-        summaries, released = buffers.update(self._per_key(sessions, watermark_ms))
-        starts = summaries.select(KEY, F.col("first_ms").alias("_first"))
+        _, still_open, released = buffers.update(self._per_key(sessions, watermark_ms))
+        starts = still_open.select(KEY, F.col("first_ms").alias("_first"))
         stays_open = (F.struct(*self.order.keys) == F.col(KEY)) & (F.col(TIME) >= F.col("_first"))
         staying, ended = (rows.join(starts, stays_open, how) for how in ("left_semi", "left_anti"))
         return staying, ended if released is None else ended.unionByName(released)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriate.functions.times import MINUTE_MS, require_duration
+from seriate.functions.times import MINUTE_MS, floor_to, require_duration
 from seriate.operators.lookups import with_greatest_up_to
 from seriate.order import TIME
 
@@ -25,6 +25,8 @@ CLAIM = "_claim"
 START_OF_TIME = -(2**62)
 END_OF_TIME = 2**62
 
+_MINUTE_US = 1000 * MINUTE_MS
+
 
 @dataclass(frozen=True)
 class Watermark:
@@ -79,8 +81,21 @@ class Announced(Watermark):
         )
         return stream.unionByName(claims.dropna(), allowMissingColumns=True)
 
-    def stamp(self, batch: DataFrame, current_ms: int) -> DataFrame:
-        log = batch.select(F.unix_micros(self.arrival).alias("at"), F.col(CLAIM).alias("value"))
+    def outline(self, batch: DataFrame) -> DataFrame:
+        """The greatest claim, as `value`, of each moment `at` (epoch µs), in one pass over a batch.
+
+        The start of every minute in which rows arrived is listed too, if need be without a value.
+        """
+        arrival_us = F.unix_micros(self.arrival)
+        at = F.when(F.col(CLAIM).isNull(), floor_to(arrival_us, _MINUTE_US)).otherwise(arrival_us)
+        timed = batch.where(arrival_us.isNotNull())
+        return timed.groupBy(at.alias("at")).agg(F.max(CLAIM).alias("value"))
+
+    def stamp(
+        self, batch: DataFrame, current_ms: int, outline: DataFrame | None = None
+    ) -> DataFrame:
+        """A caller that has the batch's `outline` already can pass it in."""
+        log = self.outline(batch) if outline is None else outline
         arrival_us = F.unix_micros(self.arrival)
-        stamped = with_greatest_up_to(batch, WATERMARK, arrival_us, log.dropna(), 1000 * MINUTE_MS)
+        stamped = with_greatest_up_to(batch, WATERMARK, arrival_us, log, _MINUTE_US, covered=True)
         return stamped.withColumn(WATERMARK, F.greatest(WATERMARK, F.lit(current_ms)))
